@@ -136,7 +136,8 @@ def _block_contributions(forest: Forest, paths: Paths, profiles: np.ndarray) ->
         return products
 
     edges = np.unique([-np.inf, *paths.above[-1], *paths.at_most[-1], np.inf])
-    opens, closes = np.searchsorted(edges, paths.above[-1]), np.searchsorted(edges, paths.at_most[-1])
+    opens = np.searchsorted(edges, paths.above[-1])
+    closes = np.maximum(np.searchsorted(edges, paths.at_most[-1]), opens)
     # NaN sorts after everything, which gives nulls the otherwise unused last interval.
     interval = np.searchsorted(edges[1:], profiles[:, -1])
 

@@ -140,8 +140,10 @@ def _same(one: Column, other: Column) -> Column:
     """Whether two printed variants are equal once numbers such as 1.0E-5 and 0.00001 compare by value."""
 
     def same_token(a: Column, b: Column) -> Column:
-        has_exponent = a.contains("E") | b.contains("E")
-        return ((a == b) | (has_exponent & (a.try_cast("double") == b.try_cast("double")))).eqNullSafe(True)
+        same_value = a.try_cast("double") == b.try_cast("double")
+        for finer in ("decimal(38, 0)", "decimal(38, 24)"):
+            same_value &= a.try_cast(finer).eqNullSafe(b.try_cast(finer))
+        return ((a == b) | same_value).eqNullSafe(True)
 
     tokens = [F.regexp_extract_all(text, F.lit(_TOKEN), 0) for text in (one, other)]
     return ((one == other) | F.array_min(F.zip_with(*tokens, same_token))).eqNullSafe(True)
@@ -165,6 +167,7 @@ def _read_reports(reports: DataFrame, layout: _Layout) -> DataFrame:
         amount = decimal_number(entry.says[layout.amount], padded=False)
         return alert(layout.alert_type, entry.subject, amount, entry.says.status)
 
+    names = F.array_distinct(F.coalesce(F.map_keys(entries), F.array()))
     summary = record(
         lacks=F.transform(lacks, lambda what: F.concat(F.lit(f"{layout.kind}: "), what)),
         model_version=F.col("model_version"),
@@ -172,6 +175,6 @@ def _read_reports(reports: DataFrame, layout: _Layout) -> DataFrame:
         current_year=field(fields, "current_year").try_cast("int"),
         status=field(fields, "overall_status"),
         largest=decimal_number(field(fields, layout.largest), padded=False),
-        alerts=F.array_compact(F.transform(F.transform(F.array_distinct(F.map_keys(entries)), read_entry), as_alert)),
+        alerts=F.array_compact(F.transform(F.transform(names, read_entry), as_alert)),
     )
     return parsed.select("run_id", once(summary).alias(layout.kind))

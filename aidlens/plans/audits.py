@@ -16,6 +16,18 @@ from aidlens.sources.outputs import OutputFolder
 from aidlens.sources.tables import for_years, read_as_stored, read_table, require_columns
 from aidlens.sources.workspace import checkpoint
 
+__all__ = [
+    "text_health",
+    "contract_value_findings",
+    "key_health",
+    "population_counts",
+    "benefit_code_census",
+    "numeric_cast_losses",
+    "layer_fingerprints",
+    "approx_person_counts",
+    "approx_numeric_quantiles",
+]
+
 logger = logging.getLogger(__name__)
 
 TEXT_COLUMNS = ("proceso", "nombre_region", "nombre_comuna")

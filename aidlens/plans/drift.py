@@ -12,6 +12,8 @@ from aidlens.sources.outputs import OutputFolder
 from aidlens.sources.tables import read_as_stored, read_table, require_columns
 from aidlens.sources.workspace import checkpoint
 
+__all__ = ["drift_report", "drift_bins", "drift_by_region", "drift_year_over_year"]
+
 REGION = "nombre_region"
 
 

@@ -15,6 +15,19 @@ from aidlens.sources.outputs import OutputFolder
 from aidlens.sources.tables import read_table
 from aidlens.sources.workspace import checkpoint
 
+__all__ = [
+    "confusion_metrics",
+    "ranking_metrics",
+    "approx_ranking_metrics",
+    "roc_pr_curves",
+    "threshold_sweep",
+    "threshold_choice",
+    "model_leaderboard",
+    "best_model_picks",
+    "variant_impact",
+    "performance_comparison",
+]
+
 MODEL = ["variant_name"]
 MODEL_AND_YEAR = ["variant_name", YEAR]
 

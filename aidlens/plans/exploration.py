@@ -17,6 +17,22 @@ from aidlens.sources.outputs import OutputFolder
 from aidlens.sources.tables import read_table
 from aidlens.sources.workspace import checkpoint
 
+__all__ = [
+    "column_profile",
+    "numeric_describe",
+    "iqr_outliers",
+    "class_separation",
+    "nem_boxplot",
+    "category_report",
+    "nem_range_rates",
+    "school_group_rates",
+    "numeric_histograms",
+    "pearson_matrix",
+    "spearman_matrix",
+    "implausible_audit",
+    "eda_report",
+]
+
 CODED = (*ORDINAL, *NOMINAL, "etnia", OUTCOME)
 PLACES = ("nombre_region", "nombre_comuna")
 LINEAR = (*CONTINUOUS, OUTCOME)

@@ -39,6 +39,14 @@ from aidlens.sources.outputs import OutputFolder
 from aidlens.sources.tables import SCHEMAS, conform, constant_rows, for_years, read_table, require_columns, table_path
 from aidlens.sources.workspace import checkpoint, working_table
 
+__all__ = [
+    "train_and_freeze_from_raw",
+    "train_and_freeze_from_analytic",
+    "forest_freeze_reload_score",
+    "trained_forest_explanations",
+    "describe_model",
+]
+
 MODEL_FOLDER = "model"
 SUMMARY = "reports/freeze_summary.json"
 

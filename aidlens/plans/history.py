@@ -16,6 +16,8 @@ from aidlens.sources.outputs import OutputFolder
 from aidlens.sources.tables import read_table
 from aidlens.sources.workspace import checkpoint
 
+__all__ = ["history_coverage", "history_dashboard", "dashboard_for_year"]
+
 DASHBOARD = "reports/history_dashboard"
 SECTIONS = {"yearly_summary": "total", "by_gender": "genero", "by_quintile": "quintil", "by_age": "edad"}
 

@@ -18,6 +18,16 @@ from aidlens.sources.outputs import OutputFolder, partition_values
 from aidlens.sources.tables import for_years, read_table
 from aidlens.sources.workspace import checkpoint, working_table
 
+__all__ = [
+    "allocation_collapse",
+    "match_breakdown",
+    "staging_layer_build",
+    "analytic_layer_build",
+    "late_allocation_reload",
+    "apply_late_allocations",
+    "quality_report",
+]
+
 UNKNOWN_CODES_SHOWN = 200
 
 

@@ -21,6 +21,16 @@ from aidlens.sources.reports import read_report_files
 from aidlens.sources.tables import for_years, read_table, spread
 from aidlens.sources.workspace import checkpoint
 
+__all__ = [
+    "monitoring_artifact_build",
+    "read_artefacts",
+    "monitoring_alerts",
+    "model_policy_report",
+    "monitoring_consistency_check",
+    "model_health_check",
+    "regional_model_health",
+]
+
 ARTEFACTS = "artefacts"
 # Artefacts are JSON lines in a few shards rather than one small file each; a rerun rewrites its runs' shards.
 ARTEFACT_SHARDS = 8

@@ -14,6 +14,8 @@ from aidlens.plans.exploration import development_cases
 from aidlens.sources.outputs import OutputFolder
 from aidlens.sources.tables import read_table
 
+__all__ = ["implausible_rules", "rare_category_grouping", "stratified_split", "training_matrix_prepare"]
+
 
 def implausible_rules(
     spark: SparkSession, data_dir: str, *, year: int = DEVELOPMENT_YEAR, rules: Sequence[str] = plausibility.RULES

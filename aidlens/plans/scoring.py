@@ -18,6 +18,15 @@ from aidlens.sources.outputs import OutputFolder
 from aidlens.sources.tables import for_years, read_table, spread
 from aidlens.sources.workspace import checkpoint
 
+__all__ = [
+    "score_cohort",
+    "temporal_holdout_test",
+    "frozen_model_backtest",
+    "cohort_importance",
+    "global_importance_sampled",
+    "extreme_case_explanations",
+]
+
 SAMPLE_SIZE = 3_000
 
 

@@ -20,6 +20,16 @@ from aidlens.sources.outputs import OutputFolder
 from aidlens.sources.tables import read_table, spread
 from aidlens.sources.workspace import checkpoint
 
+__all__ = [
+    "request_validation",
+    "score_requests",
+    "explain_requests",
+    "request_admission",
+    "serving_replay",
+    "service_log_summary",
+    "approx_latency_quantiles",
+]
+
 FAILURES_LISTED = 10
 
 

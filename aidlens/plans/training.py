@@ -33,6 +33,15 @@ from aidlens.sources.outputs import OutputFolder
 from aidlens.sources.tables import no_rows, read_table
 from aidlens.sources.workspace import checkpoint
 
+__all__ = [
+    "logistic_regression_fit",
+    "gaussian_nb_scores",
+    "decision_tree_scores",
+    "baseline_model_comparison",
+    "forest_variant_tuning",
+    "forest_threshold_tuning",
+]
+
 FAMILIES = {
     "random_forest": partial(fit_trees, settings=BASELINE_FOREST),
     "logistic_regression": fit_logistic,

@@ -18,6 +18,8 @@ from aidlens.sources.tables import read_table, stream_table
 from aidlens.sources.workspace import checkpoint, working_table
 from aidlens.streaming.batches import FILES_PER_BATCH, BatchTable, latest, run_stream
 
+__all__ = ["stream_file_intake", "stream_allocation_upsert"]
+
 VERDICTS = ACCEPTED, UNREADABLE, INVALID = ("accepted", "unreadable", "invalid")
 
 _FILES = "file_id bigint, dataset string, anio int, delivered_at timestamp, verdict string, n_records bigint"

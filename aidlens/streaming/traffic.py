@@ -24,6 +24,8 @@ from aidlens.sources.tables import no_rows, read_table, spread, stream_table
 from aidlens.sources.workspace import checkpoint
 from aidlens.streaming.batches import BATCH_ID, FILES_PER_BATCH, BatchTable, latest, run_stream
 
+__all__ = ["stream_score_requests", "stream_request_admission", "stream_request_drift", "stream_log_windows"]
+
 DAY = "request_day"
 ANSWERED, UNPROCESSABLE = 200, 422
 
