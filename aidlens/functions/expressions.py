@@ -9,6 +9,11 @@ from pyspark.sql import functions as F
 LIST_SEPARATOR = "|"
 
 
+def as_column(column: Column | str) -> Column:
+    """A column that may be given by its name."""
+    return F.col(column) if isinstance(column, str) else column
+
+
 def first_match(cases: Iterable[tuple[Column, Any]], default: Any = None) -> Column:
     """The value of the first case whose condition is true, else `default`."""
     (condition, value), *others = cases
@@ -30,8 +35,7 @@ def total_where(condition: Column, weight: str = "n") -> Column:
 
 def percent(part: Column | str, whole: Column | str) -> Column:
     """`part` as a percentage of `whole`; null if that is zero."""
-    part = F.col(part) if isinstance(part, str) else part
-    return F.try_divide(100.0 * part, whole)
+    return F.try_divide(100.0 * as_column(part), whole)
 
 
 def named(columns: Mapping[str, Any]) -> list[Column]:

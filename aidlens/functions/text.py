@@ -1,8 +1,12 @@
 """Cleaning and reading the text that comes from the yearly files."""
 
+import math
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from aidlens.functions.expressions import as_column
+
 # The characters with the Unicode White_Space property.
 WHITE_SPACE = (
     "\t\n\x0b\x0c\r \x85\xa0\u1680\u2000\u2001\u2002\u2003\u2004\u2005\u2006\u2007\u2008\u2009\u200a"
@@ -18,7 +22,10 @@ _DECIMAL = r"([+-]?(?:[0-9]++\.?[0-9]*+|\.[0-9]++)(?:[eE][+-]?[0-9]++)?)"
 
 def trimmed(text: Column | str) -> Column:
     """The text without Unicode white space at either end."""
-    return F.btrim(text, F.lit(WHITE_SPACE))
+    text = as_column(text)
+    # Most values start and end with visible ASCII, which is much cheaper to see than it is to trim.
+    is_tight = text.between("!", "~") & F.substring(text, -1, 1).between("!", "~")
+    return F.when(is_tight, text).otherwise(F.btrim(text, F.lit(WHITE_SPACE)))
 
 
 def normal_code(text: Column | str) -> Column:
@@ -32,10 +39,11 @@ def decimal_number(text: Column | str, padded: bool = True) -> Column:
     Sign, point and exponent are allowed, and so is surrounding white space if `padded`. A plain cast would
     also accept '1d', '0x1p3', 'NaN' and 'inf'.
     """
+    text = as_column(text)
     pattern = rf"(?U)\A\s*+{_DECIMAL}\s*+\z" if padded else rf"\A{_DECIMAL}\z"
-    number = F.regexp_extract(text, pattern, 1).try_cast("double")
-    # Adding x - x turns an overflow to infinity into NaN, and -0.0 into 0.0.
-    return F.nanvl(number + (number - number), F.lit(None))
+    # The remainder turns an overflow to infinity into NaN, and the sum turns -0.0 into 0.0.
+    number = F.regexp_extract(text, pattern, 1).try_cast("double") % math.inf + 0.0
+    return F.when(text.rlike(r"\A[0-9]{1,9}\z"), text.try_cast("int")).otherwise(F.nanvl(number, F.lit(None)))
 
 
 def number_label(number: Column) -> Column:

@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from aidlens.domain import KEY, MISSING, RAW_OUTCOME, YEAR
-from aidlens.functions.expressions import LIST_SEPARATOR, first_match, flag, percent
+from aidlens.functions.expressions import LIST_SEPARATOR, first_match, flag, once, percent
 from aidlens.functions.text import normal_code, trimmed
 from aidlens.sources.workspace import collect_bounded
 
@@ -62,9 +62,8 @@ class Catalog:
 
 def normalise(allocations: DataFrame) -> DataFrame:
     """Trim the key and add `code`, the trimmed upper-case benefit code; both are '' where missing."""
-    return allocations.withColumns(
-        {KEY: F.coalesce(trimmed(KEY), F.lit("")), "code": F.coalesce(normal_code(CODE_COLUMN), F.lit(""))}
-    )
+    keyed = allocations.withColumn(KEY, once(F.coalesce(trimmed(KEY), F.lit(""))))
+    return keyed.withColumn("code", once(F.coalesce(normal_code(CODE_COLUMN), F.lit(""))))
 
 
 def usable_allocations(allocations: DataFrame) -> DataFrame:

@@ -14,7 +14,7 @@ from aidlens.functions.expressions import LIST_SEPARATOR, collect_sorted, first_
 from aidlens.functions.text import decimal_number, normal_code
 from aidlens.operators.benefits import CODE_COLUMN
 from aidlens.operators.counting import first_rows, value_counts
-from aidlens.sources.deliveries import READABLE
+from aidlens.sources.decoding import READABLE
 from aidlens.sources.workspace import checkpoint
 
 ERROR, WARNING = "error", "warning"
@@ -54,7 +54,8 @@ def check_files(files: DataFrame, records: DataFrame) -> DataFrame:
     have no findings, and the rules on a column that a file lacks are skipped.
     """
     rules = _record_rules()
-    tallies = records.groupBy("file_id").agg(
+    typed = records.withColumns({name: decimal_number(name) for name in ("nem", *CODE_DOMAINS)})
+    tallies = typed.groupBy("file_id").agg(
         F.array(*[rule.offenders for rule in rules]).alias("offenders"),
         F.bool_or(normal_code("proceso") == MODELLED_PROCESS).alias("has_process"),
     )
@@ -137,9 +138,9 @@ def fail_on_errors(findings: DataFrame) -> None:
 
 def _record_rules() -> list[_RecordRule]:
     def off_domain(name: str) -> Column:
-        return F.count_if(_outside_domain(decimal_number(name), name))
+        return F.count_if(_outside_domain(F.col(name), name))
 
-    off_range = F.count_if(~decimal_number("nem").between(*GRADE_RANGE))
+    off_range = F.count_if(~F.col("nem").between(*GRADE_RANGE))
     return [
         *[_RecordRule(APPLICATIONS, INVALID_DOMAIN, name, ERROR, off_domain(name)) for name in CODE_DOMAINS],
         _RecordRule(APPLICATIONS, GRADE_OUT_OF_RANGE, "nem", WARNING, off_range),
@@ -156,7 +157,7 @@ def _finding(found: Column, finding: str, column: str, severity: str, n_rows: Co
 
 
 def _truncated(number: Column) -> Column:
-    return number - number % 1
+    return F.when(number == F.rint(number), number).otherwise(number - number % 1)
 
 
 def _outside_domain(number: Column, name: str) -> Column:

@@ -33,29 +33,37 @@ def validate(requests: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     A body must name exactly the six variables. Anything else is refused, even if it is null, so that personal
     identifiers cannot be sent along. Bodies are parsed before copies are merged and are thus never shuffled.
     """
-    fields = F.col("fields")
-    numbers = {name: decimal_number(field(fields, name.upper()), padded=False) for name in MODEL_VARIABLES}
-    parsed = requests.withColumn("fields", once(json_object(F.col("body")))).withColumn(
-        "numbers", once(record(**numbers))
+    fields, fault = F.col("fields"), F.col("fault")
+    parsed = (
+        requests.withColumn("fields", once(json_object(F.col("body"))))
+        .withColumns({name: field(fields, name.upper()) for name in MODEL_VARIABLES})
+        .withColumn("numbers", once(record(**{name: decimal_number(name, padded=False) for name in MODEL_VARIABLES})))
     )
 
-    def acceptable(name: str) -> Column:
+    def name_if_bad(name: str) -> Column:
         number = F.col(f"numbers.{name}")
-        return number.between(*BOUNDS[name]) & (F.lit(name == "nem") | (number % 1 == 0))
+        fits = number.between(*BOUNDS[name]) & (F.lit(name == "nem") | (number == F.rint(number)))
+        return F.when(fits, None).otherwise(name.upper())
 
     expected, given = F.lit([name.upper() for name in MODEL_VARIABLES]), F.map_keys(fields)
-    unacceptable = [F.when(acceptable(name), None).otherwise(name.upper()) for name in MODEL_VARIABLES]
-    offenders = {
-        "missing_field": F.array_except(expected, given),
-        "extra_field": F.array_except(given, expected),
-        "bad_value": F.array_intersect(expected, F.array(*unacceptable)),
-    }
-    refusals = [
-        (F.size(names) > 0, record(reason=reason, bad_fields=listed(names))) for reason, names in offenders.items()
-    ]
-    verdict = first_match([(fields.isNull(), record(reason="malformed", bad_fields=None)), *refusals])
-    judged = parsed.withColumn("verdict", once(verdict))
-    return judged.select("request_id", *keep, "verdict.*", "numbers.*").distinct()
+    faults = F.array(
+        record(reason="missing_field", names=F.array_except(expected, given)),
+        record(reason="extra_field", names=F.array_except(given, expected)),
+        record(reason="bad_value", names=F.array_intersect(expected, F.split("bad_names", ","))),
+    )
+    first_fault = first_match(
+        [
+            (fields.isNull(), record(reason="malformed", names=None)),
+            ((F.col("bad_names") == "") & (F.size(fields) == len(MODEL_VARIABLES)), None),
+        ],
+        F.get(F.filter(faults, lambda found: F.size(found.names) > 0), 0),
+    )
+    return (
+        parsed.withColumn("bad_names", F.concat_ws(",", *map(name_if_bad, MODEL_VARIABLES)))
+        .withColumn("fault", once(first_fault))
+        .select("request_id", *keep, fault.reason.alias("reason"), listed(fault.names).alias("bad_fields"), "numbers.*")
+        .distinct()
+    )
 
 
 def accepted(validated: DataFrame) -> DataFrame:

@@ -12,7 +12,8 @@ from aidlens.operators import benefits
 from aidlens.operators.benefits import CODE_LISTS, Catalog
 from aidlens.operators.data_contract import check_files
 from aidlens.session import run_concurrently
-from aidlens.sources.deliveries import DATASET_FIELDS, READABLE, file_rows, parse_files, record_rows
+from aidlens.sources.decoding import READABLE
+from aidlens.sources.deliveries import DATASET_FIELDS, file_rows, parse_files, record_rows
 from aidlens.sources.outputs import OutputFolder, partition_values
 from aidlens.sources.tables import read_table, stream_table
 from aidlens.sources.workspace import checkpoint, working_table
