@@ -1,8 +1,10 @@
 """Turning cases into model features with scaling and category coding learnt on training data alone."""
 
+import math
 from collections import Counter
 from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import asdict, dataclass
+from typing import NamedTuple
 
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
@@ -87,8 +89,10 @@ class FeatureCoding:
         """What stands in for a null number: its training mean."""
         return self.means[name] or 0.0
 
-    def scaled(self, name: str) -> Column:
-        """A number in training standard deviations from its training mean."""
+    def number(self, name: str) -> Column:
+        """Grade or age in training standard deviations from the training mean; an ordinal as it is."""
+        if name in ORDINAL:
+            return F.col(name).cast("double")
         return (F.col(name) - F.lit(self.means[name]).cast("double")) / self.deviations[name]
 
     def category(self, name: str) -> Column:
@@ -97,60 +101,87 @@ class FeatureCoding:
         pooled = self.group_rare and name in GROUPABLE and RARE_CATEGORY in self.categories[name]
         return F.when(label.isin(list(self.categories[name])), label).otherwise(RARE_CATEGORY if pooled else None)
 
-    def with_values(self, cases: DataFrame, scale: bool) -> DataFrame:
-        """Add `features`, an array of doubles without nulls; `scale` standardises grade and age."""
+    def with_vector(self, cases: DataFrame, scale: bool) -> DataFrame:
+        """Add `features`, an MLlib vector that carries the feature names; `scale` standardises grade and age."""
         numbers = [
-            F.coalesce(self.scaled(name), F.lit(0.0))
+            F.coalesce(self.number(name), F.lit(0.0))
             if scale and name in CONTINUOUS
             else F.coalesce(F.col(name).cast("double"), F.lit(self.fill_value(name)))
             for name in NUMBERS
         ]
-        labels = {f"_{name}": self.category(name) for name in self.categories}
+        labelled = cases.withColumns({f"_{name}": self.category(name) for name in self.categories})
         indicators = [
             F.expr(f"double(_{name} <=> '{label}')") for name, learnt in self.categories.items() for label in learnt
         ]
-        return cases.withColumns(labels).withColumn("features", F.array(*numbers, *indicators)).drop(*labels)
-
-    def with_vector(self, cases: DataFrame, scale: bool) -> DataFrame:
-        """Add `features` as an MLlib vector that carries the feature names."""
         attributes = [{"idx": position, "name": name} for position, name in enumerate(self.feature_names)]
         metadata = {"ml_attr": {"num_attrs": len(attributes), "attrs": {"numeric": attributes}}}
-        vector = array_to_vector(F.col("features")).alias("features", metadata=metadata)
-        return self.with_values(cases, scale).select(*cases.columns, vector)
+        vector = array_to_vector(F.array(*numbers, *indicators)).alias("features", metadata=metadata)
+        return labelled.select(*cases.columns, vector)
+
+
+class Moments(NamedTuple):
+    """The count, sum and population variance of some numbers."""
+
+    n: int = 0
+    total: float = 0.0
+    variance: float = 0.0
+
+    @property
+    def mean(self) -> float:
+        """Their mean; 0 if there are none."""
+        return self.total / max(self.n, 1)
+
+    def merged(self, other: "Moments") -> "Moments":
+        """The moments of both sets of numbers together."""
+        both = Moments(self.n + other.n, self.total + other.total)
+        squares = sum(part.n * (part.variance + (part.mean - both.mean) ** 2) for part in (self, other))
+        return both._replace(variance=squares / max(both.n, 1))
 
 
 @dataclass(frozen=True)
 class TrainingSummary:
-    """The few statistics of the training cases from which any of their feature codings follows."""
+    """The few statistics of the training cases from which any of their feature codings follows.
 
-    means: Mapping[str, float | None]
-    deviations: Mapping[str, float]
-    counts: Mapping[str, Counter]
+    Each is a pair, for outcome 0 and outcome 1: the moments of a number, or a nominal column's category counts.
+    """
+
+    moments: Mapping[str, Sequence[Moments]]
+    counts: Mapping[str, Sequence[Counter]]
 
     @classmethod
     def of(cls, cases: DataFrame, nominal: Sequence[str] = NOMINAL) -> "TrainingSummary":
-        """Summarise the numbers, the given nominal columns and the outcome in one scan."""
+        """Summarise the numbers and the given nominal columns in one scan."""
         refuse_forbidden(nominal)
-        counted = [*nominal, OUTCOME]
         value = F.col("value")
         groups = (
-            cases.unpivot([], [*NUMBERS, *counted], "name", "value")
-            .groupBy("name", F.when(F.col("name").isin(counted), value).alias("code"))
-            .agg(F.count("*").alias("n"), F.avg(value).alias("mean"), F.stddev_pop(value).alias("deviation"))
+            cases.unpivot(OUTCOME, [*NUMBERS, *nominal], "name", "value")
+            .groupBy("name", OUTCOME, F.when(~F.col("name").isin(*NUMBERS), value).alias("code"))
+            .agg(F.count("*"), F.count(value), F.sum(value), F.var_pop(value))
             .withColumn("code", category_label(F.col("code")))
         )
-        summary = cls(dict.fromkeys(NUMBERS), dict.fromkeys(NUMBERS, 1.0), {name: Counter() for name in counted})
-        for row in collect_bounded(groups, MAX_CATEGORIES, "categories to encode"):
-            if row.name in counted:
-                summary.counts[row.name][row.code] = row.n
-            else:
-                summary.means[row.name], summary.deviations[row.name] = row.mean, row.deviation or 1.0
-        return summary
+        moments = {name: [Moments(), Moments()] for name in NUMBERS}
+        counts = {name: [Counter(), Counter()] for name in (*NUMBERS, *nominal)}
+        for name, outcome, label, n_cases, *numbers in collect_bounded(groups, 2 * MAX_CATEGORIES, "category counts"):
+            counts[name][outcome][label] = n_cases
+            if name in NUMBERS and None not in numbers:
+                moments[name][outcome] = Moments(*numbers)
+        return cls(moments, counts)
 
     @property
-    def class_sizes(self) -> tuple[int, int]:
+    def class_sizes(self) -> list[int]:
         """The number of cases with outcome 0 and with outcome 1."""
-        return self.counts[OUTCOME]["0"], self.counts[OUTCOME]["1"]
+        return [counts.total() for counts in self.counts[NUMBERS[0]]]
+
+    def category_counts(self, name: str, group_schools: bool) -> list[Counter]:
+        """Per outcome, the cases in each category of a column, with school types merged if asked."""
+        if not (group_schools and name == "cod_depe"):
+            return list(self.counts[name])
+        groups = {str(code): group for group, codes in SCHOOL_GROUPS.items() for code in codes}
+        merged = [Counter(), Counter()]
+        for outcome, counts in enumerate(self.counts[name]):
+            for label, n_cases in counts.items():
+                merged[outcome][groups.get(label, UNKNOWN_SCHOOL_GROUP)] += n_cases
+        return merged
 
     def coding(
         self,
@@ -160,17 +191,16 @@ class TrainingSummary:
         null_category: bool = True,
     ) -> FeatureCoding:
         """The coding for one choice of features; without `null_category`, a null sets no indicator."""
-        groups = {str(code): group for group, codes in SCHOOL_GROUPS.items() for code in codes}
         categories = {}
         for name in nominal:
-            counts = Counter()
-            for label, n in self.counts[name].items():
-                merge = group_schools and name == "cod_depe"
-                counts[groups.get(label, UNKNOWN_SCHOOL_GROUP) if merge else label] += n
+            counts = sum(self.category_counts(name, group_schools), Counter())
             floor = RARE_PERCENT * counts.total() if group_rare and name in GROUPABLE else 0
-            labels = {label if 100 * n >= floor else RARE_CATEGORY for label, n in counts.items()}
+            labels = {label if 100 * n_cases >= floor else RARE_CATEGORY for label, n_cases in counts.items()}
             categories[name] = sorted(labels if null_category else labels - {NO_CATEGORY})
-        return FeatureCoding(self.means, self.deviations, categories, group_schools, group_rare)
+        overall = {name: Moments.merged(*pair) for name, pair in self.moments.items()}
+        means = {name: moments.mean if moments.n else None for name, moments in overall.items()}
+        deviations = {name: math.sqrt(moments.variance) or 1.0 for name, moments in overall.items()}
+        return FeatureCoding(means, deviations, categories, group_schools, group_rare)
 
 
 def rare_category_mapping(cases: DataFrame, training_year: int, applied_year: int) -> DataFrame:

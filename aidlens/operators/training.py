@@ -5,7 +5,7 @@ scan reduces the cases to weighted profiles, and all the passes of all the fits
 """
 
 import math
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from typing import Protocol
 
@@ -14,11 +14,16 @@ from pyspark.ml.regression import RandomForestRegressionModel, RandomForestRegre
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from aidlens.domain import NOMINAL, SEED
+from aidlens.domain import CONTINUOUS, NOMINAL, SEED
+from aidlens.errors import DataContractError
 from aidlens.functions.expressions import record
 from aidlens.operators.evaluation import count_outcomes, merge_counts
-from aidlens.operators.features import NUMBERS, FeatureCoding, TrainingSummary
-from aidlens.sources.workspace import checkpoint_counted, new_folder
+from aidlens.operators.features import NUMBERS, FeatureCoding, Moments, TrainingSummary
+from aidlens.sources.workspace import checkpoint, checkpoint_counted, new_folder
+
+PROFILES_PER_TASK = 50_000
+# A forest visits every row once per tree, so it is worth up to this many tasks even on few profiles.
+FOREST_TASKS, TREE_PROFILES_PER_TASK = 8, 400_000
 
 LOGISTIC_ITERATIONS = 500
 # Naive Bayes adds this share of the largest feature variance to every variance, so that none is zero.
@@ -61,29 +66,25 @@ class TrainingSet:
         """The number of training cases."""
         return sum(self.summary.class_sizes)
 
-    @property
-    def has_both_outcomes(self) -> bool:
-        """Whether there is anything to tell apart."""
-        return min(self.summary.class_sizes) > 0
-
-    def examples(self, coding: FeatureCoding, scale: bool, parts: int = 1) -> DataFrame:
+    def examples(self, coding: FeatureCoding, scale: bool, parts: int = 1, min_tasks: int = 1) -> DataFrame:
         """Rows of `features`, `label` and `weight`; equal cases are shared out over at most `parts` rows.
 
-        Where a row lies depends only on the data, so a seeded fit is the same for any input layout.
+        Where a row lies depends only on the data, so a seeded fit is the same for any input layout or cluster.
         """
+        if not self.n_cases:
+            raise DataContractError("there are no cases to train on")
         sides = F.array(record(label=0.0, n=F.col("negatives")), record(label=1.0, n=F.col("positives")))
         identity = [*coding.variables, "label", "part"]
-        n_partitions = max(min(math.ceil(self.n_profiles / 500), 8), math.ceil(self.n_profiles / 50_000), 1)
         rows = (
             merge_counts(self.profiles, coding.variables)
             .select(*coding.variables, F.inline(sides))
             .where("n > 0")
             .selectExpr("*", f"explode(sequence(0, least(n, {parts}) - 1)) as part")
             .selectExpr(*identity, f"double(n div {parts} + int(part < n % {parts})) as weight")
-            .repartition(n_partitions, *identity)
+            .repartition(max(min_tasks, math.ceil(self.n_profiles / PROFILES_PER_TASK)), *identity)
             .sortWithinPartitions(*identity)
         )
-        return coding.with_vector(rows, scale).select("features", "label", "weight")
+        return checkpoint(coding.with_vector(rows, scale).select("features", "label", "weight"))
 
 
 class Model(Protocol):
@@ -128,37 +129,33 @@ class TreeModel:
         )
 
 
-@dataclass(frozen=True)
+@dataclass(frozen=True, eq=False)
 class LogOddsModel:
-    """A model whose log-odds are a constant plus one SQL term per scaled feature."""
-
-    coding: FeatureCoding
-    constant: float
-    terms: Sequence[str]
+    """A model whose log-odds are a column expression on the predictors."""
 
-    def with_log_odds(self, cases: DataFrame) -> DataFrame:
-        """Add `log_odds`."""
-        log_odds = F.expr(_balanced_sum(self.terms)) + self.constant
-        return self.coding.with_values(cases, scale=True).withColumn("log_odds", log_odds).drop("features")
+    log_odds: Column
 
     def score(self, cases: DataFrame) -> DataFrame:
         """Add `probability`."""
-        probability = 1 / (1 + F.exp(-F.col("log_odds")))
-        return self.with_log_odds(cases).withColumn("probability", probability).drop("log_odds")
+        return cases.withColumn("probability", 1 / (1 + F.exp(-self.log_odds)))
 
 
-@dataclass(frozen=True)
+@dataclass(frozen=True, eq=False)
 class LogisticModel(LogOddsModel):
-    """A fitted logistic regression; `constant` is its intercept."""
+    """A fitted logistic regression."""
 
-    coefficients: Sequence[float]
+    intercept: float
+    coefficients: Mapping[str, float]
 
-    def objective(self) -> Column:
-        """Aggregate over profiles `with_log_odds`: the summed log loss plus the penalty."""
-        log_odds = F.col("log_odds")
+    def objective(self, profiles: DataFrame) -> DataFrame:
+        """One row with the number of cases, `n_train`, and `objective`, their summed log loss plus the penalty."""
+        log_odds, positives, negatives = F.col("log_odds"), F.col("positives"), F.col("negatives")
         loss_if_negative = F.greatest(log_odds, F.lit(0.0)) + F.log1p(F.exp(-F.abs(log_odds)))
-        loss = F.col("negatives") * loss_if_negative + F.col("positives") * (loss_if_negative - log_odds)
-        return F.sum(loss) + sum(coefficient**2 for coefficient in self.coefficients) / 2
+        loss = (positives + negatives) * loss_if_negative - positives * log_odds
+        penalty = sum(coefficient**2 for coefficient in self.coefficients.values()) / 2
+        return profiles.withColumn("log_odds", self.log_odds).agg(
+            F.sum(positives + negatives).alias("n_train"), (F.sum(loss) + penalty).alias("objective")
+        )
 
 
 def fit_trees(training: TrainingSet, coding: FeatureCoding, settings: TreeSettings) -> TreeModel:
@@ -170,12 +167,13 @@ def fit_trees(training: TrainingSet, coding: FeatureCoding, settings: TreeSettin
     Equal cases fill at most `min_leaf_cases` weighted rows. A leaf has that many rows exactly if it has that
     many cases, and the training set stops growing with the data; the bootstrap draws whole rows.
     """
-    examples = training.examples(coding, scale=False, parts=settings.min_leaf_cases)
-    if settings.balanced and training.has_both_outcomes:
+    is_forest = settings.n_trees > 1
+    min_tasks = min(FOREST_TASKS, math.ceil(training.n_profiles * settings.n_trees / TREE_PROFILES_PER_TASK))
+    examples = training.examples(coding, scale=False, parts=settings.min_leaf_cases, min_tasks=min_tasks)
+    if settings.balanced and all(training.summary.class_sizes):
         # Binary fractions add up exactly in any order, so the trees do not depend on which task ends first.
         weights = [round(2**15 * training.n_cases / size) / 2**16 for size in training.summary.class_sizes]
         examples = examples.withColumn("weight", F.col("weight") * F.lit(weights)[F.col("label").cast("int")])
-    is_forest = settings.n_trees > 1
     estimator = RandomForestRegressor(
         weightCol="weight",
         predictionCol="probability",
@@ -199,41 +197,52 @@ def fit_logistic(training: TrainingSet, coding: FeatureCoding) -> LogisticModel:
         weightCol="weight", regParam=1 / training.n_cases, standardization=False, maxIter=LOGISTIC_ITERATIONS
     )
     fitted = estimator.fit(training.examples(coding, scale=True))
-    coefficients = fitted.coefficients.toArray().tolist()
-    terms = [f"{coefficient!r}d * features[{position}]" for position, coefficient in enumerate(coefficients)]
-    return LogisticModel(coding, fitted.intercept, terms, coefficients)
+    coefficients = dict(zip(coding.feature_names, fitted.coefficients.toArray().tolist()))
+    fills = {name: 0.0 if name in CONTINUOUS else coding.fill_value(name) for name in NUMBERS}
+    terms = [F.coalesce(coding.number(name), F.lit(fills[name])) * coefficients[name.upper()] for name in NUMBERS]
+    for name, labels in coding.categories.items():
+        terms.append(_by_category(coding, name, {label: coefficients[f"{name.upper()}_{label}"] for label in labels}))
+    return LogisticModel(sum(terms, F.lit(fitted.intercept)), fitted.intercept, coefficients)
 
 
-def fit_naive_bayes(training: TrainingSet, coding: FeatureCoding) -> LogOddsModel:
-    """Model every scaled feature as an independent normal within each outcome; one aggregation suffices.
+def fit_naive_bayes(summary: TrainingSummary, coding: FeatureCoding) -> LogOddsModel:
+    """Model every feature as an independent normal within each outcome; a null number is simply left out.
 
-    The log-odds are summed feature by feature, so the huge terms of an indicator that is constant in both
-    outcomes cancel instead of drowning the others.
+    All means and variances follow from the training summary, so the fit reads no data.
     """
-    values = coding.with_values(training.profiles, scale=True).select(
-        "negatives", "positives", F.posexplode("features").alias("position", "x")
-    )
-    power_sums = [F.expr(f"array(sum({n} * x), sum({n} * x * x))") for n in ("negatives", "positives")]
-    per_feature = sorted(values.groupBy("position").agg(*power_sums).collect())
-
-    def moments(total: float, squares: float, n: int) -> tuple[float, float]:
-        return total / n, max(squares / n - (total / n) ** 2, 0.0)
-
-    sizes = training.summary.class_sizes
-    overall = [moments(no[0] + yes[0], no[1] + yes[1], training.n_cases)[1] for _, no, yes in per_feature]
-    smoothing = VARIANCE_SMOOTHING * (max(overall) or 1.0)
-    terms = []
-    for position, *per_outcome in per_feature:
-        surprise = []
-        for sums, size in zip(per_outcome, sizes):
-            mean, variance = moments(*sums, size)
-            variance += smoothing
-            surprise.append(f"(pow(features[{position}] - {mean!r}d, 2) / {variance!r}d + {math.log(variance)!r}d)")
-        terms.append(f"({surprise[0]} - {surprise[1]}) / 2")
-    return LogOddsModel(coding, math.log(sizes[1] / sizes[0]), terms)
-
-
-def _balanced_sum(terms: Sequence[str]) -> str:
-    """SQL for a sum whose nesting stays shallow however many terms it has."""
-    half = len(terms) // 2
-    return f"({_balanced_sum(terms[:half])} + {_balanced_sum(terms[half:])})" if half else terms[0]
+    sizes = summary.class_sizes
+    if not all(sizes):
+        return LogOddsModel(F.lit(math.inf if sizes[1] else -math.inf))
+    # Grade and age count as standardised, which only matters for how much smoothing their variances get.
+    units = {name: coding.deviations[name] ** 2 if name in CONTINUOUS else 1.0 for name in NUMBERS}
+    indicators = {}
+    for name, labels in coding.categories.items():
+        shares = list(zip(summary.category_counts(name, coding.group_schools), sizes))
+        indicators[name] = {
+            label: [Moments(n, counts[label], counts[label] * (n - counts[label]) / n**2) for counts, n in shares]
+            for label in labels
+        }
+    variances = [Moments.merged(*summary.moments[name]).variance / unit for name, unit in units.items()]
+    variances += [Moments.merged(*pair).variance for column in indicators.values() for pair in column.values()]
+    smoothing = VARIANCE_SMOOTHING * (max(variances) or 1.0)
+
+    def evidence(value: Column | float, pair: Sequence[Moments], unit: float = 1.0) -> Column | float:
+        """The log of how much likelier the value is under outcome 1 than under outcome 0."""
+        smoothed = [(moments.mean, moments.variance + smoothing * unit) for moments in pair]
+        against, in_favour = ((value - mean) ** 2 / variance + math.log(variance) for mean, variance in smoothed)
+        return (against - in_favour) / 2
+
+    terms = [F.coalesce(evidence(F.col(name), summary.moments[name], units[name]), F.lit(0.0)) for name in NUMBERS]
+    for name, column in indicators.items():
+        sums = {
+            category: math.fsum(evidence(float(label == category), pair) for label, pair in column.items())
+            for category in (None, *column)
+        }
+        if_unseen = sums.pop(None)
+        terms.append(_by_category(coding, name, sums, if_unseen))
+    return LogOddsModel(sum(terms, F.lit(math.log(sizes[1] / sizes[0]))))
+
+
+def _by_category(coding: FeatureCoding, name: str, amounts: Mapping[str, float], default: float = 0.0) -> Column:
+    table = F.map_from_arrays(F.lit(list(amounts)), F.lit(list(amounts.values())))
+    return F.coalesce(F.try_element_at(table, coding.category(name)), F.lit(default))

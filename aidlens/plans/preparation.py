@@ -80,7 +80,7 @@ def training_matrix_prepare(
     indicators = [F.concat(F.lit(f"{name.upper()}_"), coding.category(name)) for name in nominal]
     return cases.select(
         "case_id",
-        *[coding.scaled(name).alias(f"{name}_scaled") for name in CONTINUOUS],
+        *[coding.number(name).alias(f"{name}_scaled") for name in CONTINUOUS],
         *ORDINAL,
         F.concat_ws(LIST_SEPARATOR, *indicators).alias("indicators"),
         F.lit(len(coding.feature_names)).alias("n_features"),

@@ -14,7 +14,7 @@ from aidlens.functions.expressions import flag, named, record
 from aidlens.operators import evaluation, sampling, selection
 from aidlens.operators.counting import first_rows
 from aidlens.operators.evaluation import CONFUSION, METRICS, RATIOS, count_outcomes, merge_counts
-from aidlens.operators.features import NUMBERS
+from aidlens.operators.features import NUMBERS, TrainingSummary
 from aidlens.operators.selection import SCHOOLS_GROUPED, SCHOOLS_ORIGINAL, WITH_ETHNICITY, WITHOUT_ETHNICITY
 from aidlens.operators.training import (
     BASELINE_FOREST,
@@ -46,7 +46,7 @@ FAMILIES = {
     "random_forest": partial(fit_trees, settings=BASELINE_FOREST),
     "logistic_regression": fit_logistic,
     "decision_tree": partial(fit_trees, settings=SINGLE_TREE),
-    "gaussian_nb": fit_naive_bayes,
+    "gaussian_nb": lambda training, coding: fit_naive_bayes(training.summary, coding),
 }
 SCHOOL_MODES = (SCHOOLS_ORIGINAL, SCHOOLS_GROUPED)
 NOMINAL_BY_MODE = {WITHOUT_ETHNICITY: NOMINAL, WITH_ETHNICITY: (*NOMINAL, "etnia")}
@@ -60,14 +60,12 @@ def logistic_regression_fit(spark: SparkSession, data_dir: str, *, year: int = D
     There are no rows unless both outcomes occur.
     """
     training = TrainingSet.of(development_cases(spark, data_dir, year).dropna(subset=NUMBERS))
-    if not training.has_both_outcomes:
+    if not all(training.summary.class_sizes):
         return no_rows(spark, "term string, coefficient double, n_train bigint, objective double")
     model = fit_logistic(training, training.summary.coding())
-    terms = {"intercept": model.constant, **dict(zip(model.coding.feature_names, model.coefficients))}
-    fit = model.with_log_odds(training.profiles).agg(
-        F.sum(F.col("positives") + F.col("negatives")).alias("n_train"), model.objective().alias("objective")
-    )
-    return fit.select(F.inline(F.array(*[record(term=term, coefficient=value) for term, value in terms.items()])), "*")
+    coefficients = {"intercept": model.intercept, **model.coefficients}
+    terms = F.array(*[record(term=term, coefficient=value) for term, value in coefficients.items()])
+    return model.objective(training.profiles).select(F.inline(terms), "*")
 
 
 def gaussian_nb_scores(
@@ -77,11 +75,11 @@ def gaussian_nb_scores(
 
     There are no rows unless training has both outcomes.
     """
-    training = TrainingSet.of(development_cases(spark, data_dir, year, [scored_year]).dropna(subset=NUMBERS))
-    if not training.has_both_outcomes:
+    summary = TrainingSummary.of(development_cases(spark, data_dir, year, [scored_year]).dropna(subset=NUMBERS))
+    if not all(summary.class_sizes):
         return no_rows(spark, "case_id bigint, probability double, predicted int")
     later = read_table(spark, data_dir, "labelled_cases", [scored_year]).dropna(subset=NUMBERS)
-    return _predictions(fit_naive_bayes(training, training.summary.coding()), later)
+    return _predictions(fit_naive_bayes(summary, summary.coding()), later)
 
 
 def decision_tree_scores(
