@@ -43,8 +43,9 @@ def main(arguments: Sequence[str] | None = None) -> int:
     """Run one job and show or store its result; the exit status is 1 if the job refuses to go on."""
     options = vars(_parser().parse_args(arguments))
     name, result_path, n_shown = options.pop("job"), options.pop("save_result"), options.pop("show")
+    spark = build_session(f"aidlens {name}", dict(options.pop("conf")))
     try:
-        result = JOBS[name](build_session(f"aidlens {name}"), **options)
+        result = JOBS[name](spark, **options)
     except JobError as refusal:
         print(f"{name}: {refusal}", file=sys.stderr)
         return 1
@@ -69,16 +70,30 @@ def _parser() -> argparse.ArgumentParser:
             formatter_class=argparse.RawDescriptionHelpFormatter,
         )
         for parameter in list(inspect.signature(job).parameters.values())[1:]:
-            if parameter.default is parameter.empty:
-                command.add_argument(parameter.name, **_parsing(parameter))
-            else:
-                option = f"--{parameter.name.replace('_', '-')}"
-                command.add_argument(option, default=parameter.default, help="default: %(default)s", **_parsing(parameter))
+            _add_parameter(command, parameter)
+        command.add_argument(
+            "--conf", action="append", default=[], type=_setting, metavar="KEY=VALUE", help="a Spark setting"
+        )
         command.add_argument("--save-result", metavar="PATH", help="store the result as Parquet at a new path")
         command.add_argument("--show", type=int, default=50, metavar="ROWS", help="otherwise print this many rows")
     return parser
 
 
+def _add_parameter(command: argparse.ArgumentParser, parameter: inspect.Parameter) -> None:
+    if parameter.default is parameter.empty:
+        command.add_argument(parameter.name, **_parsing(parameter))
+    else:
+        option = f"--{parameter.name.replace('_', '-')}"
+        command.add_argument(option, default=parameter.default, help="default: %(default)s", **_parsing(parameter))
+
+
+def _setting(text: str) -> tuple[str, str]:
+    name, separator, value = text.partition("=")
+    if not separator:
+        raise argparse.ArgumentTypeError(f"expected KEY=VALUE, not {text!r}")
+    return name, value
+
+
 def _parsing(parameter: inspect.Parameter) -> dict:
     """How a parameter's value is written: lists as several words, mappings and settings as JSON."""
     kind = parameter.annotation

@@ -25,7 +25,7 @@ from aidlens.functions.times import SECOND, period_no
 from aidlens.operators.counting import first_rows
 from aidlens.sources.outputs import OutputFolder
 from aidlens.sources.tables import no_rows
-from aidlens.sources.workspace import checkpoint, working_table
+from aidlens.sources.workspace import checkpoint_measured, working_table
 
 LIMITS = {"/predict": 30, "/explain": 20}
 WINDOW_SECONDS = 60
@@ -78,9 +78,9 @@ def decide(requests: DataFrame, rule: RateLimit, requests_per_leg: int = REQUEST
 def full_periods(requests: DataFrame, rule: RateLimit, requests_per_leg: int = REQUESTS_PER_LEG) -> DataFrame:
     """Per client, path and slot, the `periods` in which requests were refused; at most twice the limit."""
     timed = _timed(requests, rule)
-    admissions = _walk_bursts(timed, checkpoint(_burst_slots(timed, rule, requests_per_leg)), rule)
+    admissions = _walk_bursts(timed, _burst_slots(timed, rule, requests_per_leg), rule)
     first, last = (period_no(end, rule.window) for end in (F.col("micros"), F.col("full_until") - 1))
-    return checkpoint(
+    return (
         admissions.where(F.col("full_until").isNotNull())
         .withColumn("slot", F.explode(F.sequence(first, last)))
         .groupBy(_SLOT)
@@ -131,6 +131,7 @@ def _walk_bursts(timed: DataFrame, slots: DataFrame, rule: RateLimit) -> DataFra
     """The admitted requests of all bursts; `full_until` is set on those that are followed by a refusal."""
     spark = timed.sparkSession
     highest_limit = max(rule.limits.values())
+    slots, last_leg = checkpoint_measured(slots, F.max("leg"))
     in_bursts = timed.join(slots, _SLOT).select(*_BURST, *_ARRIVAL, "leg").distinct()
     # Of simultaneous requests at most `limit` get in. One more shows the walk that the allowance ran out, and
     # the period that it then reports refuses all the others.
@@ -139,7 +140,6 @@ def _walk_bursts(timed: DataFrame, slots: DataFrame, rule: RateLimit) -> DataFra
     def walk(rows: DataFrame) -> DataFrame:
         return rows.groupBy(_BURST).applyInArrow(_walker(dict(rule.limits), rule.window), _ADMISSIONS)
 
-    last_leg = slots.agg(F.max("leg")).first()[0]
     if not last_leg:
         return walk(contenders)
 

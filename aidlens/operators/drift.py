@@ -11,11 +11,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from aidlens.domain import CONTINUOUS, MISSING, MODEL_VARIABLES, YEAR
-from aidlens.functions.expressions import first_match, record, total_where
+from aidlens.functions.expressions import record, total_where
 from aidlens.functions.text import number_label
 from aidlens.operators.ordering import quantile, running_totals
 from aidlens.operators.status import HIGH_DRIFT, graded
 from aidlens.sources.tables import constant_rows
+from aidlens.sources.workspace import checkpoint
 
 WATCH_FROM, HIGH_FROM = 0.10, 0.25
 N_BINS = 10
@@ -82,35 +83,50 @@ def stability(counts: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     The index is null where a side has nothing to compare.
     """
     keys = [*by, "feature"]
-    features, bins = _binned(counts, keys)
-    baseline, current = F.col("baseline_share"), F.col("current_share")
-    log_ratio = F.log(current / baseline)
-    # Rescaling the floored shares moves every logarithm by one constant, which cancels in the sum.
-    psi = F.sum(current * log_ratio) / F.sum(current) - F.sum(baseline * log_ratio) / F.sum(baseline)
-    indices = bins.groupBy(keys).agg(F.greatest(psi, F.lit(0.0)).alias("psi"))
     if not by:
-        every_feature = constant_rows(counts.sparkSession, [{"feature": name} for name in MODEL_VARIABLES])
-        features = every_feature.join(features, keys, "left").fillna(0)
-    return features.join(indices, keys, "left").select(
+        no_cases = [{"feature": name, "n_baseline": 0, "n_current": 0} for name in MODEL_VARIABLES]
+        counts = counts.unionByName(constant_rows(counts.sparkSession, no_cases), allowMissingColumns=True)
+
+    # A bin that is empty on both sides has no row. Its log ratio is 0, but its floored share counts in the sums.
+    log_ratio = F.log(F.col("current_share") / F.col("baseline_share"))
+    n_empty = F.coalesce(F.max(_n_bins()) - F.count("baseline_share"), F.lit(0))
+    baseline_mean, current_mean = (
+        F.sum(F.col(f"{side}_share") * log_ratio) / (F.sum(f"{side}_share") + n_empty * MIN_SHARE) for side in SIDES
+    )
+    features = _filled_bins(counts, keys).groupBy(keys).agg(
+        # Rescaling the shares moves every log ratio by one constant, which cancels in this difference.
+        F.abs(current_mean - baseline_mean).alias("psi"),
+        *[_null_share(side).alias(f"{side}_missing_rate") for side in SIDES],
+        *_summed_sides(),
+    )
+    return features.select(
         *keys,
         F.when(_is_numeric(), "numeric").otherwise("categorical").alias("feature_type"),
         "psi",
         drift_status(F.col("psi")).alias("status"),
-        *[F.try_divide(f"{side}_nulls", f"{side}_rows").alias(f"{side}_missing_rate") for side in SIDES],
-        *[F.col(f"{side}_rows").alias(f"n_{side}") for side in SIDES],
+        *[f"{side}_missing_rate" for side in SIDES],
+        *[f"n_{side}" for side in SIDES],
     )
 
 
 def bin_terms(counts: DataFrame, by: Sequence[str] = ()) -> DataFrame:
-    """Every bin's counts, shares and term of the index."""
+    """Every bin's counts, shares and term of the index, empty bins included."""
     keys = [*by, "feature"]
-    _, bins = _binned(counts, keys)
+    cuts = F.col("cuts")
+    filled = checkpoint(_filled_bins(counts, keys).where(F.isnotnull("baseline_share")))
+    numbered = filled.select(*keys, cuts).distinct().withColumn("bin", F.explode(F.sequence(F.lit(1), _n_bins())))
+    bins = (
+        filled.unionByName(numbered, allowMissingColumns=True)
+        .fillna({"n_baseline": 0, "n_current": 0, "baseline_share": MIN_SHARE, "current_share": MIN_SHARE})
+        .groupBy(*keys, cuts, "bin")
+        .agg(*_summed_sides(), *[F.max(f"{side}_share").alias(f"{side}_share") for side in SIDES])
+    )
     sums = bins.groupBy(keys).agg(*[F.sum(f"{side}_share").alias(f"{side}_sum") for side in SIDES])
     baseline, current = (F.col(f"{side}_share") / F.col(f"{side}_sum") for side in SIDES)
     return bins.join(sums, keys).select(
         *keys,
         F.coalesce(number_label(F.col("bin")), F.lit(MISSING)).alias("bin_name"),
-        "upper_edge",
+        F.try_element_at(cuts, F.when(cuts.isNotNull(), F.col("bin")).cast("int")).alias("upper_edge"),
         "n_baseline",
         "n_current",
         baseline.alias("baseline_share"),
@@ -123,48 +139,46 @@ def _is_numeric() -> Column:
     return F.col("feature").isin(*CONTINUOUS)
 
 
+def _n_bins() -> Column:
+    """The number of bins between a feature's cuts; null for one that is compared value by value."""
+    return F.array_size("cuts") + 1
+
+
+def _null_share(side: str) -> Column:
+    return F.try_divide(total_where(F.isnull("bin"), f"n_{side}"), F.sum(f"n_{side}"))
+
+
 def _summed_sides() -> list[Column]:
     return [F.sum(f"n_{side}").alias(f"n_{side}") for side in SIDES]
 
 
-def _binned(counts: DataFrame, keys: list[str]) -> tuple[DataFrame, DataFrame]:
-    """The totals of every feature, and the bins of those that can be compared with their floored shares.
+def _filled_bins(counts: DataFrame, keys: list[str]) -> DataFrame:
+    """Each `bin` that has cases, with its feature's inner `cuts`, its counts and its floored shares.
 
-    A numeric feature leaves out nulls and has right-closed bins between the baseline's distinct deciles,
-    numbered from 1 and open at both ends. Otherwise each value, null included, is a bin.
+    A numeric feature has right-closed bins between the baseline's distinct deciles, numbered from 1 and open at
+    both ends. Otherwise each value is a bin. Nulls form the bin null. Shares are null where nothing is compared:
+    for the nulls of a numeric feature, and throughout a feature that has no values on one side.
     """
     value, cuts = F.col("value"), F.col("cuts")
-    in_deciles = F.when(_is_numeric() & value.isNotNull(), F.col("n_baseline")).otherwise(0)
-    ranked = running_totals(counts.withColumns({"value": value.cast("double"), "n": in_deciles}), keys, "value", ["n"])
+    compared = value.isNotNull() | ~_is_numeric()
+    in_deciles = F.when(_is_numeric() & compared, F.col("n_baseline")).otherwise(0)
+    counts = counts.withColumns({"value": value.cast("double"), "n": in_deciles, "compared": compared})
+    ranked = running_totals(counts, keys, "value", ["n"])
 
     deciles = F.array(*[quantile(Fraction(step, N_BINS)) for step in range(N_BINS + 1)])
-    features = ranked.groupBy(keys).agg(
-        F.array_distinct(deciles).alias("edges"),
-        *[F.sum(f"n_{side}").alias(f"{side}_rows") for side in SIDES],
-        *[total_where(value.isNull(), f"n_{side}").alias(f"{side}_nulls") for side in SIDES],
+    totals = [total_where(F.col("compared"), f"n_{side}").alias(f"{side}_total") for side in SIDES]
+    layouts = (
+        ranked.groupBy(keys)
+        .agg(F.array_distinct(deciles).alias("edges"), *totals)
+        .withColumn("cuts", F.when(F.size("edges") >= MIN_EDGES, F.slice("edges", 2, F.size("edges") - 2)))
+        .drop("edges")
     )
-    left_out = {side: F.when(_is_numeric(), F.col(f"{side}_nulls")).otherwise(0) for side in SIDES}
-    layouts = features.select(
-        *keys,
-        F.when(F.size("edges") >= MIN_EDGES, F.slice("edges", 2, F.size("edges") - 2)).alias("cuts"),
-        *[(F.col(f"{side}_rows") - left_out[side]).alias(f"{side}_used") for side in SIDES],
-    ).where("baseline_used > 0 and current_used > 0")
-
     position = F.size(F.filter(cuts, lambda cut: cut < value)) + 1
-    filled = ranked.where(value.isNotNull() | ~_is_numeric()).join(layouts, keys)
-    filled = filled.select(
-        *layouts.columns, first_match([(cuts.isNull(), value)], position).alias("bin"), "n_baseline", "n_current"
-    )
-    every_bin = F.explode(F.sequence(F.lit(1), F.array_size(cuts) + 1))
-    empty = layouts.select("*", every_bin.alias("bin"), *[F.lit(0).alias(f"n_{side}") for side in SIDES])
-    upper_edge = F.when(cuts.isNotNull(), F.try_element_at(cuts, F.col("bin").cast("int")))
+    bin_no = F.when(cuts.isNull() | value.isNull(), value).otherwise(position)
+    has_shares = F.expr("compared and baseline_total > 0 and current_total > 0")
     shares = {
-        f"{side}_share": F.greatest(F.col(f"n_{side}") / F.col(f"{side}_used"), F.lit(MIN_SHARE)) for side in SIDES
+        f"{side}_share": F.when(has_shares, F.greatest(F.try_divide(f"n_{side}", f"{side}_total"), F.lit(MIN_SHARE)))
+        for side in SIDES
     }
-    bins = (
-        filled.unionByName(empty)
-        .groupBy(*keys, "bin", upper_edge.alias("upper_edge"), "baseline_used", "current_used")
-        .agg(*_summed_sides())
-        .withColumns(shares)
-    )
-    return features, bins
+    binned = ranked.join(layouts, keys).withColumn("bin", bin_no)
+    return binned.groupBy(*layouts.columns, "bin", "compared").agg(*_summed_sides()).withColumns(shares)

@@ -102,7 +102,9 @@ def contributions(forest: Forest, paths: Paths, profiles: np.ndarray) -> np.ndar
     for start in range(0, len(paths.worth), _LEAF_BLOCK):
         block = Paths(*(part[..., start : start + _LEAF_BLOCK] for part in paths))
         result += _block_contributions(forest, block, profiles)
-    return result
+    # A column that no tree splits on gets exactly 0 rather than what rounding leaves over.
+    split_on = forest.feature_column[(paths.share < 1).any(axis=1)]
+    return np.where(np.isin(np.arange(profiles.shape[1]), split_on), result, 0.0)
 
 
 def _block_contributions(forest: Forest, paths: Paths, profiles: np.ndarray) -> np.ndarray:

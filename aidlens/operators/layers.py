@@ -53,11 +53,12 @@ def to_staging(
 ) -> DataFrame:
     """Match applicants, whose keys are unique in their scope, to their benefits and type their numbers.
 
-    Both sides of the join have one row per key, so it cannot be skewed.
+    Both sides of the join have one row per key, so it cannot be skewed. Both also grow with the data, so it is
+    always a merge join, which leaves the rows sorted by year as the partitioned write needs them.
     """
-    matched = _typed(applicants).join(person_codes(allocations, scope), [*scope, KEY], "left")
+    matched = applicants.join(person_codes(allocations, scope).hint("merge"), [*scope, KEY], "left")
     no_codes = F.array().cast("array<string>")
-    return describe_codes(matched.withColumn("codes", F.coalesce("codes", no_codes)), catalog)
+    return describe_codes(_typed(matched).withColumn("codes", F.coalesce("codes", no_codes)), catalog)
 
 
 def build_staging(applications: DataFrame, allocations: DataFrame, catalog: Catalog) -> DataFrame:

@@ -8,9 +8,13 @@ from pyspark.ml.feature import Bucketizer
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from aidlens.sources.workspace import checkpoint_counted
+from aidlens.domain import SEED
+from aidlens.sources.workspace import checkpoint_counted, collect_bounded
 
 ROWS_PER_SLICE = 500_000
+# The cuts between slices are read off a sample, and every task gets a copy of them. Beyond this many, slices grow.
+MAX_SLICES = 50_000
+SAMPLED_PER_SLICE = 20
 
 
 def running_totals(
@@ -33,7 +37,7 @@ def running_totals(
         return _accumulate(counts, by, direction(value), weights)
 
     slice_keys = [*by, "_slice"]
-    sliced = _with_slices(counts, value, math.ceil(4 * n_rows / rows_per_slice))
+    sliced = _with_slices(counts, value, n_rows, min(math.ceil(8 * n_rows / rows_per_slice), MAX_SLICES))
     slice_sums = sliced.groupBy(slice_keys).agg(*[F.sum(weight).alias(weight) for weight in weights])
     offsets = _accumulate(slice_sums, by, direction("_slice"), weights).select(
         *slice_keys,
@@ -72,11 +76,12 @@ def _accumulate(rows: DataFrame, by: Sequence[str], order: Column, weights: Sequ
     )
 
 
-def _with_slices(counts: DataFrame, value: str, n_slices: int) -> DataFrame:
-    """Add `_slice`, which never falls as the value rises. The estimated cuts only affect the balance."""
-    shares = [step / n_slices for step in range(1, n_slices)]
-    cuts = counts.approxQuantile(value, shares, 0.25 / n_slices)
-    splits = sorted({-math.inf, 0.0, *cuts, math.inf})
+def _with_slices(counts: DataFrame, value: str, n_rows: int, n_slices: int) -> DataFrame:
+    """Add `_slice`, which never falls as the value rises. The sampled cuts only affect the balance."""
     positioned = counts.withColumn("_number", F.coalesce(F.col(value).cast("double"), F.lit(-math.inf)))
+    n_sampled = n_slices * SAMPLED_PER_SLICE
+    sample = positioned.select("_number").sample(fraction=min(1.0, n_sampled / n_rows), seed=SEED)
+    numbers = sorted(number for (number,) in collect_bounded(sample, 3 * n_sampled, "sampled values"))
+    splits = sorted({-math.inf, 0.0, *numbers[::SAMPLED_PER_SLICE], math.inf})
     sliced = Bucketizer(splits=splits, inputCol="_number", outputCol="_bucket").transform(positioned)
     return sliced.select(*counts.columns, F.col("_bucket").cast("int").alias("_slice"))

@@ -34,8 +34,14 @@ def uniform(case_id: str, purpose: str, seed: int = SEED) -> Column:
 
 
 def draw(cases: DataFrame, size: int, seed: int = SEED) -> DataFrame:
-    """A sample of `size` cases without replacement, or all if there are fewer."""
-    return cases.orderBy(ticket("case_id", "sample", seed), "case_id").limit(size)
+    """A sample of `size` cases without replacement, or all if there are fewer: those with the lowest tickets.
+
+    Tasks first drop all but about twice that many cases between them, as each would otherwise send its own
+    lowest `size` to the final task. The chance that too few remain is below 1e-21.
+    """
+    share = (2 * size + 100) / max(cases.count(), 1)
+    candidates = cases.where(uniform("case_id", "sample", seed) <= share)
+    return candidates.orderBy(ticket("case_id", "sample", seed), "case_id").limit(size)
 
 
 def with_split(

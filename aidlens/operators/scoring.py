@@ -35,6 +35,8 @@ METADATA_FILE = "metadata.json"
 MAX_NODES = 2_000_000
 # From the variable with the fewest values to the one with the most, as `contributions` wants them.
 PROFILE_ORDER = ("genero", "nacionalidad", "cod_depe", "quintil_se4", "edad", "nem")
+# Profiles that agree in these variables are explained together, so they are best kept in one task.
+SHARED_WORK = PROFILE_ORDER[:-1]
 
 # A contribution's intensity, by its size relative to the case's largest.
 INTENSITIES = {"Alta": 0.66, "Media": 0.33, "Baja": 0.0}
@@ -76,13 +78,18 @@ class FrozenModel:
         scored = _with_results(cases, estimate, ["probability"])
         return scored.withColumn("predicted", (F.col("probability") >= self.threshold).cast("int"))
 
-    def score_counts(self, profiles: DataFrame, by: Sequence[str]) -> DataFrame:
-        """The positives and negatives per group and distinct score, from `profile_counts`."""
-        return merge_counts(self.score(profiles), [*by, F.col("probability").alias("score")])
+    def score_profiles(self, profiles: DataFrame) -> DataFrame:
+        """Like `score`, for rows that have been reduced to distinct profiles.
+
+        They take few bytes and much computing, so Spark, which goes by bytes, would leave them to too few tasks.
+        """
+        n_tasks = profiles.sparkSession.sparkContext.defaultParallelism
+        return self.score(profiles.repartition(n_tasks, *MODEL_VARIABLES))
 
     def evaluate(self, profiles: DataFrame, by: Sequence[str]) -> DataFrame:
         """All metrics per group at the model's threshold, from `profile_counts`."""
-        return all_metrics(self.score_counts(profiles, by), by, self.threshold)
+        counts = merge_counts(self.score_profiles(profiles), [*by, F.col("probability").alias("score")])
+        return all_metrics(counts, by, self.threshold)
 
     def explain(self, cases: DataFrame) -> DataFrame:
         """Add `probability`, `<variable>_contribution` for each variable, `base_value` and `additivity_error`."""
@@ -90,7 +97,8 @@ class FrozenModel:
 
         def estimate_and_explain(profiles: np.ndarray) -> np.ndarray:
             forest, paths = Forest(*arrays.value[0]), Paths(*arrays.value[1])
-            return np.column_stack([kernels.estimates(forest, profiles), kernels.contributions(forest, paths, profiles)])
+            contributions = kernels.contributions(forest, paths, profiles)
+            return np.column_stack([kernels.estimates(forest, profiles), contributions])
 
         names = [f"{variable}_contribution" for variable in PROFILE_ORDER]
         rebuilt = sum(map(F.col, names), F.lit(self.base_value))

@@ -7,8 +7,11 @@ scan reduces the cases to weighted profiles, and all the passes of all the fits
 import math
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
+from functools import partial
+from random import Random
 from typing import Protocol
 
+from pyspark.ml import PipelineModel
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.regression import RandomForestRegressionModel, RandomForestRegressor
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -19,11 +22,13 @@ from aidlens.errors import DataContractError
 from aidlens.functions.expressions import record
 from aidlens.operators.evaluation import count_outcomes, merge_counts
 from aidlens.operators.features import NUMBERS, FeatureCoding, Moments, TrainingSummary
+from aidlens.session import run_concurrently
 from aidlens.sources.workspace import checkpoint, checkpoint_counted, new_folder
 
 PROFILES_PER_TASK = 50_000
-# A forest visits every row once per tree, so it is worth up to this many tasks even on few profiles.
-FOREST_TASKS, TREE_PROFILES_PER_TASK = 8, 400_000
+# Between two passes over the data, MLlib works through all open nodes on one thread while the executors wait. A
+# forest is therefore grown as groves of this many trees, whose fits run side by side and fill each other's pauses.
+TREES_PER_GROVE = 20
 
 LOGISTIC_ITERATIONS = 500
 # Naive Bayes adds this share of the largest feature variance to every variance, so that none is zero.
@@ -66,7 +71,7 @@ class TrainingSet:
         """The number of training cases."""
         return sum(self.summary.class_sizes)
 
-    def examples(self, coding: FeatureCoding, scale: bool, parts: int = 1, min_tasks: int = 1) -> DataFrame:
+    def examples(self, coding: FeatureCoding, scale: bool, parts: int = 1) -> DataFrame:
         """Rows of `features`, `label` and `weight`; equal cases are shared out over at most `parts` rows.
 
         Where a row lies depends only on the data, so a seeded fit is the same for any input layout or cluster.
@@ -81,7 +86,7 @@ class TrainingSet:
             .where("n > 0")
             .selectExpr("*", f"explode(sequence(0, least(n, {parts}) - 1)) as part")
             .selectExpr(*identity, f"double(n div {parts} + int(part < n % {parts})) as weight")
-            .repartition(max(min_tasks, math.ceil(self.n_profiles / PROFILES_PER_TASK)), *identity)
+            .repartition(math.ceil(self.n_profiles / PROFILES_PER_TASK), *identity)
             .sortWithinPartitions(*identity)
         )
         return checkpoint(coding.with_vector(rows, scale).select("features", "label", "weight"))
@@ -99,24 +104,29 @@ class TreeModel:
     """A fitted tree or forest."""
 
     coding: FeatureCoding
-    trees: RandomForestRegressionModel
+    groves: Sequence[RandomForestRegressionModel]
 
     def score(self, cases: DataFrame) -> DataFrame:
         """Add `probability`: the mean, over the trees, of the share of outcome 1 in the case's leaf."""
-        return self.trees.transform(self.coding.with_vector(cases, scale=False)).drop("features")
+        estimates = PipelineModel(list(self.groves)).transform(self.coding.with_vector(cases, scale=False))
+        sizes = {grove.getPredictionCol(): grove.getNumTrees for grove in self.groves}
+        mean = sum(F.col(estimate) * n_trees for estimate, n_trees in sizes.items()) / sum(sizes.values())
+        return estimates.select(*cases.columns, mean.alias("probability"))
 
     def nodes(self, spark: SparkSession) -> DataFrame:
         """The forest as the table of nodes that `FrozenModel` loads."""
         saved = new_folder(spark, "forest")
-        self.trees.save(saved)
+        folders = [f"{saved}/grove={number}" for number in range(len(self.groves))]
+        run_concurrently(spark, *[partial(grove.save, folder) for grove, folder in zip(self.groves, folders)])
         is_split, index = F.col("leftChild") >= 0, F.col("split.featureIndex")
         threshold = F.when(is_split, F.col("split.leftCategoriesOrThreshold")[0]).otherwise(0.0)
         fill_value = F.get(F.lit([self.coding.fill_value(name) for name in NUMBERS]), index)
         return (
-            spark.read.parquet(f"{saved}/data")
-            .select("treeID", "nodeData.*")
+            spark.read.option("basePath", saved)
+            .parquet(*[f"{folder}/data" for folder in folders])
+            .select("grove", "treeID", "nodeData.*")
             .select(
-                F.col("treeID").cast("bigint").alias("tree_no"),
+                (F.col("grove") * TREES_PER_GROVE + F.col("treeID")).cast("bigint").alias("tree_no"),
                 F.col("id").cast("bigint").alias("node_no"),
                 F.col("leftChild").cast("bigint").alias("left_no"),
                 F.col("rightChild").cast("bigint").alias("right_no"),
@@ -168,26 +178,30 @@ def fit_trees(training: TrainingSet, coding: FeatureCoding, settings: TreeSettin
     many cases, and the training set stops growing with the data; the bootstrap draws whole rows.
     """
     is_forest = settings.n_trees > 1
-    min_tasks = min(FOREST_TASKS, math.ceil(training.n_profiles * settings.n_trees / TREE_PROFILES_PER_TASK))
-    examples = training.examples(coding, scale=False, parts=settings.min_leaf_cases, min_tasks=min_tasks)
+    examples = training.examples(coding, scale=False, parts=settings.min_leaf_cases)
     if settings.balanced and all(training.summary.class_sizes):
         # Binary fractions add up exactly in any order, so the trees do not depend on which task ends first.
         weights = [round(2**15 * training.n_cases / size) / 2**16 for size in training.summary.class_sizes]
         examples = examples.withColumn("weight", F.col("weight") * F.lit(weights)[F.col("label").cast("int")])
-    estimator = RandomForestRegressor(
-        weightCol="weight",
-        predictionCol="probability",
-        numTrees=settings.n_trees,
-        maxDepth=settings.max_depth,
-        minInstancesPerNode=settings.min_leaf_cases,
-        maxBins=settings.max_bins,
-        bootstrap=is_forest,
-        featureSubsetStrategy="sqrt" if is_forest else "all",
-        cacheNodeIds=is_forest,
-        checkpointInterval=25,
-        seed=settings.seed,
-    )
-    return TreeModel(coding, estimator.fit(examples))
+    seeds = Random(settings.seed)
+    estimators = [
+        RandomForestRegressor(
+            weightCol="weight",
+            predictionCol=f"estimate_{first_tree}",
+            numTrees=min(TREES_PER_GROVE, settings.n_trees - first_tree),
+            maxDepth=settings.max_depth,
+            minInstancesPerNode=settings.min_leaf_cases,
+            maxBins=settings.max_bins,
+            bootstrap=is_forest,
+            featureSubsetStrategy="sqrt" if is_forest else "all",
+            cacheNodeIds=is_forest,
+            checkpointInterval=25,
+            seed=seeds.getrandbits(31),
+        )
+        for first_tree in range(0, settings.n_trees, TREES_PER_GROVE)
+    ]
+    fits = [partial(estimator.fit, examples) for estimator in estimators]
+    return TreeModel(coding, run_concurrently(examples.sparkSession, *fits))
 
 
 def fit_logistic(training: TrainingSet, coding: FeatureCoding) -> LogisticModel:

@@ -28,7 +28,7 @@ from aidlens.operators import data_contract, evaluation, layers, sampling, scori
 from aidlens.operators.benefits import Catalog
 from aidlens.operators.evaluation import CONFUSION, METRICS
 from aidlens.operators.lineage import fingerprints
-from aidlens.operators.scoring import METADATA_FILE, NODES_TABLE, FrozenModel
+from aidlens.operators.scoring import METADATA_FILE, NODES_TABLE, SHARED_WORK, FrozenModel
 from aidlens.operators.training import FINAL_FOREST, TrainingSet, TreeModel, TreeSettings, fit_trees
 from aidlens.plans.exploration import development_cases, refuse_reserved, report_exploration
 from aidlens.plans.layers import report_quality, store_analytic, store_staging
@@ -36,7 +36,16 @@ from aidlens.plans.scoring import SAMPLE_SIZE, explain_sample, report_holdout
 from aidlens.session import run_concurrently
 from aidlens.sources.deliveries import file_rows, parse_files, read_file, record_rows
 from aidlens.sources.outputs import OutputFolder
-from aidlens.sources.tables import SCHEMAS, conform, constant_rows, for_years, read_table, require_columns, table_path
+from aidlens.sources.tables import (
+    SCHEMAS,
+    conform,
+    constant_rows,
+    for_years,
+    read_table,
+    require_columns,
+    spread,
+    table_path,
+)
 from aidlens.sources.workspace import checkpoint, working_table
 
 __all__ = [
@@ -156,7 +165,7 @@ def forest_freeze_reload_score(
     stored = FrozenModel.load(spark, out.path(MODEL_FOLDER))
     later = read_table(spark, data_dir, "labelled_cases", [holdout_year])
     report_holdout(out, stored, later)
-    return stored.score(later).select("case_id", "probability", "predicted")
+    return stored.score(spread(later, *SHARED_WORK)).select("case_id", "probability", "predicted")
 
 
 def trained_forest_explanations(

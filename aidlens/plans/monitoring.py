@@ -185,7 +185,7 @@ def _check_health(
         return checkpoint(drift.stability(counts, by))
 
     def measure_degradation() -> DataFrame:
-        return checkpoint(compare_years(model.evaluate(spread(profiles), [*by, YEAR]), by, *years))
+        return checkpoint(compare_years(model.evaluate(profiles, [*by, YEAR]), by, *years))
 
     features, changes = run_concurrently(out.spark, measure_drift, measure_degradation)
     about = {

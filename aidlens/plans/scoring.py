@@ -12,7 +12,7 @@ from aidlens.domain import DEVELOPMENT_YEAR, HOLDOUT_YEAR, MODEL_VARIABLES, SEED
 from aidlens.functions.expressions import named, record
 from aidlens.operators import evaluation, layers, sampling, scoring
 from aidlens.operators.evaluation import CONFUSION, METRICS
-from aidlens.operators.scoring import FrozenModel, profile_counts
+from aidlens.operators.scoring import SHARED_WORK, FrozenModel, profile_counts
 from aidlens.plans.layers import read_inputs
 from aidlens.sources.outputs import OutputFolder
 from aidlens.sources.tables import for_years, read_table, spread
@@ -44,7 +44,7 @@ def score_cohort(
     """
     model = FrozenModel.load(spark, model_dir or data_dir)
     cases = read_table(spark, data_dir, "labelled_cases", years)
-    scores = model.score(spread(cases)).select("case_id", YEAR, "probability", "predicted")
+    scores = model.score(spread(cases, *SHARED_WORK)).select("case_id", YEAR, "probability", "predicted")
     stored = OutputFolder(spark, output_dir, "score_cohort").replace_rows("scores", scores, cases.select(YEAR))
     return for_years(stored, years)
 
@@ -94,7 +94,8 @@ def cohort_importance(
     model = FrozenModel.load(spark, model_dir or data_dir)
     cases = read_table(spark, data_dir, "labelled_cases", years).select("case_id", YEAR, *MODEL_VARIABLES)
     out = OutputFolder(spark, output_dir, "cohort_importance")
-    stored = out.replace_rows("contributions", model.explain(spread(cases)).drop(*MODEL_VARIABLES), cases.select(YEAR))
+    explained = model.explain(spread(cases, *SHARED_WORK)).drop(*MODEL_VARIABLES)
+    stored = out.replace_rows("contributions", explained, cases.select(YEAR))
     return scoring.importance(for_years(stored, years), [YEAR])
 
 
@@ -125,7 +126,7 @@ def extreme_case_explanations(
     """Explain the year's most and least likely beneficiary, as worked examples; the lowest id wins a tie."""
     model = FrozenModel.load(spark, model_dir or data_dir)
     cases = read_table(spark, data_dir, "labelled_cases", [year])
-    profiles = model.score(cases.groupBy(*MODEL_VARIABLES).agg(F.min("case_id").alias("case_id")))
+    profiles = model.score_profiles(cases.groupBy(*MODEL_VARIABLES).agg(F.min("case_id").alias("case_id")))
     case = F.struct("case_id", *MODEL_VARIABLES)
     extremes = F.array(
         record(example="positive", case=F.min_by(case, F.struct(-F.col("probability"), "case_id"))),
@@ -159,8 +160,7 @@ def explain_sample(
 ) -> tuple[DataFrame, DataFrame]:
     """Explain a sample of the cases and write its summary; return the explained cases and the ranking."""
     sample = sampling.draw(cases.select("case_id", *MODEL_VARIABLES), sample_size, seed)
-    # A sample arrives in one task. Profiles that differ only in grade stay together, as they share their work.
-    shared_out = sample.repartition(out.spark.sparkContext.defaultParallelism, *scoring.PROFILE_ORDER[:-1])
+    shared_out = sample.repartition(out.spark.sparkContext.defaultParallelism, *SHARED_WORK)
     explained = checkpoint(model.explain(shared_out))
     ranking = scoring.importance(explained, [])
     n_sampled, largest_error = explained.agg(F.count("*"), F.max("additivity_error")).first()

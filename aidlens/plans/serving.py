@@ -13,7 +13,7 @@ from aidlens.operators import admission, requests, service_logs
 from aidlens.operators.admission import RateLimit
 from aidlens.operators.counting import first_rows
 from aidlens.operators.requests import EXPLAIN, MODEL_PATHS, PREDICT
-from aidlens.operators.scoring import FrozenModel, factors
+from aidlens.operators.scoring import SHARED_WORK, FrozenModel, factors
 from aidlens.operators.sketches import estimated_quantiles
 from aidlens.session import run_concurrently
 from aidlens.sources.outputs import OutputFolder
@@ -79,7 +79,7 @@ def explain_requests(
     out = OutputFolder(spark, output_dir, "explain_requests")
     validated = checkpoint(requests.validate(spread(_requests_to(spark, data_dir, [EXPLAIN]))))
     strongest = (
-        factors(model.explain(spread(requests.accepted(validated))))
+        factors(model.explain(spread(requests.accepted(validated), *SHARED_WORK)))
         .where(F.col("factor_rank") <= n_factors)
         .withColumnRenamed("probability", "probabilidad")
         .withColumn("note", F.lit(requests.EXPLANATION_NOTE))
@@ -134,7 +134,7 @@ def serving_replay(
     admitted, valid = ~F.col("limited"), F.col("valid")
     n_answered = total_where(admitted & valid)
     return (
-        model.score(profiles)
+        model.score_profiles(profiles)
         .groupBy(keys)
         .agg(
             F.sum("n").alias("n_requests"),

@@ -10,14 +10,20 @@ from pyspark.sql import SparkSession
 
 SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
+    "spark.ui.enabled": "false",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # MLlib shuffles and broadcasts many small objects.
+    "spark.serializer": "org.apache.spark.serializer.KryoSerializer",
+    # Every batch of a stream runs the same plans again, and they have more than the default 100 generated classes.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    # Recording the Python line behind every column expression makes plans several times slower to build.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
-CONCURRENT_ACTIONS = 4
+CONCURRENT_ACTIONS = 8
 
 
 def build_session(app_name: str = "aidlens", settings: Mapping[str, str] | None = None) -> SparkSession:
-    """A session with convenient defaults; no job's result depends on them."""
+    """A session with convenient defaults, which `settings` override; no job's result depends on them."""
     return SparkSession.builder.appName(app_name).config(map={**SETTINGS, **(settings or {})}).getOrCreate()
 
 

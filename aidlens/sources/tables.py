@@ -101,10 +101,10 @@ def require_columns(rows: DataFrame, required: Iterable[str], what: str) -> None
         raise DataContractError(f"{what} lacks the required columns {', '.join(absent)}")
 
 
-def spread(scan: DataFrame) -> DataFrame:
+def spread(scan: DataFrame, *keys: str) -> DataFrame:
     """Give every core a share of a scan that has too few splits, ahead of costly per-row work.
 
-    Large inputs have more splits than cores and are not shuffled.
+    Rows with equal `keys` then share a task. Large inputs have more splits than cores and are not shuffled.
     """
     cores = scan.sparkSession.sparkContext.defaultParallelism
-    return scan if 2 * scan.rdd.getNumPartitions() > cores else scan.repartition(cores)
+    return scan if 2 * scan.rdd.getNumPartitions() > cores else scan.repartition(cores, *keys)

@@ -2,8 +2,9 @@
 
 import tempfile
 import uuid
+from typing import Any
 
-from pyspark.sql import DataFrame, Observation, Row, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, Row, SparkSession
 from pyspark.sql import functions as F
 
 from aidlens.errors import JobError, SizeLimitError
@@ -36,11 +37,16 @@ def checkpoint(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def checkpoint_measured(rows: DataFrame, aggregate: Column) -> tuple[DataFrame, Any]:
+    """Like `checkpoint`, with the value of an aggregate over all rows taken in the same pass."""
+    observed = Observation()
+    stored = checkpoint(rows.observe(observed, aggregate.alias("value")))
+    return stored, observed.get["value"]
+
+
 def checkpoint_counted(rows: DataFrame) -> tuple[DataFrame, int]:
     """Like `checkpoint`, with the number of rows taken in the same pass."""
-    observed = Observation()
-    stored = checkpoint(rows.observe(observed, F.count("*").alias("n")))
-    return stored, observed.get["n"]
+    return checkpoint_measured(rows, F.count("*"))
 
 
 def working_table(rows: DataFrame, *partition_by: str) -> DataFrame:

@@ -1,5 +1,6 @@
 """Taking in delivered files and allocation rows as they arrive."""
 
+from collections.abc import Sequence
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -15,11 +16,11 @@ from aidlens.session import run_concurrently
 from aidlens.sources.decoding import READABLE
 from aidlens.sources.deliveries import DATASET_FIELDS, file_rows, parse_files, record_rows
 from aidlens.sources.outputs import OutputFolder, partition_values
-from aidlens.sources.tables import read_table, stream_table
+from aidlens.sources.tables import read_table, spread, stream_table
 from aidlens.sources.workspace import checkpoint, working_table
 from aidlens.streaming.batches import FILES_PER_BATCH, BatchTable, latest, run_stream
 
-__all__ = ["stream_file_intake", "stream_allocation_upsert"]
+__all__ = ["stream_file_intake", "stream_allocation_upsert", "read_person_benefits"]
 
 VERDICTS = ACCEPTED, UNREADABLE, INVALID = ("accepted", "unreadable", "invalid")
 
@@ -48,9 +49,7 @@ def stream_file_intake(
 
     def take_in(batch: DataFrame, batch_id: int) -> None:
         known = register.before(batch_id, partition_values(batch, YEAR))
-        n_tasks = max(spark.sparkContext.defaultParallelism, batch.rdd.getNumPartitions())
-        new_files = batch.repartition(n_tasks, "file_id").dropDuplicates(["file_id"]).join(known, "file_id", "anti")
-        parsed = working_table(parse_files(new_files))
+        parsed = working_table(parse_files(_unseen_files(batch, known)))
         judgement = first_match([(F.col("status") != READABLE, UNREADABLE), (F.col("valid"), ACCEPTED)], INVALID)
         checked = checkpoint(check_files(file_rows(parsed), record_rows(parsed)).withColumn("verdict", judgement))
         good = checked.where(verdict == ACCEPTED)
@@ -93,7 +92,7 @@ def stream_allocation_upsert(
     out = OutputFolder(spark, output_dir, "stream_allocation_upsert")
     catalog = Catalog.from_table(read_table(spark, data_dir, "benefit_catalog"))
     stream = benefits.normalise(stream_table(spark, data_dir, ALLOCATIONS, files_per_batch))
-    persons = BatchTable(out, "person_benefits", StructType.fromDDL(_PERSONS), YEAR)
+    persons = _person_versions(out)
     quarantine = BatchTable(out, "quarantine", stream.drop("code").schema, YEAR)
     keys = [YEAR, KEY]
 
@@ -119,4 +118,22 @@ def stream_allocation_upsert(
         )
 
     run_stream(stream, out, upsert, follow)
-    return latest(persons.read(), keys).select(*keys, *CODE_LISTS, "tipo_beneficio", "last_loaded_at")
+    return read_person_benefits(spark, out.root)
+
+
+def read_person_benefits(spark: SparkSession, output_dir: str, *, years: Sequence[int] | None = None) -> DataFrame:
+    """The current rows of the table that `stream_allocation_upsert` keeps, without running the stream."""
+    current = latest(_person_versions(OutputFolder(spark, output_dir)).read(years), [YEAR, KEY])
+    return current.select(YEAR, KEY, *CODE_LISTS, "tipo_beneficio", "last_loaded_at")
+
+
+def _person_versions(out: OutputFolder) -> BatchTable:
+    return BatchTable(out, "person_benefits", StructType.fromDDL(_PERSONS), YEAR)
+
+
+def _unseen_files(batch: DataFrame, known: DataFrame) -> DataFrame:
+    """Each file of the batch that is not yet known, once. Contents are only shuffled if some id does repeat."""
+    deliveries = batch.select("file_id").union(known.select("file_id")).groupBy("file_id").count()
+    if deliveries.where(F.col("count") > 1).isEmpty():
+        return spread(batch)
+    return batch.dropDuplicates(["file_id"]).join(known, "file_id", "anti")

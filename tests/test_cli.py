@@ -10,7 +10,7 @@ from tests.support import rows_of
 
 @pytest.fixture(autouse=True)
 def shared_session(spark, monkeypatch):
-    monkeypatch.setattr(cli, "build_session", lambda _: spark)
+    monkeypatch.setattr(cli, "build_session", lambda *_: spark)
 
 
 @pytest.mark.parametrize("arguments", [[], *[[name] for name in cli.JOBS]], ids=" ".join)
