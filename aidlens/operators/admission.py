@@ -4,38 +4,50 @@ Refused requests do not count against the limit, so each decision depends on ear
 function can express it. The sequential part is kept small instead:
 
 1. Requests are counted per client, path and slot of one window's length. A refusal needs more than `limit`
-   requests in two adjacent slots, so it can only happen in or right after a slot with more than half of that.
-2. Such slots and their neighbours form bursts. Bursts cannot influence one another, so even one client's
-   bursts are walked in parallel. A burst that is too long for a task is cut into legs that are walked in turn,
-   each starting from the last admissions of the one before.
-3. The walk only reports when the allowance was used up. Every request looks its verdict up in that.
+   requests in two adjacent slots, so only slots with more than half of that, and their neighbours, matter.
+2. Each such slot is reduced, in parallel, to one packed row: its distinct instants and how many requests each has.
+3. A task streams through a client's packed rows and jumps from one admission to the next. It takes at most `limit`
+   steps per slot, so even for a gateway that sends a third of all requests its steps only grow with the time span.
+4. That walk reports the periods in which the allowance was used up, and every request looks itself up in those.
 """
 
-from collections.abc import Callable, Mapping
+from bisect import bisect_left
+from collections import deque
+from collections.abc import Callable, Iterator, Mapping
 from dataclasses import dataclass, field
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
 
-from aidlens.functions.expressions import first_match
+from aidlens.functions.expressions import collect_sorted, first_match
 from aidlens.functions.text import trimmed
 from aidlens.functions.times import SECOND, period_no
-from aidlens.operators.counting import first_rows
-from aidlens.sources.outputs import OutputFolder
-from aidlens.sources.tables import no_rows
-from aidlens.sources.workspace import checkpoint_measured, working_table
+from aidlens.operators.counting import ranked_rows
 
 LIMITS = {"/predict": 30, "/explain": 20}
 WINDOW_SECONDS = 60
-REQUESTS_PER_LEG = 5_000_000
+# A slot with more requests is packed second by second, so no packed row has more than a million instants.
+REQUESTS_PER_PACK = 1_000_000
 
 CALLER = ["client_id", "url_path"]
 _SLOT = [*CALLER, "slot"]
-_BURST = [*CALLER, "burst"]
+_PACK = [*CALLER, "pack_start"]
+_INSTANT = [*_PACK, "micros"]
 _ARRIVAL = ["micros", "request_id"]
-_ADMISSIONS = "client_id string, url_path string, burst bigint, micros bigint, request_id bigint, full_until bigint"
+# At `micros`, the request of this `rank` took the last of the allowance, which stayed used up until `full_until`.
+_FULL_PERIOD = pa.schema(
+    {
+        "client_id": pa.string(),
+        "url_path": pa.string(),
+        "pack_start": pa.int64(),
+        "micros": pa.int64(),
+        "rank": pa.int32(),
+        "full_until": pa.int64(),
+    }
+)
 
 
 @dataclass(frozen=True)
@@ -70,19 +82,25 @@ def arrivals(requests: DataFrame) -> DataFrame:
     return with_client(requests).select("request_id", *CALLER, "received_at")
 
 
-def decide(requests: DataFrame, rule: RateLimit, requests_per_leg: int = REQUESTS_PER_LEG) -> DataFrame:
+def decide(requests: DataFrame, rule: RateLimit, requests_per_pack: int = REQUESTS_PER_PACK) -> DataFrame:
     """The distinct `arrivals`, each with its `retry_after`."""
-    return with_retry_after(requests, full_periods(requests, rule, requests_per_leg), rule).distinct()
+    return with_retry_after(requests, full_periods(requests, rule, requests_per_pack), rule).distinct()
 
 
-def full_periods(requests: DataFrame, rule: RateLimit, requests_per_leg: int = REQUESTS_PER_LEG) -> DataFrame:
-    """Per client, path and slot, the `periods` in which requests were refused; at most twice the limit."""
-    timed = _timed(requests, rule)
-    admissions = _walk_bursts(timed, _burst_slots(timed, rule, requests_per_leg), rule)
-    first, last = (period_no(end, rule.window) for end in (F.col("micros"), F.col("full_until") - 1))
+def full_periods(requests: DataFrame, rule: RateLimit, requests_per_pack: int = REQUESTS_PER_PACK) -> DataFrame:
+    """Per client, path and slot, the `periods` in which requests are refused; at most one more than the limit."""
+    timed = _timed(requests.where(F.col("url_path").isin(*rule.limits)), rule)
+    highest_limit = max(rule.limits.values())
+    # Of simultaneous requests at most `limit` get in, so the others cannot affect anyone.
+    contenders = ranked_rows(_at_risk(timed, rule, requests_per_pack), _INSTANT, ["request_id"], highest_limit)
+    instants = contenders.groupBy(_INSTANT).agg(F.max("rank").alias("n"))
+    packs = instants.groupBy(_PACK).agg(collect_sorted(F.struct("micros", "n")).alias("instants"))
+    in_order = packs.repartition(*CALLER).sortWithinPartitions(*_PACK)
+    first_slot, last_slot = (period_no(end, rule.window) for end in (F.col("micros"), F.col("full_until") - 1))
     return (
-        admissions.where(F.col("full_until").isNotNull())
-        .withColumn("slot", F.explode(F.sequence(first, last)))
+        in_order.mapInArrow(_walker(dict(rule.limits), rule.window), from_arrow_schema(_FULL_PERIOD))
+        .join(contenders, [*_INSTANT, "rank"])
+        .withColumn("slot", F.explode(F.sequence(first_slot, last_slot)))
         .groupBy(_SLOT)
         .agg(F.collect_list(F.struct(F.struct(*_ARRIVAL).alias("after"), "full_until")).alias("periods"))
     )
@@ -91,7 +109,7 @@ def full_periods(requests: DataFrame, rule: RateLimit, requests_per_leg: int = R
 def with_retry_after(requests: DataFrame, periods: DataFrame, rule: RateLimit) -> DataFrame:
     """Add `retry_after`: null if the request is admitted, else the whole seconds to wait, at least 1."""
     micros, wait = F.col("micros"), F.col("wait")
-    blocking = F.filter("periods", lambda full: (full.after < F.struct(*_ARRIVAL)) & (micros < full.full_until))
+    blocking = F.filter("periods", lambda full: (micros < full.full_until) & (full.after < F.struct(*_ARRIVAL)))
     seconds = F.when(wait < SECOND, 1).otherwise(F.floor(wait / SECOND)).cast("int")
     return (
         _timed(requests, rule)
@@ -106,72 +124,48 @@ def _timed(requests: DataFrame, rule: RateLimit) -> DataFrame:
     return requests.withColumns({"micros": micros, "slot": period_no(micros, rule.window)})
 
 
-def _burst_slots(timed: DataFrame, rule: RateLimit, requests_per_leg: int) -> DataFrame:
-    """The slots that have to be walked, with their `burst` and their `leg` within it, counted from 0.
+def _at_risk(timed: DataFrame, rule: RateLimit, requests_per_pack: int) -> DataFrame:
+    """The distinct requests in and next to busy slots, each with the start of its pack.
 
-    Copies of a request are counted here, which at worst adds slots to the walk.
+    Copies of a request count towards making a slot busy, which at worst adds slots to the walk.
     """
-    slot, n, half_limit = F.col("slot"), F.col("n"), rule.limit() / 2
-    busy = timed.where(half_limit.isNotNull()).groupBy(_SLOT).agg(F.count("*").alias("n")).where(n > half_limit)
-    around = (
+    slot, step = F.col("slot"), F.col("step")
+    busy = timed.groupBy(_SLOT).count().where(F.col("count") > rule.limit() / 2)
+    slots = (
         busy.withColumn("step", F.explode(F.lit([-1, 0, 1])))
-        .groupBy(*CALLER, (slot + F.col("step")).alias("slot"))
-        .agg(F.max(F.when(F.col("step") == 0, n).otherwise(half_limit)).alias("n"))
-    )
-    # These windows see one row per slot, so their size depends on the time span and not on the traffic.
-    in_burst = Window.partitionBy(_BURST).orderBy(slot)
-    return (
-        around.withColumn("burst", slot - F.row_number().over(Window.partitionBy(CALLER).orderBy(slot)))
-        .withColumn("filled", F.floor((F.sum(n).over(in_burst) - n) / requests_per_leg))
-        .select(*_SLOT, "burst", (F.dense_rank().over(in_burst.orderBy("filled")) - 1).alias("leg"))
+        .groupBy(*CALLER, (slot + step).alias("slot"))
+        .agg(F.bool_or((step == 0) & (F.col("count") > requests_per_pack)).alias("crowded"))
     )
+    second_start = F.when(F.col("crowded"), period_no(F.col("micros"), SECOND) * SECOND)
+    packed = timed.join(slots, _SLOT).withColumn("pack_start", F.greatest(slot * rule.window, second_start))
+    return packed.select(*_PACK, *_ARRIVAL).distinct()
 
 
-def _walk_bursts(timed: DataFrame, slots: DataFrame, rule: RateLimit) -> DataFrame:
-    """The admitted requests of all bursts; `full_until` is set on those that are followed by a refusal."""
-    spark = timed.sparkSession
-    highest_limit = max(rule.limits.values())
-    slots, last_leg = checkpoint_measured(slots, F.max("leg"))
-    in_bursts = timed.join(slots, _SLOT).select(*_BURST, *_ARRIVAL, "leg").distinct()
-    # Of simultaneous requests at most `limit` get in. One more shows the walk that the allowance ran out, and
-    # the period that it then reports refuses all the others.
-    contenders = first_rows(in_bursts, [*CALLER, "micros"], ["request_id"], highest_limit + 1)
-
-    def walk(rows: DataFrame) -> DataFrame:
-        return rows.groupBy(_BURST).applyInArrow(_walker(dict(rule.limits), rule.window), _ADMISSIONS)
-
-    if not last_leg:
-        return walk(contenders)
-
-    contenders = working_table(contenders, "leg")
-    walked = OutputFolder(spark, None, "admissions")
-    admitted = no_rows(spark, _ADMISSIONS)
-    for leg in range(last_leg + 1):
-        going_on = admitted.join(slots.where(F.col("leg") == leg), _BURST, "left_semi")
-        # Replaying earlier admissions admits them again, which restores the allowance.
-        carried = first_rows(going_on, _BURST, list(map(F.desc, _ARRIVAL)), highest_limit).drop("full_until")
-        rows = contenders.where(F.col("leg") == leg).drop("leg").unionByName(carried)
-        admitted = walked.write_table(f"legs/leg={leg}", walk(rows))
-    return walked.read_table("legs", admitted.schema)
-
-
-def _walker(limits: dict[str, int], window: int) -> Callable[[pa.Table], pa.Table]:
-    def walk(requests: pa.Table) -> pa.Table:
-        requests = requests.sort_by([("micros", "ascending"), ("request_id", "ascending")])
-        limit, times = limits[requests["url_path"][0].as_py()], requests["micros"].to_numpy()
-        first_after_expiry = np.searchsorted(times, times + window)
-        admitted, full_until = [], []
-        position = 0
+def _walker(limits: dict[str, int], window: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    """What a task does with its packed rows, sorted by caller and time: find the rows of `_FULL_PERIOD`."""
+
+    def admit(times: np.ndarray, counts: np.ndarray, expiries: deque) -> Iterator[dict]:
+        """Go through one pack. `expiries` says when each of the caller's last `limit` admissions stops counting."""
+        position = bisect_left(times, expiries[0])
         while position < len(times):
-            admitted.append(position)
-            position += 1
-            oldest = admitted[-limit] if len(admitted) >= limit else None
-            if oldest is not None and first_after_expiry[oldest] > position:
-                full_until.append(times[oldest] + window)
-                position = first_after_expiry[oldest]
-            else:
-                full_until.append(None)
-        kept = requests.select([*_BURST, *_ARRIVAL]).take(admitted)
-        return kept.append_column("full_until", pa.array(full_until, pa.int64()))
+            now, admitted = int(times[position]), 0
+            while admitted < counts[position] and expiries[0] <= now:
+                expiries.append(now + window)
+                admitted += 1
+            if expiries[0] > now:
+                yield {"micros": now, "rank": admitted, "full_until": expiries[0]}
+            position = bisect_left(times, expiries[0], position + 1)
+
+    def walk(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        caller, expiries = None, None
+        for packs in batches:
+            periods = []
+            for pack, instants in zip(packs.select(_PACK).to_pylist(), packs["instants"]):
+                if caller != (pack["client_id"], pack["url_path"]):
+                    caller, limit = (pack["client_id"], pack["url_path"]), limits[pack["url_path"]]
+                    expiries = deque([-np.inf] * limit, maxlen=limit)
+                times, counts = (column.to_numpy() for column in instants.values.flatten())
+                periods += [pack | period for period in admit(times, counts, expiries)]
+            yield pa.RecordBatch.from_pylist(periods, _FULL_PERIOD)
 
     return walk

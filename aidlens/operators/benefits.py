@@ -3,10 +3,10 @@
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from aidlens.domain import KEY, MISSING, RAW_OUTCOME, YEAR
+from aidlens.domain import KEY, MISSING, MODELLED_PROCESS, RAW_OUTCOME, YEAR
 from aidlens.functions.expressions import LIST_SEPARATOR, first_match, flag, once, percent
 from aidlens.functions.text import normal_code, trimmed
 from aidlens.sources.workspace import collect_bounded
@@ -81,6 +81,12 @@ def person_codes(allocations: DataFrame, scope: Sequence[str] = (YEAR,)) -> Data
     return grouped.agg(F.sort_array(F.collect_set("code")).alias("codes"))
 
 
+def person_standings(allocations: DataFrame, catalog: Catalog) -> DataFrame:
+    """One row per person and year with a code, and the highest `standing` that their codes give them."""
+    grouped = usable_allocations(allocations).groupBy(YEAR, KEY)
+    return grouped.agg(F.max(catalog.standing(F.col("code"))).alias("standing"))
+
+
 def merged_codes(*code_lists: str) -> Column:
     """The sorted distinct codes of several lists, any of which may be null."""
     present = [F.coalesce(codes, F.array().cast("array<string>")) for codes in code_lists]
@@ -114,6 +120,11 @@ def describe_codes(persons: DataFrame, catalog: Catalog) -> DataFrame:
     )
 
 
+def has_several_benefits(catalog: Catalog) -> Column:
+    """Whether more than one of a person's `codes` is valid."""
+    return F.size(F.filter("codes", catalog.is_valid)) > 1
+
+
 def code_census(allocations: DataFrame, catalog: Catalog) -> DataFrame:
     """Per year and code: its class, its rows and its distinct persons."""
     per_person = normalise(allocations).groupBy(YEAR, "code", KEY).count()
@@ -136,14 +147,9 @@ def match_counts(applications: DataFrame, allocations: DataFrame, catalog: Catal
     """Per year and process, how many distinct applicants have a valid, an unknown or no benefit code."""
     process = F.coalesce("proceso", F.lit(MISSING)).alias("proceso")
     persons = applications.select(YEAR, trimmed(KEY).alias(KEY), process).where(F.col(KEY) != "").distinct()
-    standings = (
-        usable_allocations(allocations)
-        .groupBy(YEAR, KEY)
-        .agg(F.max(catalog.standing(F.col("code"))).alias("standing"))
-    )
     standing = F.coalesce("standing", F.lit(NO_RECORD))
     counts = (
-        persons.join(standings, [YEAR, KEY], "left")
+        persons.join(person_standings(allocations, catalog), [YEAR, KEY], "left")
         .groupBy(YEAR, "proceso")
         .agg(
             F.count("*").alias("n_persons"),
@@ -158,3 +164,33 @@ def match_counts(applications: DataFrame, allocations: DataFrame, catalog: Catal
             "resolved_rate_pct": percent("matched_valid", F.col("n_persons") - F.col("only_unknown")),
         }
     )
+
+
+def recipient_counts(applications: DataFrame, allocations: DataFrame, catalog: Catalog) -> DataFrame:
+    """Per year, the distinct persons with a code, by the `application` that they made in that year.
+
+    It is 'modelled' if any was in the modelled process, else 'other_process', or 'none' without any.
+    """
+    modelled = F.bool_or(F.col("proceso").eqNullSafe(MODELLED_PROCESS))
+    applied = applications.groupBy(YEAR, trimmed(KEY).alias(KEY)).agg(modelled.alias("modelled"))
+    application = first_match([(F.col("modelled"), "modelled"), (~F.col("modelled"), "other_process")], "none")
+    standing = F.col("standing")
+    return (
+        person_standings(allocations, catalog)
+        .join(applied, [YEAR, KEY], "left")
+        .groupBy(YEAR, application.alias("application"))
+        .agg(
+            F.count("*").alias("n_persons"),
+            F.count_if(standing == VALID).alias("with_valid_code"),
+            F.count_if(standing == ONLY_UNKNOWN).alias("only_unknown"),
+        )
+    )
+
+
+def type_counts(staging: DataFrame, catalog: Catalog) -> DataFrame:
+    """Per year and benefit type: the applicants, their share of the year, and those with several valid codes."""
+    counts = staging.groupBy(YEAR, "tipo_beneficio").agg(
+        F.count("*").alias("applicants"), F.count_if(has_several_benefits(catalog)).alias("with_several_benefits")
+    )
+    # A year has one row per benefit type here, so the window is tiny.
+    return counts.withColumn("share_pct", percent("applicants", F.sum("applicants").over(Window.partitionBy(YEAR))))

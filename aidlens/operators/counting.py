@@ -39,7 +39,12 @@ def with_copies(rows: DataFrame, keys: Sequence[str], broadcast_keys: int = BROA
     return rows.join(heaviest, keys).unionByName(others).fillna({"copies": 1})
 
 
+def ranked_rows(rows: DataFrame, by: Sequence[str], order: Sequence[Column | str], n: int) -> DataFrame:
+    """The first `n` rows of each group with their `rank`; Spark trims every group to `n` rows before the shuffle."""
+    rank = F.row_number().over(Window.partitionBy(*by).orderBy(*order))
+    return rows.withColumn("rank", rank).where(F.col("rank") <= n)
+
+
 def first_rows(rows: DataFrame, by: Sequence[str], order: Sequence[Column | str], n: int = 1) -> DataFrame:
-    """The first `n` rows of each group; Spark trims every group to `n` rows before the shuffle."""
-    position = F.row_number().over(Window.partitionBy(*by).orderBy(*order))
-    return rows.withColumn("_position", position).where(F.col("_position") <= n).drop("_position")
+    """Like `ranked_rows`, without the rank."""
+    return ranked_rows(rows, by, order, n).drop("rank")

@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from aidlens.domain import CONTINUOUS, MISSING, MODEL_VARIABLES, YEAR
-from aidlens.functions.expressions import record, total_where
+from aidlens.functions.expressions import flag, record, total_where
 from aidlens.functions.text import number_label
 from aidlens.operators.ordering import quantile, running_totals
 from aidlens.operators.status import HIGH_DRIFT, graded
@@ -40,23 +40,27 @@ def feature_counts(rows: DataFrame, by: Sequence[str] = (), weight: Column | int
     return long_form.groupBy(*by, "feature", "value").agg(F.sum("n").alias("n"))
 
 
-def two_year_counts(
-    cases: DataFrame, baseline_year: int, current_year: int, by: Sequence[str] = (), weight: Column | int = 1
+def two_part_counts(
+    cases: DataFrame, is_baseline: Column, is_current: Column, by: Sequence[str] = (), weight: Column | int = 1
 ) -> DataFrame:
-    """The frequency table that compares two years of cases, per segment."""
-    year = F.col(YEAR)
+    """The frequency table that compares two parts of the cases, per segment; a row stands for `weight` cases."""
+    sides = {"n_baseline": flag(is_baseline) * weight, "n_current": flag(is_current) * weight}
     return (
-        cases.where(year.isin(baseline_year, current_year))
-        .withColumn("n", F.lit(weight))
-        .unpivot([*by, YEAR, "n"], list(MODEL_VARIABLES), "feature", "value")
+        cases.where(is_baseline | is_current)
+        .withColumns(sides)
+        .unpivot([*by, *sides], list(MODEL_VARIABLES), "feature", "value")
         .groupBy(*by, "feature", "value")
-        .agg(
-            total_where(year == baseline_year).alias("n_baseline"),
-            total_where(year == current_year).alias("n_current"),
-        )
+        .agg(*_summed_sides())
     )
 
 
+def two_year_counts(
+    cases: DataFrame, baseline_year: int, current_year: int, by: Sequence[str] = (), weight: Column | int = 1
+) -> DataFrame:
+    """The frequency table that compares two years of cases, per segment."""
+    return two_part_counts(cases, F.col(YEAR) == baseline_year, F.col(YEAR) == current_year, by, weight)
+
+
 def counts_against(baseline: DataFrame, current: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """The frequency table that compares two tables of `feature_counts` segment by segment."""
     keys = [*by, "feature", "value"]
@@ -175,7 +179,7 @@ def _filled_bins(counts: DataFrame, keys: list[str]) -> DataFrame:
     )
     position = F.size(F.filter(cuts, lambda cut: cut < value)) + 1
     bin_no = F.when(cuts.isNull() | value.isNull(), value).otherwise(position)
-    has_shares = F.expr("compared and baseline_total > 0 and current_total > 0")
+    has_shares = F.expr("compared and n_baseline + n_current > 0 and baseline_total > 0 and current_total > 0")
     shares = {
         f"{side}_share": F.when(has_shares, F.greatest(F.try_divide(f"n_{side}", f"{side}_total"), F.lit(MIN_SHARE)))
         for side in SIDES

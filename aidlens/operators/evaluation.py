@@ -62,8 +62,13 @@ def all_metrics(counts: DataFrame, by: Sequence[str], threshold: float = DEFAULT
     gain in recall, not the interpolated area that MLlib reports.
     """
     ranked = running_totals(counts, by, "score", ["positives", "negatives"], descending=True)
-    mean_score = F.expr("sum(score * (positives + negatives)) / sum(positives + negatives) as mean_score")
-    return _with_ratios(ranked.groupBy(*by).agg(*_ranking(), mean_score, *_confusion(F.col("score") >= threshold)))
+    totals = ranked.groupBy(*by).agg(
+        F.expr("sum(positives + negatives) as n_cases"),
+        *_ranking(),
+        F.expr("sum(score * (positives + negatives)) / sum(positives + negatives) as mean_score"),
+        *_confusion(F.col("score") >= threshold),
+    )
+    return _with_ratios(totals)
 
 
 def estimated_ranking(scored: DataFrame, by: Sequence[str]) -> DataFrame:
@@ -148,6 +153,21 @@ def best_threshold(swept: DataFrame, by: Sequence[str], recall_floor: float = RE
     return first_rows(swept.withColumn("meets_recall", F.col("recall") >= recall_floor), by, preference)
 
 
+def calibration(counts: DataFrame, by: Sequence[str], band_pct: int) -> DataFrame:
+    """Per group and band of scores: the cases, their mean score, the share with outcome 1 and the gap between them.
+
+    A band is `band_pct` wide and starts at `from_pct`; the last also holds the score 1.
+    """
+    step = F.least(threshold_step(F.col("score")), F.lit(99))
+    size = F.col("positives") + F.col("negatives")
+    bands = counts.groupBy(*by, (step - step % band_pct).cast("int").alias("from_pct")).agg(
+        F.sum(size).alias("n_cases"),
+        (F.sum(size * F.col("score")) / F.sum(size)).alias("mean_probability"),
+        (F.sum("positives") / F.sum(size)).alias("observed_rate"),
+    )
+    return bands.withColumn("overestimate", F.col("mean_probability") - F.col("observed_rate"))
+
+
 def _confusion(predicted: Column) -> list[Column]:
     return [
         total_where(predicted, "positives").alias("tp"),

@@ -4,13 +4,13 @@ import math
 from collections.abc import Sequence
 from itertools import pairwise
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from aidlens.domain import KEY, NUMBER_COLUMNS, YEAR
-from aidlens.functions.expressions import percent, record, total_where
+from aidlens.functions.expressions import first_match, percent, record, total_where
 from aidlens.functions.text import decimal_number
-from aidlens.operators.benefits import NO_RECORD, ONLY_UNKNOWN, VALID, Catalog, usable_allocations
+from aidlens.operators.benefits import NO_RECORD, ONLY_UNKNOWN, VALID, Catalog, person_standings, usable_allocations
 from aidlens.operators.quality import cast_counts
 
 # The ages at which a new band starts.
@@ -19,6 +19,7 @@ AGE_CUTS = (20, 25, 30, 40)
 DIMENSIONS = {"genero": "genero", "quintil": "quintil_se4", "edad": "edad"}
 GENDERS = (0, 1, 2)
 QUINTILES = (1, 2, 3, 4, 5)
+FIRST_APPLICATION = "first_application"
 
 _MASK_BITS = 63
 
@@ -48,19 +49,35 @@ def benefit_rates(
         .agg(F.bit_or("memberships").alias("memberships"), F.max("standing").alias("standing"))
     )
     legend = [record(dimension=name, category=label, bit=bit) for (name, label), bit in zip(categories, bits)]
-    counts = (
+    return (
         persons.groupBy(YEAR, "memberships", "standing")
         .agg(F.count("*").alias("n"))
         .select("*", F.inline(F.array(*legend)))
         .where(F.col("memberships").bitwiseAND(F.col("bit")) != 0)
         .groupBy(YEAR, "dimension", "category")
-        .agg(
-            F.sum("n").alias("applicants"),
-            total_where(F.col("standing") != ONLY_UNKNOWN).alias("resolved"),
-            total_where(F.col("standing") == VALID).alias("beneficiaries"),
-        )
+        .agg(*_rates())
     )
-    return counts.withColumn("rate_pct", percent("beneficiaries", "resolved"))
+
+
+def return_rates(applicants: DataFrame, allocations: DataFrame, catalog: Catalog) -> DataFrame:
+    """Distinct applicants, resolved cases, beneficiaries and rate per year and `last_outcome`.
+
+    That is how the person fared in the latest earlier year in which they applied: 'beneficiary', 'unresolved'
+    or 'no_benefit', and 'first_application' if there is none.
+    """
+    person_years = (
+        applicants.where(F.col(KEY) != "")
+        .select(YEAR, KEY)
+        .distinct()
+        .join(person_standings(allocations, catalog), [YEAR, KEY], "left")
+        .fillna({"standing": NO_RECORD})
+    )
+    # A person has one row per year here, however often their key repeats in the input.
+    earlier = F.lag("standing").over(Window.partitionBy(KEY).orderBy(YEAR))
+    names = {VALID: "beneficiary", ONLY_UNKNOWN: "unresolved", NO_RECORD: "no_benefit"}
+    last_outcome = first_match([(F.col("earlier") == known, name) for known, name in names.items()], FIRST_APPLICATION)
+    compared = person_years.withColumns({"earlier": earlier, "n": F.lit(1)})
+    return compared.groupBy(YEAR, last_outcome.alias("last_outcome")).agg(*_rates())
 
 
 def variable_coverage(applicants: DataFrame) -> DataFrame:
@@ -78,6 +95,17 @@ def variable_coverage(applicants: DataFrame) -> DataFrame:
     )
 
 
+def _rates() -> list[Column]:
+    """Aggregates over rows that stand for `n` persons of one `standing`."""
+    resolved, beneficiaries = total_where(F.col("standing") != ONLY_UNKNOWN), total_where(F.col("standing") == VALID)
+    return [
+        F.sum("n").alias("applicants"),
+        resolved.alias("resolved"),
+        beneficiaries.alias("beneficiaries"),
+        percent(beneficiaries, resolved).alias("rate_pct"),
+    ]
+
+
 def _categories(age_cuts: Sequence[int]) -> dict[tuple[str, str], Column]:
     """The condition for each dimension and category."""
     if not age_cuts or any(low >= high for low, high in pairwise(age_cuts)):

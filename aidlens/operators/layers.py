@@ -8,7 +8,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from aidlens.domain import KEY, MODELLED_PROCESS, NUMBER_COLUMNS, OUTCOME, PREDICTORS, RAW_OUTCOME, YEAR
+from aidlens.domain import KEY, MODELLED_PROCESS, NUMBER_COLUMNS, OUTCOME, PLACES, PREDICTORS, RAW_OUTCOME, YEAR
 from aidlens.errors import LayerIntegrityError
 from aidlens.functions.expressions import first_match
 from aidlens.functions.text import decimal_number, trimmed
@@ -18,9 +18,12 @@ from aidlens.operators.counting import with_copies
 MISSING_KEY, REPEATED_KEY = "missing_key", "repeated_key"
 
 # Kept in the analytic layer for description; none of these may be a model feature.
-ANALYSIS_COLUMNS = ("anio_proceso", "tipo_beneficio", *CODE_LISTS, *KIND_FLAGS, "nombre_region", "nombre_comuna")
+ANALYSIS_COLUMNS = ("anio_proceso", "tipo_beneficio", *CODE_LISTS, *KIND_FLAGS, *PLACES)
 ANALYTIC_COLUMNS = (YEAR, *PREDICTORS, OUTCOME, *ANALYSIS_COLUMNS)
 
+# The low bits of a case id, which have room for the positions of a scan with eight million tasks.
+_POSITION_BITS = 56
+
 
 def population(applications: DataFrame, all_processes: bool = False) -> DataFrame:
     """The applications of the modelled process, or of all, with a trimmed key and one birth-date column."""
@@ -80,6 +83,22 @@ def guard_analytic(analytic: DataFrame) -> DataFrame:
     return analytic.withColumn(OUTCOME, F.coalesce(OUTCOME, unresolved))
 
 
+def to_cases(stored_analytic: DataFrame) -> DataFrame:
+    """The analytic layer as labelled cases: whole-number predictors, places, outcome and an anonymous `case_id`.
+
+    Fractions are cut off, as the data contract does. The id is the year and the row's position in the scan. It
+    has nothing to do with the person key, and a retried task repeats it because the rows come from stored files.
+    """
+    year_part = F.shiftleft((F.col(YEAR) % 100).cast("bigint"), _POSITION_BITS)
+    return stored_analytic.select(
+        (year_part + F.monotonically_increasing_id()).alias("case_id"),
+        YEAR,
+        *[F.col(name).try_cast("int").alias(name) for name in PREDICTORS],
+        *PLACES,
+        OUTCOME,
+    )
+
+
 def add_allocations(staging: DataFrame, new_codes: DataFrame, catalog: Catalog) -> DataFrame:
     """The staging rows with further `person_codes` merged in; applying the same codes again changes nothing."""
     joined = staging.join(new_codes.withColumnRenamed("codes", "new_codes"), [YEAR, KEY], "left")

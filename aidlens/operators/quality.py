@@ -6,9 +6,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from aidlens.domain import KEY, MISSING, MODELLED_PROCESS, NUMBER_COLUMNS, OUTCOME, PREDICTORS, RAW_OUTCOME, YEAR
-from aidlens.functions.expressions import named, percent, record, total_where
+from aidlens.functions.expressions import named, percent, total_where
 from aidlens.functions.text import decimal_number, has_canary, has_mojibake, trimmed
-from aidlens.operators.benefits import Catalog
+from aidlens.operators.benefits import Catalog, has_several_benefits
 from aidlens.operators.counting import value_counts
 from aidlens.operators.layers import ANALYTIC_COLUMNS
 
@@ -84,7 +84,7 @@ def layer_measures(applications: DataFrame, staging: DataFrame, catalog: Catalog
     """
     per_row = {
         "staging_rows": F.count("*"),
-        "multi_code_keys": F.count_if(F.size(F.filter("codes", catalog.is_valid)) > 1),
+        "multi_code_keys": F.count_if(has_several_benefits(catalog)),
         **{f"lost_{name}": lost for name, lost in cast_losses().items()},
     }
     alike = staging.withColumnRenamed(RAW_OUTCOME, OUTCOME).groupBy(*ANALYTIC_COLUMNS).agg(*named(per_row))

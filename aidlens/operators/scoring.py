@@ -192,6 +192,24 @@ def importance(explained: DataFrame, by: Sequence[str]) -> DataFrame:
     return means.withColumn("importance_rank", F.row_number().over(by_importance))
 
 
+def contributions_by_value(explained: DataFrame) -> DataFrame:
+    """Per variable and `input_value`, null included: the cases and their mean, lowest and highest contribution."""
+    entries = [
+        record(variable=name.upper(), input_value=F.col(name), contribution=F.col(f"{name}_contribution"))
+        for name in MODEL_VARIABLES
+    ]
+    return (
+        explained.select(F.inline(F.array(*entries)))
+        .groupBy("variable", "input_value")
+        .agg(
+            F.count("*").alias("n_cases"),
+            F.avg("contribution").alias("mean_contribution"),
+            F.min("contribution").alias("min_contribution"),
+            F.max("contribution").alias("max_contribution"),
+        )
+    )
+
+
 def _with_results(cases: DataFrame, calculate: Callable[[np.ndarray], np.ndarray], names: list[str]) -> DataFrame:
     """Add the columns that `calculate` derives from each batch of profiles."""
 

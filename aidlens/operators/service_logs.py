@@ -15,8 +15,9 @@ REQUEST_EVENTS = ("request_completed", "request_failed", "rate_limit_exceeded")
 OK, RATE_LIMITED = 200, 429
 OUTCOME_COUNTS = ("requests", "ok", "rate_limited", "technical_failures")
 
-_TEXT_FIELDS = ("timestamp", "event", "path", "error_type")
-_NUMBER_FIELDS = ("status_code", "duration_ms")
+# A field read as a string takes any JSON value as text, so those whose JSON type matters are read as variants.
+_LOGGED_FIELDS = """struct<
+    timestamp: string, event: string, error_type: string, path: variant, status_code: variant, duration_ms: variant>"""
 _REQUEST, _OTHER_EVENT, _UNPARSABLE = "request", "other_event", "unparsable"
 
 
@@ -26,24 +27,22 @@ def parse_lines(logs: DataFrame) -> DataFrame:
     Lines are parsed before copies are merged, so only the text of unparsable ones is shuffled.
     """
     entry = F.col("entry")
-    schema = ", ".join(f"{name}: variant" for name in _TEXT_FIELDS + _NUMBER_FIELDS)
     typed = record(
-        **{name: json_string(entry[name]) for name in _TEXT_FIELDS},
-        **{name: json_number(entry[name]) for name in _NUMBER_FIELDS},
-    )
-    fields = (
-        logs.withColumn("entry", once(json_object(F.col("line"), f"struct<{schema}>")))
-        .withColumn("entry", once(typed))
-        .withColumn("logged_at", once(iso_timestamp(entry.timestamp)))
+        **{name: entry[name] for name in ("event", "error_type")},
+        logged_at=iso_timestamp(entry.timestamp),
+        path=json_string(entry.path),
+        status_code=json_number(entry.status_code),
+        duration_ms=json_number(entry.duration_ms),
     )
+    fields = logs.withColumn("entry", once(json_object(F.col("line"), _LOGGED_FIELDS))).withColumn("entry", once(typed))
     is_request = entry.event.isin(*REQUEST_EVENTS)
-    complete = F.col("logged_at").isNotNull() & entry.path.isNotNull()
+    complete = entry.logged_at.isNotNull() & entry.path.isNotNull()
     kind = first_match([(is_request & complete, _REQUEST), (~is_request, _OTHER_EVENT)], _UNPARSABLE)
     return fields.select(
         "line_id",
         kind.alias("kind"),
         F.when(kind == _UNPARSABLE, F.col("line")).alias("line"),
-        "logged_at",
+        "entry.logged_at",
         entry.path.alias("url_path"),
         F.when(entry.status_code % 1 == 0, entry.status_code.try_cast("int")).alias("status_code"),
         "entry.error_type",

@@ -53,7 +53,8 @@ def metric_changes(scored: str, key: str) -> str:
     return f"""
     WITH yearly AS (SELECT * FROM ({all_metrics(scored, f"{key}, anio", 0.42)}) WHERE roc_auc IS NOT NULL),
     figures AS ({long_form("yearly", metrics, f"{key}, anio", "metric")})
-    SELECT {key}, metric, earlier.val AS baseline_value, later.val AS current_value, later.val - earlier.val AS raw_delta,
+    SELECT {key}, metric, earlier.val AS baseline_value, later.val AS current_value,
+           later.val - earlier.val AS raw_delta,
            greatest(if(metric = 'fnr', raw_delta, -raw_delta), 0) AS degradation,
            {degradation_status("degradation")} AS status
     FROM figures earlier JOIN figures later USING ({key}, metric) WHERE earlier.anio = 2024 AND later.anio = 2025"""
@@ -97,7 +98,8 @@ FROM ({all_metrics(_DEVELOPMENT_SCORES, "variant_name", 0.5)}) WHERE roc_auc IS
 """
 
 _CANDIDATES = f"""
-    SELECT * FROM ({MODEL_LEADERBOARD}) JOIN model_variants USING (variant_name) WHERE NOT starts_with(modelo, 'dummy_')"""
+    SELECT * FROM ({MODEL_LEADERBOARD}) JOIN model_variants USING (variant_name)
+    WHERE NOT starts_with(modelo, 'dummy_')"""
 
 BEST_MODEL_PICKS = f"""
 WITH scoped AS (SELECT *, unnest(['all', modelo]) AS scope FROM ({_CANDIDATES})),

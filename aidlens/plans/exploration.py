@@ -6,7 +6,7 @@ from functools import partial, reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from aidlens.domain import CONTINUOUS, DEVELOPMENT_YEAR, HOLDOUT_YEAR, NOMINAL, ORDINAL, OUTCOME
+from aidlens.domain import CONTINUOUS, DEVELOPMENT_YEAR, HOLDOUT_YEAR, NOMINAL, ORDINAL, OUTCOME, PLACES
 from aidlens.errors import LeakageError
 from aidlens.functions.expressions import LIST_SEPARATOR, collect_map, collect_sorted
 from aidlens.operators import correlation, plausibility, profiling
@@ -34,7 +34,6 @@ __all__ = [
 ]
 
 CODED = (*ORDINAL, *NOMINAL, "etnia", OUTCOME)
-PLACES = ("nombre_region", "nombre_comuna")
 LINEAR = (*CONTINUOUS, OUTCOME)
 RANKED = (*CONTINUOUS, *ORDINAL, OUTCOME)
 HISTOGRAM_BINS = {"nem": 60, "edad": 45}

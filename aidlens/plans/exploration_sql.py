@@ -63,7 +63,8 @@ CLASS_SEPARATION = " UNION ALL ".join(
     f"""SELECT '{column}' AS column_name, count(without) AS n_0, count(awarded) AS n_1,
                avg(without) AS mean_0, avg(awarded) AS mean_1,
                coalesce((mean_1 - mean_0) / sqrt(nullif(
-                   ((n_0 - 1) * var_samp(without) + (n_1 - 1) * var_samp(awarded)) / (n_0 + n_1 - 2), 0)), 0) AS cohens_d
+                   ((n_0 - 1) * var_samp(without) + (n_1 - 1) * var_samp(awarded)) / (n_0 + n_1 - 2), 0)), 0)
+           AS cohens_d
         FROM (SELECT if(obtuvo_beneficio = 0, {column}, NULL) AS without,
                      if(obtuvo_beneficio = 1, {column}, NULL) AS awarded FROM {DEVELOPMENT_CASES})"""
     for column in ("nem", "edad")

@@ -215,7 +215,7 @@ def _raw_input(spark: SparkSession, path: str, dataset: str, year: int) -> DataF
     refused = checked.where(~F.col("valid")).select("file_name", "status", "errors").first()
     if refused:
         raise DataContractError(f"the data contract is broken: {refused.asDict(recursive=True)}")
-    return record_rows(parsed, dataset).drop("file_id", "delivery_id")
+    return record_rows(parsed, dataset).drop("file_id", "delivery_id", "loaded_at")
 
 
 def _fit_for_training(measures: DataFrame) -> dict:

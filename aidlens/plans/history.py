@@ -16,7 +16,7 @@ from aidlens.sources.outputs import OutputFolder
 from aidlens.sources.tables import read_table
 from aidlens.sources.workspace import checkpoint
 
-__all__ = ["history_coverage", "history_dashboard", "dashboard_for_year"]
+__all__ = ["history_coverage", "history_dashboard", "dashboard_for_year", "returning_applicants"]
 
 DASHBOARD = "reports/history_dashboard"
 SECTIONS = {"yearly_summary": "total", "by_gender": "genero", "by_quintile": "quintil", "by_age": "edad"}
@@ -59,6 +59,15 @@ def dashboard_for_year(spark: SparkSession, output_dir: str, year: int) -> DataF
     return document.withColumns({name: F.filter(name, lambda entry: entry[YEAR] == year) for name in lists})
 
 
+def returning_applicants(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Split each year's applicants and benefit rate by how they fared when they last applied.
+
+    It also shows how much of a held-out year consists of people whom earlier years already hold.
+    """
+    applications, allocations, catalog = read_inputs(spark, data_dir)
+    return history.return_rates(population(applications), allocations, catalog)
+
+
 def _document(rates: DataFrame, coverage: DataFrame, age_cuts: Sequence[int]) -> DataFrame:
     def breakdown(dimension: str) -> Column:
         return collect_sorted(F.when(F.col("dimension") == dimension, F.col("rates")))

@@ -31,3 +31,17 @@ SELECT anio, column_name AS variable, count(*) AS n_rows, {count_where("usable")
        n_usable > 0 AS available, 100 * nullif(n_usable, 0) / n_rows AS coverage_pct
 FROM cells GROUP BY anio, column_name
 """
+
+RETURNING_APPLICANTS = f"""
+WITH persons AS (
+    SELECT anio, mrun,
+           CASE tiene_valido WHEN 1 THEN 'beneficiary' WHEN 0 THEN 'unresolved' ELSE 'no_benefit' END AS outcome
+    FROM (SELECT DISTINCT anio, {trimmed("mrun")} AS mrun FROM applications WHERE proceso = 'GENERAL')
+    LEFT JOIN ({collapsed()}) USING (anio, mrun) WHERE mrun <> '')
+SELECT later.anio, coalesce(earlier.outcome, 'first_application') AS last_outcome, count(*) AS applicants,
+       {count_where("later.outcome <> 'unresolved'")} AS resolved,
+       {count_where("later.outcome = 'beneficiary'")} AS beneficiaries,
+       100 * beneficiaries / nullif(resolved, 0) AS rate_pct
+FROM persons later ASOF LEFT JOIN persons earlier ON later.mrun = earlier.mrun AND later.anio > earlier.anio
+GROUP BY later.anio, last_outcome
+"""

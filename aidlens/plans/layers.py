@@ -21,8 +21,11 @@ from aidlens.sources.workspace import checkpoint, working_table
 __all__ = [
     "allocation_collapse",
     "match_breakdown",
+    "allocation_reconciliation",
+    "benefit_type_summary",
     "staging_layer_build",
     "analytic_layer_build",
+    "labelled_cases_build",
     "late_allocation_reload",
     "apply_late_allocations",
     "quality_report",
@@ -61,6 +64,20 @@ def match_breakdown(spark: SparkSession, data_dir: str, *, years: Sequence[int]
     return benefits.match_counts(*read_inputs(spark, data_dir, years))
 
 
+def allocation_reconciliation(spark: SparkSession, data_dir: str, *, years: Sequence[int] | None = None) -> DataFrame:
+    """Look at the match from the other side: how many persons with an allocation applied, and in which process.
+
+    The layers silently leave out recipients who did not apply, so a jump here points to broken keys or files.
+    """
+    return benefits.recipient_counts(*read_inputs(spark, data_dir, years))
+
+
+def benefit_type_summary(spark: SparkSession, data_dir: str, *, years: Sequence[int] | None = None) -> DataFrame:
+    """Split each year's staged applicants by benefit type, and count those who hold several benefits."""
+    applications, allocations, catalog = read_inputs(spark, data_dir, years)
+    return benefits.type_counts(layers.build_staging(applications, allocations, catalog), catalog)
+
+
 def staging_layer_build(
     spark: SparkSession,
     data_dir: str,
@@ -96,6 +113,21 @@ def analytic_layer_build(
     return for_years(store_analytic(out, staging, applications.select(YEAR)), years)
 
 
+def labelled_cases_build(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, *, years: Sequence[int] | None = None
+) -> DataFrame:
+    """Build the analytic layer and publish it as the cases that profiling, training and monitoring read.
+
+    Writes `analytic` and `labelled_cases.parquet`, replacing only the years that are built, so the output folder
+    can serve as the data folder of those jobs. Rebuilding a year numbers its cases anew.
+    """
+    out = OutputFolder(spark, output_dir, "labelled_cases_build")
+    scope = read_table(spark, data_dir, APPLICATIONS, years).select(YEAR)
+    built = partition_values(scope, YEAR)
+    cases = layers.to_cases(analytic_layer_build(spark, data_dir, out.root, years=built))
+    return for_years(out.replace_rows("labelled_cases.parquet", cases, scope), built)
+
+
 def late_allocation_reload(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Build the layers as they stood at each year's end, add the late allocations, and list who changed.
 
@@ -168,7 +200,7 @@ def store_staging(
     staging, quarantine = run_concurrently(
         out.spark,
         partial(out.replace_rows, "staging", matched, scope),
-        partial(out.replace_rows, "quarantine", layers.quarantined(screened).hint("rebalance", YEAR), scope),
+        partial(out.replace_rows, "quarantine", layers.quarantined(screened).hint("rebalance"), scope),
     )
     _verify_headcount(applicants.where(going_on), staging, quarantine)
     if stopped:

@@ -91,5 +91,25 @@ checked AS (
            coalesce(sum(n) FILTER (genero NOT IN (1, 2)), 0)::BIGINT AS genero_violations,
            coalesce(sum(n - 1), 0)::BIGINT AS identical_rows
     FROM raw LEFT JOIN analytic USING (anio) GROUP BY anio)
-SELECT *, quintil_violations + genero_violations > 0 AS alarm FROM raw JOIN staged USING (anio) JOIN checked USING (anio)
+SELECT *, quintil_violations + genero_violations > 0 AS alarm
+FROM raw JOIN staged USING (anio) JOIN checked USING (anio)
+"""
+
+ALLOCATION_RECONCILIATION = f"""
+WITH applied AS (SELECT anio, {trimmed("mrun")} AS mrun, proceso FROM applications)
+SELECT anio,
+       CASE WHEN EXISTS (FROM applied a WHERE a.anio = r.anio AND a.mrun = r.mrun AND proceso = 'GENERAL')
+                THEN 'modelled'
+            WHEN EXISTS (FROM applied a WHERE a.anio = r.anio AND a.mrun = r.mrun) THEN 'other_process'
+            ELSE 'none' END AS application,
+       count(*) AS n_persons, {count_where("tiene_valido = 1")} AS with_valid_code,
+       {count_where("tiene_valido = 0")} AS only_unknown
+FROM ({collapsed()}) r GROUP BY anio, application
+"""
+
+BENEFIT_TYPE_SUMMARY = f"""
+SELECT anio, tipo_beneficio, count(*) AS applicants,
+       {count_where("contains(beneficios_validos, '|')")} AS with_several_benefits,
+       100 * count(*) / sum(count(*)) OVER (PARTITION BY anio) AS share_pct
+FROM ({_staging()}) GROUP BY anio, tipo_beneficio
 """

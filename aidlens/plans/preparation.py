@@ -8,13 +8,19 @@ from pyspark.sql import functions as F
 
 from aidlens.domain import CONTINUOUS, DEVELOPMENT_YEAR, HOLDOUT_YEAR, NOMINAL, ORDINAL, OUTCOME, SEED
 from aidlens.functions.expressions import LIST_SEPARATOR
-from aidlens.operators import plausibility, sampling
+from aidlens.operators import drift, plausibility, sampling
 from aidlens.operators.features import TrainingSummary, rare_category_mapping
 from aidlens.plans.exploration import development_cases
 from aidlens.sources.outputs import OutputFolder
 from aidlens.sources.tables import read_table
 
-__all__ = ["implausible_rules", "rare_category_grouping", "stratified_split", "training_matrix_prepare"]
+__all__ = [
+    "implausible_rules",
+    "rare_category_grouping",
+    "stratified_split",
+    "split_balance",
+    "training_matrix_prepare",
+]
 
 
 def implausible_rules(
@@ -58,6 +64,13 @@ def stratified_split(
     return sampling.with_split(cases, share=validation_share, seed=seed)
 
 
+def split_balance(spark: SparkSession, data_dir: str, *, year: int = DEVELOPMENT_YEAR, seed: int = SEED) -> DataFrame:
+    """Check that the validation part resembles the training part: each feature's stability index between them."""
+    split, part = sampling.with_split(development_cases(spark, data_dir, year), seed=seed), F.col("split_name")
+    features = drift.stability(drift.two_part_counts(split, part == sampling.TRAIN, part == sampling.VALIDATION))
+    return features.selectExpr("feature", "n_baseline as n_train", "n_current as n_validation", "psi", "status")
+
+
 def training_matrix_prepare(
     spark: SparkSession,
     data_dir: str,

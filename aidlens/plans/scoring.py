@@ -8,10 +8,11 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from aidlens.domain import DEVELOPMENT_YEAR, HOLDOUT_YEAR, MODEL_VARIABLES, SEED, YEAR
+from aidlens.domain import DEVELOPMENT_YEAR, HOLDOUT_YEAR, MODEL_VARIABLES, NOMINAL, ORDINAL, PREDICTORS, SEED, YEAR
 from aidlens.functions.expressions import named, record
 from aidlens.operators import evaluation, layers, sampling, scoring
 from aidlens.operators.evaluation import CONFUSION, METRICS
+from aidlens.operators.features import category_label
 from aidlens.operators.scoring import SHARED_WORK, FrozenModel, profile_counts
 from aidlens.plans.layers import read_inputs
 from aidlens.sources.outputs import OutputFolder
@@ -22,12 +23,17 @@ __all__ = [
     "score_cohort",
     "temporal_holdout_test",
     "frozen_model_backtest",
+    "subgroup_performance",
+    "score_calibration",
     "cohort_importance",
+    "contribution_profile",
     "global_importance_sampled",
     "extreme_case_explanations",
 ]
 
 SAMPLE_SIZE = 3_000
+SUBGROUP_COLUMNS = (*ORDINAL, *NOMINAL, "etnia")
+CALIBRATION_BAND_PCT = 10
 
 
 def score_cohort(
@@ -72,11 +78,37 @@ def frozen_model_backtest(
     """Build every year's analytic rows from the raw tables and measure how the frozen model would have done."""
     model = FrozenModel.load(spark, model_dir or data_dir)
     analytic = layers.to_analytic(layers.build_staging(*read_inputs(spark, data_dir, years)))
-    n_cases = F.col("n_positive") + F.col("n_negative")
-    overview = {"n_cases": n_cases, "positive_rate": F.col("n_positive") / n_cases}
-    return model.evaluate(profile_counts(analytic, [YEAR]), [YEAR]).select(
-        YEAR, *named(overview), F.col("mean_score").alias("mean_probability"), *CONFUSION, "roc_auc"
-    )
+    metrics = model.evaluate(profile_counts(analytic, [YEAR]), [YEAR])
+    overview = ["n_cases", "n_positive / n_cases as positive_rate", "mean_score as mean_probability"]
+    return metrics.selectExpr(YEAR, *overview, *CONFUSION, "roc_auc")
+
+
+def subgroup_performance(
+    spark: SparkSession, data_dir: str, *, model_dir: str | None = None, year: int = HOLDOUT_YEAR
+) -> DataFrame:
+    """Give the frozen model's metrics within each quintile, school type, gender, nationality and ethnicity.
+
+    Good overall recall can hide a group whose beneficiaries the model mostly misses.
+    """
+    model = FrozenModel.load(spark, model_dir or data_dir)
+    profiles = evaluation.count_outcomes(read_table(spark, data_dir, "labelled_cases", [year]), PREDICTORS)
+    scored = model.score_profiles(profiles).withColumnRenamed("probability", "score")
+    members = scored.unpivot(["score", "positives", "negatives"], list(SUBGROUP_COLUMNS), "column_name", "code")
+    group = ["column_name", "category"]
+    counts = evaluation.merge_counts(members.withColumn("category", category_label(F.col("code"))), [*group, "score"])
+    return evaluation.all_metrics(counts, group, model.threshold).select(*group, "n_cases", *CONFUSION, *METRICS)
+
+
+def score_calibration(
+    spark: SparkSession, data_dir: str, *, model_dir: str | None = None, band_pct: int = CALIBRATION_BAND_PCT
+) -> DataFrame:
+    """Compare the frozen model's estimates with the observed benefit rate, per year and band of estimates.
+
+    Applicants are shown the estimate as a percentage, so it matters whether 70% really means seven in ten.
+    """
+    model = FrozenModel.load(spark, model_dir or data_dir)
+    scored = model.score_profiles(profile_counts(read_table(spark, data_dir, "labelled_cases"), [YEAR]))
+    return evaluation.calibration(scored.withColumnRenamed("probability", "score"), [YEAR], band_pct)
 
 
 def cohort_importance(
@@ -99,6 +131,15 @@ def cohort_importance(
     return scoring.importance(for_years(stored, years), [YEAR])
 
 
+def contribution_profile(
+    spark: SparkSession, data_dir: str, *, model_dir: str | None = None, year: int = DEVELOPMENT_YEAR
+) -> DataFrame:
+    """Show in which direction each value of each variable moves the frozen model's estimate, over a whole year."""
+    model = FrozenModel.load(spark, model_dir or data_dir)
+    cases = read_table(spark, data_dir, "labelled_cases", [year]).select(*MODEL_VARIABLES)
+    return scoring.contributions_by_value(model.explain(spread(cases, *SHARED_WORK)))
+
+
 def global_importance_sampled(
     spark: SparkSession,
     data_dir: str,
@@ -141,8 +182,7 @@ def extreme_case_explanations(
 def report_holdout(out: OutputFolder, model: FrozenModel, cases: DataFrame) -> DataFrame:
     """Write and return the model's metrics on each year of the cases."""
     metrics = model.evaluate(profile_counts(cases, [YEAR]), [YEAR])
-    n_cases = (F.col("n_positive") + F.col("n_negative")).alias("n_cases")
-    results = checkpoint(metrics.select(YEAR, n_cases, *CONFUSION, *METRICS))
+    results = checkpoint(metrics.select(YEAR, "n_cases", *CONFUSION, *METRICS))
     details = {
         "model_version": F.lit(model.version).cast("string"),
         "threshold": model.threshold,

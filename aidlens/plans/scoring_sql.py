@@ -2,6 +2,7 @@
 
 from aidlens.plans.evaluation_sql import CONFUSION, all_metrics
 from aidlens.plans.layers_sql import ANALYTIC_LAYER
+from aidlens.plans.shared_sql import long_form
 
 
 def scored(cases: str) -> str:
@@ -20,8 +21,8 @@ def scored(cases: str) -> str:
         FROM (SELECT DISTINCT profile FROM profiled)
         UNION ALL
         SELECT profile, tree_no,
-               if(coalesce(if(code IS NULL, profile[place], (profile[place] IS NOT DISTINCT FROM code)::INT) <= threshold,
-                           missing_left), left_no, right_no)
+               if(coalesce(if(code IS NULL, profile[place], (profile[place] IS NOT DISTINCT FROM code)::INT)
+                           <= threshold, missing_left), left_no, right_no)
         FROM walk JOIN nodes USING (tree_no, node_no) WHERE feature <> ''),
     estimates AS (
         SELECT profile, list_sum(list(p1 ORDER BY tree_no)) / count(*) AS score
@@ -47,3 +48,19 @@ years AS (
     FROM history GROUP BY anio)
 SELECT years.*, tp, fp, tn, fn, roc_auc FROM years JOIN ({all_metrics("history", "anio", 0.42)}) USING (anio)
 """
+
+SUBGROUP_METRICS = f"""
+WITH holdout AS MATERIALIZED {scored("SELECT *, obtuvo_beneficio AS truth FROM labelled_cases WHERE anio = 2025")},
+members AS (
+    SELECT *, coalesce(val::VARCHAR, 'NA') AS category
+    FROM ({long_form("holdout", "quintil_se4 cod_depe genero nacionalidad etnia", "score, truth")}))
+SELECT column_name, category, n_positive + n_negative AS n_cases, {CONFUSION}, roc_auc, average_precision
+FROM ({all_metrics("members", "column_name, category", 0.42)})
+"""
+
+SCORE_CALIBRATION = f"""
+SELECT anio, list_max([pct FOR pct IN range(0, 100, 10) IF score >= pct / 100])::INT AS from_pct, count(*) AS n_cases,
+       avg(score) AS mean_probability, avg(obtuvo_beneficio) AS observed_rate,
+       mean_probability - observed_rate AS overestimate
+FROM {scored("SELECT * FROM labelled_cases")} GROUP BY anio, from_pct
+"""

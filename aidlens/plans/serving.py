@@ -122,12 +122,11 @@ def serving_replay(
     traffic = _requests_to(spark, data_dir, MODEL_PATHS)
     rule = RateLimit(limits, window_seconds)
     periods = admission.full_periods(admission.arrivals(traffic), rule)
-    limited = admission.with_retry_after(admission.with_client(spread(traffic)), periods, rule).withColumns(
-        {"request_day": utc_date("received_at"), "limited": F.isnotnull("retry_after")}
-    )
+    validated = requests.validate(admission.with_client(spread(traffic)), [*admission.CALLER, "received_at"])
     keys = ["request_day", "url_path"]
     profiles = (
-        requests.validate(limited, [*keys, "limited"])
+        admission.with_retry_after(validated, periods, rule)
+        .withColumns({"request_day": utc_date("received_at"), "limited": F.isnotnull("retry_after")})
         .groupBy(*keys, "limited", F.isnull("reason").alias("valid"), *MODEL_VARIABLES)
         .agg(F.count("*").alias("n"))
     )

@@ -60,7 +60,8 @@ def _logged(name: str, types: str, target: str) -> str:
 _TEXT, _NUMBER = "'VARCHAR'", "'BIGINT', 'UBIGINT', 'DOUBLE'"
 
 REQUEST_LINES = f"""(
-    SELECT epoch_us({_logged("timestamp", _TEXT, "TIMESTAMP")}) AS micros, {_logged("path", _TEXT, "VARCHAR")} AS url_path,
+    SELECT epoch_us({_logged("timestamp", _TEXT, "TIMESTAMP")}) AS micros,
+           {_logged("path", _TEXT, "VARCHAR")} AS url_path,
            {_logged("status_code", _NUMBER, "DOUBLE")} AS status_code,
            if(status_code = 200, {_logged("duration_ms", _NUMBER, "DOUBLE")}, NULL) AS latency
     FROM (SELECT DISTINCT line_id, if(json_valid(line), line, NULL) AS doc FROM service_logs)

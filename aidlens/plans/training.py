@@ -105,8 +105,8 @@ def baseline_model_comparison(
     held_out = checkpoint(count_outcomes(validation, PREDICTORS))
 
     trials = [partial(_dummy_counts, validation, training)]
-    for (family, fit), schools, (ethnicity, nominal) in product(FAMILIES.items(), SCHOOL_MODES, NOMINAL_BY_MODE.items()):
-        coding = training.summary.coding(nominal, group_schools=schools == SCHOOLS_GROUPED)
+    for (family, fit), schools, ethnicity in product(FAMILIES.items(), SCHOOL_MODES, NOMINAL_BY_MODE):
+        coding = training.summary.coding(NOMINAL_BY_MODE[ethnicity], group_schools=schools == SCHOOLS_GROUPED)
         labels = {"modelo": family, "cod_depe_mode": schools, "etnia_mode": ethnicity}
         trials.append(partial(_trial, partial(fit, training, coding), held_out, labels))
     counts = reduce(DataFrame.unionByName, run_concurrently(spark, *trials))

@@ -9,6 +9,7 @@ from pyspark.sql.types import StructType
 
 from aidlens.domain import YEAR
 from aidlens.errors import DataContractError
+from aidlens.sources.filesystem import exists
 
 SCHEMAS = {
     "applications": """
@@ -59,6 +60,8 @@ def read_as_stored(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 def stream_table(spark: SparkSession, data_dir: str, name: str, files_per_batch: int) -> DataFrame:
     """A table as a stream of the files that it has and that are added to it later."""
+    if not exists(spark, table_path(data_dir, name)):
+        raise DataContractError(f"there is no table to follow at {table_path(data_dir, name)}")
     # A stream can only take a column from folder names if the schema lists it last.
     fields = sorted(StructType.fromDDL(SCHEMAS[name]), key=lambda column: column.name == YEAR)
     # Unlike a plain path, a pattern may match a single file as well as a folder.
@@ -90,7 +93,7 @@ def no_rows(spark: SparkSession, schema: StructType | str) -> DataFrame:
 
 def for_years(rows: DataFrame, years: Sequence[int] | None) -> DataFrame:
     """The rows of the given years; all rows for None."""
-    return rows if years is None else rows.where(F.col(YEAR).isin(*years))
+    return rows if years is None else rows.where(F.col(YEAR).isin(list(years)))
 
 
 def require_columns(rows: DataFrame, required: Iterable[str], what: str) -> None:

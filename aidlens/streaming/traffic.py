@@ -4,7 +4,7 @@ Copies of a request or log line have the same time, so a batch finds its repeats
 """
 
 from collections.abc import Mapping
-from datetime import timedelta
+from datetime import date, timedelta
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -153,20 +153,24 @@ def stream_request_drift(
     # Requests cannot hold nulls, so the baseline's nulls would always look like drift.
     baseline = checkpoint(drift.feature_counts(read_table(spark, data_dir, "labelled_cases", [baseline_year])).dropna())
 
+    def publish(days: list[date], current: DataFrame) -> None:
+        per_day = baseline.withColumn(DAY, F.explode(F.lit(days).cast("array<date>")))
+        features = drift.stability(drift.counts_against(per_day, current, [DAY]), [DAY])
+        _publish(out, "daily_drift", features.withColumnRenamed("n_current", "n_requests").where("n_requests > 0"))
+
     def measure(batch: DataFrame, batch_id: int) -> None:
         days = partition_values(batch, DAY)
         accepted = requests.accepted(requests.validate(spread(batch), [DAY]))
+        # Cached rather than checkpointed, so that no profile reaches the shared folder.
         fresh = accepted.join(seen.before(batch_id, days), "request_id", "anti").persist()
         try:
             added = checkpoint(drift.feature_counts(fresh, [DAY]))
-
-            def publish() -> None:
-                current = added.unionByName(counts.before(batch_id, days).drop(BATCH_ID))
-                per_day = baseline.withColumn(DAY, F.explode(F.lit(days).cast("array<date>")))
-                features = drift.stability(drift.counts_against(per_day, current, [DAY]), [DAY])
-                _publish(out, "daily_drift", features.withColumnRenamed("n_current", "n_requests").where("n_requests > 0"))
-
-            run_concurrently(spark, publish, partial(seen.add, fresh, batch_id), partial(counts.add, added, batch_id))
+            run_concurrently(
+                spark,
+                partial(publish, days, added.unionByName(counts.before(batch_id, days).drop(BATCH_ID))),
+                partial(seen.add, fresh, batch_id),
+                partial(counts.add, added, batch_id),
+            )
         finally:
             fresh.unpersist()
 

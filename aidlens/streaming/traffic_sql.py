@@ -24,7 +24,8 @@ _DAILY_OBSERVATIONS = f"""
 
 DAILY_REQUEST_DRIFT = f"""
 WITH accepted AS (
-    SELECT *, make_timestamp(epoch_us(received_at))::DATE AS request_day FROM {VALIDATED_REQUESTS} WHERE reason IS NULL),
+    SELECT *, make_timestamp(epoch_us(received_at))::DATE AS request_day
+    FROM {VALIDATED_REQUESTS} WHERE reason IS NULL),
 {stability_steps(_DAILY_OBSERVATIONS)}
 SELECT segment AS request_day, feature, n_current AS n_requests, psi, status FROM indices
 """

@@ -206,7 +206,8 @@ def forest_nodes(random: Random, depths: tuple[int, ...] = (0, 1, 3, 5, 6, 7, 7)
     rows = []
 
     def grow(tree_no, numbers, depth):
-        node = {"tree_no": tree_no, "node_no": next(numbers), "p1": random.random(), "missing_left": random.random() < 0.5}
+        node = {"tree_no": tree_no, "node_no": next(numbers), "p1": random.random()}
+        node["missing_left"] = random.random() < 0.5
         node |= {"left_no": -1, "right_no": -1, "feature": "", "threshold": 0.0, "cover": float(random.randint(1, 50))}
         if depth and (depth > 4 or random.random() < 0.8):
             left, right = grow(tree_no, numbers, depth - 1), grow(tree_no, numbers, depth - 1)
@@ -276,7 +277,8 @@ def service_logs(random: Random) -> list[dict]:
 
     lines = [entry() for _ in range(500)]
     lines += [entry(path=f"/{n}-timed", status_code=200, duration_ms=ms) for n in (1, 2, 11, 31) for ms in range(n)]
-    lines += [entry(path="/never-ok", status_code=500), entry(path=5), entry(path=None), entry(event="logging_initialized")]
+    lines += [entry(path="/never-ok", status_code=500), entry(path=5), entry(path=None)]
+    lines.append(entry(event="logging_initialized"))
     lines += [entry(timestamp=bad) for bad in (None, 17, "yesterday", "2026-13-01T00:00:00Z")]
     lines += ["", "worker is ready", entry()[:-9], entry() + " and more", f"[{entry()}]"]
     rows = [{"line_id": line_id, "line": line} for line_id, line in enumerate(lines)]

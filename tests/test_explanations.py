@@ -85,6 +85,14 @@ def test_forest_without_splits_explains_nothing(spark, awkward_dir, tmp_path):
     ]
 
 
+def test_variable_without_splits_contributes_exactly_nothing(spark, awkward_dir, tmp_path):
+    nodes = table_rows(awkward_dir, "forest_nodes")
+    without_grade = [{**node, "feature": node["feature"].replace("NEM", "EDAD")} for node in nodes]
+    model = FrozenModel.load(spark, write_table(tmp_path, "forest_nodes", without_grade))
+    explained = rows_of(model.explain(read_table(spark, awkward_dir, "labelled_cases")))
+    assert {(row["nem_contribution"], row["nacionalidad_contribution"]) for row in explained} == {(0, 0)}
+
+
 def test_importance_of_the_whole_cohort(spark, awkward_dir, exact, tmp_path):
     cases, expected = table_rows(awkward_dir, "labelled_cases"), []
     for (year,), rows in grouped(cases, "anio").items():
@@ -104,6 +112,25 @@ def test_importance_of_the_whole_cohort(spark, awkward_dir, exact, tmp_path):
     assert spark.read.parquet(f"{tmp_path}/contributions").count() == len(cases)
 
 
+def test_contributions_by_value(spark, awkward_dir, exact):
+    cases = [case for case in table_rows(awkward_dir, "labelled_cases") if case["anio"] == 2024]
+    expected = []
+    for name in VARIABLES:
+        for (value,), rows in grouped(cases, name.lower()).items():
+            amounts = [exact(row)[name] for row in rows]
+            expected.append(
+                {
+                    "variable": name,
+                    "input_value": value,
+                    "n_cases": len(rows),
+                    "mean_contribution": sum(amounts) / len(rows),
+                    "min_contribution": min(amounts),
+                    "max_contribution": max(amounts),
+                }
+            )
+    assert_same_rows(scoring.contribution_profile(spark, awkward_dir), expected)
+
+
 def test_sampled_importance_is_close_to_the_cohort_and_repeatable(spark, small_dir, tmp_path):
     sampled = scoring.global_importance_sampled(spark, small_dir, str(tmp_path / "out"))
     whole = keyed(scoring.cohort_importance(spark, small_dir, years=[2024]), "variable")

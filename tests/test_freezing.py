@@ -8,7 +8,17 @@ from aidlens.operators.training import FINAL_FOREST
 from aidlens.plans import freezing, layers_sql, scoring
 from tests import brute_force
 from tests.awkward_tables import CATALOG
-from tests.support import assert_same_rows, grouped, json_file, json_lines, keyed, rows_of, sql_rows, table_rows, write_table
+from tests.support import (
+    assert_same_rows,
+    grouped,
+    json_file,
+    json_lines,
+    keyed,
+    rows_of,
+    sql_rows,
+    table_rows,
+    write_table,
+)
 
 QUICK_FOREST = replace(FINAL_FOREST, n_trees=8, max_depth=5)
 
@@ -24,7 +34,8 @@ def clean_year():
 def test_from_raw_tables_to_a_frozen_model_and_back_from_its_layer(spark, small_dir, tmp_path):
     (run,) = rows_of(freezing.train_and_freeze_from_raw(spark, small_dir, str(tmp_path / "raw")))
     layer = [row["obtuvo_beneficio"] for row in sql_rows(small_dir, layers_sql.ANALYTIC_LAYER) if row["anio"] == 2024]
-    assert (run["status"], run["analytic_rows"], run["positive_rate"]) == ("frozen", len(layer), sum(layer) / len(layer))
+    assert (run["status"], run["analytic_rows"]) == ("frozen", len(layer))
+    assert run["positive_rate"] == sum(layer) / len(layer)
     assert run["tp"] + run["fn"] == pytest.approx(0.2 * layer.count(1), abs=1)
     assert run["tn"] + run["fp"] == pytest.approx(0.2 * layer.count(0), abs=1)
     assert run["roc_auc"] > 0.75
@@ -33,14 +44,19 @@ def test_from_raw_tables_to_a_frozen_model_and_back_from_its_layer(spark, small_
     assert (card["n_trees"], card["training_rows"], card["unchanged"]) == (160, len(layer), True)
     assert set(card["fingerprints"]) == {"applications", "allocations", "analytic", "model"}
 
-    freezing.train_and_freeze_from_analytic(spark, "", str(tmp_path / "again"), analytic_path=f"{tmp_path}/raw/analytic")
+    freezing.train_and_freeze_from_analytic(spark, "", f"{tmp_path}/again", analytic_path=f"{tmp_path}/raw/analytic")
     again = json_file(tmp_path / "again/model/metadata.json")
     assert again["fingerprints"].items() <= card["fingerprints"].items()
 
 
 @pytest.mark.parametrize(
     ("change", "reason"),
-    [({"cod_depe": "9"}, "invalid_domain"), ({"mrun": " 5"}, "keys repeat"), ({"genero": "0"}, "alarms"), (None, "both")],
+    [
+        ({"cod_depe": "9"}, "invalid_domain"),
+        ({"mrun": " 5"}, "keys repeat"),
+        ({"genero": "0"}, "alarms"),
+        (None, "both"),
+    ],
 )
 def test_bad_year_stops_without_a_model(spark, tmp_path, change, reason):
     applications, allocations = clean_year()
@@ -66,7 +82,9 @@ def test_raw_inputs_come_as_a_pair_of_files(spark, tmp_path):
 
 
 def test_missed_expectations_are_reported_but_stop_nothing(spark, awkward_dir, tmp_path):
-    result = freezing.train_and_freeze_from_analytic(spark, awkward_dir, str(tmp_path), settings=QUICK_FOREST, threshold=0.6)
+    result = freezing.train_and_freeze_from_analytic(
+        spark, awkward_dir, str(tmp_path), settings=QUICK_FOREST, threshold=0.6
+    )
     checks = keyed(result, "metric")
     n_cases = sum(case["anio"] == 2024 for case in table_rows(awkward_dir, "labelled_cases"))
     assert checks["recall"]["actual"] + checks["fnr"]["actual"] == pytest.approx(1)

@@ -7,9 +7,10 @@ from pyspark.sql import functions as F
 
 from aidlens.errors import DataContractError, LayerIntegrityError
 from aidlens.operators import layers as layer_operators
-from aidlens.plans import history, layers, layers_sql
+from aidlens.plans import drift, history, layers, layers_sql
+from aidlens.sources.tables import read_table
 from tests.awkward_tables import CATALOG
-from tests.support import assert_same_rows, json_lines, keyed, rows_of, sql_rows, stored_files, write_table
+from tests.support import assert_same_rows, json_lines, keyed, only, rows_of, sql_rows, stored_files, write_table
 
 
 def inputs(folder, applicants, awards=()):
@@ -72,7 +73,11 @@ def test_staging_keeps_all_columns_and_one_birth_date(spark, awkward_dir, tmp_pa
 
 def test_a_match_that_multiplies_rows_is_caught(spark, tmp_path, monkeypatch):
     person_codes = layer_operators.person_codes
-    monkeypatch.setattr(layer_operators, "person_codes", lambda *given: person_codes(*given).union(person_codes(*given)))
+
+    def doubled(*arguments):
+        return person_codes(*arguments).union(person_codes(*arguments))
+
+    monkeypatch.setattr(layer_operators, "person_codes", doubled)
     with pytest.raises(LayerIntegrityError, match="added or lost"):
         layers.staging_layer_build(spark, inputs(tmp_path, [(2024, "1")], [(2024, "1", "FSCU")]))
 
@@ -84,6 +89,20 @@ def test_analytic_layer_refuses_keys_and_unresolved_outcomes(spark):
         layer_operators.guard_analytic(spark.sql("SELECT CAST(NULL AS INT) AS obtuvo_beneficio")).collect()
 
 
+def test_labelled_cases_are_the_analytic_rows_with_ids_of_their_own(spark, data_dir, tmp_path):
+    layers.labelled_cases_build(spark, data_dir, str(tmp_path))
+    rebuilt = layers.labelled_cases_build(spark, data_dir, str(tmp_path), years=[2024])
+    assert {row["anio"] for row in rows_of(rebuilt)} == {2024}
+    cases = read_table(spark, str(tmp_path), "labelled_cases")
+    columns = cases.drop("case_id").columns
+    expected = [
+        {name: int(value) if isinstance(value, float) else value for name, value in row.items()}
+        for row in only(sql_rows(data_dir, layers_sql.ANALYTIC_LAYER), columns)
+    ]
+    assert_same_rows(only(keyed(cases, "case_id").values(), columns), expected)
+    assert {row["status"] for row in rows_of(drift.drift_report(spark, str(tmp_path)))} - {"unknown"}
+
+
 def test_late_rows_survive_a_stop_and_leave_other_years_alone(spark, awkward_dir, tmp_path, monkeypatch):
     applications, allocations, catalog = layers.read_inputs(spark, awkward_dir)
     out = layers.OutputFolder(spark, str(tmp_path))

@@ -56,7 +56,8 @@ def test_copies_compare_by_content(spark, data_dir, tmp_path):
     expected = []
     for (run_id, kind), copies in grouped(table_rows(data_dir, "monitoring_reports"), "run_id", "kind").items():
         bodies = {copy["origin"]: copy["body"] for copy in copies}
-        expected.append({"run_id": run_id, "kind": kind, **document_differences(bodies.get("release"), bodies.get("ci"))})
+        differences = document_differences(bodies.get("release"), bodies.get("ci"))
+        expected.append({"run_id": run_id, "kind": kind, **differences})
     assert_same_rows(monitoring.monitoring_consistency_check(spark, data_dir, str(tmp_path)), expected)
     differences = json_lines(tmp_path / "reports/differences")
     assert len(differences) == sum(row["status"] == "different" for row in expected) > 0

@@ -6,15 +6,26 @@ import pytest
 from aidlens.errors import LeakageError
 from aidlens.operators import plausibility, sampling
 from aidlens.operators.features import FeatureCoding, apply_category_mapping
-from aidlens.plans import exploration, preparation
+from aidlens.plans import drift_sql, exploration, preparation
 from aidlens.sources.tables import read_table
-from tests.support import assert_same_rows, grouped, json_file, json_lines, keyed, rows_of, table_rows, write_table
+from tests.support import (
+    assert_same_rows,
+    grouped,
+    json_file,
+    json_lines,
+    keyed,
+    rows_of,
+    sql_rows,
+    table_rows,
+    write_table,
+)
 
 
 def test_exploratory_document_nests_the_report(spark, awkward_dir, tmp_path):
     report = rows_of(exploration.eda_report(spark, awkward_dir, str(tmp_path)))
     (document,) = json_lines(tmp_path / "reports/exploration")
-    assert all(document["sections"][row["section"]][row["item"]][row["metric"]] == row["metric_value"] for row in report)
+    for row in report:
+        assert document["sections"][row["section"]][row["item"]][row["metric"]] == row["metric_value"]
     rare = json_lines(tmp_path / "reports/rare_categories")
     assert {f"{column['column_name']}|{category}" for column in rare for category in column["categories"]} == {
         row["item"] for row in report if row["metric"] == "is_rare" and row["metric_value"]
@@ -52,6 +63,24 @@ def test_split_of_any_size_is_as_close_as_promised(spark, n_cases):
             assert abs(np.corrcoef(held_out, split.case_id)[0, 1]) < 4 / n_cases**0.5
 
 
+def test_split_balance_is_the_drift_from_training_to_validation(spark, data_dir, tmp_path):
+    parts = keyed(preparation.stratified_split(spark, data_dir), "case_id")
+    year_of = {"train": 2024, "validation": 2025}
+    cases = [case for case in table_rows(data_dir, "labelled_cases") if case["case_id"] in parts]
+    as_years = [{**case, "anio": year_of[parts[case["case_id"]]["split_name"]], "nombre_region": ""} for case in cases]
+    statement = f"""
+        SELECT feature, n_baseline AS n_train, n_current AS n_validation, psi, status
+        FROM ({drift_sql.DRIFT_BY_REGION})"""
+    expected = sql_rows(write_table(tmp_path, "labelled_cases", as_years), statement)
+    assert_same_rows(preparation.split_balance(spark, data_dir), expected)
+
+
+@pytest.mark.parametrize(("n_cases", "size"), [(0, 5), (3, 5), (150, 50), (200_000, 1), (200_000, 3000)])
+def test_sample_holds_the_lowest_tickets(spark, n_cases, size):
+    cases = spark.range(n_cases).withColumnRenamed("id", "case_id")
+    assert_same_rows(sampling.draw(cases, size), cases.orderBy(sampling.ticket("case_id", "sample")).limit(size))
+
+
 def test_one_plausibility_rule_at_a_time(spark):
     cases = spark.createDataFrame([(100, 18), (None, 95)], "nem int, edad int")
     assert list(map(tuple, plausibility.apply_rule(cases).collect())) == [(100, 18, 1, 0), (None, 95, 0, 1)]

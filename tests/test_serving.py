@@ -24,7 +24,8 @@ def request(request_id, seconds, client="a", path="/predict"):
 
 
 def decide(spark, requests, rule, **options):
-    return admission.decide(admission.arrivals(spark.createDataFrame(requests, SCHEMAS["api_requests"])), rule, **options)
+    arrivals = admission.arrivals(spark.createDataFrame(requests, SCHEMAS["api_requests"]))
+    return admission.decide(arrivals, rule, **options)
 
 
 @pytest.mark.parametrize(
@@ -49,18 +50,18 @@ def test_admission_equals_one_by_one_decisions(spark, data_dir):
     assert_same_rows(decided, only(expected, decided.columns))
 
 
-@pytest.mark.parametrize(("seed", "requests_per_leg"), [(1, 10**6), (2, 10**6), (3, 150), (4, 1)])
-def test_relentless_and_occasional_clients(spark, seed, requests_per_leg):
+@pytest.mark.parametrize(("seed", "requests_per_pack"), [(1, 10**6), (2, 10**6), (3, 150), (4, 1), (5, 12)])
+def test_relentless_and_occasional_clients(spark, seed, requests_per_pack):
     random = Random(seed)
     rule = RateLimit({"/predict": 7, "/explain": random.randint(1, 4)}, window_seconds=7.5)
-    paths, span = [*rule.limits, "/health"], 60 if requests_per_leg == 1 else 200
+    paths, span = [*rule.limits, "/health"], 60 if requests_per_pack == 1 else 200
     clients = ["gateway"] * 1200 + [f"user-{random.randrange(20)}" for _ in range(20 * span)]
     requests = [
         request(number, random.randrange(2 * span) / 2, client, random.choice(paths))
         for number, client in enumerate(clients)
     ]
     requests += requests[:50] + [request(-number, 33, "gateway") for number in range(1, 300)]
-    decided = decide(spark, requests, rule, requests_per_leg=requests_per_leg).select("request_id", "retry_after")
+    decided = decide(spark, requests, rule, requests_per_pack=requests_per_pack).select("request_id", "retry_after")
     assert_same_rows(decided, only(brute_force.admissions(requests, rule.limits, 7.5), decided.columns))
 
 

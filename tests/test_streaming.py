@@ -6,6 +6,7 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from aidlens.domain import MODEL_VARIABLES
+from aidlens.errors import DataContractError
 from aidlens.operators.admission import LIMITS
 from aidlens.streaming import intake, intake_sql, traffic, traffic_sql
 from aidlens.streaming.batches import BatchTable
@@ -108,6 +109,11 @@ def test_no_profiles_or_addresses_are_stored(spark, awkward_dir, tmp_path, job):
         assert not {"request_id", "value"} <= columns
 
 
+def test_a_wrong_folder_is_not_taken_for_a_quiet_stream(spark, tmp_path):
+    with pytest.raises(DataContractError, match="service_logs"):
+        traffic.stream_log_windows(spark, str(tmp_path))
+
+
 def test_intake_stores_good_records_and_sets_bad_files_aside(spark, awkward_dir, tmp_path):
     intake.stream_file_intake(spark, awkward_dir, str(tmp_path))
     counts = intake_counts(awkward_dir)

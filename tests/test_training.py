@@ -45,7 +45,8 @@ def independent(spark, small_dir):
     parts = keyed(preparation.stratified_split(spark, small_dir), "case_id")
     split = grouped([case | parts[case["case_id"]] for case in cases_of(small_dir, 2024)], "split_name")
     train, held_out = split[("train",)], split[("validation",)]
-    x, later, y = brute_force.design_matrix(train, train)[1], brute_force.design_matrix(train, held_out)[1], outcomes(train)
+    x, later = (brute_force.design_matrix(train, cases)[1] for cases in (train, held_out))
+    y = outcomes(train)
     scores = {
         "logistic_regression": later @ newton_logistic(x, y)[0][1:],
         "decision_tree": brute_force.gini_tree(x, y, np.ones(len(y)), later, 10, 20),
@@ -72,7 +73,8 @@ def test_naive_bayes_equals_its_formula(spark, data_dir):
     for outcome in (0, 1):
         own = x[outcomes(train) == outcome]
         variance = own.var(axis=0) + 1e-9 * x.var(axis=0).max()
-        log_joint.append(np.log(len(own)) - ((new - own.mean(axis=0)) ** 2 / variance + np.log(variance)).sum(axis=1) / 2)
+        surprise = (new - own.mean(axis=0)) ** 2 / variance + np.log(variance)
+        log_joint.append(np.log(len(own)) - surprise.sum(axis=1) / 2)
     expected = np.exp(log_joint[1] - np.logaddexp(*log_joint)).astype(float)
     scores = keyed(training.gaussian_nb_scores(spark, data_dir), "case_id")
     assert len(scores) == len(later)
