@@ -4,6 +4,7 @@ import argparse
 import dataclasses
 import inspect
 import json
+import logging
 import sys
 from collections.abc import Callable, Mapping, Sequence
 from types import NoneType, UnionType
@@ -43,6 +44,8 @@ def main(arguments: Sequence[str] | None = None) -> int:
     """Run one job and show or store its result; the exit status is 1 if the job refuses to go on."""
     options = vars(_parser().parse_args(arguments))
     name, result_path, n_shown = options.pop("job"), options.pop("save_result"), options.pop("show")
+    logging.basicConfig(format="%(levelname)s %(name)s: %(message)s")
+    logging.getLogger("aidlens").setLevel(logging.INFO)
     spark = build_session(f"aidlens {name}", dict(options.pop("conf")))
     try:
         result = JOBS[name](spark, **options)

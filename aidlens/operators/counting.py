@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from aidlens.sources.workspace import checkpoint_counted
 
-# At most this many keys are broadcast. Any other key then has under 1/100,000 of the rows.
+# At most this many keys are broadcast. Any other key then has at most 1/100,000 of the rows.
 BROADCAST_KEYS = 100_000
 
 
@@ -20,23 +20,19 @@ def value_counts(rows: DataFrame, columns: Sequence[str], by: Sequence[str] = ()
     return long_form.groupBy(*by, "column_name", "value").agg(F.count("*").alias("n"))
 
 
-def with_copies(rows: DataFrame, keys: Sequence[str], broadcast_keys: int = BROADCAST_KEYS) -> DataFrame:
-    """Add `copies`, the number of rows that share a row's keys; rows with a null key count as single.
+def repeated_keys(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The keys that several rows share, with their number of `copies`."""
+    return rows.groupBy(*keys).agg(F.count("*").alias("copies")).where(F.col("copies") > 1)
 
-    A window would pull all rows of a key into one task. Instead the counts of the most repeated keys are
-    broadcast, and only if more keys repeat do the remaining rows meet theirs in a shuffle.
-    """
-    keys = list(keys)
-    counts = rows.groupBy(keys).agg(F.count("*").alias("copies")).where(F.col("copies") > 1)
-    repeated, n_repeated = checkpoint_counted(counts)
-    if n_repeated == 0:
-        return rows.withColumn("copies", F.lit(1).cast("bigint"))
-    if n_repeated <= broadcast_keys:
-        return rows.join(F.broadcast(repeated), keys, "left").fillna({"copies": 1})
 
-    heaviest = F.broadcast(repeated.orderBy(F.desc("copies"), *keys).limit(broadcast_keys))
-    others = rows.join(heaviest, keys, "left_anti").join(repeated, keys, "left")
-    return rows.join(heaviest, keys).unionByName(others).fillna({"copies": 1})
+def repeated_rows(rows: DataFrame, keys: Sequence[str], broadcast_keys: int = BROADCAST_KEYS) -> DataFrame:
+    """All rows whose keys, none of them null, occur more than once."""
+    return _join_copies(rows, list(keys), "inner", broadcast_keys).drop("copies")
+
+
+def with_copies(rows: DataFrame, keys: Sequence[str], broadcast_keys: int = BROADCAST_KEYS) -> DataFrame:
+    """Add `copies`, the number of rows that share a row's keys; rows with a null key count as single."""
+    return _join_copies(rows, list(keys), "left", broadcast_keys).fillna({"copies": 1})
 
 
 def ranked_rows(rows: DataFrame, by: Sequence[str], order: Sequence[Column | str], n: int) -> DataFrame:
@@ -48,3 +44,20 @@ def ranked_rows(rows: DataFrame, by: Sequence[str], order: Sequence[Column | str
 def first_rows(rows: DataFrame, by: Sequence[str], order: Sequence[Column | str], n: int = 1) -> DataFrame:
     """Like `ranked_rows`, without the rank."""
     return ranked_rows(rows, by, order, n).drop("rank")
+
+
+def _join_copies(rows: DataFrame, keys: list[str], how: str, broadcast_keys: int) -> DataFrame:
+    """Join the rows to their `repeated_keys`.
+
+    A window would pull all rows of a key into one task. Instead the counts of the most repeated keys are
+    broadcast, and only if more keys repeat do the remaining rows meet theirs in a shuffle.
+    """
+    repeated, n_repeated = checkpoint_counted(repeated_keys(rows, keys))
+    if n_repeated <= broadcast_keys:
+        return rows.join(F.broadcast(repeated), keys, how)
+
+    # No more than `broadcast_keys` keys can each have over that fraction of all copies.
+    all_copies = repeated.agg(F.sum("copies")).first()[0]
+    heaviest = F.broadcast(repeated.where(F.col("copies") > all_copies / broadcast_keys))
+    others = rows.join(heaviest, keys, "left_anti").join(repeated, keys, how)
+    return rows.join(heaviest, keys).unionByName(others)

@@ -5,15 +5,14 @@ Staging keeps the person key and a three-state outcome. Analytic is anonymous an
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from aidlens.domain import KEY, MODELLED_PROCESS, NUMBER_COLUMNS, OUTCOME, PLACES, PREDICTORS, RAW_OUTCOME, YEAR
 from aidlens.errors import LayerIntegrityError
-from aidlens.functions.expressions import first_match
 from aidlens.functions.text import decimal_number, trimmed
 from aidlens.operators.benefits import CODE_LISTS, KIND_FLAGS, Catalog, describe_codes, merged_codes, person_codes
-from aidlens.operators.counting import with_copies
+from aidlens.operators.counting import repeated_rows
 
 MISSING_KEY, REPEATED_KEY = "missing_key", "repeated_key"
 
@@ -34,21 +33,27 @@ def population(applications: DataFrame, all_processes: bool = False) -> DataFram
     return applications.withColumn(KEY, trimmed(KEY)).drop("fec_nac_alu")
 
 
-def screen_keys(applicants: DataFrame, scope: Sequence[str] = (YEAR,)) -> DataFrame:
-    """Add `reason`: why an application cannot be matched (no key, or one that repeats in its scope), or null."""
-    reasons = [(F.coalesce(KEY, F.lit("")) == "", MISSING_KEY), (F.col("copies") > 1, REPEATED_KEY)]
-    counted = with_copies(applicants, [*scope, KEY])
-    return counted.select(*applicants.columns, first_match(reasons).alias("reason"))
+def has_key() -> Column:
+    """Whether an application of the `population` names a person."""
+    return F.coalesce(KEY, F.lit("")) != ""
 
 
-def matchable(screened: DataFrame) -> DataFrame:
-    """The screened applications whose key identifies them."""
-    return screened.where(F.col("reason").isNull()).drop("reason")
+def matchable(applicants: DataFrame) -> DataFrame:
+    """The applications whose key identifies them: it is there, and occurs once in its year.
+
+    Every task reduces a repeated key to one row before the shuffle, and the match then reuses that shuffle.
+    """
+    # Only groups of one row are kept, in which the maximum is simply the row's value.
+    values = [F.expr(f"max(`{name}`) as `{name}`") for name in applicants.columns if name not in (YEAR, KEY)]
+    per_key = applicants.where(has_key()).groupBy(YEAR, KEY).agg(F.count("*").alias("copies"), *values)
+    return per_key.where(F.col("copies") == 1).select(*applicants.columns)
 
 
-def quarantined(screened: DataFrame) -> DataFrame:
-    """The screened applications that are set aside, with their reason."""
-    return screened.where(F.col("reason").isNotNull())
+def quarantined(applicants: DataFrame) -> DataFrame:
+    """The applications that are not `matchable`, with the `reason`."""
+    keyless = applicants.where(~has_key()).withColumn("reason", F.lit(MISSING_KEY))
+    repeated = repeated_rows(applicants.where(has_key()), [YEAR, KEY]).withColumn("reason", F.lit(REPEATED_KEY))
+    return keyless.unionByName(repeated)
 
 
 def to_staging(
@@ -66,7 +71,7 @@ def to_staging(
 
 def build_staging(applications: DataFrame, allocations: DataFrame, catalog: Catalog) -> DataFrame:
     """The staging rows of the modelled population, for jobs that need no record of the quarantine."""
-    return to_staging(matchable(screen_keys(population(applications))), allocations, catalog)
+    return to_staging(matchable(population(applications)), allocations, catalog)
 
 
 def to_analytic(staging: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
@@ -86,8 +91,8 @@ def guard_analytic(analytic: DataFrame) -> DataFrame:
 def to_cases(stored_analytic: DataFrame) -> DataFrame:
     """The analytic layer as labelled cases: whole-number predictors, places, outcome and an anonymous `case_id`.
 
-    Fractions are cut off, as the data contract does. The id is the year and the row's position in the scan. It
-    has nothing to do with the person key, and a retried task repeats it because the rows come from stored files.
+    Fractions are cut off, as the data contract does. The id is the year and the row's position in the scan,
+    which a retried task repeats because the rows come from stored files.
     """
     year_part = F.shiftleft((F.col(YEAR) % 100).cast("bigint"), _POSITION_BITS)
     return stored_analytic.select(

@@ -4,10 +4,7 @@ Every choice is a function of a seeded hash of the case's id. It is therefore th
 file layout, and when a lost task is computed again.
 """
 
-from bisect import bisect_left
-from itertools import accumulate
-
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from aidlens.domain import OUTCOME, SEED
@@ -53,30 +50,16 @@ def with_split(
     deep inside a bar, which only happens with few cases, another pass looks at that bar's next bits.
     """
     tickets, outcome = ticket(case_id, "split", seed), F.col(OUTCOME)
-    cuts = {0: 0, 1: 0}
-    # Per outcome still without a cut: the bar to look into, and the cases in all bars before it.
-    searching = {0: (0, 0), 1: (0, 0)}
-    totals = {}
-    for shift in range(_TICKET_BITS - _BITS_PER_PASS, -1, -_BITS_PER_PASS):
-        parent = first_match((outcome == label, bar) for label, (bar, _) in searching.items())
-        bars = cases.where(F.shiftright(tickets, shift + _BITS_PER_PASS) == parent)
-        bars = bars.groupBy(outcome, F.shiftright(tickets, shift)).count()
-        histogram = sorted(collect_bounded(bars, 2 << _BITS_PER_PASS, "histogram bars"))
-        deeper = {}
-        for label in searching.keys() & {row[0] for row in histogram}:
-            names, heights = zip(*[(bar, n) for of, bar, n in histogram if of == label])
-            before = list(accumulate(heights, initial=searching[label][1]))
-            total = totals.setdefault(label, before[-1])
-            wanted, slack = share * total, max(0.5, SHARE_TOLERANCE * total)
-            at = max(bisect_left(before, wanted) - 1, 0)
-            too_few, too_many = wanted - before[at], before[at + 1] - wanted
-            cuts[label] = (names[at] + (too_many < too_few)) << shift
-            if min(too_few, too_many) > slack:
-                deeper[label] = (names[at], before[at])
-        searching = deeper
-        if not searching:
-            break
-    cut = first_match((outcome == label, ticket_cut) for label, ticket_cut in cuts.items())
+    shift = _TICKET_BITS - _BITS_PER_PASS
+    histogram = _histogram(cases, tickets, shift)
+
+    def cut_for(label: int) -> int:
+        bars = [bar for bar in histogram if bar[OUTCOME] == label]
+        n_cases = sum(bar.n for bar in bars)
+        slack = max(0.5, SHARE_TOLERANCE * n_cases)
+        return _find_cut(cases.where(outcome == label), tickets, bars, shift, share * n_cases, slack)
+
+    cut = first_match((outcome == label, cut_for(label)) for label in (0, 1))
     return cases.withColumn("split_name", F.when(tickets < cut, VALIDATION).otherwise(TRAIN))
 
 
@@ -85,3 +68,24 @@ def train_and_validation(cases: DataFrame, case_id: str = "case_id") -> tuple[Da
     split = with_split(cases, case_id)
     train, validation = (split.where(F.col("split_name") == part).drop("split_name") for part in (TRAIN, VALIDATION))
     return train, validation
+
+
+def _histogram(cases: DataFrame, tickets: Column, shift: int) -> list[Row]:
+    """Per outcome and in rising order, the `n` cases whose tickets have each `prefix`: all but the last bits."""
+    bars = cases.groupBy(OUTCOME, F.shiftright(tickets, shift).alias("prefix")).agg(F.count("*").alias("n"))
+    return sorted(collect_bounded(bars, 2 << _BITS_PER_PASS, "histogram bars"))
+
+
+def _find_cut(cases: DataFrame, tickets: Column, bars: list[Row], shift: int, wanted: float, slack: float) -> int:
+    """The ticket below which `wanted` of the cases lie, give or take `slack`; `bars` is their histogram."""
+    cut = 0
+    for bar in bars:
+        cut = bar.prefix << shift
+        if wanted <= min(slack, bar.n / 2):
+            break
+        if bar.n > wanted + slack and shift:
+            inside, finer = cases.where(F.shiftright(tickets, shift) == bar.prefix), shift - _BITS_PER_PASS
+            return _find_cut(inside, tickets, _histogram(inside, tickets, finer), finer, wanted, slack)
+        wanted -= bar.n
+        cut = (bar.prefix + 1) << shift
+    return cut

@@ -6,8 +6,8 @@ key. Tasks sort their rows first, which lets equal and similar profiles share th
 
 import json
 import re
-from collections.abc import Callable, Sequence
-from dataclasses import dataclass
+from collections.abc import Callable, Mapping, Sequence
+from dataclasses import dataclass, field
 from functools import cached_property
 
 import numpy as np
@@ -44,20 +44,33 @@ INTENSITIES = {"Alta": 0.66, "Media": 0.33, "Baja": 0.0}
 
 @dataclass(frozen=True, eq=False)
 class FrozenModel:
-    """A forest with its decision threshold."""
+    """A forest with whatever was recorded when it was frozen."""
 
     forest: Forest
-    threshold: float = FROZEN_THRESHOLD
-    version: str | None = None
+    metadata: Mapping = field(default_factory=dict)
 
     @classmethod
     def load(cls, spark: SparkSession, model_dir: str) -> "FrozenModel":
-        """Load `forest_nodes.parquet` from a folder, with the threshold of its `metadata.json` if it has one."""
+        """Load `forest_nodes.parquet` from a folder, with its `metadata.json` if it has one."""
         if not exists(spark, table_path(model_dir, NODES_TABLE)):
             raise ModelNotFoundError(f"there is no frozen model at {table_path(model_dir, NODES_TABLE)}")
-        metadata = read_metadata(spark, model_dir)
-        forest = load_forest(read_table(spark, model_dir, NODES_TABLE))
-        return cls(forest, metadata.get("threshold", FROZEN_THRESHOLD), metadata.get("model_version"))
+        metadata_path = f"{model_dir}/{METADATA_FILE}"
+        metadata = json.loads(read_text(spark, metadata_path)) if exists(spark, metadata_path) else {}
+        return cls(load_forest(read_table(spark, model_dir, NODES_TABLE)), metadata)
+
+    @property
+    def threshold(self) -> float:
+        """The estimate from which a benefit is predicted."""
+        return self.metadata.get("threshold", FROZEN_THRESHOLD)
+
+    @property
+    def version(self) -> str | None:
+        """The name under which the model was frozen."""
+        return self.metadata.get("model_version")
+
+    def validation_in(self, year: int) -> Mapping | None:
+        """The confusion counts and metrics on held-out cases, if the model was trained and validated on that year."""
+        return self.metadata.get("validation") if self.metadata.get("training_year") == year else None
 
     @cached_property
     def base_value(self) -> float:
@@ -107,12 +120,6 @@ class FrozenModel:
         )
 
 
-def read_metadata(spark: SparkSession, model_dir: str) -> dict:
-    """What was recorded when the model was frozen; empty for a bare table of nodes."""
-    path = f"{model_dir}/{METADATA_FILE}"
-    return json.loads(read_text(spark, path)) if exists(spark, path) else {}
-
-
 def load_forest(nodes: DataFrame) -> Forest:
     """Turn a table with one row per node into arrays, after checking that it has the size of a model."""
     table = nodes.limit(MAX_NODES + 1).toArrow().to_pandas().sort_values(["tree_no", "node_no"], ignore_index=True)

@@ -1,7 +1,7 @@
 """Fitting the benefit models with MLlib.
 
-The predictors are a few codes and two whole numbers, so there are far fewer distinct profiles than cases. One
-scan reduces the cases to weighted profiles, and all the passes of all the fits then run on those.
+The predictors are a few codes and two whole numbers, so there are far fewer distinct profiles than cases. The
+cases are reduced to weighted profiles once, and all the passes of all the fits then run on those.
 """
 
 import math
@@ -21,14 +21,15 @@ from aidlens.domain import CONTINUOUS, NOMINAL, SEED
 from aidlens.errors import DataContractError
 from aidlens.functions.expressions import record
 from aidlens.operators.evaluation import count_outcomes, merge_counts
-from aidlens.operators.features import NUMBERS, FeatureCoding, Moments, TrainingSummary
+from aidlens.operators.features import NUMBERS, FeatureCoding, Moments, TrainingSummary, refuse_forbidden
 from aidlens.session import run_concurrently
+from aidlens.sources.tables import spread
 from aidlens.sources.workspace import checkpoint, checkpoint_counted, new_folder
 
-PROFILES_PER_TASK = 50_000
+PROFILES_PER_TASK, MIN_TASKS = 50_000, 2
 # Between two passes over the data, MLlib works through all open nodes on one thread while the executors wait. A
 # forest is therefore grown as groves of this many trees, whose fits run side by side and fill each other's pauses.
-TREES_PER_GROVE = 20
+TREES_PER_GROVE = 40
 
 LOGISTIC_ITERATIONS = 500
 # Naive Bayes adds this share of the largest feature variance to every variance, so that none is zero.
@@ -63,8 +64,13 @@ class TrainingSet:
     @classmethod
     def of(cls, cases: DataFrame, nominal: Sequence[str] = NOMINAL) -> "TrainingSet":
         """Reduce the cases, keeping the numbers and the given nominal columns."""
-        summary = TrainingSummary.of(cases, nominal)
-        return cls(*checkpoint_counted(count_outcomes(cases, [*NUMBERS, *nominal])), summary)
+        refuse_forbidden(nominal)
+        (profiles, n_profiles), summary = run_concurrently(
+            cases.sparkSession,
+            partial(checkpoint_counted, count_outcomes(cases, [*NUMBERS, *nominal])),
+            partial(TrainingSummary.of, cases, nominal),
+        )
+        return cls(profiles, n_profiles, summary)
 
     @property
     def n_cases(self) -> int:
@@ -86,7 +92,7 @@ class TrainingSet:
             .where("n > 0")
             .selectExpr("*", f"explode(sequence(0, least(n, {parts}) - 1)) as part")
             .selectExpr(*identity, f"double(n div {parts} + int(part < n % {parts})) as weight")
-            .repartition(math.ceil(self.n_profiles / PROFILES_PER_TASK), *identity)
+            .repartition(max(MIN_TASKS, math.ceil(self.n_profiles / PROFILES_PER_TASK)), *identity)
             .sortWithinPartitions(*identity)
         )
         return checkpoint(coding.with_vector(rows, scale).select("features", "label", "weight"))
@@ -168,6 +174,16 @@ class LogisticModel(LogOddsModel):
         )
 
 
+def held_out_profiles(cases: DataFrame, nominal: Sequence[str] = NOMINAL) -> DataFrame:
+    """Validation cases as distinct profiles with their positives and negatives, ready for `score_counts`."""
+    return spread(checkpoint(count_outcomes(cases, [*NUMBERS, *nominal])))
+
+
+def score_counts(model: Model, profiles: DataFrame) -> DataFrame:
+    """The positives and negatives at each distinct score that the model gives to the profiles."""
+    return merge_counts(model.score(profiles), [F.col("probability").alias("score")])
+
+
 def fit_trees(training: TrainingSet, coding: FeatureCoding, settings: TreeSettings) -> TreeModel:
     """Fit a tree or a forest that estimates the share of outcome 1.
 

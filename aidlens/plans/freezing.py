@@ -29,7 +29,15 @@ from aidlens.operators.benefits import Catalog
 from aidlens.operators.evaluation import CONFUSION, METRICS
 from aidlens.operators.lineage import fingerprints
 from aidlens.operators.scoring import METADATA_FILE, NODES_TABLE, SHARED_WORK, FrozenModel
-from aidlens.operators.training import FINAL_FOREST, TrainingSet, TreeModel, TreeSettings, fit_trees
+from aidlens.operators.training import (
+    FINAL_FOREST,
+    TrainingSet,
+    TreeModel,
+    TreeSettings,
+    fit_trees,
+    held_out_profiles,
+    score_counts,
+)
 from aidlens.plans.exploration import development_cases, refuse_reserved, report_exploration
 from aidlens.plans.layers import report_quality, store_analytic, store_staging
 from aidlens.plans.scoring import SAMPLE_SIZE, explain_sample, report_holdout
@@ -80,12 +88,14 @@ def train_and_freeze_from_raw(
     holdout_year: int = HOLDOUT_YEAR,
     settings: TreeSettings = FINAL_FOREST,
     threshold: float = FROZEN_THRESHOLD,
+    strict: bool = False,
 ) -> DataFrame:
     """Run the development year end to end: build the layers, check and profile them, validate and freeze.
 
     The raw inputs are the tables in `data_dir`, unless both paths are given (Parquet or delivered CSV files).
-    A contract error, a repeated key, a quality alarm or a single outcome gives status 'stopped' and no model.
-    Writes the layers, their reports, `model`, and `reports/freeze_summary.json`, which has any reason to stop.
+    A contract error, a repeated key, a quality alarm or a single outcome gives status 'stopped' and no model;
+    with `strict`, the job then fails. Writes the layers, their reports, `model`, and `reports/freeze_summary.json`,
+    which has any reason to stop.
     """
     if (applications_path is None) != (allocations_path is None):
         raise ValueError("give both applications_path and allocations_path, or neither")
@@ -105,6 +115,8 @@ def train_and_freeze_from_raw(
         layer = _fit_for_training(measures)
     except DataContractError as reason:
         out.write_document(SUMMARY, {"status": "stopped", "training_year": year, "reason": str(reason)})
+        if strict:
+            raise
         return conform(constant_rows(spark, [{"status": "stopped"}]), _RUN_SCHEMA)
 
     sources = {APPLICATIONS: applications, ALLOCATIONS: allocations, "analytic": for_years(analytic, [year])}
@@ -191,12 +203,11 @@ def trained_forest_explanations(
 
 def describe_model(spark: SparkSession, model_dir: str) -> dict:
     """A frozen model's metadata, with the fingerprint of its stored forest and whether that is still the same."""
-    metadata = scoring.read_metadata(spark, model_dir)
     model = FrozenModel.load(spark, model_dir)
     fingerprint = _fingerprint(read_table(spark, model_dir, NODES_TABLE))
-    recorded = metadata.get("fingerprints", {}).get("model")
+    recorded = model.metadata.get("fingerprints", {}).get("model")
     return {
-        **metadata,
+        **model.metadata,
         "threshold": model.threshold,
         "n_trees": len(model.forest.roots),
         "stored_fingerprint": fingerprint,
@@ -248,8 +259,8 @@ def _validate_and_freeze(
 
     def validate() -> DataFrame:
         train, held_out = sampling.train_and_validation(cases, case_id)
-        scored = _fit(train, settings)[0].score(scoring.profile_counts(held_out, []))
-        counts = evaluation.merge_counts(scored, [F.col("probability").alias("score")])
+        twin, _ = _fit(train, settings)
+        counts = score_counts(twin, held_out_profiles(held_out))
         return checkpoint(evaluation.all_metrics(counts, [], threshold))
 
     validation, (model, training), *digests = run_concurrently(

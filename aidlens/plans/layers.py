@@ -12,7 +12,7 @@ from aidlens.functions.expressions import collect_sorted, flag, record
 from aidlens.functions.times import utc_date
 from aidlens.operators import benefits, layers, quality
 from aidlens.operators.benefits import CODE_LISTS, KIND_FLAGS, Catalog
-from aidlens.operators.counting import first_rows
+from aidlens.operators.counting import first_rows, repeated_keys
 from aidlens.session import run_concurrently
 from aidlens.sources.outputs import OutputFolder, partition_values
 from aidlens.sources.tables import for_years, read_table
@@ -136,9 +136,14 @@ def late_allocation_reload(spark: SparkSession, data_dir: str, output_dir: str |
     """
     out = OutputFolder(spark, output_dir, "late_allocation_reload")
     applications, allocations, catalog = read_inputs(spark, data_dir)
-    staging = store_staging(out, applications, allocations.where(~_is_late()), catalog)
-    store_analytic(out, staging, applications.select(YEAR))
-    return _merge_allocations(out, staging, allocations.where(_is_late()), catalog)
+
+    def build_on_time() -> DataFrame:
+        stored = store_staging(out, applications, allocations.where(~_is_late()), catalog)
+        store_analytic(out, stored, applications.select(YEAR))
+        return stored
+
+    staging, late_codes = run_concurrently(spark, build_on_time, partial(_late_codes, allocations))
+    return _merge_codes(out, staging, late_codes, catalog)
 
 
 def apply_late_allocations(spark: SparkSession, data_dir: str, output_dir: str) -> DataFrame:
@@ -149,7 +154,7 @@ def apply_late_allocations(spark: SparkSession, data_dir: str, output_dir: str)
     """
     out = OutputFolder(spark, output_dir)
     _, allocations, catalog = read_inputs(spark, data_dir)
-    return _merge_allocations(out, out.read_table("staging"), allocations.where(_is_late()), catalog)
+    return _merge_codes(out, out.read_table("staging"), _late_codes(allocations), catalog)
 
 
 def quality_report(
@@ -191,18 +196,18 @@ def store_staging(
 ) -> DataFrame:
     """Write `staging` and `quarantine` for the years of `applications`, and return the stored staging."""
     applicants = layers.population(applications, all_processes)
-    screened = layers.screen_keys(applicants)
-    stopped = partition_values(screened.where(F.col("reason") == layers.REPEATED_KEY), YEAR) if strict else []
+    stopped = partition_values(repeated_keys(applicants.where(layers.has_key()), [YEAR, KEY]), YEAR) if strict else []
     going_on = ~F.col(YEAR).isin(stopped)
-    screened, scope = screened.where(going_on), applications.where(going_on).select(YEAR)
+    applicants, scope = applicants.where(going_on), applications.where(going_on).select(YEAR)
 
-    matched = layers.to_staging(layers.matchable(screened), allocations, catalog)
-    staging, quarantine = run_concurrently(
-        out.spark,
-        partial(out.replace_rows, "staging", matched, scope),
-        partial(out.replace_rows, "quarantine", layers.quarantined(screened).hint("rebalance"), scope),
-    )
-    _verify_headcount(applicants.where(going_on), staging, quarantine)
+    def store_matched() -> DataFrame:
+        return out.replace_rows("staging", layers.to_staging(layers.matchable(applicants), allocations, catalog), scope)
+
+    def store_quarantined() -> DataFrame:
+        return out.replace_rows("quarantine", layers.quarantined(applicants).hint("rebalance"), scope)
+
+    staging, quarantine = run_concurrently(out.spark, store_matched, store_quarantined)
+    _verify_headcount(applicants, staging, quarantine)
     if stopped:
         raise DataContractError(f"not built because person keys repeat: years {sorted(stopped)}")
     return staging
@@ -245,8 +250,12 @@ def _is_late() -> Column:
     return F.year(utc_date("loaded_at")) > F.col(YEAR)
 
 
-def _merge_allocations(out: OutputFolder, staging: DataFrame, late: DataFrame, catalog: Catalog) -> DataFrame:
-    new_codes = checkpoint(benefits.person_codes(late))
+def _late_codes(allocations: DataFrame) -> DataFrame:
+    return checkpoint(benefits.person_codes(allocations.where(_is_late())))
+
+
+def _merge_codes(out: OutputFolder, staging: DataFrame, new_codes: DataFrame, catalog: Catalog) -> DataFrame:
+    """Rewrite both layers for the years that have new codes, and return whose benefits changed."""
     scope = new_codes.select(YEAR)
     affected = F.col(YEAR).isin(partition_values(scope, YEAR))
     # The changes are stored first because rewriting staging removes the files that they are read from.

@@ -18,7 +18,7 @@ from aidlens.plans.drift import REGION, monitored_cases
 from aidlens.session import run_concurrently, session_setting
 from aidlens.sources.outputs import OutputFolder
 from aidlens.sources.reports import read_report_files
-from aidlens.sources.tables import for_years, read_table, spread
+from aidlens.sources.tables import constant_rows, for_years, read_table, spread
 from aidlens.sources.workspace import checkpoint
 
 __all__ = [
@@ -131,7 +131,8 @@ def model_health_check(
 ) -> DataFrame:
     """Go from two years of cases to a decision on the frozen model, by way of drift and degradation.
 
-    Writes `drift`, `performance`, `monitoring` and `policy` under `reports`.
+    A model does too well on the cases that it was trained on. If it was frozen with validation metrics for the
+    baseline year, those are the baseline. Writes `drift`, `performance`, `monitoring` and `policy` under `reports`.
     """
     out = OutputFolder(spark, output_dir, "model_health_check")
     model = FrozenModel.load(spark, model_dir or data_dir)
@@ -150,6 +151,7 @@ def regional_model_health(
 ) -> DataFrame:
     """Check the frozen model's health in every region separately, to find where it needs review.
 
+    Both years are scored, so degradation is overstated if the model was trained on the baseline year's cases.
     Writes the same reports as `model_health_check` with one document per region; `monitoring` has its alerts.
     """
     out = OutputFolder(spark, output_dir, "regional_model_health")
@@ -185,7 +187,7 @@ def _check_health(
         return checkpoint(drift.stability(counts, by))
 
     def measure_degradation() -> DataFrame:
-        return checkpoint(compare_years(model.evaluate(profiles, [*by, YEAR]), by, *years))
+        return checkpoint(compare_years(_yearly_metrics(model, profiles, by, baseline_year), by, *years))
 
     features, changes = run_concurrently(out.spark, measure_drift, measure_degradation)
     about = {
@@ -208,3 +210,13 @@ def _check_health(
         "allow_current_model": ruling.allow_current_model,
     }
     return verdicts.withColumns(outcome).drop("alerts", *about)
+
+
+def _yearly_metrics(model: FrozenModel, profiles: DataFrame, by: Sequence[str], baseline_year: int) -> DataFrame:
+    recorded = model.validation_in(baseline_year)
+    if by or not recorded:
+        return model.evaluate(profiles, [*by, YEAR])
+    class_sizes = {"n_positive": recorded["tp"] + recorded["fn"], "n_negative": recorded["tn"] + recorded["fp"]}
+    baseline = constant_rows(profiles.sparkSession, [{YEAR: baseline_year, **class_sizes, **recorded}])
+    current = model.evaluate(profiles.where(F.col(YEAR) != baseline_year), [YEAR])
+    return current.unionByName(baseline, allowMissingColumns=True)

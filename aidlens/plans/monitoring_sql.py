@@ -74,6 +74,11 @@ def _health(segment: str) -> str:
     FROM shifts LEFT JOIN losses USING (segment)"""
 
 
-MODEL_HEALTH = f"SELECT * EXCLUDE (nombre_region, n_baseline, n_current) FROM ({_health('0')})"
+MODEL_HEALTH = f"""
+SELECT * EXCLUDE (nombre_region, n_baseline, n_current) FROM ({_health("0")})
+UNION ALL
+SELECT NULL, 'unknown', NULL, 'unknown', 'unknown', 6, 'manual_review_required', false
+WHERE NOT EXISTS (FROM labelled_cases WHERE anio IN (2024, 2025))
+"""
 
 REGIONAL_MODEL_HEALTH = _health(REGION_SEGMENT)

@@ -9,11 +9,11 @@ from itertools import product
 from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
-from aidlens.domain import DEFAULT_THRESHOLD, DEVELOPMENT_YEAR, HOLDOUT_YEAR, NOMINAL, PREDICTORS
+from aidlens.domain import DEFAULT_THRESHOLD, DEVELOPMENT_YEAR, HOLDOUT_YEAR, NOMINAL
 from aidlens.functions.expressions import flag, named, record
 from aidlens.operators import evaluation, sampling, selection
 from aidlens.operators.counting import first_rows
-from aidlens.operators.evaluation import CONFUSION, METRICS, RATIOS, count_outcomes, merge_counts
+from aidlens.operators.evaluation import CONFUSION, METRICS, RATIOS, count_outcomes
 from aidlens.operators.features import NUMBERS, TrainingSummary
 from aidlens.operators.selection import SCHOOLS_GROUPED, SCHOOLS_ORIGINAL, WITH_ETHNICITY, WITHOUT_ETHNICITY
 from aidlens.operators.training import (
@@ -26,6 +26,8 @@ from aidlens.operators.training import (
     fit_logistic,
     fit_naive_bayes,
     fit_trees,
+    held_out_profiles,
+    score_counts,
 )
 from aidlens.plans.exploration import development_cases
 from aidlens.session import run_concurrently
@@ -102,7 +104,7 @@ def baseline_model_comparison(
     out = OutputFolder(spark, output_dir, "baseline_model_comparison")
     train, validation = sampling.train_and_validation(development_cases(spark, data_dir, year))
     training = TrainingSet.of(train, NOMINAL_BY_MODE[WITH_ETHNICITY])
-    held_out = checkpoint(count_outcomes(validation, PREDICTORS))
+    held_out = held_out_profiles(validation, NOMINAL_BY_MODE[WITH_ETHNICITY])
 
     trials = [partial(_dummy_counts, validation, training)]
     for (family, fit), schools, ethnicity in product(FAMILIES.items(), SCHOOL_MODES, NOMINAL_BY_MODE):
@@ -190,15 +192,18 @@ def _predictions(model: Model, cases: DataFrame) -> DataFrame:
 
 def _split_for_tuning(spark: SparkSession, data_dir: str, year: int) -> tuple[TrainingSet, DataFrame]:
     train, validation = sampling.train_and_validation(development_cases(spark, data_dir, year))
-    return TrainingSet.of(train), checkpoint(count_outcomes(validation, [*NUMBERS, *NOMINAL]))
+    return TrainingSet.of(train), held_out_profiles(validation)
 
 
 def _trial(fit: Callable[[], Model], held_out: DataFrame, labels: Mapping[str, str]) -> DataFrame:
-    """Fit one model and return its score counts on the held-out profiles, with its labels and `fit_seconds`."""
+    """Fit one model and return its score counts on the held-out profiles, with its labels and `fit_seconds`.
+
+    The seconds are wall-clock time, during which other trials share the cluster.
+    """
     started = time.perf_counter()
     model = fit()
     about = {**labels, "fit_seconds": time.perf_counter() - started}
-    return checkpoint(merge_counts(model.score(held_out), [*named(about), F.col("probability").alias("score")]))
+    return checkpoint(score_counts(model, held_out).select(*named(about), "*"))
 
 
 def _dummy_counts(validation: DataFrame, training: TrainingSet) -> DataFrame:

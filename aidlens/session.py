@@ -16,6 +16,8 @@ SETTINGS = {
     "spark.serializer": "org.apache.spark.serializer.KryoSerializer",
     # Every batch of a stream runs the same plans again, and they have more than the default 100 generated classes.
     "spark.sql.codegen.cache.maxEntries": "2000",
+    # Loading the ICU case tables costs every executor seconds, and upper-casing codes does not need them.
+    "spark.sql.icu.caseMappings.enabled": "false",
     # Recording the Python line behind every column expression makes plans several times slower to build.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }

@@ -1,6 +1,7 @@
 """Where jobs leave their tables and reports."""
 
 import json
+import logging
 from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, DataFrameWriter, Observation, SparkSession
@@ -12,6 +13,8 @@ from aidlens.sources.filesystem import exists, write_text
 from aidlens.sources.tables import no_rows
 from aidlens.sources.workspace import collect_bounded, new_folder
 
+logger = logging.getLogger(__name__)
+
 MAX_PARTITIONS = 100_000
 
 
@@ -27,6 +30,8 @@ class OutputFolder:
     def __init__(self, spark: SparkSession, root: str | None, job: str = "job"):
         self.spark = spark
         self.root = str(root).rstrip("/") if root else new_folder(spark, job)
+        if not root:
+            logger.info("no output folder was given; %s writes to %s", job, self.root)
 
     def path(self, name: str) -> str:
         """Where an output is stored."""

@@ -107,27 +107,17 @@ def stream_request_admission(
     arrivals, refusals = _daily_table(out, "arrivals"), _daily_table(out, "refusals")
 
     def admit(batch: DataFrame, batch_id: int) -> None:
-        starts = batch.groupBy(CALLER).agg(F.min("received_at").alias("start"))
-        window, received, start = timedelta(seconds=window_seconds), F.col("received_at"), F.col("start")
-        first_day = batch.agg(utc_date(F.min(received) - window)).first()[0]
-
-        def affected(table: BatchTable) -> DataFrame:
-            recent = table.read().where((F.col(BATCH_ID) < batch_id) & (F.col(DAY) >= first_day))
-            return recent.join(starts, CALLER).where(received > start - window)
-
-        earlier = affected(arrivals)
-        verdicts = latest(affected(refusals), ["request_id"]).select("request_id", F.col("retry_after").alias("was"))
-        history = earlier.join(verdicts, "request_id", "left").where((received >= start) | F.isnull("was"))
-        decided = admission.decide(batch.unionByName(history.select(*batch.columns)), rule)
-        compared = checkpoint(
-            decided.join(history.select("request_id", "was", BATCH_ID), "request_id", "left").withColumn(
-                DAY, utc_date(received)
-            )
+        history = _history_at_stake(batch, arrivals.before(batch_id), refusals.before(batch_id), rule)
+        at_stake = checkpoint(
+            batch.unionByName(history, allowMissingColumns=True)
+            .groupBy(*batch.columns, utc_date("received_at").alias(DAY))
+            .agg(F.max("earlier_retry_after").alias("earlier_retry_after"), (F.count(BATCH_ID) == 0).alias("is_new"))
         )
+        decided = admission.with_retry_after(at_stake, admission.full_periods(at_stake, rule), rule)
         run_concurrently(
             spark,
-            partial(arrivals.add, compared.where(F.isnull(BATCH_ID)), batch_id),
-            partial(refusals.add, compared.where("not retry_after <=> was"), batch_id),
+            partial(arrivals.add, at_stake.where("is_new"), batch_id),
+            partial(refusals.add, decided.where("not retry_after <=> earlier_retry_after"), batch_id),
         )
 
     run_stream(admission.arrivals(_request_stream(spark, data_dir, list(limits), files_per_batch)), out, admit, follow)
@@ -232,6 +222,24 @@ def stream_log_windows(
     return _published(out, "hourly").drop(DAY)
 
 
+def _history_at_stake(batch: DataFrame, arrivals: DataFrame, refusals: DataFrame, rule: RateLimit) -> DataFrame:
+    """The stored arrivals that a batch may affect or depends on, each with its `earlier_retry_after`.
+
+    For every caller in the batch, these are all from their first new request on, and the admitted ones of the
+    window before it. Deciding those admitted ones again admits them again, which restores the allowance.
+    """
+    window, received, start = timedelta(microseconds=rule.window), F.col("received_at"), F.col("start")
+    starts = batch.groupBy(CALLER).agg(F.min(received).alias("start"))
+    first_day = batch.agg(utc_date(F.min(received) - window)).first()[0]
+
+    def recent(stored: DataFrame) -> DataFrame:
+        return stored.where(F.col(DAY) >= first_day).join(starts, CALLER).where(received > start - window)
+
+    verdicts = latest(recent(refusals), ["request_id"]).selectExpr("request_id", "retry_after as earlier_retry_after")
+    judged = recent(arrivals).join(verdicts, "request_id", "left")
+    return judged.where((received >= start) | F.isnull("earlier_retry_after"))
+
+
 def _schema(name: str) -> StructType:
     return StructType.fromDDL(f"{DAY} date, {_SCHEMAS[name]}")
 

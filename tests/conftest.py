@@ -10,11 +10,12 @@ from tests.awkward_tables import write_awkward_tables
 
 
 @pytest.fixture(scope="session")
-def spark():
+def spark(tmp_path_factory):
     settings = {
         "spark.master": "local[*]",
         "spark.driver.memory": "6g",
         "spark.sql.shuffle.partitions": "8",
+        "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
         "spark.ui.enabled": "false",
         "spark.ui.showConsoleProgress": "false",
         # Far from UTC and not a whole number of hours from it, so that any use of the session's zone shows.

@@ -1,6 +1,7 @@
 """The command line."""
 
 import json
+from pathlib import Path
 
 import pytest
 
@@ -21,6 +22,18 @@ def test_every_job_explains_itself(arguments, capsys):
     assert "usage: aidlens" in capsys.readouterr().out
 
 
+def test_readme_lists_every_job():
+    readme = (Path(__file__).parents[1] / "README.md").read_text(encoding="utf-8")
+    assert [name for name in cli.JOBS if f"`{name}`" not in readme] == []
+
+
+def test_settings_reach_the_session(spark, tiny_dir, monkeypatch):
+    given = {}
+    monkeypatch.setattr(cli, "build_session", lambda _, settings: given.update(settings) or spark)
+    assert cli.main(["population_counts", tiny_dir, "--conf", "spark.a=1", "--conf", "spark.b=x=y"]) == 0
+    assert given == {"spark.a": "1", "spark.b": "x=y"}
+
+
 def test_options_reach_the_job(spark, awkward_dir, tmp_path):
     options = ["--output-dir", f"{tmp_path}/out", "--years", "2021", "2024", "--save-result", f"{tmp_path}/result"]
     assert cli.main(["staging_layer_build", awkward_dir, *options]) == 0

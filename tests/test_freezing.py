@@ -4,8 +4,9 @@ from dataclasses import replace
 
 import pytest
 
+from aidlens.errors import DataContractError
 from aidlens.operators.training import FINAL_FOREST
-from aidlens.plans import freezing, layers_sql, scoring
+from aidlens.plans import freezing, layers_sql, monitoring, scoring
 from tests import brute_force
 from tests.awkward_tables import CATALOG
 from tests.support import (
@@ -69,6 +70,12 @@ def test_bad_year_stops_without_a_model(spark, tmp_path, change, reason):
     assert not (tmp_path / "out/model").exists()
 
 
+def test_strict_run_fails_when_it_stops(spark, awkward_dir, tmp_path):
+    with pytest.raises(DataContractError):
+        freezing.train_and_freeze_from_raw(spark, awkward_dir, str(tmp_path), strict=True)
+    assert json_file(tmp_path / "reports/freeze_summary.json")["status"] == "stopped"
+
+
 def test_raw_inputs_come_as_a_pair_of_files(spark, tmp_path):
     data_dir, paths = write_table(tmp_path, "benefit_catalog", CATALOG), {}
     for name, rows in zip(("applications", "allocations"), clean_year()):
@@ -96,6 +103,17 @@ def test_missed_expectations_are_reported_but_stop_nothing(spark, awkward_dir, t
     assert all(row["predicted"] == (row["probability"] >= 0.6) for row in scores)
 
 
+def test_health_is_measured_from_the_validation_metrics(spark, awkward_dir, tmp_path):
+    freezing.train_and_freeze_from_analytic(spark, awkward_dir, str(tmp_path), settings=QUICK_FOREST)
+    monitoring.model_health_check(spark, awkward_dir, str(tmp_path), model_dir=f"{tmp_path}/model")
+    (holdout,) = rows_of(scoring.temporal_holdout_test(spark, awkward_dir, model_dir=f"{tmp_path}/model"))
+    (report,) = json_lines(tmp_path / "reports/performance")
+    validation = json_file(tmp_path / "model/metadata.json")["validation"]
+    assert len(report["metrics"]) == 8
+    for name, change in report["metrics"].items():
+        assert (change["baseline"], change["current"]) == pytest.approx((validation[name], holdout[name]))
+
+
 def test_reloaded_forest_is_as_good_as_an_independent_one(spark, small_dir, tmp_path):
     years = grouped(table_rows(small_dir, "labelled_cases"), "anio")
     train, later = years[(2024,)], years[(2025,)]

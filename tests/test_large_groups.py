@@ -8,10 +8,10 @@ import numpy as np
 import pytest
 
 from aidlens.errors import SizeLimitError
-from aidlens.operators.counting import with_copies
+from aidlens.operators.counting import repeated_rows, with_copies
 from aidlens.operators.ordering import quantile, running_totals
 from aidlens.sources.workspace import collect_bounded
-from tests.support import assert_same_rows, grouped, keyed, rows_of
+from tests.support import assert_same_rows, grouped, keyed, only, rows_of
 
 
 @pytest.fixture(scope="module")
@@ -53,6 +53,8 @@ def test_copies_with_more_repeated_keys_than_are_broadcast(spark, broadcast_keys
     frequency = Counter(keys)
     expected = [{"key": key, "id": number, "copies": frequency[key] if key else 1} for number, key in enumerate(keys)]
     assert_same_rows(with_copies(rows, ["key"], broadcast_keys), expected)
+    repeated = only([row for row in expected if row["copies"] > 1], ["key", "id"])
+    assert_same_rows(repeated_rows(rows, ["key"], broadcast_keys), repeated)
 
 
 def test_nothing_large_is_collected(spark):
