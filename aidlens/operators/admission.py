@@ -25,7 +25,8 @@ from pyspark.sql.pandas.types import from_arrow_schema
 from aidlens.functions.expressions import collect_sorted, first_match
 from aidlens.functions.text import trimmed
 from aidlens.functions.times import SECOND, period_no
-from aidlens.operators.counting import ranked_rows
+from aidlens.operators.counting import broadcast_if_few, ranked_rows
+from aidlens.sources.workspace import checkpoint, checkpoint_counted
 
 LIMITS = {"/predict": 30, "/explain": 20}
 WINDOW_SECONDS = 60
@@ -84,61 +85,57 @@ def arrivals(requests: DataFrame) -> DataFrame:
 
 def decide(requests: DataFrame, rule: RateLimit, requests_per_pack: int = REQUESTS_PER_PACK) -> DataFrame:
     """The distinct `arrivals`, each with its `retry_after`."""
-    return with_retry_after(requests, full_periods(requests, rule, requests_per_pack), rule).distinct()
+    return with_retry_after(checkpoint(requests.distinct()), rule, requests_per_pack)
 
 
-def full_periods(requests: DataFrame, rule: RateLimit, requests_per_pack: int = REQUESTS_PER_PACK) -> DataFrame:
-    """Per client, path and slot, the `periods` in which requests are refused; at most one more than the limit."""
-    timed = _timed(requests.where(F.col("url_path").isin(*rule.limits)), rule)
-    highest_limit = max(rule.limits.values())
-    # Of simultaneous requests at most `limit` get in, so the others cannot affect anyone.
-    contenders = ranked_rows(_at_risk(timed, rule, requests_per_pack), _INSTANT, ["request_id"], highest_limit)
-    instants = contenders.groupBy(_INSTANT).agg(F.max("rank").alias("n"))
-    packs = instants.groupBy(_PACK).agg(collect_sorted(F.struct("micros", "n")).alias("instants"))
-    in_order = packs.repartition(*CALLER).sortWithinPartitions(*_PACK)
-    first_slot, last_slot = (period_no(end, rule.window) for end in (F.col("micros"), F.col("full_until") - 1))
-    return (
-        in_order.mapInArrow(_walker(dict(rule.limits), rule.window), from_arrow_schema(_FULL_PERIOD))
-        .join(contenders, [*_INSTANT, "rank"])
-        .withColumn("slot", F.explode(F.sequence(first_slot, last_slot)))
-        .groupBy(_SLOT)
-        .agg(F.collect_list(F.struct(F.struct(*_ARRIVAL).alias("after"), "full_until")).alias("periods"))
-    )
+def with_retry_after(requests: DataFrame, rule: RateLimit, requests_per_pack: int = REQUESTS_PER_PACK) -> DataFrame:
+    """Add `retry_after`: null if the request is admitted, else the whole seconds to wait, at least 1.
 
-
-def with_retry_after(requests: DataFrame, periods: DataFrame, rule: RateLimit) -> DataFrame:
-    """Add `retry_after`: null if the request is admitted, else the whole seconds to wait, at least 1."""
+    The requests need the columns of `arrivals` and no copies. They are read three times, so they should be stored.
+    """
     micros, wait = F.col("micros"), F.col("wait")
+    timed = requests.withColumn("micros", F.unix_micros("received_at"))
+    slotted = timed.withColumn("slot", period_no(micros, rule.window))
+    periods = _full_periods(_at_risk(slotted, rule, requests_per_pack), rule)
     blocking = F.filter("periods", lambda full: (micros < full.full_until) & (full.after < F.struct(*_ARRIVAL)))
     seconds = F.when(wait < SECOND, 1).otherwise(F.floor(wait / SECOND)).cast("int")
     return (
-        _timed(requests, rule)
-        .join(periods, _SLOT, "left")
+        slotted.join(periods, _SLOT, "left")
         .withColumn("wait", F.get(blocking, 0).full_until - micros)
         .select(*requests.columns, seconds.alias("retry_after"))
     )
 
 
-def _timed(requests: DataFrame, rule: RateLimit) -> DataFrame:
-    micros = F.unix_micros("received_at")
-    return requests.withColumns({"micros": micros, "slot": period_no(micros, rule.window)})
-
-
-def _at_risk(timed: DataFrame, rule: RateLimit, requests_per_pack: int) -> DataFrame:
-    """The distinct requests in and next to busy slots, each with the start of its pack.
-
-    Copies of a request count towards making a slot busy, which at worst adds slots to the walk.
-    """
+def _at_risk(slotted: DataFrame, rule: RateLimit, requests_per_pack: int) -> DataFrame:
+    """The requests in and next to busy slots, each with the start of its pack."""
     slot, step = F.col("slot"), F.col("step")
-    busy = timed.groupBy(_SLOT).count().where(F.col("count") > rule.limit() / 2)
-    slots = (
+    limited = slotted.where(F.col("url_path").isin(*rule.limits))
+    busy = limited.groupBy(_SLOT).count().where(F.col("count") > rule.limit() / 2)
+    slots, n_slots = checkpoint_counted(
         busy.withColumn("step", F.explode(F.lit([-1, 0, 1])))
         .groupBy(*CALLER, (slot + step).alias("slot"))
         .agg(F.bool_or((step == 0) & (F.col("count") > requests_per_pack)).alias("crowded"))
     )
     second_start = F.when(F.col("crowded"), period_no(F.col("micros"), SECOND) * SECOND)
-    packed = timed.join(slots, _SLOT).withColumn("pack_start", F.greatest(slot * rule.window, second_start))
-    return packed.select(*_PACK, *_ARRIVAL).distinct()
+    pack_start = F.greatest(slot * rule.window, second_start).alias("pack_start")
+    return limited.join(broadcast_if_few(slots, n_slots), _SLOT).select(*CALLER, pack_start, *_ARRIVAL)
+
+
+def _full_periods(at_risk: DataFrame, rule: RateLimit) -> DataFrame:
+    """Per client, path and slot, the `periods` in which requests are refused; at most one more than the limit."""
+    # Of simultaneous requests at most `limit` get in, so the others cannot affect anyone.
+    contenders = ranked_rows(at_risk, _INSTANT, ["request_id"], max(rule.limits.values()))
+    instants = contenders.groupBy(_INSTANT).agg(F.max("rank").alias("n"))
+    packs = instants.groupBy(_PACK).agg(collect_sorted(F.struct("micros", "n")).alias("instants"))
+    in_order = packs.repartition(*CALLER).sortWithinPartitions(*_PACK)
+    first_slot, last_slot = (period_no(end, rule.window) for end in (F.col("micros"), F.col("full_until") - 1))
+    return (
+        in_order.mapInArrow(_walker(dict(rule.limits), rule.window), from_arrow_schema(_FULL_PERIOD))
+        .join(contenders, [*_INSTANT, "rank"])
+        .withColumn("slot", F.explode(F.sequence(first_slot, last_slot)))
+        .groupBy(_SLOT)
+        .agg(F.collect_list(F.struct(F.struct(*_ARRIVAL).alias("after"), "full_until")).alias("periods"))
+    )
 
 
 def _walker(limits: dict[str, int], window: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:

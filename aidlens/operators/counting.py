@@ -20,6 +20,15 @@ def value_counts(rows: DataFrame, columns: Sequence[str], by: Sequence[str] = ()
     return long_form.groupBy(*by, "column_name", "value").agg(F.count("*").alias("n"))
 
 
+def broadcast_if_few(per_key: DataFrame, n_keys: int) -> DataFrame:
+    """Prepare a table of at most `n_keys` short rows for a join with rows whose keys may be hot.
+
+    If it is small enough to broadcast, those rows are not shuffled at all. Otherwise they are, and adaptive
+    execution splits the partitions of hot keys.
+    """
+    return F.broadcast(per_key) if n_keys <= BROADCAST_KEYS else per_key
+
+
 def repeated_keys(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The keys that several rows share, with their number of `copies`."""
     return rows.groupBy(*keys).agg(F.count("*").alias("copies")).where(F.col("copies") > 1)

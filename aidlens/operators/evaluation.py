@@ -11,9 +11,9 @@ from pyspark.sql import functions as F
 
 from aidlens.domain import DEFAULT_THRESHOLD, OUTCOME, YEAR
 from aidlens.functions.expressions import first_match, named, total_where
-from aidlens.operators.counting import first_rows
+from aidlens.operators.counting import broadcast_if_few, first_rows
 from aidlens.operators.ordering import running_totals
-from aidlens.sources.workspace import checkpoint
+from aidlens.sources.workspace import checkpoint_counted
 
 CONFUSION = ("tp", "fp", "tn", "fn")
 RATIOS = ("recall", "precision", "f1", "fnr", "accuracy", "balanced_accuracy")
@@ -100,12 +100,13 @@ def estimated_ranking(scored: DataFrame, by: Sequence[str]) -> DataFrame:
         for name, tolerance in TOLERANCES.items()
     ]
     proven = F.coalesce(F.greatest(*excess) <= 0, F.lit(True))
-    estimates = checkpoint(ranked.groupBy(*by).agg(*_ranking(), proven.alias("proven")))
+    estimates, n_groups = checkpoint_counted(ranked.groupBy(*by).agg(*_ranking(), proven.alias("proven")))
 
     kept, doubtful = estimates.where("proven").drop("proven"), estimates.where("not proven")
     if doubtful.isEmpty():
         return kept
-    exact = all_metrics(count_outcomes(scored.join(doubtful, list(by), "left_semi"), [*by, "score"]), by)
+    their_scores = scored.join(broadcast_if_few(doubtful.select(*by), n_groups), list(by), "semi")
+    exact = all_metrics(count_outcomes(their_scores, [*by, "score"]), by)
     return kept.unionByName(exact.select(*kept.columns))
 
 

@@ -1,4 +1,4 @@
-"""Jobs that judge candidate models by the scores that they gave to labelled cases.
+"""Jobs that assess candidate models by the scores that they gave to labelled cases.
 
 Only distinct scores from 0 to 1 of known cases count.
 """

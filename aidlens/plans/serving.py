@@ -7,7 +7,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from aidlens.domain import MODEL_VARIABLES
-from aidlens.functions.expressions import total_where
 from aidlens.functions.times import utc_date
 from aidlens.operators import admission, requests, service_logs
 from aidlens.operators.admission import RateLimit
@@ -119,29 +118,20 @@ def serving_replay(
     The rate limit comes first, as in the service, so invalid requests use up the allowance too.
     """
     model = FrozenModel.load(spark, model_dir or data_dir)
-    traffic = _requests_to(spark, data_dir, MODEL_PATHS)
-    rule = RateLimit(limits, window_seconds)
-    periods = admission.full_periods(admission.arrivals(traffic), rule)
-    validated = requests.validate(admission.with_client(spread(traffic)), [*admission.CALLER, "received_at"])
-    keys = ["request_day", "url_path"]
-    profiles = (
-        admission.with_retry_after(validated, periods, rule)
-        .withColumns({"request_day": utc_date("received_at"), "limited": F.isnotnull("retry_after")})
-        .groupBy(*keys, "limited", F.isnull("reason").alias("valid"), *MODEL_VARIABLES)
-        .agg(F.count("*").alias("n"))
-    )
-    admitted, valid = ~F.col("limited"), F.col("valid")
-    n_answered = total_where(admitted & valid)
+    traffic = admission.with_client(spread(_requests_to(spark, data_dir, MODEL_PATHS)))
+    # An answer does not depend on other requests, so all are worked out first and the bodies are left behind.
+    responses = checkpoint(requests.respond(requests.validate(traffic, [*admission.CALLER, "received_at"]), model))
+    admitted, valid = F.isnull("retry_after"), F.isnull("reason")
     return (
-        model.score_profiles(profiles)
-        .groupBy(keys)
+        admission.with_retry_after(responses, RateLimit(limits, window_seconds))
+        .groupBy(utc_date("received_at").alias("request_day"), "url_path")
         .agg(
-            F.sum("n").alias("n_requests"),
-            total_where(~admitted).alias("n_rate_limited"),
-            total_where(admitted & ~valid).alias("n_invalid"),
-            n_answered.alias("n_answered"),
-            total_where(admitted & valid & (F.col("predicted") == 1)).alias("n_above_threshold"),
-            (F.sum(F.when(admitted & valid, F.col("n") * F.col("probability"))) / n_answered).alias("mean_probability"),
+            F.count("*").alias("n_requests"),
+            F.count_if(~admitted).alias("n_rate_limited"),
+            F.count_if(admitted & ~valid).alias("n_invalid"),
+            F.count_if(admitted & valid).alias("n_answered"),
+            F.count_if(admitted & valid & (F.col("predicted") == 1)).alias("n_above_threshold"),
+            F.avg(F.when(admitted & valid, F.col("probability"))).alias("mean_probability"),
         )
     )
 

@@ -12,6 +12,8 @@ SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.ui.enabled": "false",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # Split the partitions of hot join keys even where that costs a later step its own shuffle.
+    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # MLlib shuffles and broadcasts many small objects.
     "spark.serializer": "org.apache.spark.serializer.KryoSerializer",
     # Every batch of a stream runs the same plans again, and they have more than the default 100 generated classes.

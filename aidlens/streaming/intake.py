@@ -11,13 +11,14 @@ from aidlens.domain import ALLOCATIONS, KEY, YEAR
 from aidlens.functions.expressions import first_match, total_where
 from aidlens.operators import benefits
 from aidlens.operators.benefits import CODE_LISTS, Catalog
+from aidlens.operators.counting import broadcast_if_few
 from aidlens.operators.data_contract import check_files
 from aidlens.session import run_concurrently
 from aidlens.sources.decoding import READABLE
 from aidlens.sources.deliveries import DATASET_FIELDS, file_rows, parse_files, record_rows
 from aidlens.sources.outputs import OutputFolder, partition_values
 from aidlens.sources.tables import read_table, spread, stream_table
-from aidlens.sources.workspace import checkpoint, working_table
+from aidlens.sources.workspace import checkpoint, checkpoint_counted, working_table
 from aidlens.streaming.batches import FILES_PER_BATCH, BatchTable, latest, run_stream
 
 __all__ = ["stream_file_intake", "stream_allocation_upsert", "read_person_benefits"]
@@ -51,8 +52,9 @@ def stream_file_intake(
         known = register.before(batch_id, partition_values(batch, YEAR))
         parsed = working_table(parse_files(_unseen_files(batch, known)))
         judgement = first_match([(F.col("status") != READABLE, UNREADABLE), (F.col("valid"), ACCEPTED)], INVALID)
-        checked = checkpoint(check_files(file_rows(parsed), record_rows(parsed)).withColumn("verdict", judgement))
-        good = checked.where(verdict == ACCEPTED)
+        judged = check_files(file_rows(parsed), record_rows(parsed)).withColumn("verdict", judgement)
+        checked, n_files = checkpoint_counted(judged)
+        good = broadcast_if_few(checked.where(verdict == ACCEPTED).select("file_id"), n_files)
         outputs = {
             "refused_files": checked.where(verdict != ACCEPTED).drop("valid"),
             **{f"{name}.parquet": record_rows(parsed, name).join(good, "file_id", "semi") for name in DATASET_FIELDS},

@@ -15,13 +15,14 @@ from aidlens.domain import DEVELOPMENT_YEAR
 from aidlens.functions.times import utc_date, utc_hour_start
 from aidlens.operators import admission, drift, requests, service_logs
 from aidlens.operators.admission import CALLER, RateLimit
+from aidlens.operators.counting import broadcast_if_few
 from aidlens.operators.requests import MODEL_PATHS, PREDICT
 from aidlens.operators.scoring import FrozenModel
 from aidlens.operators.service_logs import OUTCOME_COUNTS
 from aidlens.session import run_concurrently
 from aidlens.sources.outputs import OutputFolder, partition_values
 from aidlens.sources.tables import no_rows, read_table, spread, stream_table
-from aidlens.sources.workspace import checkpoint
+from aidlens.sources.workspace import checkpoint, checkpoint_counted
 from aidlens.streaming.batches import BATCH_ID, FILES_PER_BATCH, BatchTable, latest, run_stream
 
 __all__ = ["stream_score_requests", "stream_request_admission", "stream_request_drift", "stream_log_windows"]
@@ -113,7 +114,7 @@ def stream_request_admission(
             .groupBy(*batch.columns, utc_date("received_at").alias(DAY))
             .agg(F.max("earlier_retry_after").alias("earlier_retry_after"), (F.count(BATCH_ID) == 0).alias("is_new"))
         )
-        decided = admission.with_retry_after(at_stake, admission.full_periods(at_stake, rule), rule)
+        decided = admission.with_retry_after(at_stake, rule)
         run_concurrently(
             spark,
             partial(arrivals.add, at_stake.where("is_new"), batch_id),
@@ -229,11 +230,12 @@ def _history_at_stake(batch: DataFrame, arrivals: DataFrame, refusals: DataFrame
     window before it. Deciding those admitted ones again admits them again, which restores the allowance.
     """
     window, received, start = timedelta(microseconds=rule.window), F.col("received_at"), F.col("start")
-    starts = batch.groupBy(CALLER).agg(F.min(received).alias("start"))
-    first_day = batch.agg(utc_date(F.min(received) - window)).first()[0]
+    starts, n_callers = checkpoint_counted(batch.groupBy(CALLER).agg(F.min(received).alias("start")))
+    first_day = starts.agg(utc_date(F.min(start) - window)).first()[0]
 
     def recent(stored: DataFrame) -> DataFrame:
-        return stored.where(F.col(DAY) >= first_day).join(starts, CALLER).where(received > start - window)
+        of_callers = stored.where(F.col(DAY) >= first_day).join(broadcast_if_few(starts, n_callers), CALLER)
+        return of_callers.where(received > start - window)
 
     verdicts = latest(recent(refusals), ["request_id"]).selectExpr("request_id", "retry_after as earlier_retry_after")
     judged = recent(arrivals).join(verdicts, "request_id", "left")

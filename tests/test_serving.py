@@ -11,6 +11,7 @@ from aidlens.operators import admission
 from aidlens.operators.admission import LIMITS, RateLimit
 from aidlens.plans import scoring, serving, serving_sql
 from aidlens.plans.scoring_sql import scored
+from aidlens.session import session_setting
 from aidlens.sources.tables import SCHEMAS
 from tests import brute_force
 from tests.awkward_tables import START
@@ -65,6 +66,14 @@ def test_relentless_and_occasional_clients(spark, seed, requests_per_pack):
     assert_same_rows(decided, only(brute_force.admissions(requests, rule.limits, 7.5), decided.columns))
 
 
+def test_allowance_carries_over_from_one_arrow_batch_to_the_next(spark):
+    requests = [request(number, 7.000001 * number, f"client-{number % 2}") for number in range(200)]
+    rule = RateLimit({"/predict": 3})
+    with session_setting(spark, "spark.sql.execution.arrow.maxRecordsPerBatch", "2"):
+        decided = decide(spark, requests, rule).select("request_id", "retry_after")
+        assert_same_rows(decided, only(brute_force.admissions(requests, rule.limits), decided.columns))
+
+
 def test_senseless_limits_are_refused():
     with pytest.raises(ValueError):
         RateLimit({"/predict": 0})
