@@ -13,7 +13,7 @@ from aidlens.operators.scoring import FrozenModel
 
 PREDICT, EXPLAIN = MODEL_PATHS = ("/predict", "/explain")
 
-# The lowest and highest value that a request may give. Only the grade may have a fraction.
+# The lowest and highest value that a request may give.
 BOUNDS = {
     "nem": (100, 700),
     "quintil_se4": (1, 5),
@@ -22,6 +22,7 @@ BOUNDS = {
     "genero": (1, 2),
     "nacionalidad": (0, 2),
 }
+MAY_HAVE_FRACTION = ("nem",)
 
 DISCLAIMER = "An indication based on past years; it is not an official decision on any benefit."
 EXPLANATION_NOTE = "Contributions show how the model reached its estimate; they are neither causes nor award rules."
@@ -31,39 +32,14 @@ def validate(requests: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     """One row per distinct request with `reason` (null if accepted), `bad_fields` and the six numbers.
 
     A body must name exactly the six variables. Anything else is refused, even if it is null, so that personal
-    identifiers cannot be sent along. Bodies are parsed before copies are merged and are thus never shuffled.
+    identifiers cannot be sent along. Bodies are parsed before copies are merged, so that shuffle leaves them out.
     """
-    fields, fault = F.col("fields"), F.col("fault")
-    parsed = (
-        requests.withColumn("fields", once(json_object(F.col("body"))))
-        .withColumns({name: field(fields, name.upper()) for name in MODEL_VARIABLES})
-        .withColumn("numbers", once(record(**{name: decimal_number(name, padded=False) for name in MODEL_VARIABLES})))
-    )
+    return _checked(requests, keep).distinct()
 
-    def name_if_bad(name: str) -> Column:
-        number = F.col(f"numbers.{name}")
-        fits = number.between(*BOUNDS[name]) & (F.lit(name == "nem") | (number == F.rint(number)))
-        return F.when(fits, None).otherwise(name.upper())
 
-    expected, given = F.lit([name.upper() for name in MODEL_VARIABLES]), F.map_keys(fields)
-    faults = F.array(
-        record(reason="missing_field", names=F.array_except(expected, given)),
-        record(reason="extra_field", names=F.array_except(given, expected)),
-        record(reason="bad_value", names=F.array_intersect(expected, F.split("bad_names", ","))),
-    )
-    first_fault = first_match(
-        [
-            (fields.isNull(), record(reason="malformed", names=None)),
-            ((F.col("bad_names") == "") & (F.size(fields) == len(MODEL_VARIABLES)), None),
-        ],
-        F.get(F.filter(faults, lambda found: F.size(found.names) > 0), 0),
-    )
-    return (
-        parsed.withColumn("bad_names", F.concat_ws(",", *map(name_if_bad, MODEL_VARIABLES)))
-        .withColumn("fault", once(first_fault))
-        .select("request_id", *keep, fault.reason.alias("reason"), listed(fault.names).alias("bad_fields"), "numbers.*")
-        .distinct()
-    )
+def respond(requests: DataFrame, model: FrozenModel, keep: Sequence[str] = ()) -> DataFrame:
+    """Like `validate`, with the model's estimate in place of the numbers; split it with `answers` and `rejected`."""
+    return model.score(_checked(requests, keep)).drop(*MODEL_VARIABLES).distinct()
 
 
 def accepted(validated: DataFrame) -> DataFrame:
@@ -76,11 +52,6 @@ def rejected(validated: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     return validated.where(F.col("reason").isNotNull()).select("request_id", *keep, "reason", "bad_fields")
 
 
-def respond(validated: DataFrame, model: FrozenModel) -> DataFrame:
-    """Put the model's estimate in the place of each request's values; split it with `answers` and `rejected`."""
-    return model.score(validated).drop(*MODEL_VARIABLES)
-
-
 def answers(responses: DataFrame, model: FrozenModel, keep: Sequence[str] = ()) -> DataFrame:
     """What the service tells the senders of accepted requests."""
     above = F.col("predicted") == 1
@@ -96,3 +67,39 @@ def answers(responses: DataFrame, model: FrozenModel, keep: Sequence[str] = ())
         F.concat(F.lit("The estimate is "), side, F.lit(" the model's threshold.")).alias("message"),
         F.lit(DISCLAIMER).alias("disclaimer"),
     )
+
+
+def _checked(requests: DataFrame, keep: Sequence[str]) -> DataFrame:
+    numbers = {name: decimal_number(name, padded=False) for name in MODEL_VARIABLES}
+    return (
+        requests.withColumn("fields", once(json_object(F.col("body"))))
+        .withColumns({name: field(F.col("fields"), name.upper()) for name in MODEL_VARIABLES})
+        .withColumn("numbers", once(record(**numbers)))
+        .withColumn("bad_names", F.concat_ws(",", *map(_name_if_bad, MODEL_VARIABLES)))
+        .withColumn("fault", once(_first_fault(F.col("fields"), F.col("bad_names"))))
+        .select("request_id", *keep, "fault.reason", listed("fault.names").alias("bad_fields"), "numbers.*")
+    )
+
+
+def _name_if_bad(name: str) -> Column:
+    number = F.col(f"numbers.{name}")
+    fits = number.between(*BOUNDS[name])
+    if name not in MAY_HAVE_FRACTION:
+        fits &= number == F.rint(number)
+    return F.when(fits, None).otherwise(name.upper())
+
+
+def _first_fault(fields: Column, bad_names: Column) -> Column:
+    """A struct of the first `reason` to refuse a parsed body and the `names` behind it; null if there is none."""
+    expected, given = F.lit([name.upper() for name in MODEL_VARIABLES]), F.map_keys(fields)
+    faults = F.array(
+        record(reason="missing_field", names=F.array_except(expected, given)),
+        record(reason="extra_field", names=F.array_except(given, expected)),
+        record(reason="bad_value", names=F.array_intersect(expected, F.split(bad_names, ","))),
+    )
+    # Most bodies are fine, which shows without comparing their names.
+    plainly_fine = (bad_names == "") & (F.size(fields) == len(MODEL_VARIABLES))
+    return first_match(
+        [(fields.isNull(), record(reason="malformed", names=None)), (plainly_fine, None)],
+        F.get(F.filter(faults, lambda fault: F.size(fault.names) > 0), 0),
+    )

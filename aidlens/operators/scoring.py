@@ -97,7 +97,7 @@ class FrozenModel:
         They take few bytes and much computing, so Spark, which goes by bytes, would leave them to too few tasks.
         """
         n_tasks = profiles.sparkSession.sparkContext.defaultParallelism
-        return self.score(profiles.repartition(n_tasks, *MODEL_VARIABLES))
+        return self.score(profiles.repartition(n_tasks, *PROFILE_ORDER))
 
     def evaluate(self, profiles: DataFrame, by: Sequence[str]) -> DataFrame:
         """All metrics per group at the model's threshold, from `profile_counts`."""

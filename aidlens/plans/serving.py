@@ -52,8 +52,7 @@ def score_requests(
     """
     model = FrozenModel.load(spark, model_dir or data_dir)
     out = OutputFolder(spark, output_dir, "score_requests")
-    validated = requests.validate(spread(_requests_to(spark, data_dir, [PREDICT])))
-    responses = checkpoint(requests.respond(validated, model))
+    responses = checkpoint(requests.respond(spread(_requests_to(spark, data_dir, [PREDICT])), model))
     answers, _ = run_concurrently(
         spark,
         partial(out.write_table, "answers", requests.answers(responses, model)),
@@ -120,7 +119,7 @@ def serving_replay(
     model = FrozenModel.load(spark, model_dir or data_dir)
     traffic = admission.with_client(spread(_requests_to(spark, data_dir, MODEL_PATHS)))
     # An answer does not depend on other requests, so all are worked out first and the bodies are left behind.
-    responses = checkpoint(requests.respond(requests.validate(traffic, [*admission.CALLER, "received_at"]), model))
+    responses = checkpoint(requests.respond(traffic, model, [*admission.CALLER, "received_at"]))
     admitted, valid = F.isnull("retry_after"), F.isnull("reason")
     return (
         admission.with_retry_after(responses, RateLimit(limits, window_seconds))

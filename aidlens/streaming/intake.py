@@ -18,7 +18,7 @@ from aidlens.sources.decoding import READABLE
 from aidlens.sources.deliveries import DATASET_FIELDS, file_rows, parse_files, record_rows
 from aidlens.sources.outputs import OutputFolder, partition_values
 from aidlens.sources.tables import read_table, spread, stream_table
-from aidlens.sources.workspace import checkpoint, checkpoint_counted, working_table
+from aidlens.sources.workspace import checkpoint_counted, working_table
 from aidlens.streaming.batches import FILES_PER_BATCH, BatchTable, latest, run_stream
 
 __all__ = ["stream_file_intake", "stream_allocation_upsert", "read_person_benefits"]
@@ -99,11 +99,12 @@ def stream_allocation_upsert(
     keys = [YEAR, KEY]
 
     def merge(rows: DataFrame, batch_id: int) -> None:
-        arrived = checkpoint(
+        arrived, n_arrived = checkpoint_counted(
             rows.groupBy(keys).agg(F.collect_set("code").alias("new_codes"), F.max("loaded_at").alias("loaded_at"))
         )
         stored = persons.before(batch_id, partition_values(arrived, YEAR))
-        merged = arrived.join(latest(stored.join(arrived, keys, "semi"), keys), keys, "left").withColumns(
+        versions = stored.join(broadcast_if_few(arrived.select(keys), n_arrived), keys, "semi")
+        merged = arrived.join(latest(versions, keys), keys, "left").withColumns(
             {
                 "codes": benefits.merged_codes("codes", "new_codes"),
                 "last_loaded_at": F.greatest("last_loaded_at", "loaded_at"),

@@ -68,7 +68,7 @@ def stream_score_requests(
     answers, rejections = _daily_table(out, "answers"), _daily_table(out, "rejected_requests")
 
     def respond(batch: DataFrame, batch_id: int) -> None:
-        responses = checkpoint(requests.respond(requests.validate(spread(batch), [DAY]), model))
+        responses = checkpoint(requests.respond(spread(batch), model, [DAY]))
         days = partition_values(responses, DAY)
 
         def add_new(table: BatchTable, rows: DataFrame) -> None:
