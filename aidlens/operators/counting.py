@@ -34,14 +34,14 @@ def repeated_keys(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     return rows.groupBy(*keys).agg(F.count("*").alias("copies")).where(F.col("copies") > 1)
 
 
-def repeated_rows(rows: DataFrame, keys: Sequence[str], broadcast_keys: int = BROADCAST_KEYS) -> DataFrame:
+def repeated_rows(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     """All rows whose keys, none of them null, occur more than once."""
-    return _join_copies(rows, list(keys), "inner", broadcast_keys).drop("copies")
+    return _join_copies(rows, list(keys), "inner").drop("copies")
 
 
-def with_copies(rows: DataFrame, keys: Sequence[str], broadcast_keys: int = BROADCAST_KEYS) -> DataFrame:
+def with_copies(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Add `copies`, the number of rows that share a row's keys; rows with a null key count as single."""
-    return _join_copies(rows, list(keys), "left", broadcast_keys).fillna({"copies": 1})
+    return _join_copies(rows, list(keys), "left").fillna({"copies": 1})
 
 
 def ranked_rows(rows: DataFrame, by: Sequence[str], order: Sequence[Column | str], n: int) -> DataFrame:
@@ -55,18 +55,18 @@ def first_rows(rows: DataFrame, by: Sequence[str], order: Sequence[Column | str]
     return ranked_rows(rows, by, order, n).drop("rank")
 
 
-def _join_copies(rows: DataFrame, keys: list[str], how: str, broadcast_keys: int) -> DataFrame:
+def _join_copies(rows: DataFrame, keys: list[str], how: str) -> DataFrame:
     """Join the rows to their `repeated_keys`.
 
     A window would pull all rows of a key into one task. Instead the counts of the most repeated keys are
     broadcast, and only if more keys repeat do the remaining rows meet theirs in a shuffle.
     """
     repeated, n_repeated = checkpoint_counted(repeated_keys(rows, keys))
-    if n_repeated <= broadcast_keys:
+    if n_repeated <= BROADCAST_KEYS:
         return rows.join(F.broadcast(repeated), keys, how)
 
-    # No more than `broadcast_keys` keys can each have over that fraction of all copies.
+    # No more than `BROADCAST_KEYS` keys can each have over that fraction of all copies.
     all_copies = repeated.agg(F.sum("copies")).first()[0]
-    heaviest = F.broadcast(repeated.where(F.col("copies") > all_copies / broadcast_keys))
+    heaviest = F.broadcast(repeated.where(F.col("copies") > all_copies / BROADCAST_KEYS))
     others = rows.join(heaviest, keys, "left_anti").join(repeated, keys, how)
     return rows.join(heaviest, keys).unionByName(others)

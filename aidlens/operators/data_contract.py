@@ -35,6 +35,8 @@ GRADE_OUT_OF_RANGE = "nem_outside_expected_range"
 BAD_VALUES_SHOWN = 20
 ERRORS_SHOWN = 5
 
+_FINDING_KEYS = [YEAR, "column_name", "finding"]
+
 
 @dataclass(frozen=True)
 class _RecordRule:
@@ -87,6 +89,33 @@ def check_files(files: DataFrame, records: DataFrame) -> DataFrame:
 
 def check_values(applications: DataFrame) -> DataFrame:
     """The process, domain and range findings of each loaded year, with the first bad values as examples."""
+    suspects = checkpoint(_suspect_values(applications))
+    broken = (
+        suspects.groupBy(_FINDING_KEYS)
+        .agg(F.sum("n").alias("n"), F.count_if(F.col("example.process") == MODELLED_PROCESS).alias("modelled"))
+        .where(F.col("modelled") == 0)
+    )
+    is_warning = F.col("finding") == GRADE_OUT_OF_RANGE
+    return broken.join(_first_examples(suspects), _FINDING_KEYS, "left").select(
+        *_FINDING_KEYS,
+        F.when(is_warning, WARNING).otherwise(ERROR).alias("severity"),
+        F.when(F.col("finding") != MISSING_PROCESS, F.col("n")).alias("n_rows"),
+        F.when(~is_warning, F.concat_ws(LIST_SEPARATOR, "examples")).alias("bad_values"),
+    )
+
+
+def fail_on_errors(findings: DataFrame) -> None:
+    """Raise if any finding is an error, naming the first few."""
+    errors = findings.where(F.col("severity") == ERROR).drop("severity").take(ERRORS_SHOWN)
+    if errors:
+        raise DataContractError("the data contract is broken: " + "; ".join(str(row.asDict()) for row in errors))
+
+
+def _suspect_values(applications: DataFrame) -> DataFrame:
+    """Per year, column and finding, the `n` rows of each offending `example`.
+
+    Every process is a suspect here, because only a whole year shows whether the modelled one is missing.
+    """
     column, number = F.col("column_name"), F.col("number")
     finding = first_match(
         [
@@ -100,40 +129,22 @@ def check_values(applications: DataFrame) -> DataFrame:
         code=F.when(column.isin(*CODE_DOMAINS), _truncated(number)),
         process=F.when(column == "proceso", normal_code("value")),
     )
-    keys = [YEAR, "column_name", "finding"]
-    suspects = checkpoint(
+    return (
         value_counts(applications, ["proceso", "nem", *CODE_DOMAINS], [YEAR])
         .withColumn("number", once(decimal_number("value")))
         .withColumns({"finding": finding, "example": example})
         .where(F.col("finding").isNotNull())
-        .groupBy(*keys, "example")
+        .groupBy(*_FINDING_KEYS, "example")
         .agg(F.sum("n").alias("n"))
     )
-    broken = (
-        suspects.groupBy(keys)
-        .agg(F.sum("n").alias("n"), F.count_if(F.col("example.process") == MODELLED_PROCESS).alias("modelled"))
-        .where(F.col("modelled") == 0)
-    )
-    shown = suspects.where(F.col("example.code").isNotNull() | F.col("example.process").isNotNull())
-    examples = first_rows(shown, keys, ["example"], BAD_VALUES_SHOWN).groupBy(keys).agg(
-        F.transform(
-            collect_sorted("example"), lambda bad: F.coalesce(bad.process, F.format_string("%.0f", bad.code))
-        ).alias("examples")
-    )
-    is_warning = F.col("finding") == GRADE_OUT_OF_RANGE
-    return broken.join(examples, keys, "left").select(
-        *keys,
-        F.when(is_warning, WARNING).otherwise(ERROR).alias("severity"),
-        F.when(F.col("finding") != MISSING_PROCESS, F.col("n")).alias("n_rows"),
-        F.when(~is_warning, F.concat_ws(LIST_SEPARATOR, "examples")).alias("bad_values"),
-    )
 
 
-def fail_on_errors(findings: DataFrame) -> None:
-    """Raise if any finding is an error, naming the first few."""
-    errors = findings.where(F.col("severity") == ERROR).drop("severity").take(ERRORS_SHOWN)
-    if errors:
-        raise DataContractError("the data contract is broken: " + "; ".join(str(row.asDict()) for row in errors))
+def _first_examples(suspects: DataFrame) -> DataFrame:
+    """Per finding, its lowest codes or first processes as the list of texts `examples`."""
+    shown = suspects.where(F.col("example.code").isNotNull() | F.col("example.process").isNotNull())
+    texts = F.transform(collect_sorted("example"), lambda bad: F.nvl(bad.process, F.format_string("%.0f", bad.code)))
+    first = first_rows(shown, _FINDING_KEYS, ["example"], BAD_VALUES_SHOWN)
+    return first.groupBy(_FINDING_KEYS).agg(texts.alias("examples"))
 
 
 def _record_rules() -> list[_RecordRule]:

@@ -245,32 +245,39 @@ def fit_naive_bayes(summary: TrainingSummary, coding: FeatureCoding) -> LogOddsM
         return LogOddsModel(F.lit(math.inf if sizes[1] else -math.inf))
     # Grade and age count as standardised, which only matters for how much smoothing their variances get.
     units = {name: coding.deviations[name] ** 2 if name in CONTINUOUS else 1.0 for name in NUMBERS}
-    indicators = {}
-    for name, labels in coding.categories.items():
-        shares = list(zip(summary.category_counts(name, coding.group_schools), sizes))
-        indicators[name] = {
-            label: [Moments(n, counts[label], counts[label] * (n - counts[label]) / n**2) for counts, n in shares]
-            for label in labels
-        }
+    indicators = {name: _indicator_moments(summary, coding, name) for name in coding.categories}
     variances = [Moments.merged(*summary.moments[name]).variance / unit for name, unit in units.items()]
     variances += [Moments.merged(*pair).variance for column in indicators.values() for pair in column.values()]
     smoothing = VARIANCE_SMOOTHING * (max(variances) or 1.0)
 
-    def evidence(value: Column | float, pair: Sequence[Moments], unit: float = 1.0) -> Column | float:
-        """The log of how much likelier the value is under outcome 1 than under outcome 0."""
-        smoothed = [(moments.mean, moments.variance + smoothing * unit) for moments in pair]
-        against, in_favour = ((value - mean) ** 2 / variance + math.log(variance) for mean, variance in smoothed)
-        return (against - in_favour) / 2
-
-    terms = [F.coalesce(evidence(F.col(name), summary.moments[name], units[name]), F.lit(0.0)) for name in NUMBERS]
+    log_odds = F.lit(math.log(sizes[1] / sizes[0]))
+    for name, unit in units.items():
+        log_odds += F.coalesce(_evidence(F.col(name), summary.moments[name], smoothing * unit), F.lit(0.0))
     for name, column in indicators.items():
-        sums = {
-            category: math.fsum(evidence(float(label == category), pair) for label, pair in column.items())
+        # A category sets its own indicator and clears the others; an unseen one (None) clears them all.
+        totals = {
+            category: math.fsum(_evidence(float(label == category), pair, smoothing) for label, pair in column.items())
             for category in (None, *column)
         }
-        if_unseen = sums.pop(None)
-        terms.append(_by_category(coding, name, sums, if_unseen))
-    return LogOddsModel(sum(terms, F.lit(math.log(sizes[1] / sizes[0]))))
+        if_unseen = totals.pop(None)
+        log_odds += _by_category(coding, name, totals, if_unseen)
+    return LogOddsModel(log_odds)
+
+
+def _indicator_moments(summary: TrainingSummary, coding: FeatureCoding, name: str) -> dict[str, list[Moments]]:
+    """For each category of a nominal column, the moments of its 0/1 indicator under outcome 0 and outcome 1."""
+    per_outcome = list(zip(summary.category_counts(name, coding.group_schools), summary.class_sizes))
+    return {
+        label: [Moments(n, counts[label], counts[label] * (n - counts[label]) / n**2) for counts, n in per_outcome]
+        for label in coding.categories[name]
+    }
+
+
+def _evidence(value: Column | float, per_outcome: Sequence[Moments], smoothing: float) -> Column | float:
+    """The log of how much likelier a value is under the normal of outcome 1 than under that of outcome 0."""
+    normals = [(moments.mean, moments.variance + smoothing) for moments in per_outcome]
+    surprise_0, surprise_1 = ((value - mean) ** 2 / variance + math.log(variance) for mean, variance in normals)
+    return (surprise_0 - surprise_1) / 2
 
 
 def _by_category(coding: FeatureCoding, name: str, amounts: Mapping[str, float], default: float = 0.0) -> Column:

@@ -12,7 +12,7 @@ from aidlens.functions.expressions import collect_sorted, flag, record
 from aidlens.functions.times import utc_date
 from aidlens.operators import benefits, layers, quality
 from aidlens.operators.benefits import CODE_LISTS, KIND_FLAGS, Catalog
-from aidlens.operators.counting import first_rows, repeated_keys
+from aidlens.operators.counting import broadcast_if_few, first_rows, repeated_keys
 from aidlens.session import run_concurrently
 from aidlens.sources.outputs import OutputFolder, partition_values
 from aidlens.sources.tables import for_years, read_table
@@ -31,6 +31,7 @@ __all__ = [
     "quality_report",
 ]
 
+# A year's document names this many codes of each class; `reports/unknown_codes` has them all.
 UNKNOWN_CODES_SHOWN = 200
 
 
@@ -228,22 +229,26 @@ def report_quality(
         partial(checkpoint, quality.layer_measures(applications, staging, catalog).withColumn("alarms", alarms)),
         partial(out.write_table, "reports/unknown_codes", benefits.unknown_codes(allocations, catalog)),
     )
+    out.write_json("reports/quality", _quality_documents(measures, unknown), YEAR)
+    return measures
+
 
-    def per_column(prefix: str) -> Column:
-        return record(**{name.removeprefix(prefix): F.col(name) for name in details if name.startswith(prefix)})
+def _quality_documents(measures: DataFrame, unknown_codes: DataFrame) -> DataFrame:
+    """One document per year, with the counts per column nested and the commonest unknown codes listed."""
+    documents = measures
+    for section, prefix in {"cast_losses": "lost_", "nulls": "null_", "domain_violations": "violations_"}.items():
+        details = [name for name in measures.columns if name.startswith(prefix)]
+        nested = record(**{name.removeprefix(prefix): F.col(name) for name in details})
+        documents = documents.withColumn(section, nested).drop(*details)
 
     def codes_of(code_class: str) -> Column:
         return collect_sorted(F.when(F.col("code_class") == code_class, F.col("code")))
 
-    sections = {"cast_losses": "lost_", "nulls": "null_", "domain_violations": "violations_"}
-    details = [name for name in measures.columns if name.startswith(tuple(sections.values()))]
-    commonest = first_rows(unknown, [YEAR, "code_class"], [F.desc("n_rows"), "code"], UNKNOWN_CODES_SHOWN)
+    commonest = first_rows(unknown_codes, [YEAR, "code_class"], [F.desc("n_rows"), "code"], UNKNOWN_CODES_SHOWN)
     code_lists = commonest.groupBy(YEAR).agg(
         record(already_seen=codes_of("unknown_seen"), new=codes_of("unknown_new")).alias("commonest_unknown_codes")
     )
-    documents = measures.withColumns({name: per_column(prefix) for name, prefix in sections.items()})
-    out.write_json("reports/quality", documents.drop(*details).join(code_lists, YEAR, "left"), YEAR)
-    return measures
+    return documents.join(code_lists, YEAR, "left")
 
 
 def _is_late() -> Column:
@@ -257,11 +262,12 @@ def _late_codes(allocations: DataFrame) -> DataFrame:
 def _merge_codes(out: OutputFolder, staging: DataFrame, new_codes: DataFrame, catalog: Catalog) -> DataFrame:
     """Rewrite both layers for the years that have new codes, and return whose benefits changed."""
     scope = new_codes.select(YEAR)
-    affected = F.col(YEAR).isin(partition_values(scope, YEAR))
-    # The changes are stored first because rewriting staging removes the files that they are read from.
-    changes = working_table(layers.benefit_changes(staging.where(affected), new_codes, catalog))
-    updated = out.replace_rows("staging", layers.add_allocations(staging.where(affected), new_codes, catalog), scope)
-    store_analytic(out, updated.where(affected), scope)
+    years = partition_values(scope, YEAR)
+    affected, additions = for_years(staging, years), broadcast_if_few(new_codes, new_codes.count())
+    # The changes are stored first because rewriting staging replaces the files that they are read from.
+    changes = working_table(layers.benefit_changes(affected, additions, catalog))
+    updated = out.replace_rows("staging", layers.add_allocations(affected, additions, catalog), scope)
+    store_analytic(out, for_years(updated, years), scope)
     return changes
 
 

@@ -114,6 +114,15 @@ def test_health_is_measured_from_the_validation_metrics(spark, awkward_dir, tmp_
         assert (change["baseline"], change["current"]) == pytest.approx((validation[name], holdout[name]))
 
 
+def test_a_changed_forest_no_longer_matches_its_fingerprint(spark, awkward_dir, tmp_path):
+    freezing.forest_freeze_reload_score(spark, awkward_dir, str(tmp_path), settings=QUICK_FOREST)
+    model_dir = tmp_path / "model"
+    assert freezing.describe_model(spark, str(model_dir))["unchanged"] is True
+    extra_tree = [{**node, "tree_no": 99} for node in table_rows(model_dir, "forest_nodes") if node["tree_no"] == 0]
+    write_table(model_dir, "forest_nodes", extra_tree)
+    assert freezing.describe_model(spark, str(model_dir))["unchanged"] is False
+
+
 def test_reloaded_forest_is_as_good_as_an_independent_one(spark, small_dir, tmp_path):
     years = grouped(table_rows(small_dir, "labelled_cases"), "anio")
     train, later = years[(2024,)], years[(2025,)]

@@ -8,8 +8,11 @@ import numpy as np
 import pytest
 
 from aidlens.errors import SizeLimitError
+from aidlens.operators import counting
 from aidlens.operators.counting import repeated_rows, with_copies
 from aidlens.operators.ordering import quantile, running_totals
+from aidlens.plans import ingestion, layers, serving
+from aidlens.session import session_setting
 from aidlens.sources.workspace import collect_bounded
 from tests.support import assert_same_rows, grouped, keyed, only, rows_of
 
@@ -47,14 +50,27 @@ def test_quantiles_across_slices(counts):
 
 
 @pytest.mark.parametrize("broadcast_keys", [2, 100])
-def test_copies_with_more_repeated_keys_than_are_broadcast(spark, broadcast_keys):
+def test_copies_with_more_repeated_keys_than_are_broadcast(spark, monkeypatch, broadcast_keys):
+    monkeypatch.setattr(counting, "BROADCAST_KEYS", broadcast_keys)
     keys = ["hot"] * 500 + [str(number % 30) for number in range(50)] + [None, None]
     rows = spark.createDataFrame(list(enumerate(keys)), "id int, key string")
     frequency = Counter(keys)
     expected = [{"key": key, "id": number, "copies": frequency[key] if key else 1} for number, key in enumerate(keys)]
-    assert_same_rows(with_copies(rows, ["key"], broadcast_keys), expected)
+    assert_same_rows(with_copies(rows, ["key"]), expected)
     repeated = only([row for row in expected if row["copies"] > 1], ["key", "id"])
-    assert_same_rows(repeated_rows(rows, ["key"], broadcast_keys), repeated)
+    assert_same_rows(repeated_rows(rows, ["key"]), repeated)
+
+
+@pytest.mark.parametrize(
+    "job",
+    [ingestion.etl_from_files, ingestion.raw_file_checksums, layers.late_allocation_reload, serving.request_admission],
+    ids=lambda job: job.__name__,
+)
+def test_results_are_the_same_when_nothing_is_small_enough_to_broadcast(spark, awkward_dir, monkeypatch, job):
+    expected = rows_of(job(spark, awkward_dir))
+    monkeypatch.setattr(counting, "BROADCAST_KEYS", 2)
+    with session_setting(spark, "spark.sql.autoBroadcastJoinThreshold", "-1"):
+        assert_same_rows(job(spark, awkward_dir), expected)
 
 
 def test_nothing_large_is_collected(spark):

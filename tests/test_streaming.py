@@ -127,3 +127,9 @@ def test_keyless_allocations_are_quarantined(spark, awkward_dir, tmp_path):
     intake.stream_allocation_upsert(spark, awkward_dir, str(tmp_path))
     keyless = [row for row in table_rows(awkward_dir, "allocations") if not (row["mrun"] or "").strip()]
     assert spark.read.parquet(f"{tmp_path}/quarantine").count() == len(keyless)
+
+
+def test_one_year_of_person_benefits_can_be_read_without_the_stream(spark, awkward_dir, tmp_path):
+    intake.stream_allocation_upsert(spark, awkward_dir, str(tmp_path), files_per_batch=1)
+    expected = [row for row in sql_rows(awkward_dir, intake_sql.PERSON_BENEFITS) if row["anio"] == 2024]
+    assert_same_rows(intake.read_person_benefits(spark, str(tmp_path), years=[2024, 1999]), expected)
