@@ -15,6 +15,12 @@ def exists(spark: SparkSession, path: str) -> bool:
     return file_system.exists(location)
 
 
+def uri_of(spark: SparkSession, path: str) -> str:
+    """The absolute URI, with its scheme, of what Spark takes a path to mean."""
+    file_system, location = _locate(spark, path)
+    return file_system.makeQualified(location).toUri().toASCIIString()
+
+
 def write_text(spark: SparkSession, path: str, text: str) -> None:
     """Store a short text as one UTF-8 file."""
     file_system, location = _locate(spark, path)
