@@ -1,15 +1,114 @@
 """The corpus operators, applied to the whole tables of a data folder."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from aidlens.llm import pii_patterns
+from aidlens.llm.jaccard import jaccard_join
+from aidlens.llm.language import fit_language_model, identify_languages
+from aidlens.llm.minhash import Forest
 from aidlens.llm.mixing import Mixture, mix_sources
+from aidlens.llm.multi_index import build_index
 from aidlens.llm.packing import Packing, pack_documents
+from aidlens.llm.pii import bootstrap_tagger, find_personal_data
+from aidlens.llm.quality import fit_grade_model, grade_documents
 from aidlens.llm.tables import read_corpus_table
 from aidlens.llm.token_store import read_documents, write_token_store
+from aidlens.operators.counting import broadcast_if_few
+from aidlens.sources.tables import spread
 from aidlens.sources.workspace import new_folder
 
-__all__ = ["token_store_build", "packed_pieces", "source_mix"]
+__all__ = [
+    "personal_data_report",
+    "near_duplicate_classes",
+    "nearest_neighbours",
+    "quality_grades",
+    "language_predictions",
+    "token_store_build",
+    "packed_pieces",
+    "source_mix",
+]
+
+TOXIC, POOR, GOOD = range(3)
+
+
+def is_held_out() -> Column:
+    """A fixed fifth of the documents, from which no model learns, so that predictions for them can be assessed.
+
+    A row without `doc_id` is neither learned from nor held out.
+    """
+    return F.crc32(F.col("doc_id").cast("string")) % 5 == 0
+
+
+def personal_data_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Find the personal data in all documents.
+
+    One row per document: how many spans each pattern found, a digest of those spans, and all spans, including the
+    tagger's, as `kind:start:end`.
+    """
+    documents = read_corpus_table(spark, data_dir, "documents")
+
+    def of_kinds(*kinds: str) -> Column:
+        return F.filter("spans", lambda span: span["kind"].isin(*kinds))
+
+    def joined(spans: Column | str) -> Column:
+        written = F.transform(spans, lambda span: F.concat_ws(":", span["kind"], span["start"], span["end"]))
+        return F.array_join(written, ",")
+
+    return find_personal_data(spread(documents), bootstrap_tagger(documents)).select(
+        "doc_id",
+        *[F.size(of_kinds(kind)).cast("long").alias(f"n_{kind}") for kind in pii_patterns.KINDS],
+        F.sha2(joined(of_kinds(*pii_patterns.KINDS)), 256).alias("base_sha256"),
+        joined("spans").alias("spans"),
+    )
+
+
+def near_duplicate_classes(spark: SparkSession, data_dir: str, forest: Forest = Forest()) -> DataFrame:
+    """Group all documents into classes of exact and near copies.
+
+    One row per document: its class, how many others it is similar to, the size of the class and whether it comes first.
+    """
+    return jaccard_join(spread(read_corpus_table(spark, data_dir, "documents").select("doc_id", "text")), forest).classes()
+
+
+def nearest_neighbours(
+    spark: SparkSession, data_dir: str, k: int = 10, query_every: int = 100, recall: float = 0.98
+) -> DataFrame:
+    """Index all embeddings, and find the nearest others of those whose id is divisible by `query_every`.
+
+    The depth of the search is measured against brute force so as to reach the recall. One row per neighbour.
+    """
+    vectors = read_corpus_table(spark, data_dir, "embeddings")
+    index, queries = build_index(vectors), vectors.where(F.col("vec_id") % query_every == 0)
+    return index.search(queries, k, index.candidates_for(queries, k, recall))
+
+
+def quality_grades(spark: SparkSession, data_dir: str, max_ratings: int = 8000) -> DataFrame:
+    """Grade all documents as 0 (toxic), 1 (poor) or 2 (good), with a model of at most `max_ratings` of the `labels`.
+
+    One row per document: whether it is held out, its expected grade, the probability that it is good, and whether
+    that selects it. A label counts only if it settles the grade.
+    """
+    documents = read_corpus_table(spark, data_dir, "documents")
+    harmless = F.when(F.col("quality") == 0, POOR).when(F.col("quality") == 1, GOOD)
+    grade = F.when(F.col("toxic") == 1, TOXIC).when(F.col("toxic") == 0, harmless)
+    ratings = read_corpus_table(spark, data_dir, "labels").where(~is_held_out()).select("doc_id", grade.alias("grade"))
+    sampled = ratings.dropna().distinct().orderBy(F.xxhash64("doc_id", "grade")).limit(max_ratings)
+    model = fit_grade_model(documents.join(broadcast_if_few(sampled, max_ratings), "doc_id"), max_ratings)
+    return grade_documents(spread(documents), model, GOOD).select(
+        "doc_id", is_held_out().alias("held_out"), "expected_grade", "tail_probability", "selected"
+    )
+
+
+def language_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Identify the language of all documents, with a model of those that are not held out.
+
+    One row per document: whether it is held out, its language, that language's share of the words, and how often
+    the language changes from word to word.
+    """
+    documents = read_corpus_table(spark, data_dir, "documents")
+    identified = identify_languages(spread(documents), fit_language_model(documents.where(~is_held_out())))
+    return identified.select("doc_id", is_held_out().alias("held_out"), "lang_pred", "score", "n_switches")
 
 
 def token_store_build(

@@ -70,15 +70,21 @@ class Mix:
             F.coalesce("shards", F.array().cast("array<int>")).alias("shards"),
         )
 
-    def documents(self) -> DataFrame:
-        """The mixed corpus: the input's columns once per use, with `shard` and the `position` in it, in that order."""
+    def documents(self, numbered: bool = False) -> DataFrame:
+        """The mixed corpus: the input's columns once per use, shard by shard in shuffled order.
+
+        With `numbered`, the `shard` and the `position` in it are added, or replace columns of those names.
+        """
         placed = self.placements.select("row_id", "shard", "lot", "words", "size").join(self.identified, "row_id")
-        position = F.row_number().over(Window.partitionBy("shard").orderBy("lot", "row_id")) - 1
+        shuffled = placed.repartition("shard").sortWithinPartitions("shard", "lot", "row_id")
         spaced_words = F.regexp_extract_all("row.text", F.lit(rf"\G[\x20\x09-\x0D]*+{WORD}"), 0)
         beginning = F.array_join(F.slice(spaced_words, 1, F.col("words").cast("int")), "")
         text = F.when(F.col("words") < F.col("size"), beginning).otherwise(F.col("row.text"))
-        row = F.col("row").withField("text", text).withField("shard", F.col("shard"))
-        return placed.select(row.withField("position", position).alias("row")).select("row.*")
+        row = F.col("row").withField("text", text)
+        if numbered:
+            position = F.row_number().over(Window.partitionBy("shard").orderBy("lot", "row_id")) - 1
+            row = row.withField("shard", F.col("shard")).withField("position", position)
+        return shuffled.select(row.alias("row")).select("row.*")
 
 
 def mix_sources(documents: DataFrame, mixture: Mixture = Mixture()) -> Mix:
@@ -86,8 +92,7 @@ def mix_sources(documents: DataFrame, mixture: Mixture = Mixture()) -> Mix:
 
     Null is a source like any other. A null or blank text has size 0 and is never used, and a very long one stays in
     one block. Repeated rows and rows without `doc_id` are separate documents. An empty table gives an empty mix.
-    The result depends only on the rows' values and the seed. Other columns are carried along by `Mix.documents`,
-    where `shard` and `position` replace columns of those names.
+    The result depends only on the rows' values and the seed. Other columns are carried along by `Mix.documents`.
     """
     identified = identify_rows(documents)
     measured = checkpoint(

@@ -19,7 +19,7 @@ def text_of(column: str = "text") -> Column:
     return F.make_valid_utf8(F.coalesce(F.col(column).cast("string"), F.lit("")))
 
 
-def with_text_fields(rows: DataFrame, schema: str, compute: Callable[[pa.Array], list]) -> DataFrame:
+def with_text_fields(rows: DataFrame, schema: str, compute: Callable[[pa.Array], list], text: str = "text") -> DataFrame:
     """Add the columns of `schema`, which `compute` derives from slices of the `text` column, without a shuffle.
 
     They replace columns of the same names. Only the texts pass through Python, null ones as empty.
@@ -32,17 +32,17 @@ def with_text_fields(rows: DataFrame, schema: str, compute: Callable[[pa.Array],
             for part in slices(texts):
                 yield pa.StructArray.from_arrays(compute(texts[part]), fields.names)
 
-    return rows.drop(*fields.names).select("*", F.inline(F.array(derive(text_of()))))
+    return rows.drop(*fields.names).select("*", F.inline(F.array(derive(text_of(text)))))
 
 
-def identify_rows(documents: DataFrame) -> DataFrame:
+def identify_rows(documents: DataFrame, content: str = "text") -> DataFrame:
     """Each row as the struct `row`, with a unique 16-byte `row_id` and its number `copy` among identical rows.
 
     Both follow from the values alone, so they are the same for any partitioning and after any retry, also where
     `doc_id` is null or repeated. Nesting keeps the caller's column names apart from an operator's own. Only rows
     that have identical twins are shuffled, unless there are too many of them to broadcast their digests.
     """
-    others = F.to_json(F.col("row").withField("text", F.md5("row.text")), {"timeZone": "UTC"})
+    others = F.to_json(F.col("row").withField(content, F.md5(F.col("row")[content])), {"timeZone": "UTC"})
     digested = documents.select(F.struct("*").alias("row")).select(F.unhex(F.md5(others)).alias("row_id"), "row")
     first_copy = F.lit(0).cast("long")
     repeated, n_repeated = checkpoint_counted(repeated_keys(digested, ["row_id"]))

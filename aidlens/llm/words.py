@@ -1,5 +1,6 @@
 """Splitting batches of texts into words inside a task. Whatever is costly is then done once per distinct word."""
 
+import re
 from collections.abc import Iterator
 from itertools import pairwise
 
@@ -50,7 +51,7 @@ def shapes_of(spellings: Ragged) -> Ragged:
     """Each word's runs of capitals, other letters, digits and equal signs: `McCoy-42!!` has the shape `AaAa-0!`."""
     signs = characters(spellings)
     tests = [np.strings.isupper(signs), np.strings.isalpha(signs), np.strings.isdigit(signs)]
-    classes = np.select(tests, [ord("A"), ord("a"), ord("0")], spellings.values)
+    classes = np.select(tests, [ord("A"), ord("a"), ord("0")], spellings.values.view("<i4"))
     starts_run = classes != np.roll(classes, 1)
     starts_run[spellings.offsets[:-1][spellings.lengths > 0]] = True
     return spellings.with_values(classes).keep(starts_run)
@@ -73,3 +74,15 @@ def hash_together(*parts: np.ndarray | int) -> np.ndarray:
 def hash_words(spellings: Ragged) -> np.ndarray:
     """A 64-bit hash of each word, the same in every process; 0 for an empty one."""
     return spellings.sums(hash_together(spellings.positions() << 21 | spellings.values))
+
+
+def word_bounds(text: str) -> list[tuple[int, int]]:
+    """Start and end, in code points, of the words that `split_words` finds."""
+    return [word.span() for word in re.finditer(r"[^ \t-\r]+", text)]
+
+
+def is_among(hashes: np.ndarray, lexicon: np.ndarray) -> np.ndarray:
+    """Which hashes stand in a sorted lexicon."""
+    if not len(lexicon):
+        return np.zeros(len(hashes), bool)
+    return lexicon.take(np.searchsorted(lexicon, hashes), mode="clip") == hashes
