@@ -23,9 +23,9 @@ class Edges:
 def propagate(scores: np.ndarray, documents: np.ndarray, kinds: list[Edges]) -> tuple[np.ndarray, list[np.ndarray]]:
     """Each node's belief per label, and per kind of edge the expected number of each pair of labels.
 
-    `scores` are the nodes' own log potentials. All sum-product messages of a document are renewed together, damped
-    after the first sweep, until none of them moves or for `MAX_SWEEPS`. Each document stops on its own, so its
-    result does not depend on the rest of the batch. On a graph without loops the beliefs are the exact marginals.
+    `scores` are the nodes' own log potentials. A sweep renews the sum-product messages of each kind and direction in
+    turn, damped after the first, until none moves or for `MAX_SWEEPS`. Each document stops on its own, so its
+    result does not depend on the rest of the batch. On a graph without loops the beliefs are the marginals.
     """
     totals = scores.copy()
     routes = [
@@ -39,10 +39,10 @@ def propagate(scores: np.ndarray, documents: np.ndarray, kinds: list[Edges]) ->
     messages = [np.zeros((len(senders), scores.shape[1])) for senders, _, _ in routes]
     unsettled = np.ones(documents.max(initial=0) + 1, bool)
     for sweep in range(MAX_SWEEPS):
-        before, moved = totals.copy(), np.zeros_like(unsettled)
+        moved = np.zeros_like(unsettled)
         for route, (senders, receivers, table) in enumerate(routes):
             live = np.flatnonzero(unsettled[documents[senders]])
-            sent = np.log(softmax(before[senders[live]] - messages[route ^ 1][live]) @ table)
+            sent = np.log(softmax(totals[senders[live]] - messages[route ^ 1][live]) @ table)
             change = (sent - sent[:, :1] - messages[route][live]) * (1 - DAMPING if sweep else 1)
             messages[route][live] += change
             for label in range(1, scores.shape[1]):

@@ -13,18 +13,20 @@ import pyarrow as pa
 import pyarrow.compute as pc
 
 from aidlens.llm.belief import Edges, propagate
-from aidlens.llm.descent import descend
+from aidlens.llm.descent import descend, softmax
 from aidlens.llm.ragged import Ragged
 from aidlens.llm.words import characters, hash_together, hash_words, is_among, shapes_of, spell, split_words, word_bounds
 
-BUCKETS = 1 << 16
 # Each of these signs is read as a space, which keeps all positions.
 SEPARATORS = r"""[=:"'’“”«»()<>\[\]{}\x{A0}]"""
 CUE_OFFSETS = (-3, -2, -1, 1)
 # A word is a cue if it stands near a mention this often, and in this share of its occurrences.
 CUE_COUNT, CUE_SHARE = 5, 0.4
 _OPEN, _STOP, _OTHER_SIGN = range(3)
-_STEPS, _RATE, _RIDGE = 40, 0.7, 0.03
+_RIDGE = 0.1
+_FIRST_PENALTIES = (1.5, 10.0)
+# The number and the rate of the steps in each phase of fitting.
+_TIED_STEPS, _PROPAGATED_STEPS = (50, 0.6), (5, 0.08)
 
 
 @dataclass(frozen=True)
@@ -71,62 +73,85 @@ class Lexicons:
 
 
 class Graph:
-    """The nodes of a batch with their hashed features, and the `chain` and `skip` edges between them."""
+    """The nodes of a batch with their `features` and their `strengths`, and the `chain` and `skip` edges."""
 
     def __init__(self, tokens: Tokens, lexicons: Lexicons):
         self.places = np.flatnonzero((tokens.form > 0)[tokens.words.values])
         self.documents = np.searchsorted(tokens.words.offsets, self.places, "right") - 1
-        own = tokens.words.values[self.places]
-        common, cue, name = (is_among(tokens.key, words) for words in (lexicons.common, lexicons.cues, lexicons.names))
-        sort = 4 * tokens.form + 2 * common + name + 1
+        own, common = tokens.words.values[self.places], is_among(tokens.key, lexicons.common)
 
-        adjacent = (np.diff(self.places) == 1) & (np.diff(self.documents) == 0) & (tokens.ending[own[:-1]] == _OPEN)
-        self.chain = np.flatnonzero(adjacent), np.flatnonzero(adjacent) + 1
+        # A common word that happens to have a capital is not tied to its other occurrences.
         entity = hash_together(self.documents, tokens.key[own], np.where(common[own], self.places + 1, 0))
-        _, firsts, entities, mentions = np.unique(entity, return_index=True, return_inverse=True, return_counts=True)
-        later = np.flatnonzero(firsts[entities] != np.arange(len(own)))
-        self.skip = firsts[entities[later]], later
+        _, firsts, self.entities, mentions = np.unique_all(entity)
+        later = np.flatnonzero(firsts[self.entities] != np.arange(len(own)))
+        self.skip = firsts[self.entities[later]], later
+        adjacent = (np.diff(self.places) == 1) & (np.diff(self.documents) == 0) & (tokens.ending[own[:-1]] == _OPEN)
+        left = np.flatnonzero(adjacent & (np.diff(self.entities) != 0))
+        self.chain = left, left + 1
+        self.features, self.strengths = self._describe(tokens, lexicons, common, mentions[self.entities])
+
+    def scores(self, weights: np.ndarray, rows: np.ndarray) -> np.ndarray:
+        """Each node's log potential per label, given the row of weights for each of its features."""
+        return np.column_stack([self.features.sums(column.take(rows) * self.strengths) for column in weights.T])
+
+    def infer(self, scores: np.ndarray, penalties: np.ndarray) -> tuple[np.ndarray, list[np.ndarray]]:
+        """The nodes' beliefs, and the expected label pairs on chain and on skip edges.
 
+        An edge only penalises disagreement, so repeating a token is no evidence of its own.
+        """
+        chain, skip = (penalty * (np.eye(scores.shape[1]) - 1) for penalty in penalties)
+        return propagate(scores, self.documents, [Edges(*self.chain, chain), Edges(*self.skip, skip)])
+
+    def _describe(
+        self, tokens: Tokens, lexicons: Lexicons, common: np.ndarray, mentions: np.ndarray
+    ) -> tuple[Ragged, np.ndarray]:
+        """The looks of a token are one piece of evidence however often it is mentioned, but each cue is a new one."""
+        own, is_cue = tokens.words.values[self.places], is_among(tokens.key, lexicons.cues)
+        sort = (4 * tokens.form + 2 * common + is_among(tokens.key, lexicons.names) + 1).astype(np.uint64)
         near = {offset: tokens.beside(self.places, self.documents, offset) for offset in CUE_OFFSETS}
         (previous, has_previous), (following, has_following) = near[-1], near[1]
         before = np.where(has_previous, tokens.ending[previous], _STOP)
         looks = [
-            (),
-            (tokens.size[own],),
-            (tokens.shape[own],),
-            (before, sort[previous] * (before == _OPEN)),
-            (sort[following] * (has_following & (tokens.ending[own] == _OPEN)),),
+            0,
+            tokens.size[own],
+            tokens.shape[own],
+            hash_together(before, sort[previous] * (before == _OPEN)),
+            sort[following] * (has_following & (tokens.ending[own] == _OPEN)),
         ]
+        hashes = [hash_together(slot, sort[own], look) for slot, look in enumerate(looks)]
+        strengths = [1 / mentions] * len(looks)
+
         # A cue counts together with what stands between it and the token.
-        between = hash_together(before, np.where(common[previous], tokens.key[previous], sort[previous].view(np.uint64)))
-        gaps = {-3: between, -2: between, -1: before, 1: tokens.ending[own]}
-        cues = [(tokens.key[near[offset][0]], gaps[offset]) for offset in CUE_OFFSETS]
-        described = [(sort[own], *parts) for parts in looks] + [(tokens.form[own], common[own], *parts) for parts in cues]
-        self.features = [(hash_together(slot, *parts) % BUCKETS).view(np.int64) for slot, parts in enumerate(described)]
-        # The looks of a token are one piece of evidence however often it is repeated, but each cue is a new one.
-        self.values = [1 / mentions[entities]] * len(looks) + [cue[word] & inside for word, inside in near.values()]
-
-    def infer(self, weights: np.ndarray, chain: np.ndarray, skip: np.ndarray) -> tuple[np.ndarray, list[np.ndarray]]:
-        """Beliefs of the nodes, and expected label pairs on the chain and on the skip edges."""
-        scores = sum(weights[feature] * value[:, None] for feature, value in zip(self.features, self.values))
-        return propagate(scores, self.documents, [Edges(*self.chain, chain), Edges(*self.skip, skip)])
+        between = hash_together(before, np.where(common[previous], tokens.key[previous], sort[previous]))
+        for offset, (word, inside) in near.items():
+            gap = {-1: before, 1: tokens.ending[own]}.get(offset, between)
+            hashes.append(hash_together(offset, tokens.key[word], gap, tokens.form[own], common[own]))
+            strengths.append(is_cue[word] & inside)
+        present = np.column_stack(strengths) > 0
+        features = Ragged.of_lengths(np.column_stack(hashes)[present], present.sum(axis=1))
+        return features, np.column_stack(strengths)[present]
 
 
 @dataclass(frozen=True)
 class Tagger:
-    """A fitted model. Label 0 is harmless text, and label k the k-th of `kinds`."""
+    """A fitted model. Label 0 is harmless text, and label k the k-th of `kinds`.
+
+    `weights` has a row for each of the sorted `features`, and a last one of zeros for any other.
+    """
 
     kinds: tuple[str, ...]
     lexicons: Lexicons
+    features: np.ndarray
     weights: np.ndarray
-    chain: np.ndarray
-    skip: np.ndarray
+    penalties: np.ndarray
 
     def tag(self, texts: pa.Array) -> dict[int, list[tuple[str, int, int]]]:
         """The (kind, start, end) of the mentions in each text that has any; neighbours in a line form one."""
         tokens = Tokens.of(texts)
         graph = Graph(tokens, self.lexicons)
-        labels = graph.infer(self.weights, self.chain, self.skip)[0].argmax(axis=1)
+        hashes = graph.features.values
+        known = np.where(is_among(hashes, self.features), np.searchsorted(self.features, hashes), -1)
+        labels = graph.infer(graph.scores(self.weights, known), self.penalties)[0].argmax(axis=1)
         tagged = np.flatnonzero(labels)
         rows, counts = np.unique(graph.documents[tagged], return_counts=True)
         found = {}
@@ -145,7 +170,8 @@ class Tagger:
 def fit(texts: pa.Array, spans: list[list[tuple[str, int, int]]], names: list[str]) -> Tagger:
     """Maximise the likelihood of the annotated spans, with expectations from belief propagation.
 
-    Edges can only penalise disagreement, so repeating a token is no evidence of its own.
+    The descent starts from the optimum of a convex limit of the model, in which all mentions of a token must agree
+    and neighbours do not matter.
     """
     kinds = tuple(sorted({kind for found in spans for kind, _, _ in found}))
     tokens = Tokens.of(texts)
@@ -157,20 +183,25 @@ def fit(texts: pa.Array, spans: list[list[tuple[str, int, int]]], names: list[st
 
     lexicons = Lexicons(*_learn_words(tokens, labels), np.unique(Tokens.of(pa.array([" ".join(names)])).key))
     graph = Graph(tokens, lexicons)
+    features, rows = np.unique(graph.features.values, return_inverse=True)
     truth, differ = np.eye(len(kinds) + 1)[labels.values[graph.places]], 1 - np.eye(len(kinds) + 1)
-    observed = [truth[first].T @ truth[second] for first, second in (graph.chain, graph.skip)]
-    features, values = np.concatenate(graph.features), np.array(graph.values, float)
-
-    def gradients(weights: np.ndarray, *log_penalties: np.ndarray) -> list[np.ndarray]:
-        tables = [-np.exp(penalty) * differ for penalty in log_penalties]
-        beliefs, expected = graph.infer(weights, *tables)
-        by_weight = [np.bincount(features, (values * errors).ravel(), BUCKETS) for errors in (beliefs - truth).T]
-        by_chain, by_skip = ((found - seen + _RIDGE * table) * table for found, seen, table in zip(expected, observed, tables))
-        return [np.column_stack(by_weight) + _RIDGE * weights, by_chain, by_skip.sum(keepdims=True)]
-
-    start = [np.zeros((BUCKETS, len(differ))), np.zeros_like(differ), np.ones((1, 1))]
-    weights, *log_penalties = descend(gradients, start, _STEPS, _RATE)
-    return Tagger(kinds, lexicons, weights.astype(np.float32), *[-np.exp(penalty) * differ for penalty in log_penalties])
+    observed = np.array([truth[first].T @ truth[second] for first, second in (graph.chain, graph.skip)])
+
+    def by_weight(weights: np.ndarray, beliefs: np.ndarray) -> np.ndarray:
+        errors = (graph.strengths * np.repeat(column, graph.features.lengths) for column in (beliefs - truth).T)
+        return np.column_stack([np.bincount(rows, column, len(features)) for column in errors]) + _RIDGE * weights
+
+    def if_tied(weights: np.ndarray) -> list[np.ndarray]:
+        pooled = np.column_stack([np.bincount(graph.entities, column) for column in graph.scores(weights, rows).T])
+        return [by_weight(weights, softmax(pooled)[graph.entities])]
+
+    def if_propagated(weights: np.ndarray, penalties: np.ndarray) -> list[np.ndarray]:
+        beliefs, expected = graph.infer(graph.scores(weights, rows), penalties)
+        return [by_weight(weights, beliefs), ((observed - expected) * differ).sum(axis=(1, 2)) + _RIDGE * penalties]
+
+    (weights,) = descend(if_tied, [np.zeros((len(features), len(differ)))], *_TIED_STEPS)
+    weights, penalties = descend(if_propagated, [weights, np.array(_FIRST_PENALTIES)], *_PROPAGATED_STEPS)
+    return Tagger(kinds, lexicons, features, np.vstack([weights, np.zeros(len(differ))]), penalties)
 
 
 def _learn_words(tokens: Tokens, labels: Ragged) -> tuple[np.ndarray, np.ndarray]:
