@@ -85,7 +85,7 @@ class Encoder:
         """`Word`, `word,` and `word.` share the ids of `word`; anything less plain is encoded as it stands."""
         runs, distinct = split_words(texts.cast(pa.string()))
         plain = pc.utf8_is_alpha(pc.ascii_rtrim(distinct, _STOPS))
-        parted = pc.replace_substring_regex(pc.ascii_lower(distinct), f"[{_STOPS}]+", r" \0")
+        parted = pc.replace_substring_regex(pc.ascii_lower(distinct), f"([a-zß-öø-ÿ])([{_STOPS}])", r"\1 \2")
         words_of_runs, words = split_words(pc.if_else(plain, parted, distinct))
         return runs.expand(words_of_runs.expand(self._look_up(words)))
 
