@@ -43,8 +43,8 @@ def make_examples(background: list[str], n_examples: int, seed: int) -> list[tup
     words = words or ["and", "so", "on."]
     examples = []
     for number in range(n_examples):
-        first = number * WORDS_PER_PASSAGE
-        parts = [(words[place % len(words)], None, "") for place in range(first, first + WORDS_PER_PASSAGE)]
+        first, style = number * WORDS_PER_PASSAGE, chance.choices([str, str.title, str.upper], [96, 2, 2])[0]
+        parts = [(style(words[place % len(words)]), None, "") for place in range(first, first + WORDS_PER_PASSAGE)]
         for phrases in (CUES, DECOYS):
             kind = chance.choice(["name", *CUES])
             for phrase, mention in _mentions(chance, kind, phrases):
@@ -56,7 +56,7 @@ def make_examples(background: list[str], n_examples: int, seed: int) -> list[tup
 def _mentions(chance: random.Random, kind: str, phrases: dict[str, str]) -> list[tuple[str, str]]:
     phrase = chance.choice(phrases[kind].split("|")).strip()
     if kind == "name":
-        short = _made_up_word(chance)
+        short = _made_up_word(chance).upper() if chance.random() < 0.15 else _made_up_word(chance)
         given = chance.choice(["", _made_up_word(chance), chance.choice(GIVEN_NAMES) if phrases is CUES else short])
         full = f"{given} {short}".strip()
         if given in GIVEN_NAMES and chance.random() < 0.5:
