@@ -45,3 +45,22 @@ def awkward_dir(tmp_path_factory):
 def data_dir(request):
     """Each test that takes this runs on the sample tables and on hand-made awkward ones."""
     return request.getfixturevalue(request.param)
+
+
+@pytest.fixture
+def executed_plans(spark):
+    """Run a job and give the final physical plans of all its actions, also those before checkpoints and writes."""
+    history = spark._jsparkSession.sharedState().statusStore()
+
+    def executions():
+        spark.sparkContext._jsc.sc().listenerBus().waitUntilEmpty()
+        return history.executionsList()
+
+    def run(job):
+        spark.range(1).collect()
+        before = executions().last().executionId()
+        job().write.format("noop").mode("overwrite").save()
+        found = [history.execution(number) for number in range(before + 1, executions().last().executionId() + 1)]
+        return "\n".join(execution.get().physicalPlanDescription() for execution in found if execution.isDefined())
+
+    return run
