@@ -21,6 +21,10 @@ class ModelNotFoundError(JobError):
     """There is no frozen model at the given place."""
 
 
+class ModelIntegrityError(JobError):
+    """A model is not the one that its record or its registered version describes."""
+
+
 class InconsistentReportsError(JobError):
     """A released monitoring document differs from its regenerated copy."""
 

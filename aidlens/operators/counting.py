@@ -9,6 +9,7 @@ from aidlens.sources.workspace import checkpoint_counted
 
 # At most this many keys are broadcast. Any other key then has at most 1/100,000 of the rows.
 BROADCAST_KEYS = 100_000
+COPIES_PER_CHUNK = 1024
 
 
 def value_counts(rows: DataFrame, columns: Sequence[str], by: Sequence[str] = ()) -> DataFrame:
@@ -34,14 +35,32 @@ def repeated_keys(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     return rows.groupBy(*keys).agg(F.count("*").alias("copies")).where(F.col("copies") > 1)
 
 
-def repeated_rows(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """All rows whose keys, none of them null, occur more than once."""
-    return _join_copies(rows, list(keys), "inner").drop("copies")
+def with_copies(rows: DataFrame, keys: list[str], repeated: tuple[DataFrame, int] | None = None) -> DataFrame:
+    """Add `copies`, the number of rows that share a row's keys; rows with a null key count as single.
+
+    A window would pull all rows of a key into one task. Instead the counts of the most repeated keys are broadcast,
+    and only if more keys repeat do the remaining rows meet theirs in a shuffle. `repeated` can supply the stored
+    `repeated_keys` with a bound on their number.
+    """
+    counts, n_repeated = repeated or checkpoint_counted(repeated_keys(rows, keys))
+    if n_repeated <= BROADCAST_KEYS:
+        return rows.join(F.broadcast(counts), keys, "left").fillna({"copies": 1})
+
+    # No more than `BROADCAST_KEYS` keys can each have over that fraction of all copies.
+    all_copies = counts.agg(F.sum("copies")).first()[0] or 0
+    heaviest = F.broadcast(counts.where(F.col("copies") > all_copies / BROADCAST_KEYS))
+    others = rows.join(heaviest, keys, "left_anti").join(counts, keys, "left")
+    return rows.join(heaviest, keys).unionByName(others).fillna({"copies": 1})
 
 
-def with_copies(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Add `copies`, the number of rows that share a row's keys; rows with a null key count as single."""
-    return _join_copies(rows, list(keys), "left").fillna({"copies": 1})
+def repeat_rows(counted: DataFrame) -> DataFrame:
+    """Each row `copies` times, numbered by `copy` from 0. Many copies of one row are made by many tasks."""
+    firsts = F.sequence(F.lit(0), F.col("copies") - 1, F.lit(COPIES_PER_CHUNK))
+    chunks = counted.withColumn("copy", F.explode(firsts))
+    further = chunks.where((F.col("copies") > COPIES_PER_CHUNK) & (F.col("copy") > 0)).repartition("copies", "copy")
+    chunks = counted.withColumn("copy", F.lit(0).cast("long")).unionByName(further)
+    last = F.least(F.col("copy") + COPIES_PER_CHUNK, F.col("copies")) - 1
+    return chunks.withColumn("copy", F.explode(F.sequence("copy", last))).drop("copies")
 
 
 def ranked_rows(rows: DataFrame, by: Sequence[str], order: Sequence[Column | str], n: int) -> DataFrame:
@@ -53,20 +72,3 @@ def ranked_rows(rows: DataFrame, by: Sequence[str], order: Sequence[Column | str
 def first_rows(rows: DataFrame, by: Sequence[str], order: Sequence[Column | str], n: int = 1) -> DataFrame:
     """Like `ranked_rows`, without the rank."""
     return ranked_rows(rows, by, order, n).drop("rank")
-
-
-def _join_copies(rows: DataFrame, keys: list[str], how: str) -> DataFrame:
-    """Join the rows to their `repeated_keys`.
-
-    A window would pull all rows of a key into one task. Instead the counts of the most repeated keys are
-    broadcast, and only if more keys repeat do the remaining rows meet theirs in a shuffle.
-    """
-    repeated, n_repeated = checkpoint_counted(repeated_keys(rows, keys))
-    if n_repeated <= BROADCAST_KEYS:
-        return rows.join(F.broadcast(repeated), keys, how)
-
-    # No more than `BROADCAST_KEYS` keys can each have over that fraction of all copies.
-    all_copies = repeated.agg(F.sum("copies")).first()[0]
-    heaviest = F.broadcast(repeated.where(F.col("copies") > all_copies / BROADCAST_KEYS))
-    others = rows.join(heaviest, keys, "left_anti").join(repeated, keys, how)
-    return rows.join(heaviest, keys).unionByName(others)

@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from aidlens.operators.counting import with_copies
@@ -16,13 +16,20 @@ def file_checksums(files: DataFrame) -> DataFrame:
 
 
 def fingerprints(rows: DataFrame, by: Sequence[str] = ()) -> DataFrame:
-    """Per group, `n_rows` and a `fingerprint` of which rows occur how often, in whatever order or files.
+    """Per group, `n_rows` and the `fingerprint` of its rows."""
+    return rows.groupBy(*by).agg(F.count("*").alias("n_rows"), fingerprint(rows.columns).alias("fingerprint"))
 
-    Two independent 64-bit hashes of each row are summed exactly, so equal rows do not cancel out. Spark's
-    hash skips nulls, hence every value comes with a flag that says whether it is there.
+
+def fingerprint(columns: Sequence[str]) -> Column:
+    """Aggregate: a digest of which rows occur how often, in whatever order or files.
+
+    Two independent 64-bit hashes of each row are summed exactly, so equal rows do not cancel out.
     """
-    columns = sorted(rows.columns)
-    cells = ", ".join(f"isnull(`{name}`), `{name}`" for name in columns)
-    sums = [F.expr(f"sum(cast(xxhash64({seed}, {cells}) as decimal(28, 0)))") for seed in (1, 2)]
-    summary = F.concat_ws(":", F.lit(",".join(columns)), F.count("*"), *sums)
-    return rows.groupBy(*by).agg(F.count("*").alias("n_rows"), F.sha2(summary, 256).alias("fingerprint"))
+    sums = [F.sum(row_hash(columns, seed).cast("decimal(28, 0)")) for seed in (1, 2)]
+    return F.sha2(F.concat_ws(":", F.lit(",".join(sorted(columns))), F.count("*"), *sums), 256)
+
+
+def row_hash(columns: Sequence[str], seed: int) -> Column:
+    """A 64-bit hash of a row. Spark's own skips nulls, hence every value comes with a flag for its presence."""
+    cells = ", ".join(f"isnull(`{name}`), `{name}`" for name in sorted(columns))
+    return F.expr(f"xxhash64({seed}, {cells})")

@@ -1,7 +1,23 @@
 """Single files and folders on whichever file system Spark is set up to reach."""
 
+import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from typing import NamedTuple
+
 from pyspark.sql import SparkSession
 
+from aidlens.errors import DataContractError
+
+
+class StoredFile(NamedTuple):
+    """A file's full `path`, its `name` below the folder that was listed, its bytes and its time in milliseconds."""
+
+    path: str
+    name: str
+    size: int
+    modified: int
+
 
 def _locate(spark: SparkSession, path: str):
     context = spark.sparkContext
@@ -21,6 +37,48 @@ def uri_of(spark: SparkSession, path: str) -> str:
     return file_system.makeQualified(location).toUri().toASCIIString()
 
 
+def list_names(spark: SparkSession, folder: str) -> list[str]:
+    """What lies directly in a folder; nothing if there is no such folder."""
+    file_system, location = _locate(spark, folder)
+    entries = file_system.listStatus(location) if file_system.exists(location) else []
+    return sorted(entry.getPath().getName() for entry in entries)
+
+
+def list_files(spark: SparkSession, path: str) -> list[StoredFile]:
+    """The file at a path, or all below it, including the empty ones that Spark's readers pass over.
+
+    As for those readers, names that begin with '.' or '_' are not data.
+    """
+    file_system, location = _locate(spark, path)
+    if not file_system.exists(location):
+        raise DataContractError(f"there is nothing at {path}")
+    root, files = file_system.makeQualified(location), []
+    folders, prefix = [root], root.toString()
+    while folders:
+        for entry in file_system.listStatus(folders.pop()):
+            full = entry.getPath().toString()
+            if full.rpartition("/")[2].startswith((".", "_")):
+                continue
+            if entry.isDirectory():
+                folders.append(entry.getPath())
+            else:
+                name = full.removeprefix(prefix).lstrip("/")
+                files.append(StoredFile(full, name, entry.getLen(), entry.getModificationTime()))
+    return sorted(files)
+
+
+@contextmanager
+def temporary_folder(spark: SparkSession, parent: str) -> Iterator[str]:
+    """Make a folder of a new name under `parent`, and remove it with its contents when the block ends."""
+    path = f"{parent}/temporary-{uuid.uuid4().hex}"
+    file_system, location = _locate(spark, path)
+    file_system.mkdirs(location)
+    try:
+        yield path
+    finally:
+        file_system.delete(location, True)
+
+
 def write_text(spark: SparkSession, path: str, text: str) -> None:
     """Store a short text as one UTF-8 file."""
     file_system, location = _locate(spark, path)

@@ -2,28 +2,47 @@
 
 import json
 import logging
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame, DataFrameWriter, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameWriter, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from aidlens.domain import YEAR
-from aidlens.sources.filesystem import exists, write_text
-from aidlens.sources.tables import no_rows
-from aidlens.sources.workspace import collect_bounded, new_folder
+from aidlens.errors import LayerIntegrityError
+from aidlens.operators.counting import broadcast_if_few
+from aidlens.sources.filesystem import exists, list_names, write_text
+from aidlens.sources.tables import for_years, no_rows
+from aidlens.sources.workspace import checkpoint_counted, collect_bounded, new_folder
 
 logger = logging.getLogger(__name__)
 
 MAX_PARTITIONS = 100_000
+PART = "part"
+IDS_PER_PART = 256
 
 
-def partition_values(rows: DataFrame, column: str) -> list:
+def partition_values(rows: DataFrame, column: Column | str) -> list:
     """The years or days that occur in a partition column."""
     found = collect_bounded(rows.select(column).distinct(), MAX_PARTITIONS, f"values of {column}")
     return [row[0] for row in found]
 
 
+def folder_of(levels: Sequence[str]) -> Column:
+    """A row's folder within a table that is partitioned by these columns."""
+    return F.concat_ws("/", *[F.concat(F.lit(f"{level}="), level) for level in levels])
+
+
+def _part_name(scope: DataFrame, ids: list[str], ids_per_part: int) -> Column:
+    """A digest of the year's ids in this run, so that an exact rerun reuses its folders, and a bucket of the id."""
+    year, digest = F.col(YEAR) if YEAR in scope.columns else F.lit(0), F.xxhash64(*ids)
+    per_year = scope.distinct().groupBy(year.alias(YEAR)).agg(F.hex(F.bit_xor(digest)), F.count("*"))
+    name = F.when(F.lit(False), "")
+    for value, run, n_ids in collect_bounded(per_year, MAX_PARTITIONS, "years"):
+        name = name.when(year == value, F.concat(F.lit(f"{run}_"), F.pmod(digest, F.lit(-(-n_ids // ids_per_part)))))
+    return name
+
+
 class OutputFolder:
     """The named outputs of a job. Writing a name again replaces what an earlier run stored under it."""
 
@@ -41,10 +60,14 @@ class OutputFolder:
         """Whether an output has been written."""
         return exists(self.spark, self.path(name))
 
+    def has_files(self, name: str) -> bool:
+        """Whether a table has more than the marks that a write of no rows leaves."""
+        return any(not entry.startswith((".", "_")) for entry in list_names(self.spark, self.path(name)))
+
     def read_table(self, name: str, schema: StructType | None = None, file_format: str = "parquet") -> DataFrame:
         """A stored table; with its schema given, it may also be empty."""
         rows = self.spark.read.load(self.path(name), file_format, schema)
-        return rows if schema is None else rows.select(*schema.names)
+        return rows.drop(PART) if schema is None else rows.select(*schema.names)
 
     def write_table(self, name: str, rows: DataFrame, *partition_by: str) -> DataFrame:
         """Store a whole Parquet table and return the stored copy."""
@@ -56,31 +79,60 @@ class OutputFolder:
         self._writer(rows, "dynamic").partitionBy(*partition_by).save(self.path(name), file_format)
 
     def replace_rows(
-        self, name: str, rows: DataFrame, scope: DataFrame, partition: str = YEAR, file_format: str = "parquet"
+        self,
+        name: str,
+        rows: DataFrame,
+        scope: DataFrame,
+        file_format: str = "parquet",
+        ids_per_part: int = IDS_PER_PART,
     ) -> DataFrame:
         """Put `rows` in the place of the stored rows that match `scope`, and return the whole table.
 
-        `scope` has the partition column and, to replace less than whole partitions, further key columns.
-        Partitions outside it are not touched; inside it, stored rows go even if no new row takes their place.
+        `scope` has the year, an id such as a delivery's, or both. Inside it, stored rows go even if no new row takes
+        their place. With an id, a year is stored in parts of about `ids_per_part` ids: new ids get new parts, and only
+        the parts that held a replaced id are rewritten. A stored table with other columns or folders is refused.
         """
-        schema = rows.schema
-        if not self.has(name):
-            self.write_partitions(name, rows, partition, file_format=file_format)
+        schema, ids = rows.schema, [column for column in scope.columns if column != YEAR]
+        levels = [YEAR] * (YEAR in scope.columns) + [PART] * bool(ids)
+        if ids:
+            rows = rows.withColumn(PART, _part_name(scope, ids, ids_per_part))
+        if not self.has_files(name):
+            self.write_partitions(name, rows, *levels, file_format=file_format)
             return self.read_table(name, schema, file_format)
 
-        touched = partition_values(scope, partition)
-        if scope.columns != [partition]:
-            neighbours = self.read_table(name, schema, file_format).where(F.col(partition).isin(touched))
-            rows = rows.unionByName(neighbours.join(scope.distinct(), scope.columns, "left_anti"))
-        written = Observation()
-        observed = rows.observe(written, F.collect_set(partition).alias("values"))
-        self.write_partitions(name, observed, partition, file_format=file_format)
-        nothing = no_rows(self.spark, schema).drop(partition)
-        for emptied in set(touched) - set(written.get["values"]):
-            if self.has(f"{name}/{partition}={emptied}"):
-                self.write_partitions(f"{name}/{partition}={emptied}", nothing, file_format=file_format)
+        self._refuse_other_layout(name, rows, levels, file_format)
+        if ids:
+            stored = self.read_table(name, rows.schema, file_format)
+            replaced = broadcast_if_few(*checkpoint_counted(scope.distinct()))
+            if YEAR in levels:
+                stored = for_years(stored, partition_values(scope, YEAR))
+            touched = partition_values(stored.join(replaced, scope.columns, "left_semi"), folder_of(levels))
+            neighbours = stored.where(folder_of(levels).isin(touched)).join(replaced, scope.columns, "left_anti")
+            rows = rows.unionByName(neighbours)
+        else:
+            touched = partition_values(scope, folder_of(levels))
+        self.replace_folders(name, rows, levels, touched, file_format)
         return self.read_table(name, schema, file_format)
 
+    def replace_folders(
+        self, name: str, rows: DataFrame, levels: Sequence[str], folders: Sequence[str], file_format: str = "parquet"
+    ) -> None:
+        """Like `write_partitions`, and empty those of the `folders` for which there is no row."""
+        written = Observation()
+        observed = rows.observe(written, F.collect_set(folder_of(levels)).alias("folders"))
+        self.write_partitions(name, observed, *levels, file_format=file_format)
+        nothing = no_rows(self.spark, rows.drop(*levels).schema)
+        for emptied in set(folders) - set(written.get["folders"]):
+            if self.has(f"{name}/{emptied}"):
+                self.write_partitions(f"{name}/{emptied}", nothing, file_format=file_format)
+
+    def _refuse_other_layout(self, name: str, rows: DataFrame, levels: list[str], file_format: str) -> None:
+        """Rows that another kind of job stored could not be matched, and would stay beside their replacements."""
+        in_folders = self.spark.read.text(self.path(name)).columns[1:]
+        columns = self.spark.read.parquet(self.path(name)).columns if file_format == "parquet" else rows.columns
+        if differing := {*columns} ^ {*rows.columns} | {*in_folders} ^ {*levels}:
+            raise LayerIntegrityError(f"{self.path(name)} is laid out for another job: see {sorted(differing)}")
+
     def write_json(self, name: str, documents: DataFrame, *partition_by: str) -> None:
         """Store one JSON document per row and line."""
         self.write_partitions(name, documents, *partition_by, file_format="json")

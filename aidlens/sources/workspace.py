@@ -2,11 +2,14 @@
 
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, Observation, Row, SparkSession
 from pyspark.sql import functions as F
 
 from aidlens.errors import JobError, SizeLimitError
+from aidlens.sources.filesystem import temporary_folder
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
@@ -43,11 +46,21 @@ def checkpoint_counted(rows: DataFrame) -> tuple[DataFrame, int]:
     return stored, observed.get["n"]
 
 
-def working_table(rows: DataFrame, *partition_by: str) -> DataFrame:
+def working_table(rows: DataFrame) -> DataFrame:
     """Like `checkpoint`, but as Parquet: for wide rows of which each later use reads only a part."""
-    path = new_folder(rows.sparkSession, "working")
-    rows.write.partitionBy(*partition_by).parquet(path)
-    return rows.sparkSession.read.schema(rows.schema).parquet(path).select(*rows.columns)
+    return _stored(rows, new_folder(rows.sparkSession, "working"))
+
+
+@contextmanager
+def temporary_table(rows: DataFrame) -> Iterator[DataFrame]:
+    """A `working_table` that is removed when the block ends, so nothing that outlives the block may depend on it."""
+    with temporary_folder(rows.sparkSession, shared_folder(rows.sparkSession)) as folder:
+        yield _stored(rows, f"{folder}/rows")
+
+
+def _stored(rows: DataFrame, path: str) -> DataFrame:
+    rows.write.parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
 def collect_bounded(rows: DataFrame, limit: int, what: str) -> list[Row]:
