@@ -6,8 +6,9 @@ from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import asdict, dataclass
 from typing import NamedTuple
 
+from pyspark.ml.feature import OneHotEncoder, VectorAssembler
 from pyspark.ml.functions import array_to_vector
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from aidlens.domain import (
@@ -24,10 +25,10 @@ from aidlens.domain import (
     YEAR,
 )
 from aidlens.errors import LeakageError
-from aidlens.functions.expressions import first_match
+from aidlens.functions.expressions import LIST_SEPARATOR, first_match
 from aidlens.functions.text import number_label
 from aidlens.operators.layers import ANALYSIS_COLUMNS
-from aidlens.sources.workspace import collect_bounded
+from aidlens.sources.workspace import checkpoint, collect_bounded
 
 NUMBERS = (*CONTINUOUS, *ORDINAL)
 RARE_CATEGORY = "-999"
@@ -39,7 +40,9 @@ FORBIDDEN_FEATURES = frozenset(
     {KEY, "case_id", YEAR, *ANALYSIS_COLUMNS, OUTCOME, RAW_OUTCOME, "codes", "tiene_valido", "solo_desconocido"}
     | {"beneficio_beca_fscu", "tipo_alumno", "quintil_ingreso", "decil_dfe"}
 )
-MAX_CATEGORIES = 10_000
+# Every category that remains after pooling is a feature, so this bounds the size of a model.
+MAX_CATEGORIES = 1_000_000
+DENSE_FEATURES = 64
 
 
 def refuse_forbidden(columns: Iterable[str]) -> None:
@@ -99,9 +102,15 @@ class FeatureCoding:
         """The learnt category of a nominal column, or null if the case has none."""
         label = (school_group if self.group_schools and name == "cod_depe" else category_label)(F.col(name))
         pooled = self.group_rare and name in GROUPABLE and RARE_CATEGORY in self.categories[name]
-        return F.when(label.isin(list(self.categories[name])), label).otherwise(RARE_CATEGORY if pooled else None)
+        is_learnt = F.array_contains(_labels(self.categories[name]), label)
+        return F.when(is_learnt, label).otherwise(RARE_CATEGORY if pooled else None)
 
-    def with_vector(self, cases: DataFrame, scale: bool) -> DataFrame:
+    @property
+    def is_wide(self) -> bool:
+        """Whether there are so many features that models are better off with sparse vectors."""
+        return len(self.feature_names) > DENSE_FEATURES
+
+    def with_vector(self, cases: DataFrame, scale: bool, sparse: bool = True) -> DataFrame:
         """Add `features`, an MLlib vector that carries the feature names; `scale` standardises grade and age."""
         numbers = [
             F.coalesce(self.number(name), F.lit(0.0))
@@ -109,15 +118,39 @@ class FeatureCoding:
             else F.coalesce(F.col(name).cast("double"), F.lit(self.fill_value(name)))
             for name in NUMBERS
         ]
+        attributes = [{"idx": position, "name": name} for position, name in enumerate(self.feature_names)]
+        metadata = {"ml_attr": {"num_attrs": len(attributes), "attrs": {"numeric": attributes}}}
+        if sparse:
+            vector = F.col("_all").alias("features", metadata=metadata)
+            return self._assembled(cases, numbers).select(*cases.columns, vector)
         labelled = cases.withColumns({f"_{name}": self.category(name) for name in self.categories})
         indicators = [
             F.expr(f"double(_{name} <=> '{label}')") for name, learnt in self.categories.items() for label in learnt
         ]
-        attributes = [{"idx": position, "name": name} for position, name in enumerate(self.feature_names)]
-        metadata = {"ml_attr": {"num_attrs": len(attributes), "attrs": {"numeric": attributes}}}
         vector = array_to_vector(F.array(*numbers, *indicators)).alias("features", metadata=metadata)
         return labelled.select(*cases.columns, vector)
 
+    def _assembled(self, cases: DataFrame, numbers: list[Column]) -> DataFrame:
+        """One expression per column instead of one per category. A last, dropped position stands for no category."""
+        positions = {}
+        for name, learnt in self.categories.items():
+            found = F.nullif(F.array_position(_labels(learnt), self.category(name)), F.lit(0)) - 1
+            nominal = {"ml_attr": {"type": "nominal", "num_vals": len(learnt) + 1}}
+            if learnt:
+                positions[name] = F.coalesce(found, F.lit(len(learnt))).alias(f"_{name}", metadata=nominal)
+        indexed = cases.select("*", *[number.alias(f"_{name}") for name, number in zip(NUMBERS, numbers)])
+        inputs, outputs = [f"_{name}" for name in positions], [f"_{name}_set" for name in positions]
+        if positions:
+            indexed = indexed.select("*", *positions.values())
+            indexed = OneHotEncoder(inputCols=inputs, outputCols=outputs).fit(indexed).transform(indexed)
+        assembler = VectorAssembler(inputCols=[*(f"_{name}" for name in NUMBERS), *outputs], outputCol="_all")
+        return assembler.transform(indexed)
+
+
+def _labels(labels: Sequence[str]) -> Column:
+    """A constant array, sent to Spark as one text because each literal costs a call."""
+    return F.split(F.lit(LIST_SEPARATOR.join(labels)), f"[{LIST_SEPARATOR}]")
+
 
 class Moments(NamedTuple):
     """The count, sum and population variance of some numbers."""
@@ -149,19 +182,24 @@ class TrainingSummary:
     counts: Mapping[str, Sequence[Counter]]
 
     @classmethod
-    def of(cls, cases: DataFrame, nominal: Sequence[str] = NOMINAL) -> "TrainingSummary":
-        """Summarise the numbers and the given nominal columns in one scan."""
+    def of(cls, cases: DataFrame, nominal: Sequence[str] = NOMINAL, pool_rare: bool = False) -> "TrainingSummary":
+        """Summarise the numbers and the given nominal columns in one scan.
+
+        With `pool_rare`, which suits only codings that group rare categories, those are pooled before they are fetched.
+        """
         refuse_forbidden(nominal)
         value = F.col("value")
         groups = (
             cases.unpivot(OUTCOME, [*NUMBERS, *nominal], "name", "value")
             .groupBy("name", OUTCOME, F.when(~F.col("name").isin(*NUMBERS), value).alias("code"))
-            .agg(F.count("*"), F.count(value), F.sum(value), F.var_pop(value))
+            .agg(F.count("*").alias("n"), F.struct(F.count(value), F.sum(value), F.var_pop(value)).alias("moments"))
             .withColumn("code", category_label(F.col("code")))
         )
+        if pool_rare:
+            groups = _pool_rare(checkpoint(groups))
         moments = {name: [Moments(), Moments()] for name in NUMBERS}
         counts = {name: [Counter(), Counter()] for name in (*NUMBERS, *nominal)}
-        for name, outcome, label, n_cases, *numbers in collect_bounded(groups, 2 * MAX_CATEGORIES, "category counts"):
+        for name, outcome, label, n_cases, numbers in collect_bounded(groups, 2 * MAX_CATEGORIES, "category counts"):
             counts[name][outcome][label] = n_cases
             if name in NUMBERS and None not in numbers:
                 moments[name][outcome] = Moments(*numbers)
@@ -203,6 +241,17 @@ class TrainingSummary:
         return FeatureCoding(means, deviations, categories, group_schools, group_rare)
 
 
+def _pool_rare(groups: DataFrame) -> DataFrame:
+    """Merge the counts of rare codes. Known school types stay apart, as they may be frequent once grouped."""
+    name, code = F.col("name"), F.col("code")
+    n_cases = groups.where(name == NUMBERS[0]).agg(F.sum("n")).scalar()
+    is_school = (name == "cod_depe") & code.isin([str(kind) for kinds in SCHOOL_GROUPS.values() for kind in kinds])
+    totalled = groups.withColumn("total", F.sum("n").over(Window.partitionBy("name", "code")))
+    is_rare = name.isin(*GROUPABLE) & ~is_school & (100 * F.col("total") < RARE_PERCENT * n_cases)
+    pooled = totalled.withColumn("code", F.when(is_rare, RARE_CATEGORY).otherwise(code))
+    return pooled.groupBy("name", OUTCOME, "code").agg(F.sum("n"), F.any_value("moments"))
+
+
 def rare_category_mapping(cases: DataFrame, training_year: int, applied_year: int) -> DataFrame:
     """Every groupable category of two years, its cases in each, and what the training year maps it to."""
     year = F.col(YEAR)

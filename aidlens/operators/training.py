@@ -1,7 +1,8 @@
 """Fitting the benefit models with MLlib.
 
 The predictors are a few codes and two whole numbers, so there are far fewer distinct profiles than cases. The
-cases are reduced to weighted profiles once, and all the passes of all the fits then run on those.
+cases are reduced to weighted profiles once. The single tree and the logistic regression are fitted on those, which
+is exact; a forest resamples cases, so it gets a row for each.
 """
 
 import math
@@ -20,13 +21,16 @@ from pyspark.sql import functions as F
 from aidlens.domain import CONTINUOUS, NOMINAL, SEED
 from aidlens.errors import DataContractError
 from aidlens.functions.expressions import record
+from aidlens.operators.counting import repeat_rows
 from aidlens.operators.evaluation import count_outcomes, merge_counts
 from aidlens.operators.features import NUMBERS, FeatureCoding, Moments, TrainingSummary, refuse_forbidden
+from aidlens.operators.lineage import row_hash
 from aidlens.session import run_concurrently
+from aidlens.sources.filesystem import temporary_folder
 from aidlens.sources.tables import spread
-from aidlens.sources.workspace import checkpoint, checkpoint_counted, new_folder
+from aidlens.sources.workspace import checkpoint, checkpoint_counted, shared_folder
 
-PROFILES_PER_TASK, MIN_TASKS = 50_000, 2
+EXAMPLES_PER_TASK, MIN_TASKS = 50_000, 2
 # Between two passes over the data, MLlib works through all open nodes on one thread while the executors wait. A
 # forest is therefore grown as groves of this many trees, whose fits run side by side and fill each other's pauses.
 TREES_PER_GROVE = 40
@@ -38,7 +42,10 @@ VARIANCE_SMOOTHING = 1e-9
 
 @dataclass(frozen=True)
 class TreeSettings:
-    """The shape of a forest. A single tree sees all cases and all features."""
+    """The shape of a forest. A single tree sees all cases and all features.
+
+    A forest is grown from all training cases, unless `max_cases` bounds it to a random sample of about that many.
+    """
 
     n_trees: int
     max_depth: int
@@ -46,6 +53,7 @@ class TreeSettings:
     balanced: bool = False
     max_bins: int = 128
     seed: int = SEED
+    max_cases: int | None = None
 
 
 SINGLE_TREE = TreeSettings(n_trees=1, max_depth=10, min_leaf_cases=20, max_bins=512)
@@ -77,25 +85,34 @@ class TrainingSet:
         """The number of training cases."""
         return sum(self.summary.class_sizes)
 
-    def examples(self, coding: FeatureCoding, scale: bool, parts: int = 1) -> DataFrame:
-        """Rows of `features`, `label` and `weight`; equal cases are shared out over at most `parts` rows.
-
-        Where a row lies depends only on the data, so a seeded fit is the same for any input layout or cluster.
-        """
+    def weighted_examples(self, coding: FeatureCoding, scale: bool, parts: int = 1) -> DataFrame:
+        """Rows of `features`, `label` and `weight`; equal cases are shared out over at most `parts` rows."""
+        rows = self._counted(coding).selectExpr("*", f"explode(sequence(0, least(n, {parts}) - 1)) as copy")
+        weighted = rows.withColumn("weight", F.expr(f"double(n div {parts} + int(copy < n % {parts}))"))
+        return _as_examples(weighted, min(self.n_cases, parts * self.n_profiles), coding, scale)
+
+    def case_examples(self, coding: FeatureCoding, max_cases: int | None, seed: int) -> DataFrame:
+        """Like `weighted_examples`, with one row of weight 1 per case, or per case of a sample of about `max_cases`."""
+        share = min(1.0, (max_cases or math.inf) / max(self.n_cases, 1))
+        chance = F.shiftrightunsigned(row_hash([*coding.variables, "label"], seed), 40) / 2.0**24
+        sampled = self._counted(coding).withColumn("copies", F.floor(F.col("n") * share + chance)).where("copies > 0")
+        return _as_examples(repeat_rows(sampled).withColumn("weight", F.lit(1.0)), share * self.n_cases, coding, False)
+
+    def _counted(self, coding: FeatureCoding) -> DataFrame:
+        """The `n` cases of each profile and `label`."""
         if not self.n_cases:
             raise DataContractError("there are no cases to train on")
         sides = F.array(record(label=0.0, n=F.col("negatives")), record(label=1.0, n=F.col("positives")))
-        identity = [*coding.variables, "label", "part"]
-        rows = (
-            merge_counts(self.profiles, coding.variables)
-            .select(*coding.variables, F.inline(sides))
-            .where("n > 0")
-            .selectExpr("*", f"explode(sequence(0, least(n, {parts}) - 1)) as part")
-            .selectExpr(*identity, f"double(n div {parts} + int(part < n % {parts})) as weight")
-            .repartition(max(MIN_TASKS, math.ceil(self.n_profiles / PROFILES_PER_TASK)), *identity)
-            .sortWithinPartitions(*identity)
-        )
-        return checkpoint(coding.with_vector(rows, scale).select("features", "label", "weight"))
+        return merge_counts(self.profiles, coding.variables).select(*coding.variables, F.inline(sides)).where("n > 0")
+
+
+def _as_examples(rows: DataFrame, n_rows: float, coding: FeatureCoding, scale: bool) -> DataFrame:
+    """Where a row lies depends only on the data, so a seeded fit is the same for any input layout or cluster."""
+    identity = [*coding.variables, "label", "copy"]
+    n_tasks = max(MIN_TASKS, math.ceil(n_rows / EXAMPLES_PER_TASK))
+    placed = rows.repartition(n_tasks, *identity).sortWithinPartitions(*identity)
+    vectors = coding.with_vector(placed, scale, coding.is_wide)
+    return checkpoint(vectors.select("features", "label", "weight"))
 
 
 class Model(Protocol):
@@ -114,34 +131,31 @@ class TreeModel:
 
     def score(self, cases: DataFrame) -> DataFrame:
         """Add `probability`: the mean, over the trees, of the share of outcome 1 in the case's leaf."""
-        estimates = PipelineModel(list(self.groves)).transform(self.coding.with_vector(cases, scale=False))
+        vectors = self.coding.with_vector(cases, scale=False, sparse=self.coding.is_wide)
+        estimates = PipelineModel(list(self.groves)).transform(vectors)
         sizes = {grove.getPredictionCol(): grove.getNumTrees for grove in self.groves}
         mean = sum(F.col(estimate) * n_trees for estimate, n_trees in sizes.items()) / sum(sizes.values())
         return estimates.select(*cases.columns, mean.alias("probability"))
 
     def nodes(self, spark: SparkSession) -> DataFrame:
         """The forest as the table of nodes that `FrozenModel` loads."""
-        saved = new_folder(spark, "forest")
-        folders = [f"{saved}/grove={number}" for number in range(len(self.groves))]
-        run_concurrently(spark, *[partial(grove.save, folder) for grove, folder in zip(self.groves, folders)])
+        with temporary_folder(spark, shared_folder(spark)) as saved:
+            folders = [f"{saved}/grove={number}" for number in range(len(self.groves))]
+            run_concurrently(spark, *[partial(grove.save, folder) for grove, folder in zip(self.groves, folders)])
+            trees = checkpoint(spark.read.option("basePath", saved).parquet(*[f"{folder}/data" for folder in folders]))
         is_split, index = F.col("leftChild") >= 0, F.col("split.featureIndex")
         threshold = F.when(is_split, F.col("split.leftCategoriesOrThreshold")[0]).otherwise(0.0)
         fill_value = F.get(F.lit([self.coding.fill_value(name) for name in NUMBERS]), index)
-        return (
-            spark.read.option("basePath", saved)
-            .parquet(*[f"{folder}/data" for folder in folders])
-            .select("grove", "treeID", "nodeData.*")
-            .select(
-                (F.col("grove") * TREES_PER_GROVE + F.col("treeID")).cast("bigint").alias("tree_no"),
-                F.col("id").cast("bigint").alias("node_no"),
-                F.col("leftChild").cast("bigint").alias("left_no"),
-                F.col("rightChild").cast("bigint").alias("right_no"),
-                F.when(is_split, F.lit(self.coding.feature_names)[index]).otherwise("").alias("feature"),
-                threshold.alias("threshold"),
-                (is_split & (F.coalesce(fill_value, F.lit(0.0)) <= threshold)).alias("missing_left"),
-                F.col("impurityStats")[0].alias("cover"),
-                F.col("prediction").alias("p1"),
-            )
+        return trees.select("grove", "treeID", "nodeData.*").select(
+            (F.col("grove") * TREES_PER_GROVE + F.col("treeID")).cast("bigint").alias("tree_no"),
+            F.col("id").cast("bigint").alias("node_no"),
+            F.col("leftChild").cast("bigint").alias("left_no"),
+            F.col("rightChild").cast("bigint").alias("right_no"),
+            F.when(is_split, F.lit(self.coding.feature_names)[index]).otherwise("").alias("feature"),
+            threshold.alias("threshold"),
+            (is_split & (F.coalesce(fill_value, F.lit(0.0)) <= threshold)).alias("missing_left"),
+            F.col("impurityStats")[0].alias("cover"),
+            F.col("prediction").alias("p1"),
         )
 
 
@@ -190,11 +204,14 @@ def fit_trees(training: TrainingSet, coding: FeatureCoding, settings: TreeSettin
     It is grown as a regression on the 0/1 outcome. That makes the same splits as Gini impurity, whereas
     MLlib's classifier merges sibling leaves that favour the same class and so loses their probabilities.
 
-    Equal cases fill at most `min_leaf_cases` weighted rows. A leaf has that many rows exactly if it has that
-    many cases, and the training set stops growing with the data; the bootstrap draws whole rows.
+    For a single tree, equal cases fill at most `min_leaf_cases` weighted rows: a leaf has that many rows exactly
+    if it has that many cases.
     """
     is_forest = settings.n_trees > 1
-    examples = training.examples(coding, scale=False, parts=settings.min_leaf_cases)
+    if is_forest:
+        examples = training.case_examples(coding, settings.max_cases, settings.seed)
+    else:
+        examples = training.weighted_examples(coding, scale=False, parts=settings.min_leaf_cases)
     if settings.balanced and all(training.summary.class_sizes):
         # Binary fractions add up exactly in any order, so the trees do not depend on which task ends first.
         weights = [round(2**15 * training.n_cases / size) / 2**16 for size in training.summary.class_sizes]
@@ -226,7 +243,7 @@ def fit_logistic(training: TrainingSet, coding: FeatureCoding) -> LogisticModel:
     estimator = LogisticRegression(
         weightCol="weight", regParam=1 / training.n_cases, standardization=False, maxIter=LOGISTIC_ITERATIONS
     )
-    fitted = estimator.fit(training.examples(coding, scale=True))
+    fitted = estimator.fit(training.weighted_examples(coding, scale=True))
     coefficients = dict(zip(coding.feature_names, fitted.coefficients.toArray().tolist()))
     fills = {name: 0.0 if name in CONTINUOUS else coding.fill_value(name) for name in NUMBERS}
     terms = [F.coalesce(coding.number(name), F.lit(fills[name])) * coefficients[name.upper()] for name in NUMBERS]

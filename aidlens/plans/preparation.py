@@ -82,10 +82,10 @@ def training_matrix_prepare(
     """Learn scaling, school groups, rare categories and indicators on one year, and encode all cases with them.
 
     Writes `feature_coding.json`, with what was learnt and the feature names, and `feature_vectors`, with one
-    MLlib vector per case in which a null number is replaced by the training mean.
+    sparse MLlib vector per case in which a null number is replaced by the training mean.
     """
     out = OutputFolder(spark, output_dir, "training_matrix_prepare")
-    summary = TrainingSummary.of(development_cases(spark, data_dir, year), nominal)
+    summary = TrainingSummary.of(development_cases(spark, data_dir, year), nominal, pool_rare=True)
     coding = summary.coding(nominal, group_schools=True, group_rare=True)
     cases = read_table(spark, data_dir, "labelled_cases")
     out.write_document("feature_coding.json", {"coding": coding.to_document(), "features": coding.feature_names})

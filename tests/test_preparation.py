@@ -4,7 +4,7 @@ import numpy as np
 import pytest
 
 from aidlens.errors import LeakageError
-from aidlens.operators import plausibility, sampling
+from aidlens.operators import features, plausibility, sampling
 from aidlens.operators.features import FeatureCoding, apply_category_mapping
 from aidlens.plans import drift_sql, exploration, preparation
 from aidlens.sources.tables import read_table
@@ -107,6 +107,21 @@ def test_vectors_and_saved_coding_agree_with_the_matrix(spark, awkward_dir, tmp_
     assert dict(again.select("case_id", "features").collect()) == vectors
 
 
+def test_any_number_of_stray_codes_is_pooled_and_vectors_are_sparse(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(features, "MAX_CATEGORIES", 1000)
+    shared = {"anio": 2024, "nem": 500, "edad": 19, "quintil_se4": 1, "genero": 1, "obtuvo_beneficio": 1}
+    cases = [
+        {**shared, "case_id": n, "nacionalidad": n * (n <= 22_000), "cod_depe": n % 250, "etnia": n % 500}
+        for n in range(30_000)
+    ]
+    matrix = preparation.training_matrix_prepare(spark, write_table(tmp_path, "labelled_cases", cases), str(tmp_path))
+    rows = keyed(matrix.where("case_id in (1, 29999)"), "case_id")
+    assert rows[1]["indicators"] == "COD_DEPE_PUBLICO_MUNICIPAL|GENERO_1|NACIONALIDAD_-999|ETNIA_1"
+    assert rows[29_999]["indicators"] == "COD_DEPE_DESCONOCIDO|GENERO_1|NACIONALIDAD_0|ETNIA_499"
+    vector = spark.read.parquet(f"{tmp_path}/feature_vectors").first().features
+    assert (vector.size, len(vector.values)) == (rows[1]["n_features"], 5) == (3 + 3 + 1 + 2 + 500, 5)
+
+
 @pytest.mark.parametrize("column", ["case_id", "MRUN", "nombre_comuna", "tiene_beca", "obtuvo_beneficio"])
 def test_keys_places_and_outcomes_are_not_features(spark, tiny_dir, column):
     with pytest.raises(LeakageError, match=column.lower()):

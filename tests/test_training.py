@@ -5,6 +5,7 @@ from dataclasses import replace
 import numpy as np
 import pytest
 
+from aidlens.domain import MODEL_VARIABLES
 from aidlens.operators.scoring import FrozenModel, load_forest
 from aidlens.operators.training import FINAL_FOREST, SINGLE_TREE, TrainingSet, fit_trees
 from aidlens.plans import preparation, training
@@ -109,6 +110,18 @@ def test_leaves_hold_enough_cases_and_their_true_share(spark, awkward_dir):
         assert probability == pytest.approx(outcomes(members).mean())
 
 
+@pytest.mark.parametrize(("min_leaf_cases", "max_cases"), [(1, None), (10, None), (10, 10_000)])
+def test_the_bootstrap_resamples_cases_however_many_share_a_profile(spark, min_leaf_cases, max_cases):
+    profile = [f"1 as {name}" for name in MODEL_VARIABLES]
+    training_set = TrainingSet.of(spark.range(1_000_000).selectExpr(*profile, "int(id % 10 = 0) as obtuvo_beneficio"))
+    settings = replace(QUICK_FOREST, balanced=False, min_leaf_cases=min_leaf_cases, max_cases=max_cases)
+    roots = fit_trees(training_set, training_set.summary.coding(), settings).nodes(spark).toPandas()
+    n_cases = max_cases or 1_000_000
+    assert roots.p1.mean() == pytest.approx(0.1, abs=0.002)
+    assert roots.p1.std() == pytest.approx((0.09 / n_cases) ** 0.5, rel=0.5)
+    assert roots.cover.to_numpy() == pytest.approx(n_cases, rel=0.05)
+
+
 def test_node_table_scores_like_the_fitted_forest_and_ignores_layout(spark, awkward_dir):
     cases = read_table(spark, awkward_dir, "labelled_cases")
     estimates = []
