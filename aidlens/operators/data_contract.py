@@ -23,6 +23,7 @@ REQUIRED_COLUMNS = {
     APPLICATIONS: (KEY, "proceso", "nem", "quintil_se4", "cod_depe", "genero", "nacionalidad"),
     ALLOCATIONS: (KEY, CODE_COLUMN),
 }
+CHECKED_COLUMNS = (*REQUIRED_COLUMNS[APPLICATIONS], CODE_COLUMN)
 YEARS_WITH_BIRTH_DATE = (2024, 2025)
 # Lowest and highest code. Numbers are truncated first, so 2.7 passes as 2.
 CODE_DOMAINS = {"quintil_se4": (1, 5), "cod_depe": (1, 6), "genero": (0, 2), "nacionalidad": (0, 2)}
