@@ -16,7 +16,7 @@ from aidlens.operators.scoring import FrozenModel, profile_counts
 from aidlens.operators.status import UNKNOWN, policy
 from aidlens.plans.drift import REGION, monitored_cases
 from aidlens.session import run_concurrently, session_setting
-from aidlens.sources.outputs import OutputFolder
+from aidlens.sources.outputs import PART, OutputFolder
 from aidlens.sources.reports import read_report_files
 from aidlens.sources.tables import constant_rows, for_years, read_table, spread
 from aidlens.sources.workspace import checkpoint
@@ -32,8 +32,8 @@ __all__ = [
 ]
 
 ARTEFACTS = "artefacts"
-# Artefacts are JSON lines in a few shards rather than one small file each; a rerun rewrites its runs' shards.
-ARTEFACT_SHARDS = 8
+# Artefacts are JSON lines in parts of this many rather than one small file each; a rerun rewrites its runs' parts.
+RUNS_PER_PART = 10_000
 
 
 def monitoring_artifact_build(
@@ -53,14 +53,13 @@ def monitoring_artifact_build(
     """
     out = OutputFolder(spark, output_dir, "monitoring_artifact_build")
     files = {("drift", RELEASED): drift_path, ("performance", RELEASED): performance_path}
-    runs = checkpoint(monitoring.merge_runs(_reports(spark, data_dir, files, model_version)))
-    sharded = runs.withColumn("shard", F.pmod(F.hash("run_id"), F.lit(ARTEFACT_SHARDS)))
-    documents = monitoring.artefacts(sharded.where("complete"), ["shard", "run_id"])
-    run_concurrently(
-        spark,
-        partial(out.replace_rows, ARTEFACTS, documents, sharded.select("shard", "run_id"), "shard", "json"),
-        partial(out.write_json, "reports/incomplete_runs", runs.where("not complete").select("run_id", "lacks")),
-    )
+    runs = checkpoint(monitoring.merge_runs(_given_reports(out, data_dir, files, model_version)))
+    outputs = {
+        ARTEFACTS: monitoring.artefacts(runs.where("complete"), ["run_id"]),
+        "reports/incomplete_runs": runs.where("not complete").select("run_id", "lacks"),
+    }
+    replace = partial(out.replace_rows, scope=runs.select("run_id"), file_format="json", ids_per_part=RUNS_PER_PART)
+    run_concurrently(spark, *[partial(replace, name, documents) for name, documents in outputs.items()])
     statuses = ["drift_status", "max_psi", "performance_status", "max_degradation", "overall_status"]
     return runs.select("run_id", "complete", "model_version", *statuses, F.array_size("alerts").alias("n_alerts"))
 
@@ -73,7 +72,7 @@ def read_artefacts(spark: SparkSession, output_dir: str) -> DataFrame:
     incomplete = spark.read.text(path).select(lacks.alias("lacks")).where(F.size("lacks") > 0).first()
     if incomplete:
         raise DataContractError(f"a monitoring artefact in {path} lacks {', '.join(incomplete.lacks)}")
-    return spark.read.json(path).drop("shard")
+    return spark.read.json(path).drop(PART)
 
 
 def monitoring_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -103,11 +102,12 @@ def monitoring_consistency_check(
 ) -> DataFrame:
     """Compare each released monitoring document with its regenerated copy by content, not by layout.
 
-    The documents come from `monitoring_reports`, or from the JSON files at the two paths. Writes both documents
-    of each differing pair to `reports/differences`. With `strict`, the job then fails unless all pairs are equal.
+    The documents come from `monitoring_reports`, or from the JSON files at the two paths, which are paired
+    by name. Writes both documents of each differing pair to `reports/differences`. With `strict`, the job then
+    fails unless there are pairs and all are equal.
     """
     out = OutputFolder(spark, output_dir, "monitoring_consistency_check")
-    reports = _reports(spark, data_dir, {("file", RELEASED): released_path, ("file", REBUILT): rebuilt_path})
+    reports = _given_reports(out, data_dir, {("file", RELEASED): released_path, ("file", REBUILT): rebuilt_path})
     different = F.col("status") == "different"
     only_if_different = {origin: F.when(different, F.col(origin)) for origin in (RELEASED, REBUILT)}
     with session_setting(spark, "spark.sql.variant.allowDuplicateKeys", "true"):
@@ -115,6 +115,8 @@ def monitoring_consistency_check(
     out.write_json("reports/differences", pairs.where(different))
     verdicts = pairs.drop(RELEASED, REBUILT)
     n_unequal = verdicts.where(F.col("status") != "equal").count() if strict else 0
+    if strict and verdicts.isEmpty():
+        raise InconsistentReportsError("there were no documents to compare")
     if n_unequal:
         raise InconsistentReportsError(f"{n_unequal} pairs are not equal; see {out.path('reports/differences')}")
     return verdicts
@@ -160,19 +162,25 @@ def regional_model_health(
     return _check_health(out, model, cases, [REGION], baseline_year, current_year)
 
 
-def _reports(
-    spark: SparkSession,
-    data_dir: str,
-    files: dict[tuple[str, str], str | None] | None = None,
-    model_version: str = UNKNOWN,
+def _reports(spark: SparkSession, data_dir: str) -> DataFrame:
+    return spread(read_table(spark, data_dir, "monitoring_reports"))
+
+
+def _given_reports(
+    out: OutputFolder, data_dir: str, files: dict[tuple[str, str], str | None], model_version: str = UNKNOWN
 ) -> DataFrame:
-    """The `monitoring_reports` table, unless `files` has a path for each of its two kinds and origins."""
-    if not files or not any(files.values()):
-        return spread(read_table(spark, data_dir, "monitoring_reports"))
+    """The `monitoring_reports` table, unless `files` has a path for each of its two kinds and origins.
+
+    In that case `reports/report_files` tells which run each file was taken for.
+    """
+    if not any(files.values()):
+        return _reports(out.spark, data_dir)
     if not all(files.values()):
         raise ValueError("give the paths of both sets of reports, or neither")
-    one, other = (read_report_files(spark, path, *label, model_version) for label, path in files.items())
-    return one.unionByName(other)
+    one, other = (read_report_files(out.spark, path, *label, model_version) for label, path in files.items())
+    reports = one.unionByName(other)
+    out.write_json("reports/report_files", reports.select("run_id", "kind", "origin", "path"))
+    return reports
 
 
 def _check_health(

@@ -1,17 +1,53 @@
 """Monitoring reports that are kept as JSON files rather than as rows of the `monitoring_reports` table."""
 
+import hashlib
+import re
+
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from aidlens.errors import DataContractError
 from aidlens.functions.expressions import named
+from aidlens.operators.counting import broadcast_if_few
+from aidlens.sources.filesystem import list_files
+
+_LISTING = pa.schema({"run_id": pa.int64(), "path": pa.string(), "size": pa.int64()})
 
 
 def read_report_files(spark: SparkSession, path: str, kind: str, origin: str, model_version: str) -> DataFrame:
-    """The files at a path as rows like those of `monitoring_reports`.
+    """Every file at a path, with its `path`, as a row like those of `monitoring_reports`; an empty one has body ''.
 
-    A folder of several runs has one file `<run_id>.json` for each. A report with any other name is run 0.
+    Files of different folders belong to the same run if `run_id_of` their names is equal. Two files of one run in
+    the same folder are refused.
     """
-    files = spark.read.text(path, wholetext=True).where(F.col("value") != "")
-    number = F.regexp_extract("_metadata.file_name", r"\A([0-9]+)\.json\z", 1).try_cast("bigint")
-    about = {"run_id": F.coalesce(number, F.lit(0)), "model_version": model_version, "origin": origin, "kind": kind}
-    return files.select(*named(about), F.col("value").alias("body"))
+    files = list_files(spark, path)
+    if any(file.size and _is_spark_part(file.name) for file in files):
+        files = [file for file in files if file.size or not _is_spark_part(file.name)]
+    runs = {}
+    for file in files:
+        if (other := runs.setdefault(run_id_of(file.name), file)) is not file:
+            raise DataContractError(f"{other.path} and {file.path} are reports of the same run")
+
+    entries = [{"run_id": run_id, **file._asdict()} for run_id, file in runs.items()]
+    listed = spark.createDataFrame(pa.Table.from_pylist(entries, _LISTING))
+    contents = spark.read.load(path, format="binaryFile", recursiveFileLookup=True)
+    filled = contents.join(broadcast_if_few(listed.where("size > 0"), len(runs)), "path")
+    about = {"model_version": model_version, "origin": origin, "kind": kind}
+    return filled.unionByName(listed.where("size = 0"), allowMissingColumns=True).select(
+        "run_id", *named(about), F.coalesce(F.col("content").cast("string"), F.lit("")).alias("body"), "path"
+    )
+
+
+def run_id_of(name: str) -> int:
+    """The number of `<number>.json`; 0 for a file given on its own or written by Spark; else a hash of the name."""
+    if number := re.fullmatch(r"([0-9]{1,18})\.json", name):
+        return int(number[1])
+    if not name or _is_spark_part(name):
+        return 0
+    return -1 - (int.from_bytes(hashlib.sha256(name.encode()).digest()[:8]) >> 1)
+
+
+def _is_spark_part(name: str) -> bool:
+    """Spark names its files at random, and may put an empty one beside the one with the report."""
+    return bool(re.match(r"part-[0-9]{5}-", name))

@@ -1,6 +1,8 @@
 """Drift and performance reports, monitoring artefacts, and the comparison of their copies."""
 
 import json
+from itertools import product
+from pathlib import Path
 
 import pytest
 
@@ -75,6 +77,28 @@ def test_strict_comparison_of_two_files(spark, tmp_path):
         monitoring.monitoring_consistency_check(spark, "", strict=True, **paths)
 
 
+def test_folders_are_paired_by_name_and_no_file_is_passed_over(spark, tmp_path):
+    paths = {"released_path": f"{tmp_path}/as released", "rebuilt_path": f"{tmp_path}/rebuilt"}
+
+    def add_and_check(files, strict):
+        for folder, (name, text) in product(paths.values(), files.items()):
+            Path(folder, name).write_text(text)
+        verdicts = monitoring.monitoring_consistency_check(spark, "", strict=strict, **paths)
+        return sorted(row["status"] for row in keyed(verdicts, "run_id").values())
+
+    for folder in paths.values():
+        Path(folder).mkdir()
+    with pytest.raises(InconsistentReportsError, match="no documents"):
+        add_and_check({}, strict=True)
+    named = {f"{month}.json": json.dumps({"month": month}) for month in ("jan", "feb", "7")}
+    assert add_and_check(named, strict=True) == ["equal"] * 3
+    with pytest.raises(InconsistentReportsError, match="1 pairs"):
+        add_and_check({"mar.json": ""}, strict=True)
+    assert add_and_check({}, strict=False) == ["equal"] * 3 + ["unreadable"]
+    with pytest.raises(DataContractError, match="same run"):
+        add_and_check({"007.json": "{}"}, strict=False)
+
+
 def test_rerun_replaces_a_runs_artefact_and_keeps_the_others(spark, tmp_path):
     out = str(tmp_path / "out")
     first = [report for run_id in range(12) for report in run_reports(run_id)]
