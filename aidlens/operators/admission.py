@@ -6,8 +6,9 @@ function can express it. The sequential part is kept small instead:
 1. Requests are counted per client, path and slot of one window's length. A refusal needs more than `limit`
    requests in two adjacent slots, so only slots with more than half of that, and their neighbours, matter.
 2. Each such slot is reduced, in parallel, to one packed row: its distinct instants and how many requests each has.
-3. A task streams through a client's packed rows and jumps from one admission to the next. It takes at most `limit`
-   steps per slot, so even for a gateway that sends a third of all requests its steps only grow with the time span.
+3. A slot without such requests restores the whole allowance, so a client's runs of adjacent slots are independent
+   and go to different tasks. A task streams through a run's packed rows and jumps from one admission to the next,
+   in at most `limit` steps per slot, so even for a gateway that never pauses its steps only grow with the time span.
 4. That walk reports the periods in which the allowance was used up, and every request looks itself up in those.
 """
 
@@ -18,7 +19,7 @@ from dataclasses import dataclass, field
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
@@ -35,6 +36,7 @@ REQUESTS_PER_PACK = 1_000_000
 
 CALLER = ["client_id", "url_path"]
 _SLOT = [*CALLER, "slot"]
+_RUN = [*CALLER, "run"]
 _PACK = [*CALLER, "pack_start"]
 _INSTANT = [*_PACK, "micros"]
 _ARRIVAL = ["micros", "request_id"]
@@ -107,27 +109,32 @@ def with_retry_after(requests: DataFrame, rule: RateLimit, requests_per_pack: in
 
 
 def _at_risk(slotted: DataFrame, rule: RateLimit, requests_per_pack: int) -> DataFrame:
-    """The requests in and next to busy slots, each with the start of its pack."""
-    slot, step = F.col("slot"), F.col("step")
+    """The requests in and next to busy slots, each with the start of its pack and its `run` of adjacent slots."""
+    slot, step, n_requests = F.col("slot"), F.col("step"), F.col("count")
     limited = slotted.where(F.col("url_path").isin(*rule.limits))
-    busy = limited.groupBy(_SLOT).count().where(F.col("count") > rule.limit() / 2)
+    reach = F.when(n_requests > rule.limit() / 2, F.lit([-1, 0, 1])).otherwise(F.lit([0]))
     slots, n_slots = checkpoint_counted(
-        busy.withColumn("step", F.explode(F.lit([-1, 0, 1])))
+        limited.groupBy(_SLOT)
+        .count()
+        .withColumn("step", F.explode(reach))
         .groupBy(*CALLER, (slot + step).alias("slot"))
-        .agg(F.bool_or((step == 0) & (F.col("count") > requests_per_pack)).alias("crowded"))
+        .agg(F.max(n_requests).alias("busiest"), F.max(F.when(step == 0, n_requests)).alias("own"))
+        .where((F.col("busiest") > rule.limit() / 2) & F.isnotnull("own"))
+        .withColumn("run", slot - F.row_number().over(Window.partitionBy(CALLER).orderBy(slot)))
+        .select(*_SLOT, "run", (F.col("own") > requests_per_pack).alias("crowded"))
     )
     second_start = F.when(F.col("crowded"), period_no(F.col("micros"), SECOND) * SECOND)
     pack_start = F.greatest(slot * rule.window, second_start).alias("pack_start")
-    return limited.join(broadcast_if_few(slots, n_slots), _SLOT).select(*CALLER, pack_start, *_ARRIVAL)
+    return limited.join(broadcast_if_few(slots, n_slots), _SLOT).select(*_RUN, pack_start, *_ARRIVAL)
 
 
 def _full_periods(at_risk: DataFrame, rule: RateLimit) -> DataFrame:
     """Per client, path and slot, the `periods` in which requests are refused; at most one more than the limit."""
     # Of simultaneous requests at most `limit` get in, so the others cannot affect anyone.
     contenders = ranked_rows(at_risk, _INSTANT, ["request_id"], max(rule.limits.values()))
-    instants = contenders.groupBy(_INSTANT).agg(F.max("rank").alias("n"))
-    packs = instants.groupBy(_PACK).agg(collect_sorted(F.struct("micros", "n")).alias("instants"))
-    in_order = packs.repartition(*CALLER).sortWithinPartitions(*_PACK)
+    instants = contenders.groupBy(*_INSTANT, "run").agg(F.max("rank").alias("n"))
+    packs = instants.groupBy(*_PACK, "run").agg(collect_sorted(F.struct("micros", "n")).alias("instants"))
+    in_order = packs.repartition(*_RUN).sortWithinPartitions(*_PACK)
     first_slot, last_slot = (period_no(end, rule.window) for end in (F.col("micros"), F.col("full_until") - 1))
     return (
         in_order.mapInArrow(_walker(dict(rule.limits), rule.window), from_arrow_schema(_FULL_PERIOD))

@@ -7,8 +7,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from aidlens.operators.counting import first_rows
-from aidlens.sources.outputs import OutputFolder
+from aidlens.sources.filesystem import list_names
+from aidlens.sources.outputs import OutputFolder, folder_of, partition_values
 from aidlens.sources.tables import no_rows
 
 BATCH_ID = "batch_id"
@@ -37,22 +37,51 @@ class BatchTable:
 
     def read(self, partitions: Sequence | None = None) -> DataFrame:
         """The stored rows with their `batch_id`; only the folders of the given partitions are listed."""
-        names = [self.name] if partitions is None else [f"{self.name}/{self.partition}={key}" for key in partitions]
-        paths = [self.out.path(name) for name in names if self.out.has(name)]
-        schema = StructType(list(self.schema)).add(BATCH_ID, "long")
-        if not paths:
-            return no_rows(self.out.spark, schema)
-        reader = self.out.spark.read.schema(schema).option("basePath", self.out.path(self.name))
-        return reader.parquet(*paths).select(*schema.names)
+        folders = None if partitions is None else [f"{self.partition}={key}" for key in partitions]
+        return _read_folders(self.out, self.name, StructType(list(self.schema)).add(BATCH_ID, "long"), folders)
 
     def before(self, batch_id: int, partitions: Sequence | None = None) -> DataFrame:
         """What earlier batches stored in the given partitions."""
         return self.read(partitions).where(F.col(BATCH_ID) < batch_id)
 
+    def partitions(self) -> list[str]:
+        """The partitions that exist, from the names of the table's top folders alone."""
+        names = (name.partition("=") for name in list_names(self.out.spark, self.out.path(self.name)))
+        return [value for column, _, value in names if column == self.partition]
 
-def latest(versions: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """For a table in which batches restate rows: the newest version of each key."""
-    return first_rows(versions, keys, [F.desc(BATCH_ID)]).drop(BATCH_ID)
+
+@dataclass(frozen=True)
+class CurrentTable:
+    """A Parquet table that anyone can read as it is: a batch rewrites the folders in which it changes rows.
+
+    The change must be one that can be made twice, such as a union of sets, so that a repeated batch does no harm.
+    """
+
+    out: OutputFolder
+    name: str
+    schema: StructType
+    levels: tuple[str, ...]
+
+    def folders_of(self, rows: DataFrame) -> list[str]:
+        """The folders in which these rows belong."""
+        return partition_values(rows, folder_of(self.levels))
+
+    def read(self, folders: Sequence[str] | None = None) -> DataFrame:
+        """The current rows; only the given folders are listed."""
+        return _read_folders(self.out, self.name, self.schema, folders)
+
+    def rewrite(self, folders: Sequence[str], rows: DataFrame) -> None:
+        """Make the rows the whole content of the folders."""
+        compact = rows.select(*self.schema.names).hint("rebalance", *self.levels)
+        self.out.replace_folders(self.name, compact, self.levels, folders)
+
+
+def _read_folders(out: OutputFolder, name: str, schema: StructType, folders: Sequence[str] | None) -> DataFrame:
+    names = [name] if folders is None or not out.has(name) else [f"{name}/{folder}" for folder in folders]
+    paths = [out.path(name) for name in names if out.has(name)]
+    if not paths:
+        return no_rows(out.spark, schema)
+    return out.spark.read.schema(schema).option("basePath", out.path(name)).parquet(*paths).select(*schema.names)
 
 
 def run_stream(stream: DataFrame, out: OutputFolder, process: Callable[[DataFrame, int], None], follow: bool) -> None:

@@ -1,5 +1,6 @@
 """Taking in delivered files and allocation rows as they arrive."""
 
+import json
 from collections.abc import Sequence
 from functools import partial
 
@@ -8,6 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from aidlens.domain import ALLOCATIONS, KEY, YEAR
+from aidlens.errors import LayerIntegrityError
 from aidlens.functions.expressions import first_match, total_where
 from aidlens.operators import benefits
 from aidlens.operators.benefits import CODE_LISTS, Catalog
@@ -16,19 +18,22 @@ from aidlens.operators.data_contract import check_files
 from aidlens.session import run_concurrently
 from aidlens.sources.decoding import READABLE
 from aidlens.sources.deliveries import DATASET_FIELDS, file_rows, parse_files, record_rows
+from aidlens.sources.filesystem import read_text
 from aidlens.sources.outputs import OutputFolder, partition_values
 from aidlens.sources.tables import read_table, spread, stream_table
-from aidlens.sources.workspace import checkpoint_counted, working_table
-from aidlens.streaming.batches import FILES_PER_BATCH, BatchTable, latest, run_stream
+from aidlens.sources.workspace import checkpoint, checkpoint_counted, temporary_table
+from aidlens.streaming.batches import FILES_PER_BATCH, BatchTable, CurrentTable, run_stream
 
 __all__ = ["stream_file_intake", "stream_allocation_upsert", "read_person_benefits"]
 
 VERDICTS = ACCEPTED, UNREADABLE, INVALID = ("accepted", "unreadable", "invalid")
 
+KEY_BUCKETS = 8
+
 _FILES = "file_id bigint, dataset string, anio int, delivered_at timestamp, verdict string, n_records bigint"
 _PERSONS = """
     anio int, mrun string, beneficios_validos string, beneficios_asignados_raw string, tipo_beneficio string,
-    last_loaded_at timestamp, codes array<string>"""
+    last_loaded_at timestamp, codes array<string>, bucket int"""
 
 
 def stream_file_intake(
@@ -50,7 +55,10 @@ def stream_file_intake(
 
     def take_in(batch: DataFrame, batch_id: int) -> None:
         known = register.before(batch_id, partition_values(batch, YEAR))
-        parsed = working_table(parse_files(_unseen_files(batch, known)))
+        with temporary_table(parse_files(_unseen_files(batch, known))) as parsed:
+            store(parsed, batch_id)
+
+    def store(parsed: DataFrame, batch_id: int) -> None:
         judgement = first_match([(F.col("status") != READABLE, UNREADABLE), (F.col("valid"), ACCEPTED)], INVALID)
         judged = check_files(file_rows(parsed), record_rows(parsed)).withColumn("verdict", judgement)
         checked, n_files = checkpoint_counted(judged)
@@ -85,38 +93,38 @@ def stream_allocation_upsert(
     *,
     files_per_batch: int = FILES_PER_BATCH,
     follow: bool = False,
+    key_buckets: int = KEY_BUCKETS,
 ) -> DataFrame:
     """Keep each person's yearly benefits current as allocation rows arrive, and return the current table.
 
-    A batch writes to `person_benefits` a new version of the persons that it mentions, with its codes added to
-    their earlier ones. Rows without a person key go to `quarantine`.
+    `person_benefits` has one row per year and person, in `key_buckets` folders per year. A batch reads and rewrites
+    only the folders of the persons that it mentions, so choose the number, which cannot change later, to keep a
+    folder at some hundred megabytes. Rows without a person key go to `quarantine`.
     """
     out = OutputFolder(spark, output_dir, "stream_allocation_upsert")
     catalog = Catalog.from_table(read_table(spark, data_dir, "benefit_catalog"))
     stream = benefits.normalise(stream_table(spark, data_dir, ALLOCATIONS, files_per_batch))
-    persons = _person_versions(out)
+    persons = _person_table(out)
     quarantine = BatchTable(out, "quarantine", stream.drop("code").schema, YEAR)
-    keys = [YEAR, KEY]
+    _fix_layout(out, {"key_buckets": key_buckets})
 
-    def merge(rows: DataFrame, batch_id: int) -> None:
-        arrived, n_arrived = checkpoint_counted(
-            rows.groupBy(keys).agg(F.collect_set("code").alias("new_codes"), F.max("loaded_at").alias("loaded_at"))
-        )
-        stored = persons.before(batch_id, partition_values(arrived, YEAR))
-        versions = stored.join(broadcast_if_few(arrived.select(keys), n_arrived), keys, "semi")
-        merged = arrived.join(latest(versions, keys), keys, "left").withColumns(
+    def merge(rows: DataFrame) -> None:
+        per_person = rows.groupBy(YEAR, F.pmod(F.hash(KEY), F.lit(key_buckets)).alias("bucket"), KEY)
+        arrived = checkpoint(per_person.agg(F.collect_set("code").alias("new"), F.max("loaded_at").alias("loaded_at")))
+        folders = persons.folders_of(arrived)
+        merged = arrived.join(persons.read(folders), [*persons.levels, KEY], "full").withColumns(
             {
-                "codes": benefits.merged_codes("codes", "new_codes"),
+                "codes": benefits.merged_codes("codes", "new"),
                 "last_loaded_at": F.greatest("last_loaded_at", "loaded_at"),
             }
         )
-        persons.add(benefits.describe_codes(merged, catalog), batch_id)
+        persons.rewrite(folders, benefits.describe_codes(merged, catalog))
 
     def upsert(batch: DataFrame, batch_id: int) -> None:
         has_key = F.col(KEY) != ""
         run_concurrently(
             spark,
-            partial(merge, batch.where(has_key & (F.col("code") != "")), batch_id),
+            partial(merge, batch.where(has_key & (F.col("code") != ""))),
             partial(quarantine.add, batch.where(~has_key), batch_id),
         )
 
@@ -125,13 +133,22 @@ def stream_allocation_upsert(
 
 
 def read_person_benefits(spark: SparkSession, output_dir: str, *, years: Sequence[int] | None = None) -> DataFrame:
-    """The current rows of the table that `stream_allocation_upsert` keeps, without running the stream."""
-    current = latest(_person_versions(OutputFolder(spark, output_dir)).read(years), [YEAR, KEY])
+    """The table that `stream_allocation_upsert` keeps, without running the stream."""
+    folders = None if years is None else [f"{YEAR}={year}" for year in years]
+    current = _person_table(OutputFolder(spark, output_dir)).read(folders)
     return current.select(YEAR, KEY, *CODE_LISTS, "tipo_beneficio", "last_loaded_at")
 
 
-def _person_versions(out: OutputFolder) -> BatchTable:
-    return BatchTable(out, "person_benefits", StructType.fromDDL(_PERSONS), YEAR)
+def _person_table(out: OutputFolder) -> CurrentTable:
+    return CurrentTable(out, "person_benefits", StructType.fromDDL(_PERSONS), (YEAR, "bucket"))
+
+
+def _fix_layout(out: OutputFolder, layout: dict) -> None:
+    """Under other buckets a known person would not be found, and be stored a second time."""
+    if not out.has("layout.json"):
+        out.write_document("layout.json", layout)
+    elif (stored := json.loads(read_text(out.spark, out.path("layout.json")))) != layout:
+        raise LayerIntegrityError(f"{out.root} was begun with {stored}")
 
 
 def _unseen_files(batch: DataFrame, known: DataFrame) -> DataFrame:

@@ -23,7 +23,7 @@ from aidlens.session import run_concurrently
 from aidlens.sources.outputs import OutputFolder, partition_values
 from aidlens.sources.tables import no_rows, read_table, spread, stream_table
 from aidlens.sources.workspace import checkpoint, checkpoint_counted
-from aidlens.streaming.batches import BATCH_ID, FILES_PER_BATCH, BatchTable, latest, run_stream
+from aidlens.streaming.batches import BATCH_ID, FILES_PER_BATCH, BatchTable, CurrentTable, run_stream
 
 __all__ = ["stream_score_requests", "stream_request_admission", "stream_request_drift", "stream_log_windows"]
 
@@ -48,6 +48,9 @@ _SCHEMAS = {
         hour_start timestamp, url_path string, requests bigint, ok bigint, rate_limited bigint,
         technical_failures bigint, mean_ms double, max_ms double""",
 }
+# An unparsable line has no time, so its copies are looked for among neighbouring ids.
+_UNPARSABLE = "id_block int, line_id bigint, line string"
+_ID_BLOCK = "int(pmod(shiftright(line_id, 24), 256))"
 
 
 def stream_score_requests(
@@ -101,28 +104,29 @@ def stream_request_admission(
 
     A late request can change the fate of the ones after it. Each batch therefore decides again, for the clients
     that it mentions, everything from their earliest new request on, starting from the admissions of the window
-    before. It adds to `arrivals`, and writes changed verdicts to `refusals`, where null withdraws a refusal.
+    before. It reads only those days, adds to `arrivals`, and rewrites the days of `refusals` whose verdicts changed.
     """
     out = OutputFolder(spark, output_dir, "stream_request_admission")
     rule = RateLimit(limits, window_seconds)
-    arrivals, refusals = _daily_table(out, "arrivals"), _daily_table(out, "refusals")
+    arrivals, refusals = _daily_table(out, "arrivals"), CurrentTable(out, "refusals", _schema("refusals"), (DAY,))
+
+    def publish(decided: DataFrame) -> None:
+        changed = checkpoint(decided.where("not retry_after <=> earlier_retry_after").select(*refusals.schema.names))
+        days = refusals.folders_of(changed)
+        standing = refusals.read(days).join(changed, "request_id", "anti")
+        refusals.rewrite(days, changed.where(F.isnotnull("retry_after")).unionByName(standing))
 
     def admit(batch: DataFrame, batch_id: int) -> None:
-        history = _history_at_stake(batch, arrivals.before(batch_id), refusals.before(batch_id), rule)
         at_stake = checkpoint(
-            batch.unionByName(history, allowMissingColumns=True)
+            batch.unionByName(_history_at_stake(batch, batch_id, arrivals, refusals, rule), allowMissingColumns=True)
             .groupBy(*batch.columns, utc_date("received_at").alias(DAY))
-            .agg(F.max("earlier_retry_after").alias("earlier_retry_after"), (F.count(BATCH_ID) == 0).alias("is_new"))
+            .agg((F.count(BATCH_ID) == 0).alias("is_new"), F.max("earlier_retry_after").alias("earlier_retry_after"))
         )
         decided = admission.with_retry_after(at_stake, rule)
-        run_concurrently(
-            spark,
-            partial(arrivals.add, at_stake.where("is_new"), batch_id),
-            partial(refusals.add, decided.where("not retry_after <=> earlier_retry_after"), batch_id),
-        )
+        run_concurrently(spark, partial(arrivals.add, at_stake.where("is_new"), batch_id), partial(publish, decided))
 
     run_stream(admission.arrivals(_request_stream(spark, data_dir, list(limits), files_per_batch)), out, admit, follow)
-    return latest(refusals.read(), ["request_id"]).where(F.isnotnull("retry_after")).drop(DAY)
+    return refusals.read().drop(DAY)
 
 
 def stream_request_drift(
@@ -185,7 +189,7 @@ def stream_log_windows(
     """
     out = OutputFolder(spark, output_dir, "stream_log_windows")
     seen, sums = _daily_table(out, "seen_lines"), _daily_table(out, "hourly_sums")
-    set_aside = BatchTable(out, "unparsable_lines", StructType.fromDDL("line_id bigint, line string"))
+    set_aside = BatchTable(out, "unparsable_lines", StructType.fromDDL(_UNPARSABLE), "id_block")
     keys = [DAY, "hour_start", "url_path"]
 
     def count(batch: DataFrame, batch_id: int) -> None:
@@ -211,8 +215,9 @@ def stream_log_windows(
                 F.max("max_ms").alias("max_ms"),
             )
         )
-        unparsable = service_logs.unparsable_lines(parsed).join(set_aside.before(batch_id), "line_id", "anti")
-        additions = [(seen, fresh), (sums, added), (set_aside, unparsable)]
+        unparsable = service_logs.unparsable_lines(parsed).withColumn("id_block", F.expr(_ID_BLOCK))
+        known = set_aside.before(batch_id, partition_values(unparsable, "id_block"))
+        additions = [(seen, fresh), (sums, added), (set_aside, unparsable.join(known, "line_id", "anti"))]
         run_concurrently(
             spark,
             partial(_publish, out, "hourly", hourly),
@@ -223,22 +228,25 @@ def stream_log_windows(
     return _published(out, "hourly").drop(DAY)
 
 
-def _history_at_stake(batch: DataFrame, arrivals: DataFrame, refusals: DataFrame, rule: RateLimit) -> DataFrame:
-    """The stored arrivals that a batch may affect or depends on, each with its `earlier_retry_after`.
+def _history_at_stake(
+    batch: DataFrame, batch_id: int, arrivals: BatchTable, refusals: CurrentTable, rule: RateLimit
+) -> DataFrame:
+    """The stored requests that a batch may affect or depends on, each with its `earlier_retry_after`.
 
     For every caller in the batch, these are all from their first new request on, and the admitted ones of the
     window before it. Deciding those admitted ones again admits them again, which restores the allowance.
     """
     window, received, start = timedelta(microseconds=rule.window), F.col("received_at"), F.col("start")
     starts, n_callers = checkpoint_counted(batch.groupBy(CALLER).agg(F.min(received).alias("start")))
-    first_day = starts.agg(utc_date(F.min(start) - window)).first()[0]
+    first_day = starts.agg(utc_date(F.min(start) - window)).first()[0] or date.max
+    days = [day for day in arrivals.partitions() if day >= first_day.isoformat()]
 
     def recent(stored: DataFrame) -> DataFrame:
-        of_callers = stored.where(F.col(DAY) >= first_day).join(broadcast_if_few(starts, n_callers), CALLER)
-        return of_callers.where(received > start - window)
+        return stored.join(broadcast_if_few(starts, n_callers), CALLER).where(received > start - window)
 
-    verdicts = latest(recent(refusals), ["request_id"]).selectExpr("request_id", "retry_after as earlier_retry_after")
-    judged = recent(arrivals).join(verdicts, "request_id", "left")
+    refused = recent(refusals.read([f"{DAY}={day}" for day in days]))
+    verdicts = refused.selectExpr("request_id", "retry_after as earlier_retry_after")
+    judged = recent(arrivals.before(batch_id, days)).join(verdicts, "request_id", "left")
     return judged.where((received >= start) | F.isnull("earlier_retry_after"))
 
 

@@ -122,3 +122,26 @@ def test_log_reports(spark, awkward_dir, tmp_path):
     for path, row in summary.items():
         assert sum(status["count"] for status in statuses[(path,)]) == row["requests"]
         assert len(failures.get((path,), [])) == min(row["technical_failures"], 10)
+
+
+def test_the_bursts_of_one_gateway_are_walked_by_several_tasks(spark, monkeypatch):
+    walker, n_tasks = admission._walker, spark.sparkContext.accumulator(0)
+
+    def counting_walker(*rule):
+        walk = walker(*rule)
+
+        def count_and_walk(batches):
+            found = list(walk(batches))
+            n_tasks.add(int(bool(found)))
+            yield from found
+
+        return count_and_walk
+
+    monkeypatch.setattr(admission, "_walker", counting_walker)
+    random = Random(5)
+    starts = [burst * 300 + random.uniform(0, 170) for burst in range(40)]
+    requests = [request(n, starts[n % 40] + random.uniform(0, 70)) for n in range(3000)]
+    expected = {row["request_id"]: row["retry_after"] for row in brute_force.admissions(requests, LIMITS)}
+    with session_setting(spark, "spark.sql.adaptive.coalescePartitions.enabled", "false"):
+        assert dict(decide(spark, requests, RateLimit()).select("request_id", "retry_after").collect()) == expected
+    assert n_tasks.value > 1

@@ -1,17 +1,18 @@
 """Streams give their batch results however the input is cut, delayed, repeated or interrupted."""
 
+from pathlib import Path
 from random import Random
 
 import pytest
 from pyspark.errors import StreamingQueryException
 
 from aidlens.domain import MODEL_VARIABLES
-from aidlens.errors import DataContractError
+from aidlens.errors import DataContractError, LayerIntegrityError
 from aidlens.operators.admission import LIMITS
 from aidlens.streaming import intake, intake_sql, traffic, traffic_sql
 from aidlens.streaming.batches import BatchTable
 from tests import brute_force
-from tests.support import assert_same_rows, grouped, only, sql_rows, table_rows, write_table
+from tests.support import assert_same_rows, grouped, only, sql_rows, stored_files, table_rows, write_table
 
 
 def intake_counts(data_dir):
@@ -54,6 +55,8 @@ STREAMS = {
     traffic.stream_request_drift: ("api_requests", by_sql(traffic_sql.DAILY_REQUEST_DRIFT)),
     traffic.stream_log_windows: ("service_logs", by_sql(traffic_sql.HOURLY_FIGURES)),
 }
+# What anyone may read as it is, without the job's help.
+CURRENT_TABLES = {intake.stream_allocation_upsert: ["person_benefits"], traffic.stream_request_admission: ["refusals"]}
 
 
 def job_name(job):
@@ -98,6 +101,21 @@ def test_late_rows_copies_and_a_crash(spark, awkward_dir, live_dir, tmp_path, mo
         patched.setattr(BatchTable, "add", add_all_but_the_first)
         deliver_and_run(2, rows[1::3] + rows[:30])
     assert_same_rows(deliver_and_run(3, rows[2::3] + rows[:30]), expected(awkward_dir))
+    for table in CURRENT_TABLES.get(job, []):
+        plain = spark.read.parquet(f"{tmp_path}/out/{table}")
+        assert_same_rows(plain.select(*expected(awkward_dir)[0]), expected(awkward_dir))
+    assert not list(Path(spark.conf.get("spark.checkpoint.dir")).glob("temporary-*"))
+
+
+def test_an_upsert_rewrites_only_the_buckets_of_its_persons(spark, awkward_dir, live_dir, tmp_path):
+    rows, out = table_rows(awkward_dir, "allocations"), tmp_path / "out"
+    intake.stream_allocation_upsert(spark, write_table(live_dir, "allocations", rows), str(out))
+    before = stored_files(out / "person_benefits")
+    write_table(live_dir, "allocations", [{**rows[0], "anio": 2024, "mrun": "new", "beneficio_beca_fscu": "FSCU"}], 1)
+    intake.stream_allocation_upsert(spark, live_dir, str(out))
+    assert len({file.parent for file in before ^ stored_files(out / "person_benefits")}) == 1
+    with pytest.raises(LayerIntegrityError, match="key_buckets"):
+        intake.stream_allocation_upsert(spark, live_dir, str(out), key_buckets=3)
 
 
 @pytest.mark.parametrize("job", [traffic.stream_score_requests, traffic.stream_request_drift], ids=job_name)
