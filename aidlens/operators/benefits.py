@@ -7,6 +7,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from aidlens.domain import KEY, MISSING, MODELLED_PROCESS, RAW_OUTCOME, YEAR
+from aidlens.errors import DataContractError
 from aidlens.functions.expressions import LIST_SEPARATOR, first_match, flag, once, percent
 from aidlens.functions.text import normal_code, trimmed
 from aidlens.sources.workspace import collect_bounded
@@ -25,6 +26,8 @@ CODE_LISTS = ("beneficios_validos", "beneficios_asignados_raw")
 NO_RECORD, ONLY_UNKNOWN, VALID = 0, 1, 2
 
 MAX_CATALOG_CODES = 100_000
+# Stands for any unknown code; real codes are in upper case.
+ANY_CODE = "all"
 
 
 @dataclass(frozen=True)
@@ -38,6 +41,15 @@ class Catalog:
         """Load a table of `code` and `kind`."""
         return cls(dict(collect_bounded(table.select("code", "kind"), MAX_CATALOG_CODES, "catalogued codes")))
 
+    def revised(self, revision: Mapping[str, str] | None) -> "Catalog":
+        """The catalogue with new kinds for some codes; for None, those under review become scholarships."""
+        if revision is None:
+            revision = {code: "BECA" for code, kind in self.kinds.items() if kind == UNDER_REVIEW}
+        for code, kind in revision.items():
+            if kind not in (*KINDS, UNDER_REVIEW) or not code.strip():
+                raise DataContractError(f"a revision cannot give the code {code!r} the kind {kind!r}")
+        return Catalog({**self.kinds, **{code.strip().upper(): kind for code, kind in revision.items()}})
+
     def is_kind(self, code: Column, *kinds: str) -> Column:
         """Whether the code is catalogued under one of the kinds."""
         return code.isin(sorted(known for known, kind in self.kinds.items() if kind in kinds))
@@ -143,6 +155,26 @@ def unknown_codes(allocations: DataFrame, catalog: Catalog) -> DataFrame:
     return per_code.where((code != "") & ~catalog.is_valid(code)).withColumn("code_class", catalog.code_class(code))
 
 
+def unknown_code_counts(allocations: DataFrame, staged: DataFrame, catalog: Catalog) -> DataFrame:
+    """Per year and unknown code: its holders, those of them without a valid code, and those of these in `staged`.
+
+    `staged` has each year and key at most once. Every year of the allocations also gets a row for `ANY_CODE`.
+    """
+    unknown = F.filter("codes", lambda code: ~catalog.is_valid(code))
+    holders = person_codes(allocations).withColumn("unknown", once(unknown)).where(F.size("unknown") > 0)
+    unresolved = F.size("unknown") == F.size("codes")
+    counted = holders.join(staged.select(YEAR, KEY, F.lit(True).alias("staged")), [YEAR, KEY], "left").select(
+        YEAR,
+        F.explode(F.array_append("unknown", ANY_CODE)).alias("code"),
+        F.lit(1).alias("n_persons"),
+        flag(unresolved).alias("only_unknown"),
+        flag(unresolved & F.col("staged")).alias("excluded_applicants"),
+    )
+    counts = counted.columns[2:]
+    every_year = allocations.select(YEAR, F.lit(ANY_CODE), *[F.lit(0).alias(name) for name in counts])
+    return counted.union(every_year).groupBy(YEAR, "code").agg(*[F.sum(name).alias(name) for name in counts])
+
+
 def match_counts(applications: DataFrame, allocations: DataFrame, catalog: Catalog) -> DataFrame:
     """Per year and process, how many distinct applicants have a valid, an unknown or no benefit code."""
     process = F.coalesce("proceso", F.lit(MISSING)).alias("proceso")

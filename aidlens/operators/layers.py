@@ -8,11 +8,14 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from aidlens.domain import KEY, MODELLED_PROCESS, NUMBER_COLUMNS, OUTCOME, PLACES, PREDICTORS, RAW_OUTCOME, YEAR
+from aidlens.domain import KEY, MODELLED_PROCESS, NUMBER_COLUMNS, OUTCOME, PLACES, PREDICTORS, RAW_OUTCOME, SEED, YEAR
 from aidlens.errors import LayerIntegrityError
+from aidlens.functions.expressions import record
 from aidlens.functions.text import decimal_number, trimmed
 from aidlens.operators.benefits import CODE_LISTS, KIND_FLAGS, Catalog, describe_codes, merged_codes, person_codes
-from aidlens.operators.counting import repeated_rows
+from aidlens.operators.counting import repeat_rows, with_copies
+from aidlens.operators.lineage import row_hash
+from aidlens.sources.workspace import checkpoint
 
 MISSING_KEY, REPEATED_KEY = "missing_key", "repeated_key"
 
@@ -20,9 +23,6 @@ MISSING_KEY, REPEATED_KEY = "missing_key", "repeated_key"
 ANALYSIS_COLUMNS = ("anio_proceso", "tipo_beneficio", *CODE_LISTS, *KIND_FLAGS, *PLACES)
 ANALYTIC_COLUMNS = (YEAR, *PREDICTORS, OUTCOME, *ANALYSIS_COLUMNS)
 
-# The low bits of a case id, which have room for the positions of a scan with eight million tasks.
-_POSITION_BITS = 56
-
 
 def population(applications: DataFrame, all_processes: bool = False) -> DataFrame:
     """The applications of the modelled process, or of all, with a trimmed key and one birth-date column."""
@@ -38,22 +38,24 @@ def has_key() -> Column:
     return F.coalesce(KEY, F.lit("")) != ""
 
 
-def matchable(applicants: DataFrame) -> DataFrame:
-    """The applications whose key identifies them: it is there, and occurs once in its year.
+def key_tallies(applications: DataFrame, all_processes: bool = False) -> DataFrame:
+    """In one scan: a row for each repeated key of the `population` with its `copies`, and keyless rows for the rest.
 
-    Every task reduces a repeated key to one row before the shuffle, and the match then reuses that shuffle.
+    Every year of the applications has such a row, and the `copies` of a year add up to its population.
     """
-    # Only groups of one row are kept, in which the maximum is simply the row's value.
-    values = [F.expr(f"max(`{name}`) as `{name}`") for name in applicants.columns if name not in (YEAR, KEY)]
-    per_key = applicants.where(has_key()).groupBy(YEAR, KEY).agg(F.count("*").alias("copies"), *values)
-    return per_key.where(F.col("copies") == 1).select(*applicants.columns)
+    counted = F.lit(True) if all_processes else F.col("proceso") == MODELLED_PROCESS
+    key = F.when(counted, trimmed(KEY)).alias(KEY)
+    per_key = applications.groupBy(YEAR, key).agg(F.count_if(counted).alias("copies"))
+    repeated_key = F.when(has_key() & (F.col("copies") > 1), F.col(KEY)).alias(KEY)
+    return per_key.groupBy(YEAR, repeated_key).agg(F.sum("copies").alias("copies"))
 
 
-def quarantined(applicants: DataFrame) -> DataFrame:
-    """The applications that are not `matchable`, with the `reason`."""
-    keyless = applicants.where(~has_key()).withColumn("reason", F.lit(MISSING_KEY))
-    repeated = repeated_rows(applicants.where(has_key()), [YEAR, KEY]).withColumn("reason", F.lit(REPEATED_KEY))
-    return keyless.unionByName(repeated)
+def split_by_key(applicants: DataFrame, repeated: tuple[DataFrame, int] | None = None) -> tuple[DataFrame, DataFrame]:
+    """The applications whose key is there and occurs once in its year, and the others with their `reason`."""
+    counted = with_copies(applicants, [YEAR, KEY], repeated)
+    judged = counted.withColumn("reason", F.when(~has_key(), MISSING_KEY).when(F.col("copies") > 1, REPEATED_KEY))
+    identified = has_key() & (F.col("copies") == 1)
+    return counted.where(identified).select(*applicants.columns), judged.where(~identified).drop("copies")
 
 
 def to_staging(
@@ -71,7 +73,7 @@ def to_staging(
 
 def build_staging(applications: DataFrame, allocations: DataFrame, catalog: Catalog) -> DataFrame:
     """The staging rows of the modelled population, for jobs that need no record of the quarantine."""
-    return to_staging(matchable(population(applications)), allocations, catalog)
+    return to_staging(split_by_key(population(applications))[0], allocations, catalog)
 
 
 def to_analytic(staging: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
@@ -80,6 +82,11 @@ def to_analytic(staging: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     return resolved.select(*keep, *ANALYTIC_COLUMNS)
 
 
+def provenance(layer: DataFrame) -> list[str]:
+    """The columns that say which delivery a row came from; a layer built from whole years has none."""
+    return [name for name in layer.columns if name == "delivery_id"]
+
+
 def guard_analytic(analytic: DataFrame) -> DataFrame:
     """The same rows, refusing the person key at once and a null outcome as soon as it is computed."""
     if KEY in (name.lower() for name in analytic.columns):
@@ -88,20 +95,28 @@ def guard_analytic(analytic: DataFrame) -> DataFrame:
     return analytic.withColumn(OUTCOME, F.coalesce(OUTCOME, unresolved))
 
 
-def to_cases(stored_analytic: DataFrame) -> DataFrame:
+def to_cases(analytic: DataFrame) -> DataFrame:
     """The analytic layer as labelled cases: whole-number predictors, places, outcome and an anonymous `case_id`.
 
-    Fractions are cut off, as the data contract does. The id is the year and the row's position in the scan,
-    which a retried task repeats because the rows come from stored files.
+    Fractions are cut off, as the data contract does, and numbers too large become null; see `conversion_counts`.
     """
-    year_part = F.shiftleft((F.col(YEAR) % 100).cast("bigint"), _POSITION_BITS)
-    return stored_analytic.select(
-        (year_part + F.monotonically_increasing_id()).alias("case_id"),
-        YEAR,
-        *[F.col(name).try_cast("int").alias(name) for name in PREDICTORS],
-        *PLACES,
-        OUTCOME,
-    )
+    whole = [F.col(name).try_cast("int").alias(name) for name in PREDICTORS]
+    return with_case_ids(analytic.select(YEAR, *whole, *PLACES, OUTCOME))
+
+
+def conversion_counts(analytic: DataFrame) -> DataFrame:
+    """Per year and predictor, how many values `to_cases` changes."""
+    changed = {name: F.count_if(~F.col(name).try_cast("int").eqNullSafe(F.col(name))) for name in PREDICTORS}
+    return analytic.groupBy(YEAR).agg(record(**changed).alias("changed_values"))
+
+
+def with_case_ids(rows: DataFrame) -> DataFrame:
+    """Put a `case_id` in front: a 64-bit hash of the row's values and of its number among equal rows.
+
+    It is the same wherever and however the rows are stored, and tells nothing that the row itself does not.
+    """
+    numbered = repeat_rows(checkpoint(rows.groupBy(*rows.columns).agg(F.count("*").alias("copies"))))
+    return numbered.select(row_hash(numbered.columns, SEED).alias("case_id"), *rows.columns)
 
 
 def add_allocations(staging: DataFrame, new_codes: DataFrame, catalog: Catalog) -> DataFrame:
@@ -113,14 +128,23 @@ def add_allocations(staging: DataFrame, new_codes: DataFrame, catalog: Catalog)
 
 def benefit_changes(staging: DataFrame, new_codes: DataFrame, catalog: Catalog) -> DataFrame:
     """Codes, benefit type and outcome before and after, for the applicants who gain a code."""
-    tracked = {"codes": "beneficios_asignados_raw", "tipo": "tipo_beneficio", "outcome": RAW_OUTCOME}
-    before = staging.select(
-        YEAR, KEY, "codes", *[F.col(column).alias(f"{name}_before") for name, column in tracked.items()]
-    )
-    gaining = before.join(new_codes.withColumnRenamed("codes", "new_codes"), [YEAR, KEY]).where(
-        F.size(F.array_except("new_codes", "codes")) > 0
-    )
-    after = describe_codes(gaining.withColumn("codes", merged_codes("codes", "new_codes")), catalog)
+    gaining = staging.join(new_codes.withColumnRenamed("codes", "new_codes"), [YEAR, KEY])
+    gaining = gaining.where(F.size(F.array_except("new_codes", "codes")) > 0)
+    merged = gaining.withColumn("codes", merged_codes("codes", "new_codes"))
+    return _before_and_after(merged, catalog, codes="beneficios_asignados_raw")
+
+
+def class_changes(staging: DataFrame, catalog: Catalog) -> DataFrame:
+    """Valid codes, benefit type and outcome before and after, for the applicants whom a new catalogue changes."""
+    compared = _before_and_after(staging, catalog, valid="beneficios_validos")
+    return compared.where("valid_before != valid_after or tipo_before != tipo_after")
+
+
+def _before_and_after(staging: DataFrame, catalog: Catalog, **code_list: str) -> DataFrame:
+    """What staging rows say now, beside what follows from their `codes` under the catalogue."""
+    tracked = {**code_list, "tipo": "tipo_beneficio", "outcome": RAW_OUTCOME}
+    before = staging.withColumnsRenamed({column: f"{name}_before" for name, column in tracked.items()})
+    after = describe_codes(before, catalog)
     after = after.withColumnsRenamed({column: f"{name}_after" for name, column in tracked.items()})
     return after.select(YEAR, KEY, *[f"{name}_{moment}" for name in tracked for moment in ("before", "after")])
 

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from aidlens.domain import KEY, MISSING, MODELLED_PROCESS, NUMBER_COLUMNS, OUTCOME, PREDICTORS, RAW_OUTCOME, YEAR
-from aidlens.functions.expressions import named, percent, total_where
+from aidlens.functions.expressions import collect_sorted, named, percent, record, total_where
 from aidlens.functions.text import decimal_number, has_canary, has_mojibake, trimmed
 from aidlens.operators.benefits import Catalog, has_several_benefits
 from aidlens.operators.counting import value_counts
@@ -85,6 +85,7 @@ def layer_measures(applications: DataFrame, staging: DataFrame, catalog: Catalog
     per_row = {
         "staging_rows": F.count("*"),
         "multi_code_keys": F.count_if(has_several_benefits(catalog)),
+        "with_unknown_code": F.count_if(F.exists("codes", lambda code: ~catalog.is_valid(code))),
         **{f"lost_{name}": lost for name, lost in cast_losses().items()},
     }
     alike = staging.withColumnRenamed(RAW_OUTCOME, OUTCOME).groupBy(*ANALYTIC_COLUMNS).agg(*named(per_row))
@@ -111,10 +112,46 @@ def layer_measures(applications: DataFrame, staging: DataFrame, catalog: Catalog
     return raw.join(per_year, YEAR, "left").fillna(0).withColumn("positive_rate_pct", positive_rate)
 
 
-def alarms(analytic_columns: Sequence[str]) -> Column:
-    """The alarms that a row of `layer_measures` raises for an analytic layer with the given columns."""
-    raised = {
-        "person_key_in_analytic_layer": F.lit(KEY in (name.lower() for name in analytic_columns)),
-        **{f"{name}_outside_domain": F.col(f"violations_{name}") > 0 for name in ANALYTIC_DOMAINS},
+def domain_alarms() -> Column:
+    """The alarms that a row of `layer_measures` raises."""
+    raised = [F.when(F.col(f"violations_{name}") > 0, f"{name}_outside_domain") for name in ANALYTIC_DOMAINS]
+    return F.array_compact(F.array(*raised))
+
+
+def layer_checks(layer: DataFrame) -> DataFrame:
+    """Per year, check and column of an analytic layer: its `n_rows`, the `n_found` and whether that is an `alarm`.
+
+    Nothing is assumed about the layer's columns, their case or their types. It is read once: grouping it by all
+    columns finds the identical rows, and the other checks then look at each distinct row.
+    """
+    present = {name.lower() for name in layer.columns}
+    values = [F.col(f"`{name}`").alias(name.lower()) for name in layer.columns if name.lower() != "case_id"]
+    alike = layer.groupBy(F.struct(*values).alias("row")).agg(F.count("*").alias("n"))
+    row = F.col("row")
+
+    def outside(name: str) -> Column:
+        return row[name].isNotNull() & ~row[name].try_cast("double").isin(*ANALYTIC_DOMAINS[name]).eqNullSafe(True)
+
+    found = {
+        **{("nulls", name): total_where(row[name].isNull()) for name in (*PREDICTORS, OUTCOME) if name in present},
+        **{("domain", name): total_where(outside(name)) for name in ANALYTIC_DOMAINS if name in present},
+        ("person_key", KEY): total_where(F.lit(KEY in present)),
+        ("identical_rows", "all"): F.sum("n") - F.count("*"),
     }
-    return F.array_compact(F.array(*[F.when(condition, name) for name, condition in raised.items()]))
+    checks = [record(check_name=check, column_name=name, n_found=count) for (check, name), count in found.items()]
+    years = alike.groupBy(row[YEAR].cast("int").alias(YEAR))
+    listed = years.agg(F.sum("n").alias("n_rows"), F.array(*checks).alias("checks")).select("*", F.inline("checks"))
+    serious = F.col("check_name").isin("domain", "person_key") | (F.col("column_name") == OUTCOME)
+    alarm = (serious & (F.col("n_found") > 0)).alias("alarm")
+    return listed.select(YEAR, "check_name", "column_name", "n_rows", "n_found", alarm)
+
+
+def raised_alarms() -> Column:
+    """Aggregate over `layer_checks`: the names of their alarms."""
+    check, column = F.col("check_name"), F.col("column_name")
+    name = (
+        F.when(check == "domain", F.concat(column, F.lit("_outside_domain")))
+        .when(check == "nulls", F.concat(column, F.lit("_unresolved")))
+        .otherwise("person_key_in_analytic_layer")
+    )
+    return collect_sorted(F.when(F.col("alarm"), name))

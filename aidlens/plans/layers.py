@@ -1,6 +1,6 @@
-"""Jobs that build, update and assess the staging and analytic layers of the loaded years."""
+"""Jobs that build and assess the staging and analytic layers of the loaded years."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -9,14 +9,13 @@ from pyspark.sql import functions as F
 from aidlens.domain import ALLOCATIONS, APPLICATIONS, KEY, NUMBER_COLUMNS, PREDICTORS, RAW_OUTCOME, YEAR
 from aidlens.errors import DataContractError, LayerIntegrityError
 from aidlens.functions.expressions import collect_sorted, flag, record
-from aidlens.functions.times import utc_date
 from aidlens.operators import benefits, layers, quality
 from aidlens.operators.benefits import CODE_LISTS, KIND_FLAGS, Catalog
-from aidlens.operators.counting import broadcast_if_few, first_rows, repeated_keys
+from aidlens.operators.counting import first_rows
 from aidlens.session import run_concurrently
-from aidlens.sources.outputs import OutputFolder, partition_values
-from aidlens.sources.tables import for_years, read_table
-from aidlens.sources.workspace import checkpoint, working_table
+from aidlens.sources.outputs import MAX_PARTITIONS, OutputFolder, partition_values
+from aidlens.sources.tables import for_years, read_table, table_path
+from aidlens.sources.workspace import checkpoint, checkpoint_counted, collect_bounded
 
 __all__ = [
     "allocation_collapse",
@@ -26,12 +25,13 @@ __all__ = [
     "staging_layer_build",
     "analytic_layer_build",
     "labelled_cases_build",
-    "late_allocation_reload",
-    "apply_late_allocations",
+    "unknown_code_impact",
+    "stored_layer_check",
     "quality_report",
 ]
 
-# A year's document names this many codes of each class; `reports/unknown_codes` has them all.
+UNKNOWN_CODES = "reports/unknown_codes"
+# A year's document counts all codes, says where they are listed, and quotes this many of each class.
 UNKNOWN_CODES_SHOWN = 200
 
 
@@ -95,10 +95,8 @@ def staging_layer_build(
     the job fails after it has built the others.
     """
     out = OutputFolder(spark, output_dir, "staging_layer_build")
-    staging = store_staging(out, *read_inputs(spark, data_dir, years), all_processes, strict)
-    return for_years(staging, years).select(
-        YEAR, KEY, *PREDICTORS, *CODE_LISTS, *KIND_FLAGS, "tipo_beneficio", RAW_OUTCOME
-    )
+    staging, _ = store_staging(out, *read_inputs(spark, data_dir, years), all_processes, strict)
+    return staging.select(YEAR, KEY, *PREDICTORS, *CODE_LISTS, *KIND_FLAGS, "tipo_beneficio", RAW_OUTCOME)
 
 
 def analytic_layer_build(
@@ -120,55 +118,70 @@ def labelled_cases_build(
     """Build the analytic layer and publish it as the cases that profiling, training and monitoring read.
 
     Writes `analytic` and `labelled_cases.parquet`, replacing only the years that are built, so the output folder
-    can serve as the data folder of those jobs. Rebuilding a year numbers its cases anew.
+    can serve as the data folder of those jobs. A case keeps its id for as long as it keeps its values. Predictors
+    become whole numbers, and `reports/case_conversion` counts per year those that this changes.
     """
     out = OutputFolder(spark, output_dir, "labelled_cases_build")
     scope = read_table(spark, data_dir, APPLICATIONS, years).select(YEAR)
     built = partition_values(scope, YEAR)
-    cases = layers.to_cases(analytic_layer_build(spark, data_dir, out.root, years=built))
-    return for_years(out.replace_rows("labelled_cases.parquet", cases, scope), built)
+    analytic = analytic_layer_build(spark, data_dir, out.root, years=built)
+    out.replace_rows("reports/case_conversion", layers.conversion_counts(analytic), scope, "json")
+    return for_years(out.replace_rows("labelled_cases.parquet", layers.to_cases(analytic), scope), built)
 
 
-def late_allocation_reload(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Build the layers as they stood at each year's end, add the late allocations, and list who changed.
+def unknown_code_impact(spark: SparkSession, data_dir: str, *, years: Sequence[int] | None = None) -> DataFrame:
+    """Count per year and unknown benefit code its holders, and the applicants it keeps out of the analytic layer.
 
-    An allocation is late if it was loaded after its year had ended in UTC. To update layers that are already
-    stored, run `apply_late_allocations` alone.
+    This shows which codes are worth resolving. The code `all` stands for any unknown one.
     """
-    out = OutputFolder(spark, output_dir, "late_allocation_reload")
-    applications, allocations, catalog = read_inputs(spark, data_dir)
-
-    def build_on_time() -> DataFrame:
-        stored = store_staging(out, applications, allocations.where(~_is_late()), catalog)
-        store_analytic(out, stored, applications.select(YEAR))
-        return stored
-
-    staging, late_codes = run_concurrently(spark, build_on_time, partial(_late_codes, allocations))
-    return _merge_codes(out, staging, late_codes, catalog)
+    applications, allocations, catalog = read_inputs(spark, data_dir, years)
+    per_key = layers.population(applications).where(layers.has_key()).groupBy(YEAR, KEY).count()
+    return benefits.unknown_code_counts(allocations, per_key.where("count = 1"), catalog)
 
 
-def apply_late_allocations(spark: SparkSession, data_dir: str, output_dir: str) -> DataFrame:
-    """Merge late allocations into the layers stored in `output_dir`, and list whose benefits changed.
+def stored_layer_check(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    *,
+    analytic_path: str | None = None,
+    years: Sequence[int] | None = None,
+    strict: bool = False,
+) -> DataFrame:
+    """Check a stored analytic layer as it stands: nulls, domains, the person key and identical rows.
 
-    Only years with late rows are rewritten. Merging is a union of sets, so the job can simply be run again
-    after a stop.
+    The layer is the one at `analytic_path`, or else `labelled_cases`; it is only read. Writes `reports/layer_check`,
+    one document per year with its alarms. With `strict`, any alarm then fails the job.
     """
-    out = OutputFolder(spark, output_dir)
-    _, allocations, catalog = read_inputs(spark, data_dir)
-    return _merge_codes(out, out.read_table("staging"), _late_codes(allocations), catalog)
+    out = OutputFolder(spark, output_dir, "stored_layer_check")
+    layer = read_layer(spark, analytic_path or table_path(data_dir, "labelled_cases"), years)
+    checks = checkpoint(quality.layer_checks(layer))
+    details = collect_sorted(F.struct("check_name", "column_name", "n_found", "alarm")).alias("checks")
+    documents = checks.groupBy(YEAR, "n_rows").agg(quality.raised_alarms().alias("alarms"), details)
+    out.write_json("reports/layer_check", documents, YEAR)
+    if strict and (alarmed := partition_values(checks.where("alarm"), YEAR)):
+        raise LayerIntegrityError(f"{len(alarmed)} years raise alarms; see {out.path('reports/layer_check')}")
+    return checks
 
 
 def quality_report(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, *, years: Sequence[int] | None = None
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    *,
+    years: Sequence[int] | None = None,
+    analytic_path: str | None = None,
 ) -> DataFrame:
     """Summarise each year's layers: matches, outcome rate, nulls, cast losses, violations and alarms.
 
-    Writes `reports/quality`, one document per year with the figures per column, and `reports/unknown_codes`.
+    The figures are those of a fresh build. The alarms also cover the stored analytic layer at `analytic_path`, or
+    else the one in the output folder if there is one. Writes `reports/quality`, one document per year with the
+    figures per column, and every year's `reports/unknown_codes`.
     """
     out = OutputFolder(spark, output_dir, "quality_report")
     applications, allocations, catalog = read_inputs(spark, data_dir, years)
     staging = layers.build_staging(applications, allocations, catalog)
-    return report_quality(out, applications, allocations, catalog, staging).select(
+    return report_quality(out, applications, allocations, catalog, staging, analytic_path).select(
         YEAR,
         "raw_rows",
         "population_rows",
@@ -187,6 +200,11 @@ def quality_report(
     )
 
 
+def read_layer(spark: SparkSession, path: str, years: Sequence[int] | None = None) -> DataFrame:
+    """A stored layer with every column that any of its files has."""
+    return for_years(spark.read.option("mergeSchema", "true").parquet(path), years)
+
+
 def store_staging(
     out: OutputFolder,
     applications: DataFrame,
@@ -194,92 +212,81 @@ def store_staging(
     catalog: Catalog,
     all_processes: bool = False,
     strict: bool = False,
-) -> DataFrame:
-    """Write `staging` and `quarantine` for the years of `applications`, and return the stored staging."""
-    applicants = layers.population(applications, all_processes)
-    stopped = partition_values(repeated_keys(applicants.where(layers.has_key()), [YEAR, KEY]), YEAR) if strict else []
-    going_on = ~F.col(YEAR).isin(stopped)
-    applicants, scope = applicants.where(going_on), applications.where(going_on).select(YEAR)
+) -> tuple[DataFrame, DataFrame]:
+    """Write `staging` and `quarantine` for the years of `applications`; return their stored staging, and those years.
 
-    def store_matched() -> DataFrame:
-        return out.replace_rows("staging", layers.to_staging(layers.matchable(applicants), allocations, catalog), scope)
-
-    def store_quarantined() -> DataFrame:
-        return out.replace_rows("quarantine", layers.quarantined(applicants).hint("rebalance"), scope)
-
-    staging, quarantine = run_concurrently(out.spark, store_matched, store_quarantined)
-    _verify_headcount(applicants, staging, quarantine)
+    The applications are read three times: their keys for the tallies, and then once for each of the two tables.
+    """
+    tallies, n_tallies = checkpoint_counted(layers.key_tallies(applications, all_processes))
+    per_year = collect_bounded(tallies.groupBy(YEAR).agg(F.sum("copies"), F.count(KEY)), MAX_PARTITIONS, "years")
+    stopped = sorted(year for year, _, n_repeated in per_year if strict and n_repeated)
+    headcounts = {year: n_applicants for year, n_applicants, _ in per_year if year not in stopped}
+    years = list(headcounts)
+    scope, repeated = for_years(tallies, years).select(YEAR), (tallies.where(F.isnotnull(KEY)), n_tallies)
+    matchable, refused = layers.split_by_key(layers.population(for_years(applications, years), all_processes), repeated)
+    stored = run_concurrently(
+        out.spark,
+        partial(out.replace_rows, "staging", layers.to_staging(matchable, allocations, catalog), scope),
+        partial(out.replace_rows, "quarantine", refused.hint("rebalance"), scope),
+    )
+    staging, quarantine = (for_years(table, years) for table in stored)
+    found = dict(staging.select(YEAR).union(quarantine.select(YEAR)).groupBy(YEAR).count().collect())
+    for year, expected in headcounts.items():
+        if (n_stored := found.get(year, 0)) != expected:
+            raise LayerIntegrityError(f"matching added or lost applicants of {year}: {n_stored} of {expected}")
     if stopped:
-        raise DataContractError(f"not built because person keys repeat: years {sorted(stopped)}")
-    return staging
+        raise DataContractError(f"not built because person keys repeat: years {stopped}")
+    return staging, scope
 
 
 def store_analytic(out: OutputFolder, staging: DataFrame, scope: DataFrame) -> DataFrame:
-    """Write `analytic` for the years in `scope` from their staging rows, and return the stored table."""
-    return out.replace_rows("analytic", layers.guard_analytic(layers.to_analytic(staging)), scope)
+    """Write `analytic` for the years or deliveries in `scope` from their staging rows, and return the stored table."""
+    analytic = layers.to_analytic(staging, keep=layers.provenance(staging))
+    return out.replace_rows("analytic", layers.guard_analytic(analytic), scope)
 
 
 def report_quality(
-    out: OutputFolder, applications: DataFrame, allocations: DataFrame, catalog: Catalog, staging: DataFrame
+    out: OutputFolder,
+    applications: DataFrame,
+    allocations: DataFrame,
+    catalog: Catalog,
+    staging: DataFrame,
+    analytic_path: str | None = None,
 ) -> DataFrame:
     """Write the yearly quality reports, and return the measures behind them with their `alarms`."""
-    alarms = quality.alarms(layers.to_analytic(staging).columns)
-    measures, unknown = run_concurrently(
-        out.spark,
-        partial(checkpoint, quality.layer_measures(applications, staging, catalog).withColumn("alarms", alarms)),
-        partial(out.write_table, "reports/unknown_codes", benefits.unknown_codes(allocations, catalog)),
-    )
-    out.write_json("reports/quality", _quality_documents(measures, unknown), YEAR)
+    scope = applications.select(YEAR).union(allocations.select(YEAR))
+
+    def measure() -> DataFrame:
+        built = quality.layer_measures(applications, staging, catalog).withColumn("alarms", quality.domain_alarms())
+        if analytic_path or out.has_files("analytic"):
+            layer = read_layer(out.spark, analytic_path or out.path("analytic"), partition_values(applications, YEAR))
+            stored = quality.layer_checks(layer).groupBy(YEAR).agg(quality.raised_alarms().alias("stored"))
+            both = F.array_union("alarms", F.coalesce("stored", "alarms"))
+            built = built.join(stored, YEAR, "left").withColumn("alarms", both).drop("stored")
+        return checkpoint(built)
+
+    list_codes = partial(out.replace_rows, UNKNOWN_CODES, benefits.unknown_codes(allocations, catalog), scope)
+    measures, unknown = run_concurrently(out.spark, measure, list_codes)
+    out.write_json("reports/quality", _quality_documents(measures, unknown, out.path(UNKNOWN_CODES)), YEAR)
     return measures
 
 
-def _quality_documents(measures: DataFrame, unknown_codes: DataFrame) -> DataFrame:
-    """One document per year, with the counts per column nested and the commonest unknown codes listed."""
+def _quality_documents(measures: DataFrame, unknown_codes: DataFrame, codes_path: str) -> DataFrame:
+    """One document per year, with the counts per column nested and the unknown codes summed up."""
     documents = measures
     for section, prefix in {"cast_losses": "lost_", "nulls": "null_", "domain_violations": "violations_"}.items():
         details = [name for name in measures.columns if name.startswith(prefix)]
         nested = record(**{name.removeprefix(prefix): F.col(name) for name in details})
         documents = documents.withColumn(section, nested).drop(*details)
 
-    def codes_of(code_class: str) -> Column:
-        return collect_sorted(F.when(F.col("code_class") == code_class, F.col("code")))
+    def per_class(aggregate: Callable[[Column], Column]) -> Column:
+        seen, new = (F.when(F.col("code_class") == name, F.col("code")) for name in ("unknown_seen", "unknown_new"))
+        return record(already_seen=aggregate(seen), new=aggregate(new))
 
     commonest = first_rows(unknown_codes, [YEAR, "code_class"], [F.desc("n_rows"), "code"], UNKNOWN_CODES_SHOWN)
-    code_lists = commonest.groupBy(YEAR).agg(
-        record(already_seen=codes_of("unknown_seen"), new=codes_of("unknown_new")).alias("commonest_unknown_codes")
-    )
-    return documents.join(code_lists, YEAR, "left")
-
-
-def _is_late() -> Column:
-    return F.year(utc_date("loaded_at")) > F.col(YEAR)
-
-
-def _late_codes(allocations: DataFrame) -> DataFrame:
-    return checkpoint(benefits.person_codes(allocations.where(_is_late())))
-
-
-def _merge_codes(out: OutputFolder, staging: DataFrame, new_codes: DataFrame, catalog: Catalog) -> DataFrame:
-    """Rewrite both layers for the years that have new codes, and return whose benefits changed."""
-    scope = new_codes.select(YEAR)
-    years = partition_values(scope, YEAR)
-    affected, additions = for_years(staging, years), broadcast_if_few(new_codes, new_codes.count())
-    # The changes are stored first because rewriting staging replaces the files that they are read from.
-    changes = working_table(layers.benefit_changes(affected, additions, catalog))
-    updated = out.replace_rows("staging", layers.add_allocations(affected, additions, catalog), scope)
-    store_analytic(out, for_years(updated, years), scope)
-    return changes
-
-
-def _verify_headcount(applicants: DataFrame, staging: DataFrame, quarantine: DataFrame) -> None:
-    """Fail unless, in every year with applicants, each of them is stored exactly once."""
-    tallies = (
-        applicants.select(YEAR, F.lit(True).alias("incoming"))
-        .union(staging.select(YEAR, F.lit(False)))
-        .union(quarantine.select(YEAR, F.lit(False)))
-        .groupBy(YEAR)
-        .agg(F.count_if("incoming").alias("applicants"), F.count_if(~F.col("incoming")).alias("stored"))
+    examples = commonest.groupBy(YEAR).agg(per_class(collect_sorted).alias("commonest_unknown_codes"))
+    totals = unknown_codes.groupBy(YEAR).agg(
+        per_class(F.count).alias("n_unknown_codes"),
+        F.concat(F.lit(f"{codes_path}/{YEAR}="), YEAR).alias("all_unknown_codes"),
     )
-    mismatch = tallies.where("applicants > 0 and applicants != stored").first()
-    if mismatch:
-        raise LayerIntegrityError(f"matching added or lost applicants: {mismatch.asDict()}")
+    return documents.join(examples.join(totals, YEAR), YEAR, "left")

@@ -1,12 +1,12 @@
 """The results of the layer jobs in DuckDB SQL."""
 
-from aidlens.plans.shared_sql import count_where, number, trimmed
+from aidlens.plans.shared_sql import count_where, long_form, number, trimmed
 
 _PREDICTORS = "nem quintil_se4 cod_depe edad genero nacionalidad etnia".split()
 _FLAGS = "tiene_gratuidad tiene_fscu tiene_beca tiene_otro".split()
 
 
-def collapsed(condition: str = "true") -> str:
+def collapsed(condition: str = "true", catalog: str = "benefit_catalog") -> str:
     """One row per person and year from the allocations that meet the condition."""
     return f"""
     SELECT anio, mrun,
@@ -23,11 +23,12 @@ def collapsed(condition: str = "true") -> str:
            max(loaded_at) AS last_loaded_at
     FROM (SELECT anio, {trimmed("mrun")} AS mrun, upper({trimmed("beneficio_beca_fscu")}) AS code, loaded_at
           FROM allocations WHERE {condition})
-    LEFT JOIN benefit_catalog USING (code)
+    LEFT JOIN {catalog} USING (code)
     WHERE mrun <> '' AND code <> '' GROUP BY anio, mrun"""
 
 
-def _staging(condition: str = "true") -> str:
+def staged(condition: str = "true", catalog: str = "benefit_catalog") -> str:
+    """The staging rows, from the allocations that meet the condition."""
     losses = [f"(a.{name} IS NOT NULL AND {number(f'a.{name}')} IS NULL)::INT" for name in [*_PREDICTORS, "decil_se4"]]
     return f"""
     SELECT anio, mrun, {", ".join(f"{number(f'a.{name}')} AS {name}" for name in _PREDICTORS)},
@@ -39,26 +40,49 @@ def _staging(condition: str = "true") -> str:
            anio_proceso, nombre_region, nombre_comuna, {" + ".join(losses)} AS lost
     FROM (SELECT * FROM (SELECT * REPLACE ({trimmed("mrun")} AS mrun) FROM applications WHERE proceso = 'GENERAL')
           WHERE mrun <> '' QUALIFY count(*) OVER (PARTITION BY anio, mrun) = 1) a
-    LEFT JOIN ({collapsed(condition)}) b USING (anio, mrun)"""
+    LEFT JOIN ({collapsed(condition, catalog)}) b USING (anio, mrun)"""
 
 
 ALLOCATION_COLLAPSE = f"SELECT * EXCLUDE (last_loaded_at), 1 - tiene_valido AS solo_desconocido FROM ({collapsed()})"
 
-STAGING_LAYER = f"SELECT * EXCLUDE (anio_proceso, nombre_region, nombre_comuna, lost) FROM ({_staging()})"
+STAGING_LAYER = f"SELECT * EXCLUDE (anio_proceso, nombre_region, nombre_comuna, lost) FROM ({staged()})"
 
 ANALYTIC_LAYER = f"""
 SELECT anio, {", ".join(_PREDICTORS)}, obtuvo_beneficio_raw AS obtuvo_beneficio, anio_proceso, tipo_beneficio,
        beneficios_validos, beneficios_asignados_raw, {", ".join(_FLAGS)}, nombre_region, nombre_comuna
-FROM ({_staging()}) WHERE obtuvo_beneficio_raw IS NOT NULL
+FROM ({staged()}) WHERE obtuvo_beneficio_raw IS NOT NULL
 """
 
-LATE_ALLOCATION_CHANGES = f"""
-SELECT anio, mrun, earlier.beneficios_asignados_raw AS codes_before, later.beneficios_asignados_raw AS codes_after,
-       earlier.tipo_beneficio AS tipo_before, later.tipo_beneficio AS tipo_after,
-       earlier.obtuvo_beneficio_raw AS outcome_before, later.obtuvo_beneficio_raw AS outcome_after
-FROM ({_staging("year(make_timestamp(epoch_us(loaded_at))) <= anio")}) earlier
-JOIN ({_staging()}) later USING (anio, mrun)
-WHERE codes_before <> codes_after
+UNKNOWN_CODE_IMPACT = f"""
+WITH held AS (
+    SELECT anio, mrun, code, coalesce(kind <> 'EN_REVISION', false) AS valid,
+           bool_or(valid) OVER (PARTITION BY anio, mrun) AS has_valid
+    FROM (SELECT anio, {trimmed("mrun")} AS mrun, upper({trimmed("beneficio_beca_fscu")}) AS code FROM allocations)
+    LEFT JOIN benefit_catalog USING (code) WHERE mrun <> '' AND code <> ''),
+unknown AS (
+    SELECT anio, mrun, unnest([code, 'all']) AS code, has_valid FROM held WHERE NOT valid
+    UNION SELECT anio, NULL, 'all', NULL FROM allocations)
+SELECT anio, code, count(mrun) AS n_persons, {count_where("NOT has_valid")} AS only_unknown,
+       {count_where("NOT has_valid AND tipo_beneficio IS NOT NULL")} AS excluded_applicants
+FROM unknown LEFT JOIN ({staged()}) USING (anio, mrun) GROUP BY ALL
+"""
+
+_ALLOWED = "CASE column_name WHEN 'quintil_se4' THEN [1, 2, 3, 4, 5] WHEN 'genero' THEN [1, 2] ELSE [0, 1] END"
+
+STORED_LAYER_CHECKS = f"""
+WITH cells AS ({long_form("labelled_cases", " ".join([*_PREDICTORS, "obtuvo_beneficio"]), "anio")}),
+years AS (SELECT anio, count(*) AS n_rows FROM labelled_cases GROUP BY anio)
+SELECT anio, 'nulls' AS check_name, column_name, count(*) AS n_rows, count(*) - count(val) AS n_found,
+       n_found > 0 AND column_name = 'obtuvo_beneficio' AS alarm
+FROM cells GROUP BY anio, column_name
+UNION ALL
+SELECT anio, 'domain', column_name, count(*), {count_where(f"NOT list_contains({_ALLOWED}, val)")} AS n, n > 0
+FROM cells WHERE column_name IN ('quintil_se4', 'genero', 'obtuvo_beneficio') GROUP BY anio, column_name
+UNION ALL
+SELECT anio, 'person_key', 'mrun', n_rows, 0, false FROM years
+UNION ALL
+SELECT anio, 'identical_rows', 'all', n_rows, n_rows - count(*), false
+FROM (SELECT DISTINCT * EXCLUDE (case_id) FROM labelled_cases) JOIN years USING (anio) GROUP BY anio, n_rows
 """
 
 MATCH_BREAKDOWN = f"""
@@ -81,7 +105,7 @@ staged AS (
            {count_where("obtuvo_beneficio_raw = 0")} AS no_record,
            {count_where("contains(beneficios_validos, '|')")} AS multi_code_keys,
            coalesce(sum(lost), 0)::BIGINT AS cast_losses, 100 * avg(obtuvo_beneficio_raw) AS positive_rate_pct
-    FROM raw LEFT JOIN ({_staging()}) USING (anio) GROUP BY anio),
+    FROM raw LEFT JOIN ({staged()}) USING (anio) GROUP BY anio),
 analytic AS (SELECT *, count(*) AS n FROM ({ANALYTIC_LAYER}) GROUP BY ALL),
 checked AS (
     SELECT anio,
@@ -111,5 +135,5 @@ BENEFIT_TYPE_SUMMARY = f"""
 SELECT anio, tipo_beneficio, count(*) AS applicants,
        {count_where("contains(beneficios_validos, '|')")} AS with_several_benefits,
        100 * count(*) / sum(count(*)) OVER (PARTITION BY anio) AS share_pct
-FROM ({_staging()}) GROUP BY anio, tipo_beneficio
+FROM ({staged()}) GROUP BY anio, tipo_beneficio
 """

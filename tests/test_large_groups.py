@@ -9,12 +9,12 @@ import pytest
 
 from aidlens.errors import SizeLimitError
 from aidlens.operators import counting
-from aidlens.operators.counting import repeated_rows, with_copies
+from aidlens.operators.counting import COPIES_PER_CHUNK, repeat_rows, with_copies
 from aidlens.operators.ordering import quantile, running_totals
-from aidlens.plans import ingestion, layers, serving
+from aidlens.plans import ingestion, serving, updates
 from aidlens.session import session_setting
 from aidlens.sources.workspace import collect_bounded
-from tests.support import assert_same_rows, grouped, keyed, only, rows_of
+from tests.support import assert_same_rows, grouped, keyed, rows_of
 
 
 @pytest.fixture(scope="module")
@@ -57,13 +57,11 @@ def test_copies_with_more_repeated_keys_than_are_broadcast(spark, monkeypatch, b
     frequency = Counter(keys)
     expected = [{"key": key, "id": number, "copies": frequency[key] if key else 1} for number, key in enumerate(keys)]
     assert_same_rows(with_copies(rows, ["key"]), expected)
-    repeated = only([row for row in expected if row["copies"] > 1], ["key", "id"])
-    assert_same_rows(repeated_rows(rows, ["key"]), repeated)
 
 
 @pytest.mark.parametrize(
     "job",
-    [ingestion.etl_from_files, ingestion.raw_file_checksums, layers.late_allocation_reload, serving.request_admission],
+    [ingestion.etl_from_files, ingestion.raw_file_checksums, updates.late_allocation_reload, serving.request_admission],
     ids=lambda job: job.__name__,
 )
 def test_results_are_the_same_when_nothing_is_small_enough_to_broadcast(spark, awkward_dir, monkeypatch, job):
@@ -73,6 +71,13 @@ def test_results_are_the_same_when_nothing_is_small_enough_to_broadcast(spark, a
         assert_same_rows(job(spark, awkward_dir), expected)
 
 
+def test_many_copies_are_numbered_by_several_tasks(spark):
+    wanted = {"once": 1, "chunk": COPIES_PER_CHUNK, "hot": 20 * COPIES_PER_CHUNK + 3}
+    counted = spark.createDataFrame(list(wanted.items()), "name string, copies bigint")
+    repeated = repeat_rows(counted).collect()
+    assert sorted(map(tuple, repeated)) == sorted((name, copy) for name, n in wanted.items() for copy in range(n))
+
+
 def test_nothing_large_is_collected(spark):
     assert len(collect_bounded(spark.range(5), 5, "numbers")) == 5
     with pytest.raises(SizeLimitError):

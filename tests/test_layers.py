@@ -2,12 +2,13 @@
 
 from datetime import datetime
 
+import numpy as np
 import pytest
-from pyspark.sql import functions as F
 
 from aidlens.errors import DataContractError, LayerIntegrityError
 from aidlens.operators import layers as layer_operators
 from aidlens.plans import drift, history, layers, layers_sql
+from aidlens.session import session_setting
 from aidlens.sources.tables import read_table
 from tests.awkward_tables import CATALOG
 from tests.support import assert_same_rows, json_lines, keyed, only, rows_of, sql_rows, stored_files, write_table
@@ -103,25 +104,73 @@ def test_labelled_cases_are_the_analytic_rows_with_ids_of_their_own(spark, data_
     assert {row["status"] for row in rows_of(drift.drift_report(spark, str(tmp_path)))} - {"unknown"}
 
 
-def test_late_rows_survive_a_stop_and_leave_other_years_alone(spark, awkward_dir, tmp_path, monkeypatch):
-    applications, allocations, catalog = layers.read_inputs(spark, awkward_dir)
-    out = layers.OutputFolder(spark, str(tmp_path))
-    on_time = allocations.where(F.col("loaded_at") < F.expr("make_timestamp(anio + 1, 1, 1, 0, 0, 0, 'UTC')"))
-    layers.store_analytic(out, layers.store_staging(out, applications, on_time, catalog), applications.select("anio"))
-    untouched = {file for file in stored_files(tmp_path) if file.parent.name in ("anio=2021", "anio=2022")}
-
-    def stop(*_):
-        raise InterruptedError
-
-    with monkeypatch.context() as patched, pytest.raises(InterruptedError):
-        patched.setattr(layers, "store_analytic", stop)
-        layers.apply_late_allocations(spark, awkward_dir, str(tmp_path))
-    assert layers.apply_late_allocations(spark, awkward_dir, str(tmp_path)).isEmpty()
-
-    assert untouched and untouched <= stored_files(tmp_path)
-    for name, statement in {"staging": layers_sql.STAGING_LAYER, "analytic": layers_sql.ANALYTIC_LAYER}.items():
-        expected = sql_rows(awkward_dir, statement)
-        assert_same_rows(out.read_table(name).select(*expected[0]), expected)
+def test_case_ids_survive_a_repartition_and_do_not_follow_the_keys(spark, tmp_path):
+    write_table(tmp_path, "benefit_catalog", CATALOG)
+    write_table(tmp_path, "allocations", [])
+    shared = {"anio": 2024, "proceso": "GENERAL", "quintil_se4": "2.7"}
+    write_table(tmp_path, "applications", [{**shared, "mrun": f"{n:03}", "nem": str(min(n, 300))} for n in range(400)])
+    cases = keyed(layers.labelled_cases_build(spark, str(tmp_path), f"{tmp_path}/out"), "case_id")
+    with session_setting(spark, "spark.sql.shuffle.partitions", "1"):
+        assert keyed(layers.labelled_cases_build(spark, str(tmp_path)), "case_id") == cases
+    assert len(cases) == 400 and abs(np.corrcoef([cases[n]["nem"] for n in sorted(cases)], range(400))[0, 1]) < 0.2
+    (report,) = json_lines(tmp_path / "out/reports/case_conversion")
+    assert {name: n for name, n in report["changed_values"].items() if n} == {"quintil_se4": 400}
+
+
+def test_stored_layer_is_checked_as_it_stands(spark, tmp_path):
+    rows = [(1, 2024, 2.7, "x", 2), (2, 2024, 2.7, "x", 2), (3, 2024, None, "1", None), (4, 2025, 5.0, None, 1)]
+    schema = "case_id int, ANIO int, quintil_se4 double, Genero string, obtuvo_beneficio int"
+    spark.createDataFrame(rows, schema).write.parquet(path := f"{tmp_path}/layer")
+    checks = layers.stored_layer_check(spark, "", f"{tmp_path}/out", analytic_path=path)
+    assert checks.count() == 2 * 8
+    assert sorted(map(tuple, checks.where("n_found > 0 or alarm").collect())) == [
+        (2024, "domain", "genero", 3, 2, True),
+        (2024, "domain", "obtuvo_beneficio", 3, 2, True),
+        (2024, "domain", "quintil_se4", 3, 2, True),
+        (2024, "identical_rows", "all", 3, 1, False),
+        (2024, "nulls", "obtuvo_beneficio", 3, 1, True),
+        (2024, "nulls", "quintil_se4", 3, 1, False),
+        (2025, "nulls", "genero", 1, 1, False),
+    ]
+    assert [len(report["alarms"]) for report in json_lines(tmp_path / "out/reports/layer_check")] == [4, 0]
+    layers.stored_layer_check(spark, "", analytic_path=path, years=[2025], strict=True)
+    with pytest.raises(LayerIntegrityError):
+        layers.stored_layer_check(spark, "", analytic_path=path, strict=True)
+
+
+@pytest.mark.parametrize(
+    ("columns", "alarm"),
+    [
+        ("1 as obtuvo_beneficio, '1' as MRUN", "person_key_in_analytic_layer"),
+        ("2 as obtuvo_beneficio", "obtuvo_beneficio_outside_domain"),
+    ],
+)
+def test_quality_report_raises_the_alarms_of_the_stored_layer(spark, tmp_path, columns, alarm):
+    spark.sql(f"select 2024 as anio, {columns}").write.parquet(f"{tmp_path}/out/analytic")
+    assert layers.quality_report(spark, inputs(tmp_path, [(2024, "1")]), f"{tmp_path}/out").first().alarm
+    assert json_lines(tmp_path / "out/reports/quality")[0]["alarms"] == [alarm]
+
+
+def test_all_unknown_codes_survive_the_report_of_another_year(spark, tmp_path):
+    awards = [(2023, "1", f"X{n}") for n in range(250)] + [(2023, "1", "FSCU"), (2024, "1", "DUDA")]
+    data_dir = inputs(tmp_path, [(2023, "1"), (2024, "1")], awards)
+    for years in (None, [2024]):
+        layers.quality_report(spark, data_dir, f"{tmp_path}/out", years=years)
+    (document,) = json_lines(tmp_path / "out/reports/quality/anio=2023")
+    assert (document["n_unknown_codes"], document["with_unknown_code"]) == ({"already_seen": 0, "new": 250}, 1)
+    assert spark.read.parquet(document["all_unknown_codes"]).count() == 250
+
+
+def test_impact_of_unknown_codes(spark, tmp_path):
+    codes = {"A": ["duda", "DUDA", "ZZ"], "B": ["DUDA", "FSCU"], "twice": ["ZZ"], "absent": ["ZZ"], " ": ["YY"]}
+    awards = [(2024, key, code) for key, held in codes.items() for code in held] + [(2023, "A", None)]
+    data_dir = inputs(tmp_path, [(2024, key) for key in ("A", "B", "twice", "twice")], awards)
+    assert sorted(map(tuple, layers.unknown_code_impact(spark, data_dir).collect())) == [
+        (2023, "all", 0, 0, 0),
+        (2024, "DUDA", 2, 1, 1),
+        (2024, "ZZ", 3, 3, 1),
+        (2024, "all", 4, 3, 1),
+    ]
 
 
 def test_quality_documents_detail_the_summary(spark, awkward_dir, tmp_path):
