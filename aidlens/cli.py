@@ -24,31 +24,33 @@ from aidlens.plans import (
     layers,
     monitoring,
     preparation,
+    registry,
     scoring,
     serving,
     training,
+    updates,
 )
 from aidlens.session import build_session
 from aidlens.streaming import intake, traffic
 
 _MODULES = (
-    *(ingestion, audits, layers, history),
-    *(exploration, preparation, training, freezing, evaluation),
+    *(ingestion, audits, layers, updates, history),
+    *(exploration, preparation, training, freezing, registry, evaluation),
     *(scoring, serving, drift, monitoring),
     *(intake, traffic),
 )
 JOBS: dict[str, Callable] = {name: getattr(module, name) for module in _MODULES for name in module.__all__}
 
 
-def main(arguments: Sequence[str] | None = None) -> int:
+def main(arguments: Sequence[str] | None = None, jobs: Mapping[str, Callable] = JOBS) -> int:
     """Run one job and show or store its result; the exit status is 1 if the job refuses to go on."""
-    options = vars(_parser().parse_args(arguments))
+    options = vars(_parser(jobs).parse_args(arguments))
     name, result_path, n_shown = options.pop("job"), options.pop("save_result"), options.pop("show")
     logging.basicConfig(format="%(levelname)s %(name)s: %(message)s")
     logging.getLogger("aidlens").setLevel(logging.INFO)
     spark = build_session(f"aidlens {name}", dict(options.pop("conf")))
     try:
-        result = JOBS[name](spark, **options)
+        result = jobs[name](spark, **options)
     except JobError as refusal:
         print(f"{name}: {refusal}", file=sys.stderr)
         return 1
@@ -61,10 +63,10 @@ def main(arguments: Sequence[str] | None = None) -> int:
     return 0
 
 
-def _parser() -> argparse.ArgumentParser:
+def _parser(jobs: Mapping[str, Callable]) -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="aidlens", description="Student-aid analytics on Spark.")
     commands = parser.add_subparsers(dest="job", required=True, metavar="JOB")
-    for name, job in JOBS.items():
+    for name, job in jobs.items():
         description = inspect.getdoc(job)
         command = commands.add_parser(
             name,

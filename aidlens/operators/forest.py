@@ -42,6 +42,14 @@ class Paths(NamedTuple):
     worth: np.ndarray
 
 
+def max_depth(forest: Forest) -> int:
+    """The largest number of splits on the way from a root to a leaf."""
+    level, depth = forest.roots, -1
+    while len(level):
+        level, depth = forest.children[level[forest.children[level, 0] != level]].ravel(), depth + 1
+    return depth
+
+
 def estimates(forest: Forest, profiles: np.ndarray) -> np.ndarray:
     """The mean `p1` of the leaves that each profile reaches; the same leaves give the very same number."""
     is_new = _differs_from_previous(profiles)

@@ -4,6 +4,7 @@ The forest is broadcast and every task scores its own rows, so nothing is shuffl
 key. Tasks sort their rows first, which lets equal and similar profiles share the work.
 """
 
+import hashlib
 import json
 import re
 from collections.abc import Callable, Mapping, Sequence
@@ -18,7 +19,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from aidlens.domain import FROZEN_THRESHOLD, MODEL_VARIABLES
-from aidlens.errors import DataContractError, ModelNotFoundError, SizeLimitError
+from aidlens.errors import DataContractError, ModelIntegrityError, ModelNotFoundError, SizeLimitError
 from aidlens.functions.expressions import first_match, record
 from aidlens.operators import forest as kernels
 from aidlens.operators.evaluation import all_metrics, count_outcomes, merge_counts
@@ -31,6 +32,7 @@ cloudpickle.register_pickle_by_value(kernels)
 
 NODES_TABLE = "forest_nodes"
 METADATA_FILE = "metadata.json"
+MODEL_TYPE = "random_forest"
 # 160 complete trees of depth 12 have 1.3 million nodes.
 MAX_NODES = 2_000_000
 # From the variable with the fewest values to the one with the most, as `contributions` wants them.
@@ -51,12 +53,18 @@ class FrozenModel:
 
     @classmethod
     def load(cls, spark: SparkSession, model_dir: str) -> "FrozenModel":
-        """Load `forest_nodes.parquet` from a folder, with its `metadata.json` if it has one."""
+        """Load `forest_nodes.parquet` from a folder, with its `metadata.json` if it has one.
+
+        A registered model must still have the hash that its metadata records.
+        """
         if not exists(spark, table_path(model_dir, NODES_TABLE)):
             raise ModelNotFoundError(f"there is no frozen model at {table_path(model_dir, NODES_TABLE)}")
         metadata_path = f"{model_dir}/{METADATA_FILE}"
         metadata = json.loads(read_text(spark, metadata_path)) if exists(spark, metadata_path) else {}
-        return cls(load_forest(read_table(spark, model_dir, NODES_TABLE)), metadata)
+        nodes = read_table(spark, model_dir, NODES_TABLE)
+        if "model_sha256" in metadata and model_digest(nodes) != metadata["model_sha256"]:
+            raise ModelIntegrityError(f"the model at {model_dir} has changed since it was registered")
+        return cls(load_forest(nodes), metadata)
 
     @property
     def threshold(self) -> float:
@@ -120,14 +128,24 @@ class FrozenModel:
         )
 
 
-def load_forest(nodes: DataFrame) -> Forest:
-    """Turn a table with one row per node into arrays, after checking that it has the size of a model."""
+def _node_table(nodes: DataFrame) -> pd.DataFrame:
+    """The nodes in order, after checking that they have the size of a model."""
     table = nodes.limit(MAX_NODES + 1).toArrow().to_pandas().sort_values(["tree_no", "node_no"], ignore_index=True)
     if table.empty:
         raise ModelNotFoundError("the frozen model has no trees")
     if len(table) > MAX_NODES:
         raise SizeLimitError(f"the forest has more than {MAX_NODES:,} nodes")
+    return table
+
+
+def model_digest(nodes: DataFrame) -> str:
+    """The SHA-256 digest of every value of every node, whatever their order and files."""
+    return hashlib.sha256(json.dumps(_node_table(nodes).to_dict("list"), sort_keys=True).encode()).hexdigest()
+
 
+def load_forest(nodes: DataFrame) -> Forest:
+    """Turn a table with one row per node into arrays."""
+    table = _node_table(nodes)
     is_leaf = (table.feature == "").to_numpy()
     positions = pd.MultiIndex.from_frame(table[["tree_no", "node_no"]])
     children = [
@@ -200,17 +218,20 @@ def importance(explained: DataFrame, by: Sequence[str]) -> DataFrame:
 
 
 def contributions_by_value(explained: DataFrame) -> DataFrame:
-    """Per variable and `input_value`, null included: the cases and their mean, lowest and highest contribution."""
+    """Per variable and `input_value`, null included: the cases and their mean, lowest and highest contribution.
+
+    Each explained row stands for `count` cases.
+    """
     entries = [
         record(variable=name.upper(), input_value=F.col(name), contribution=F.col(f"{name}_contribution"))
         for name in MODEL_VARIABLES
     ]
     return (
-        explained.select(F.inline(F.array(*entries)))
+        explained.select("count", F.inline(F.array(*entries)))
         .groupBy("variable", "input_value")
         .agg(
-            F.count("*").alias("n_cases"),
-            F.avg("contribution").alias("mean_contribution"),
+            F.sum("count").alias("n_cases"),
+            (F.sum(F.col("count") * F.col("contribution")) / F.sum("count")).alias("mean_contribution"),
             F.min("contribution").alias("min_contribution"),
             F.max("contribution").alias("max_contribution"),
         )

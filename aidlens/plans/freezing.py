@@ -5,7 +5,7 @@ such a folder as its `model_dir`.
 """
 
 from collections.abc import Mapping
-from dataclasses import asdict
+from dataclasses import asdict, dataclass
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -19,8 +19,8 @@ from aidlens.domain import (
     HOLDOUT_YEAR,
     KEY,
     MODEL_VARIABLES,
+    OUTCOME,
     SEED,
-    YEAR,
 )
 from aidlens.errors import DataContractError
 from aidlens.functions.expressions import named, record
@@ -28,7 +28,7 @@ from aidlens.operators import data_contract, evaluation, layers, sampling, scori
 from aidlens.operators.benefits import Catalog
 from aidlens.operators.evaluation import CONFUSION, METRICS
 from aidlens.operators.lineage import fingerprints
-from aidlens.operators.scoring import METADATA_FILE, NODES_TABLE, SHARED_WORK, FrozenModel
+from aidlens.operators.scoring import METADATA_FILE, MODEL_TYPE, NODES_TABLE, SHARED_WORK, FrozenModel
 from aidlens.operators.training import (
     FINAL_FOREST,
     TrainingSet,
@@ -42,7 +42,7 @@ from aidlens.plans.exploration import development_cases, refuse_reserved, report
 from aidlens.plans.layers import report_quality, store_analytic, store_staging
 from aidlens.plans.scoring import SAMPLE_SIZE, explain_sample, report_holdout
 from aidlens.session import run_concurrently
-from aidlens.sources.deliveries import file_rows, parse_files, read_file, record_rows
+from aidlens.sources.deliveries import file_rows, parse_file, record_rows
 from aidlens.sources.outputs import OutputFolder
 from aidlens.sources.tables import (
     SCHEMAS,
@@ -77,6 +77,16 @@ _RUN_SCHEMA = """
     accuracy double, balanced_accuracy double, roc_auc double, average_precision double"""
 
 
+@dataclass(frozen=True)
+class _Terms:
+    """What a model is frozen with."""
+
+    training_year: int
+    holdout_year: int
+    settings: TreeSettings
+    threshold: float
+
+
 def train_and_freeze_from_raw(
     spark: SparkSession,
     data_dir: str,
@@ -106,13 +116,9 @@ def train_and_freeze_from_raw(
         applications = _raw_input(spark, applications_path or table_path(data_dir, APPLICATIONS), APPLICATIONS, year)
         allocations = _raw_input(spark, allocations_path or table_path(data_dir, ALLOCATIONS), ALLOCATIONS, year)
         data_contract.fail_on_errors(data_contract.check_values(applications))
-        staging = for_years(store_staging(out, applications, allocations, catalog, strict=True), [year])
-        analytic, measures = run_concurrently(
-            spark,
-            partial(store_analytic, out, staging, applications.select(YEAR)),
-            partial(report_quality, out, applications, allocations, catalog, staging),
-        )
-        layer = _fit_for_training(measures)
+        staging, scope = store_staging(out, applications, allocations, catalog, strict=True)
+        analytic = store_analytic(out, staging, scope)
+        layer = _fit_for_training(report_quality(out, applications, allocations, catalog, staging))
     except DataContractError as reason:
         out.write_document(SUMMARY, {"status": "stopped", "training_year": year, "reason": str(reason)})
         if strict:
@@ -124,7 +130,7 @@ def train_and_freeze_from_raw(
     cases = layers.to_analytic(staging, keep=[KEY])
     validation, _ = run_concurrently(
         spark,
-        partial(_validate_and_freeze, out, cases, KEY, sources, year, settings, threshold),
+        partial(_validate_and_freeze, out, cases, KEY, sources, _Terms(year, holdout_year, settings, threshold)),
         partial(report_exploration, out, sources["analytic"]),
     )
     return conform(validation.select("*", *named({"status": "frozen", **layer})), _RUN_SCHEMA)
@@ -149,12 +155,9 @@ def train_and_freeze_from_analytic(
     out = OutputFolder(spark, output_dir, "train_and_freeze_from_analytic")
     refuse_reserved(year, [holdout_year])
     cases = for_years(spark.read.parquet(analytic_path or table_path(data_dir, "labelled_cases")), [year])
-    identified = cases
-    if "case_id" not in cases.columns:
-        # Anonymous rows are told apart by their place in the stored files, which no retry changes.
-        identified = cases.withColumn("case_id", F.xxhash64("_metadata.file_path", "_metadata.row_index"))
-    validation = _validate_and_freeze(out, identified, "case_id", {"analytic": cases}, year, settings, threshold)
-    return _reproduction(validation)
+    identified = cases if "case_id" in cases.columns else layers.with_case_ids(cases.select(*MODEL_VARIABLES, OUTCOME))
+    terms = _Terms(year, holdout_year, settings, threshold)
+    return _reproduction(_validate_and_freeze(out, identified, "case_id", {"analytic": cases}, terms))
 
 
 def forest_freeze_reload_score(
@@ -173,7 +176,7 @@ def forest_freeze_reload_score(
     """
     out = OutputFolder(spark, output_dir, "forest_freeze_reload_score")
     model, _ = _fit(development_cases(spark, data_dir, year, [holdout_year]), settings)
-    _freeze(out, model, year, settings, threshold, {})
+    _freeze(out, model, _Terms(year, holdout_year, settings, threshold), {})
     stored = FrozenModel.load(spark, out.path(MODEL_FOLDER))
     later = read_table(spark, data_dir, "labelled_cases", [holdout_year])
     report_holdout(out, stored, later)
@@ -221,7 +224,7 @@ def _raw_input(spark: SparkSession, path: str, dataset: str, year: int) -> DataF
         rows = spark.read.option("mergeSchema", "true").parquet(path)
         require_columns(rows, data_contract.REQUIRED_COLUMNS[dataset], dataset)
         return for_years(conform(rows, SCHEMAS[dataset]), [year])
-    parsed = working_table(parse_files(read_file(spark, path, dataset, year)))
+    parsed = working_table(parse_file(spark, path, dataset, year))
     checked = data_contract.check_files(file_rows(parsed), record_rows(parsed))
     refused = checked.where(~F.col("valid")).select("file_name", "status", "errors").first()
     if refused:
@@ -247,24 +250,21 @@ def _fit(cases: DataFrame, settings: TreeSettings) -> tuple[TreeModel, TrainingS
 
 
 def _validate_and_freeze(
-    out: OutputFolder,
-    cases: DataFrame,
-    case_id: str,
-    sources: Mapping[str, DataFrame],
-    year: int,
-    settings: TreeSettings,
-    threshold: float,
+    out: OutputFolder, cases: DataFrame, case_id: str, sources: Mapping[str, DataFrame], terms: _Terms
 ) -> DataFrame:
     """Freeze a forest fitted on all cases; return the metrics of its twin that was fitted on 80% of them."""
 
     def validate() -> DataFrame:
         train, held_out = sampling.train_and_validation(cases, case_id)
-        twin, _ = _fit(train, settings)
+        twin, _ = _fit(train, terms.settings)
         counts = score_counts(twin, held_out_profiles(held_out))
-        return checkpoint(evaluation.all_metrics(counts, [], threshold))
+        return checkpoint(evaluation.all_metrics(counts, [], terms.threshold))
 
     validation, (model, training), *digests = run_concurrently(
-        out.spark, validate, partial(_fit, cases, settings), *[partial(_fingerprint, rows) for rows in sources.values()]
+        out.spark,
+        validate,
+        partial(_fit, cases, terms.settings),
+        *[partial(_fingerprint, rows) for rows in sources.values()],
     )
     validation = validation.withColumn("n_refit", F.lit(training.n_cases).cast("bigint"))
     checks = [row.asDict() for row in _reproduction(validation).collect()]
@@ -276,26 +276,23 @@ def _validate_and_freeze(
         "reproduced": all(check["within_tolerance"] for check in checks),
         "fingerprints": dict(zip(sources, digests)),
     }
-    metadata = _freeze(out, model, year, settings, threshold, evidence)
+    metadata = _freeze(out, model, terms, evidence)
     out.write_document(SUMMARY, {**metadata, "model_dir": out.path(MODEL_FOLDER)})
     return validation
 
 
-def _freeze(
-    out: OutputFolder, model: TreeModel, year: int, settings: TreeSettings, threshold: float, evidence: Mapping
-) -> dict:
+def _freeze(out: OutputFolder, model: TreeModel, terms: _Terms, evidence: Mapping) -> dict:
     """Store the forest with all that is needed to use and trace it, and return that metadata."""
     nodes = out.write_table(table_path(MODEL_FOLDER, NODES_TABLE), model.nodes(out.spark))
     fingerprint = _fingerprint(nodes)
     metadata = {
         "status": "frozen",
-        "model_version": f"forest-{year}-{fingerprint[:12]}",
-        "training_year": year,
+        "model_version": f"forest-{terms.training_year}-{fingerprint[:12]}",
+        "model_type": MODEL_TYPE,
+        **asdict(terms),
         "variables": [name.upper() for name in MODEL_VARIABLES],
         "features": model.coding.feature_names,
         "coding": model.coding.to_document(),
-        "settings": asdict(settings),
-        "threshold": threshold,
         **evidence,
         "fingerprints": {**evidence.get("fingerprints", {}), "model": fingerprint},
     }

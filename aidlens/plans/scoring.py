@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from aidlens.domain import DEVELOPMENT_YEAR, HOLDOUT_YEAR, MODEL_VARIABLES, NOMINAL, ORDINAL, PREDICTORS, SEED, YEAR
+from aidlens.errors import LeakageError
 from aidlens.functions.expressions import named, record
 from aidlens.operators import evaluation, layers, sampling, scoring
 from aidlens.operators.evaluation import CONFUSION, METRICS
@@ -65,9 +66,11 @@ def temporal_holdout_test(
 ) -> DataFrame:
     """Test the frozen model, with its frozen threshold, on the year that it has never seen.
 
-    Writes `reports/holdout`.
+    A year that is not later than the model's training year is refused. Writes `reports/holdout`.
     """
     model = FrozenModel.load(spark, model_dir or data_dir)
+    if year <= model.metadata.get("training_year", DEVELOPMENT_YEAR):
+        raise LeakageError(f"{year} is not later than the year that the model was trained on")
     out = OutputFolder(spark, output_dir, "temporal_holdout_test")
     return report_holdout(out, model, read_table(spark, data_dir, "labelled_cases", [year]))
 
@@ -136,8 +139,9 @@ def contribution_profile(
 ) -> DataFrame:
     """Show in which direction each value of each variable moves the frozen model's estimate, over a whole year."""
     model = FrozenModel.load(spark, model_dir or data_dir)
-    cases = read_table(spark, data_dir, "labelled_cases", [year]).select(*MODEL_VARIABLES)
-    return scoring.contributions_by_value(model.explain(spread(cases, *SHARED_WORK)))
+    profiles = read_table(spark, data_dir, "labelled_cases", [year]).groupBy(*MODEL_VARIABLES).count()
+    shared_out = profiles.repartition(spark.sparkContext.defaultParallelism, *SHARED_WORK)
+    return scoring.contributions_by_value(model.explain(shared_out))
 
 
 def global_importance_sampled(

@@ -3,10 +3,12 @@
 from dataclasses import replace
 
 import pytest
+from pyspark.sql import functions as F
 
-from aidlens.errors import DataContractError
+from aidlens.errors import DataContractError, LeakageError
+from aidlens.operators.layers import to_analytic
 from aidlens.operators.training import FINAL_FOREST
-from aidlens.plans import freezing, layers_sql, monitoring, scoring
+from aidlens.plans import freezing, layers_sql, monitoring, registry, scoring
 from tests import brute_force
 from tests.awkward_tables import CATALOG
 from tests.support import (
@@ -70,6 +72,35 @@ def test_bad_year_stops_without_a_model(spark, tmp_path, change, reason):
     assert not (tmp_path / "out/model").exists()
 
 
+@pytest.mark.parametrize(("column", "value"), [("mrun", "1"), ("obtuvo_beneficio", 2)])
+def test_a_damaged_stored_layer_stops_the_freeze(spark, tmp_path, monkeypatch, column, value):
+    def store_damaged(out, staging, scope):
+        return out.replace_rows("analytic", to_analytic(staging).withColumn(column, F.lit(value)), scope)
+
+    monkeypatch.setattr(freezing, "store_analytic", store_damaged)
+    for name, rows in zip(("applications", "allocations", "benefit_catalog"), (*clean_year(), CATALOG)):
+        write_table(tmp_path, name, rows)
+    with pytest.raises(DataContractError, match="quality alarms"):
+        freezing.train_and_freeze_from_raw(spark, str(tmp_path), f"{tmp_path}/out", strict=True)
+    assert not (tmp_path / "out/model").exists()
+
+
+def test_a_copied_layer_gives_the_same_validation_and_a_model_that_can_be_registered(spark, tiny_dir, tmp_path):
+    anonymous, results = spark.read.parquet(f"{tiny_dir}/labelled_cases.parquet").drop("case_id"), []
+    for n_files in (1, 3):
+        anonymous.repartition(n_files).write.parquet(path := f"{tmp_path}/layer{n_files}")
+        options = {"analytic_path": path, "settings": QUICK_FOREST}
+        results.append(rows_of(freezing.train_and_freeze_from_analytic(spark, "", str(tmp_path), **options)))
+    assert_same_rows(*results)
+
+    metadata = json_file(tmp_path / "model/metadata.json")
+    assert (metadata["model_type"], metadata["holdout_year"]) == ("random_forest", 2025)
+    assert metadata["settings"]["max_cases"] is None
+    assert registry.frozen_model_register(spark, tiny_dir, model_dir=f"{tmp_path}/model").first().n_trees == 8
+    with pytest.raises(LeakageError):
+        scoring.temporal_holdout_test(spark, tiny_dir, model_dir=f"{tmp_path}/model", year=2024)
+
+
 def test_strict_run_fails_when_it_stops(spark, awkward_dir, tmp_path):
     with pytest.raises(DataContractError):
         freezing.train_and_freeze_from_raw(spark, awkward_dir, str(tmp_path), strict=True)
