@@ -30,9 +30,14 @@ TOLERANCES = {"roc_auc": 0.002, "average_precision": 0.005}
 
 
 def label_scores(scores: DataFrame, cases: DataFrame) -> DataFrame:
-    """The distinct scores from 0 to 1 of known cases, with each case's year and outcome."""
-    usable = scores.where(F.col("score").between(0, 1)).distinct()
-    return usable.join(cases.select("case_id", YEAR, OUTCOME), "case_id")
+    """The distinct scores from 0 to 1 of known cases, with each case's year and outcome.
+
+    Tasks reduce their rows to one set of scores per case, so copies never travel, and the join reuses that shuffle.
+    """
+    given = F.struct(*scores.drop("case_id").columns)
+    per_case = scores.where(F.col("score").between(0, 1)).groupBy("case_id").agg(F.collect_set(given).alias("given"))
+    labelled = per_case.join(cases.select("case_id", YEAR, OUTCOME), "case_id")
+    return labelled.select("case_id", F.inline("given"), YEAR, OUTCOME)
 
 
 def as_counts(cases: DataFrame) -> DataFrame:

@@ -8,7 +8,9 @@ from types import SimpleNamespace
 import pytest
 
 from aidlens.errors import JobError
+from aidlens.operators.evaluation import label_scores
 from aidlens.plans import audits, drift, evaluation, exploration, history, layers, monitoring, scoring, serving
+from aidlens.session import session_setting
 from aidlens.sources import workspace
 from aidlens.sources.tables import read_table
 from tests.support import stored_files
@@ -35,8 +37,22 @@ def test_other_years_of_a_partitioned_table_are_not_read(spark, tiny_dir, tmp_pa
     assert re.search(r"PartitionFilters: .*anio#\d+ = 2024", plan_of(exploration.pearson_matrix(spark, str(tmp_path))))
 
 
-def test_rate_limit_does_not_read_request_bodies(spark, tiny_dir, plan_of):
-    assert "body" not in plan_of(serving.request_admission(spark, tiny_dir))
+def test_rate_limit_does_not_read_request_bodies(spark, tiny_dir, executed_plans):
+    plans = executed_plans(partial(serving.request_admission, spark, tiny_dir))
+    assert "forwarded_for" in plans and "body" not in plans
+
+
+def test_staging_scans_the_applications_three_times(spark, tiny_dir, executed_plans):
+    plans = executed_plans(partial(layers.staging_layer_build, spark, tiny_dir))
+    # An adaptive plan can list a scan twice: as first planned, and as run.
+    scans = [len(re.findall(r"Location: .*applications\.parquet", plan)) for plan in plans.split("== Physical Plan")]
+    assert (sum(map(bool, scans)), max(scans)) == (3, 2) and "SortAggregate" not in plans
+
+
+def test_scores_are_shuffled_once(spark, tiny_dir, plan_of):
+    scores, cases = (read_table(spark, tiny_dir, name) for name in ("model_scores", "labelled_cases"))
+    with session_setting(spark, "spark.sql.autoBroadcastJoinThreshold", "-1"):
+        assert len(re.findall(r"\) Exchange", plan_of(label_scores(scores, cases)))) == 2
 
 
 @pytest.mark.parametrize(
@@ -56,9 +72,9 @@ def test_rate_limit_does_not_read_request_bodies(spark, tiny_dir, plan_of):
     ],
     ids=lambda job: job.__name__,
 )
-def test_no_cross_joins_single_task_shuffles_or_row_by_row_python(spark, tiny_dir, plan_of, job):
+def test_no_cross_joins_single_task_shuffles_or_row_by_row_python(spark, tiny_dir, executed_plans, job):
     costly = "CartesianProduct|BroadcastNestedLoopJoin|SinglePartition|BatchEvalPython"
-    assert not re.findall(costly, plan_of(job(spark, tiny_dir)))
+    assert not re.findall(costly, executed_plans(partial(job, spark, tiny_dir)))
 
 
 def session_without_shared_folder(master):
