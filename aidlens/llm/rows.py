@@ -8,11 +8,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from aidlens.llm.words import slices
-from aidlens.operators.counting import broadcast_if_few, repeated_keys
+from aidlens.operators.counting import broadcast_if_few, repeat_rows, repeated_keys
 from aidlens.sources.workspace import checkpoint, checkpoint_counted
 
-COPIES_PER_CHUNK = 1024
-
 
 def text_of(column: str = "text") -> Column:
     """A text as valid UTF-8, and empty for null."""
@@ -56,16 +54,6 @@ def identify_rows(documents: DataFrame, content: str = "text") -> DataFrame:
     return single.unionByName(twins.withColumn("row_id", own_id))
 
 
-def repeat_rows(counted: DataFrame) -> DataFrame:
-    """Each row `copies` times, numbered by `copy` from 0. Many copies of one row are made by many tasks."""
-    firsts = F.sequence(F.lit(0), F.col("copies") - 1, F.lit(COPIES_PER_CHUNK))
-    chunks = counted.withColumn("copy", F.explode(firsts))
-    further = chunks.where((F.col("copies") > COPIES_PER_CHUNK) & (F.col("copy") > 0)).repartition("copies", "copy")
-    chunks = counted.withColumn("copy", F.lit(0).cast("long")).unionByName(further)
-    last = F.least(F.col("copy") + COPIES_PER_CHUNK, F.col("copies")) - 1
-    return chunks.withColumn("copy", F.explode(F.sequence("copy", last))).drop("copies")
-
-
 def training_sample(examples: DataFrame, max_rows: int, max_bytes: int, balanced: bool = False) -> pa.Table:
     """A repeatable random sample of the distinct pairs of `text` and `label`, fetched for fitting a model.
 

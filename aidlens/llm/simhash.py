@@ -16,7 +16,8 @@ from itertools import combinations, pairwise
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from aidlens.llm.rows import repeat_rows, text_of
+from aidlens.llm.rows import text_of
+from aidlens.operators.counting import repeat_rows
 from aidlens.sources.workspace import checkpoint
 
 BITS = 64

@@ -2,7 +2,7 @@
 
 from collections import Counter
 
-from aidlens.llm.rows import COPIES_PER_CHUNK, identify_rows, repeat_rows, training_sample
+from aidlens.llm.rows import identify_rows, training_sample
 from tests.llm.corpus import documents, odd_documents, with_clashing_columns
 
 
@@ -17,13 +17,6 @@ def test_every_row_gets_an_id_of_its_own_whatever_the_partitioning(spark):
     assert sorted(row["copy"] for row in one if row.doc_id == 9004) == [0, 1, 2]
 
 
-def test_many_copies_are_numbered_by_several_tasks(spark):
-    wanted = {"once": 1, "chunk": COPIES_PER_CHUNK, "hot": 20 * COPIES_PER_CHUNK + 3}
-    counted = spark.createDataFrame(list(wanted.items()), "name string, copies bigint")
-    repeated = repeat_rows(counted).collect()
-    assert sorted(map(tuple, repeated)) == sorted((name, copy) for name, n in wanted.items() for copy in range(n))
-
-
 def test_sample_keeps_its_bounds_and_gives_rare_labels_their_share(spark):
     examples = spark.range(3000).selectExpr("concat('text ', id % 2000) as text", "if(id < 40, 'rare', 'usual') as label")
     balanced = training_sample(examples, 60, 10_000, balanced=True)
