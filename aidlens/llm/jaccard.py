@@ -34,7 +34,7 @@ _SHINGLES_PER_SLOT = 512
 
 @dataclass(frozen=True)
 class JaccardJoin:
-    """The candidates of a join: each row's set `key`, the distinct `sets`, and the `tiles` in which they are verified."""
+    """The candidates of a join: each row's set `key`, the distinct `sets`, and the `tiles` that verify them."""
 
     forest: Forest
     identified: DataFrame
@@ -50,7 +50,7 @@ class JaccardJoin:
         return self._classified().drop("row_id")
 
     def pairs(self) -> DataFrame:
-        """Each link between different shingle sets once: the lowest `doc_id` and `other_id` having them, and `jaccard`."""
+        """Each link between different shingle sets once: their lowest `doc_id` and `other_id`, and `jaccard`."""
 
         def listed(members: pa.StructArray, one: np.ndarray, other: np.ndarray, similarity: np.ndarray) -> dict:
             ids = members.field("doc_id")
@@ -105,9 +105,8 @@ def jaccard_join(documents: DataFrame, forest: Forest = Forest(), sets_per_block
 
     identified = identify_rows(documents)
     signed = with_text_fields(identified, "key binary, size bigint, signature binary", sign, "row.text")
-    rows = checkpoint(
-        signed.selectExpr("row_id", "bigint(row.doc_id) as doc_id", "if(size > 0, key, row_id) as key", "size", "signature")
-    )
+    key = "if(size > 0, key, row_id) as key"
+    rows = checkpoint(signed.selectExpr("row_id", "bigint(row.doc_id) as doc_id", key, "size", "signature"))
     first = F.min(F.struct(F.isnull("doc_id").alias("unnamed"), "doc_id", "row_id"))
     sets = rows.groupBy("key").agg(
         first.alias("first"),
@@ -123,20 +122,24 @@ def jaccard_join(documents: DataFrame, forest: Forest = Forest(), sets_per_block
 
 
 def _shared_nodes(sets: DataFrame, forest: Forest) -> DataFrame:
-    """Each set's `key` with every trie `node` above it that others share, at a `depth` of use, and its `crowd`."""
+    """Each set's `key` with every trie `node` above it that others share, at a `depth` of use, and its `crowd`.
+
+    A leaf is written as the byte that numbers its tree, followed by the labels on its path from the root.
+    """
     width = forest.height * BYTES_PER_LEVEL
 
     def match_neighbours(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             leaves = Ragged.of_bytes(batch["leaf"], np.uint8).values.reshape(-1, 1 + width)
-            agreeing = (np.logical_and.accumulate(leaves[1:] == leaves[:-1], axis=1).sum(axis=1) - 1) // BYTES_PER_LEVEL
+            equal_bytes = np.logical_and.accumulate(leaves[1:] == leaves[:-1], axis=1).sum(axis=1)
+            agreeing = (equal_bytes - 1) // BYTES_PER_LEVEL
             # The neighbours beyond the ends of a batch are unknown, and might match in full.
             longest = np.maximum(np.append(agreeing, forest.height), np.insert(agreeing, 0, forest.height))
             yield batch.append_column("longest", pa.array(longest)).filter(longest >= forest.depths[-1])
 
     trees = sets.withColumn("tree", F.explode(F.sequence(F.lit(0), F.lit(forest.trees - 1))))
-    leaves = trees.selectExpr(f"concat(unhex(hex(tree)), substr(signature, 1 + tree * {width}, {width})) as leaf", "key")
-    tries = leaves.repartitionByRange("leaf", "key").sortWithinPartitions("leaf")
+    leaf = f"concat(unhex(hex(tree)), substr(signature, 1 + tree * {width}, {width})) as leaf"
+    tries = trees.selectExpr(leaf, "key").repartitionByRange("leaf", "key").sortWithinPartitions("leaf")
     matched = tries.mapInArrow(match_neighbours, "leaf binary, key binary, longest bigint")
     paths = matched.withColumn("depth", F.explode(F.lit(sorted({*forest.depths, forest.height}))))
     node = F.expr(f"xxhash64(substr(leaf, 1, 1 + depth * {BYTES_PER_LEVEL}))")
@@ -173,8 +176,8 @@ def _deal_into_blocks(matches: DataFrame, sets: DataFrame, sets_per_block: int)
 def _tiles_of_blocks(matches: DataFrame, placed: DataFrame) -> DataFrame:
     """For each `block`, every `partner` with which it shares a node, and the block itself."""
     blocks = checkpoint(matches.join(placed.select("key", "block"), "key").select("node", "block").distinct())
-    meetings = blocks.join(blocks.withColumnRenamed("block", "partner"), "node").where("block < partner")
-    both_ways = meetings.drop("node").distinct().selectExpr("stack(2, block, partner, partner, block) as (block, partner)")
+    meetings = blocks.join(blocks.withColumnRenamed("block", "partner"), "node").where("block < partner").drop("node")
+    both_ways = meetings.distinct().selectExpr("stack(2, block, partner, partner, block) as (block, partner)")
     return both_ways.unionByName(placed.selectExpr("block", "block as partner").distinct())
 
 

@@ -12,23 +12,13 @@ from aidlens.llm.multi_index import build_index
 from aidlens.llm.packing import Packing, pack_documents
 from aidlens.llm.pii import bootstrap_tagger, find_personal_data
 from aidlens.llm.quality import fit_grade_model, grade_documents
+from aidlens.llm.simhash import BlockTables, fingerprint_texts, with_near_counts
 from aidlens.llm.tables import read_corpus_table
 from aidlens.llm.token_store import read_documents, write_token_store
 from aidlens.operators.counting import broadcast_if_few
 from aidlens.sources.tables import spread
 from aidlens.sources.workspace import new_folder
 
-__all__ = [
-    "personal_data_report",
-    "near_duplicate_classes",
-    "nearest_neighbours",
-    "quality_grades",
-    "language_predictions",
-    "token_store_build",
-    "packed_pieces",
-    "source_mix",
-]
-
 TOXIC, POOR, GOOD = range(3)
 
 
@@ -68,7 +58,13 @@ def near_duplicate_classes(spark: SparkSession, data_dir: str, forest: Forest =
 
     One row per document: its class, how many others it is similar to, the size of the class and whether it comes first.
     """
-    return jaccard_join(spread(read_corpus_table(spark, data_dir, "documents").select("doc_id", "text")), forest).classes()
+    texts = read_corpus_table(spark, data_dir, "documents").select("doc_id", "text")
+    return jaccard_join(spread(texts), forest).classes()
+
+
+def fingerprint_neighbours(spark: SparkSession, data_dir: str, tables: BlockTables = BlockTables()) -> DataFrame:
+    """Give every document its SimHash fingerprint, and count the others whose fingerprint is near."""
+    return with_near_counts(fingerprint_texts(read_corpus_table(spark, data_dir, "documents")), tables)
 
 
 def nearest_neighbours(
@@ -141,3 +137,12 @@ def source_mix(spark: SparkSession, data_dir: str, mixture: Mixture = Mixture())
     One row per document: its size in words, its source's size and target, the words taken and their shards.
     """
     return mix_sources(read_corpus_table(spark, data_dir, "documents"), mixture).usage()
+
+
+JOBS = {
+    job.__name__: job
+    for job in (
+        *(personal_data_report, near_duplicate_classes, fingerprint_neighbours, nearest_neighbours),
+        *(quality_grades, language_predictions, token_store_build, packed_pieces, source_mix),
+    )
+}

@@ -150,10 +150,10 @@ def _features(letters: Ragged, lexicons: tuple[np.ndarray, ...]) -> Ragged:
     per_word += [hash_together(3, number, is_among(hashes, lexicon)) for number, lexicon in enumerate(lexicons)]
 
     def buckets(columns: list[np.ndarray], lengths: np.ndarray) -> Ragged:
-        return Ragged.of_lengths((np.column_stack(columns) & BUCKETS - 1).view(np.int64).ravel(), lengths * len(columns))
+        numbers = (np.column_stack(columns) & (BUCKETS - 1)).view(np.int64)
+        return Ragged.of_lengths(numbers.ravel(), lengths * len(columns))
 
-    both = Ragged.stack([buckets(ngrams, letters.lengths), buckets(per_word, np.ones(len(letters), int))])
-    return Ragged.of_lengths(np.arange(len(both)).reshape(2, -1).T.ravel(), np.full(len(letters), 2)).expand(both)
+    return buckets(ngrams, letters.lengths).followed_by(buckets(per_word, np.ones(len(letters), int)))
 
 
 def _scores(features: Ragged, weights: np.ndarray) -> np.ndarray:

@@ -76,13 +76,16 @@ class Forest:
         least = np.zeros((self.trees * self.height, len(sets)), np.uint32)
         for row, factor in zip(least, hash_together(np.arange(len(least))).astype(np.uint32) | 1):
             row[filled] = np.minimum.reduceat(np.multiply(elements, factor, out=permuted), starts)
-        labels = (least.T * 0x9E3779B1 >> 16).astype("<u2")
+        labels = ((least.T * 0x9E3779B1) >> 16).astype("<u2")
         return Ragged.of_lengths(labels.ravel(), np.full(len(sets), len(least))).to_bytes()
 
-    def links(self, sets: Ragged, signatures: np.ndarray, depths: np.ndarray, one: np.ndarray, other: np.ndarray):
-        """The pairs between two lists of rows that the forest matches and that reach the threshold, and their similarity.
+    def links(
+        self, sets: Ragged, signatures: np.ndarray, depths: np.ndarray, one: np.ndarray, other: np.ndarray
+    ) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Both rows and the exact similarity of each matched pair that reaches the threshold.
 
-        A pair is matched if in some tree it shares a prefix as long as either of the two searches for.
+        The two lists of rows are disjoint or the same. A pair is matched if in some tree it shares a prefix of the
+        depth at which the search of either row stops.
         """
         labels = signatures.reshape(-1, self.trees, self.height)
         matched = np.zeros((len(one), len(other)), bool)
@@ -93,7 +96,8 @@ class Forest:
             matched |= (wanted == depth) & (prefixes[:, None] == others[None]).any(axis=2)
         if np.array_equal(one, other):
             matched = np.triu(matched, 1)
-        one, other, matched = one[matched.any(1)], other[matched.any(0)], matched[np.ix_(matched.any(1), matched.any(0))]
+        has_match, is_match = matched.any(axis=1), matched.any(axis=0)
+        one, other, matched = one[has_match], other[is_match], matched[np.ix_(has_match, is_match)]
         first, second = sets.take(one), sets.take(other)
         shared = _intersections(first, second)
         similarity = shared / (np.add.outer(first.lengths, second.lengths) - shared)

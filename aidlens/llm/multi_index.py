@@ -20,7 +20,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from aidlens.domain import SEED
-from aidlens.llm.ragged import Ragged
 from aidlens.operators.counting import broadcast_if_few, ranked_rows
 from aidlens.sources.workspace import checkpoint
 
@@ -52,8 +51,8 @@ class Quantiser:
 
     def traverse(self, query: np.ndarray) -> Iterator[int]:
         """All cells by ascending summed distance. The heap holds only the frontier of the pairs visited so far."""
-        halves = zip(np.split(query, [self.first.shape[1]]), (self.first, self.second))
-        rows, columns = (sorted(zip(((book - half) ** 2).sum(axis=1).tolist(), range(len(book)))) for half, book in halves)
+        head, tail = np.split(query, [self.first.shape[1]])
+        rows, columns = _by_distance(self.first, head), _by_distance(self.second, tail)
         frontier = [(0.0, 0, 0)]
         while frontier:
             _, row, column = heapq.heappop(frontier)
@@ -134,7 +133,8 @@ class MultiIndex:
             F.collect_list(F.struct("vec_id", "embedding", "cells")).alias("probes")
         )
         found = checkpoint(blocks).join(self.segments, "segment").select("entries", "probes").mapInArrow(rerank, _FOUND)
-        return ranked_rows(found, ["query_id"], ["score", "vec_id"], k).select("query_id", "rank", "vec_id", "score", "cell")
+        nearest = ranked_rows(found, ["query_id"], ["score", "vec_id"], k)
+        return nearest.select("query_id", "rank", "vec_id", "score", "cell")
 
 
 def build_index(
@@ -188,6 +188,11 @@ def _matrix(vectors: pa.ListArray) -> np.ndarray:
     return vectors.flatten().to_numpy().reshape(len(vectors), -1 if len(vectors) else 0)
 
 
+def _by_distance(centroids: np.ndarray, point: np.ndarray) -> list[tuple[float, int]]:
+    """The squared distance and the number of each centroid, nearest first."""
+    return sorted(zip(((centroids - point) ** 2).sum(axis=1).tolist(), range(len(centroids))))
+
+
 def _nearest(vectors: np.ndarray, centroids: np.ndarray) -> np.ndarray:
     halved_norms = (centroids**2).sum(axis=1) / 2
     parts = np.array_split(vectors, len(vectors) // _ROWS_PER_PRODUCT + 1)
@@ -213,9 +218,9 @@ def _rerank(entries: pa.StructArray, probes: pa.StructArray, k: int) -> pa.Recor
     A matrix product shortlists, with a margin for its rounding; the shortlist is measured by plain differences.
     """
     vectors, queries = _matrix(entries.field("embedding")), _matrix(probes.field("embedding"))
-    ids, cells, query_ids = (part.to_numpy() for part in (entries.field("vec_id"), entries.field("cell"), probes.field("vec_id")))
+    ids, cells = entries.field("vec_id").to_numpy(), entries.field("cell").to_numpy()
     norms, found = (vectors**2).sum(axis=1), []
-    for query_id, query, probed in zip(query_ids, queries, probes.field("cells")):
+    for query_id, query, probed in zip(probes.field("vec_id").to_numpy(), queries, probes.field("cells")):
         rows = np.flatnonzero(np.isin(cells, probed.values.to_numpy()) & (ids != query_id))
         if len(rows) > k:
             rough, margin = norms[rows] - 2 * (vectors[rows] @ query), 1e-9 * (norms[rows] + query @ query)

@@ -7,6 +7,7 @@ where it recurs. Both work on whole texts inside the scan, so nothing is shuffle
 
 import json
 from collections.abc import Sequence
+from operator import itemgetter
 
 import pyarrow as pa
 import pyarrow.compute as pc
@@ -32,7 +33,8 @@ def fit_tagger(
     `names` are words known to be names. Rows with a null text or null spans are left out.
     """
     sample = training_sample(annotated.select("text", F.to_json("spans").alias("label")), max_rows, max_bytes)
-    spans = [[(span["kind"], span["start"], span["end"]) for span in json.loads(found)] for found in sample["label"].to_pylist()]
+    as_tuple = itemgetter("kind", "start", "end")
+    spans = [list(map(as_tuple, json.loads(found))) for found in sample["label"].to_pylist()]
     return skip_chain.fit(sample["text"].combine_chunks(), spans, list(names))
 
 
@@ -54,7 +56,11 @@ def find_personal_data(documents: DataFrame, tagger: Tagger) -> DataFrame:
     those of different kinds overlap; a span of the tagger is left out if patterns cover all of it. A null or empty
     text has no spans, and a long one is one graph. Every row is kept, with its other columns.
     """
-    return with_text_fields(documents, f"spans {SPANS}", lambda texts: [pa.array(_find(texts, tagger), pa.list_(_SPAN))])
+
+    def find(texts: pa.Array) -> list:
+        return [pa.array(_find(texts, tagger), pa.list_(_SPAN))]
+
+    return with_text_fields(documents, f"spans {SPANS}", find)
 
 
 def redact_personal_data(documents: DataFrame, tagger: Tagger) -> DataFrame:
@@ -68,7 +74,8 @@ def redact_personal_data(documents: DataFrame, tagger: Tagger) -> DataFrame:
         return [pa.array([_masked(text.as_py(), spans) if spans else None for text, spans in found], pa.string())]
 
     redacted = with_text_fields(documents.select(F.struct("*").alias("row")), "masked string", redact, "row.text")
-    return redacted.select(F.col("row").withField("text", F.coalesce("masked", "row.text")).alias("row")).select("row.*")
+    row = F.col("row").withField("text", F.coalesce("masked", "row.text"))
+    return redacted.select(row.alias("row")).select("row.*")
 
 
 def _find(texts: pa.Array, tagger: Tagger) -> list[list[tuple[str, int, int]]]:

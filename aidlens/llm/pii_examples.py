@@ -1,7 +1,7 @@
 """Annotated examples for a corpus that has none: made-up mentions set into passages of the corpus itself.
 
 Each example introduces an entity with a phrase that gives it away and mentions it again without one. Harmless
-capitalised words and numbers are introduced and repeated alike, so that only the cue and the skip edges tell them apart.
+capitalised words and numbers are introduced and repeated alike, so only the cue and the skip edges tell them apart.
 """
 
 import random
@@ -24,7 +24,8 @@ CUES = {
         account {}|account number {}|account number is {}|passport {}|SSN: {}|IBAN {}|card {}|card number {}|call {}
         |phone: {}|Tel. {}|Konto {}|compte {}|cuenta {}|DNI {}""",
     "secret": """
-        token = "{}"|TOKEN={}|api_key = '{}'|API key: {}|secret: {}|password: {}|password is {}|Bearer {}|Passwort: {}""",
+        token = "{}"|TOKEN={}|api_key = '{}'|API key: {}|secret: {}|password: {}|password is {}
+        |Bearer {}|Passwort: {}""",
 }
 # Phrases that introduce something harmless of the same looks.
 DECOYS = {
@@ -37,7 +38,7 @@ WORDS_PER_PASSAGE = 60
 
 
 def make_examples(background: list[str], n_examples: int, seed: int) -> list[tuple[str, list[tuple[str, int, int]]]]:
-    """Texts with their (kind, start, end) spans. Background words that might be personal data themselves are removed."""
+    """Texts with their (kind, start, end) spans. Background words that might be personal data are removed."""
     chance = random.Random(seed)
     words = [word for text in background for word in text.split() if not re.search(r"@|\d.*\d.*\d", word[:200])]
     words = words or ["and", "so", "on."]

@@ -62,6 +62,7 @@ def fit_grade_model(rated: DataFrame, max_rows: int = 8000, max_bytes: int = 16
     features = _restrict(features, buckets)
 
     def gradients(weights: np.ndarray, steps: np.ndarray) -> list[np.ndarray]:
+        """A rating's likelihood is the difference of the tails at the `lower` and `upper` threshold of its grade."""
         tails = _tails(features.sums(weights[features.values]), _thresholds(steps))
         lower, upper = tails[rows, ranks], tails[rows, ranks + 1]
         gap = 1 / np.expm1(np.concatenate([[np.inf], np.exp(steps[1:]), [np.inf]]))[ranks]
@@ -113,28 +114,26 @@ def _features(texts: pa.Array) -> Ragged:
     """The buckets of what each text has: words, shares of word shapes and of repeated word pairs, and length."""
     words, distinct = split_words(texts)
     owners, n_words, rows = words.owners(), np.maximum(words.lengths, 1), np.arange(len(texts))
-
-    def entries(of: np.ndarray, hashes: np.ndarray) -> np.ndarray:
-        return of << BUCKET_BITS | (hashes >> 64 - BUCKET_BITS).view(np.int64)
-
     stems = hash_together(_WORD, hash_words(letters_of(distinct)))[words.values]
-    shapes = hash_words(shapes_of(spell(distinct)))[words.values]
-    shapes, counts = np.unique(entries(owners, shapes), return_counts=True)
-    shape_owners, shapes = np.divmod(shapes, 1 << BUCKET_BITS)
-    pairs = np.sort((owners << 40 | (hash_together(stems + 3 * np.roll(stems, 1)) >> 24).view(np.int64))[words.positions() > 0])
-    repeated = np.bincount(pairs[1:][pairs[1:] == pairs[:-1]] >> 40, minlength=len(texts))
-
+    pair_owners, _, n_pairs = _tally(owners, hash_together(stems, np.roll(stems, 1) * (words.positions() > 0)), 40)
+    n_repeated = np.bincount(pair_owners, n_pairs - 1, len(texts))
     found = [
-        entries(owners, stems),
-        entries(rows, hash_together(_REPEATS, 10 * repeated // n_words)),
-        entries(rows, hash_together(_LENGTH, np.floor(2 * np.log2(n_words)))),
+        (owners, stems),
+        (rows, hash_together(_REPEATS, 10 * n_repeated // n_words)),
+        (rows, hash_together(_LENGTH, np.floor(2 * np.log2(n_words)))),
     ]
+    shape_owners, shapes, n_shaped = _tally(owners, hash_words(shapes_of(spell(distinct)))[words.values], 40)
     for level in range(1, SHARE_LEVELS + 1):
-        reached = counts << level >= n_words[shape_owners]
-        found.append(entries(shape_owners[reached], hash_together(_SHAPE, level, shapes[reached])))
-    found = np.sort(np.concatenate(found))
-    of, buckets = np.divmod(found[np.diff(found, prepend=-1) != 0], 1 << BUCKET_BITS)
-    return Ragged.of_lengths(buckets.astype(np.int32), np.bincount(of, minlength=len(texts)))
+        reached = n_shaped * 2**level >= n_words[shape_owners]
+        found.append((shape_owners[reached], hash_together(_SHAPE, level, shapes[reached])))
+    bucket_owners, buckets, _ = _tally(*map(np.concatenate, zip(*found)), BUCKET_BITS)
+    return Ragged.of_lengths(buckets.astype(np.int32), np.bincount(bucket_owners, minlength=len(texts)))
+
+
+def _tally(owners: np.ndarray, hashes: np.ndarray, bits: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The distinct pairs of a text and the leading bits of a hash, in order, with their counts."""
+    pairs, counts = np.unique((owners << bits) | (hashes >> (64 - bits)).view(np.int64), return_counts=True)
+    return pairs >> bits, pairs & ((1 << bits) - 1), counts
 
 
 def _screen(features: Ragged, ranks: np.ndarray) -> np.ndarray:

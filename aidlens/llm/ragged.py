@@ -79,6 +79,11 @@ class Ragged:
         expanded = table.take(self.values)
         return type(self)(expanded.values, expanded.offsets[self.offsets])
 
+    def followed_by(self, other: Self) -> Self:
+        """Each row with the same row of `other` appended."""
+        alternating = self.stack([self, other]).take(np.arange(2 * len(self)).reshape(2, -1).T.ravel())
+        return type(self)(alternating.values, alternating.offsets[::2])
+
     def to_bytes(self) -> pa.Array:
         """Each row's values as one element of a binary array."""
         buffers = [None, pa.py_buffer(self.offsets * self.values.itemsize), pa.py_buffer(self.values)]

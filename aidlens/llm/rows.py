@@ -17,7 +17,9 @@ def text_of(column: str = "text") -> Column:
     return F.make_valid_utf8(F.coalesce(F.col(column).cast("string"), F.lit("")))
 
 
-def with_text_fields(rows: DataFrame, schema: str, compute: Callable[[pa.Array], list], text: str = "text") -> DataFrame:
+def with_text_fields(
+    rows: DataFrame, schema: str, compute: Callable[[pa.Array], list], text: str = "text"
+) -> DataFrame:
     """Add the columns of `schema`, which `compute` derives from slices of the `text` column, without a shuffle.
 
     They replace columns of the same names. Only the texts pass through Python, null ones as empty.

@@ -59,8 +59,8 @@ class BlockTables:
 
     def first_shared(self, difference: Column) -> Column:
         """The first table in whose key two fingerprints with this exclusive-or agree."""
-        masks = [sum((1 << width) - 1 << low for low, width in choice) for choice in self.choices()]
-        signed = [F.lit(mask - (mask >> (BITS - 1) << BITS)).cast("long") for mask in masks]
+        masks = [sum(((1 << width) - 1) << low for low, width in choice) for choice in self.choices()]
+        signed = [F.lit(int.from_bytes(mask.to_bytes(8), signed=True)).cast("long") for mask in masks]
         return F.array_position(F.array(*[difference.bitwiseAND(mask) for mask in signed]), 0) - 1
 
 

@@ -15,13 +15,24 @@ import pyarrow.compute as pc
 from aidlens.llm.belief import Edges, propagate
 from aidlens.llm.descent import descend, softmax
 from aidlens.llm.ragged import Ragged
-from aidlens.llm.words import characters, hash_together, hash_words, is_among, shapes_of, spell, split_words, word_bounds
+from aidlens.llm.words import (
+    characters,
+    hash_together,
+    hash_words,
+    is_among,
+    shapes_of,
+    spell,
+    split_words,
+    word_bounds,
+)
 
 # Each of these signs is read as a space, which keeps all positions.
 SEPARATORS = r"""[=:"'’“”«»()<>\[\]{}\x{A0}]"""
 CUE_OFFSETS = (-3, -2, -1, 1)
 # A word is a cue if it stands near a mention this often, and in this share of its occurrences.
 CUE_COUNT, CUE_SHARE = 5, 0.4
+# The forms of a token, and the ways in which it can end.
+_PLAIN, _NUMBER, _MIXED, _TITLE, _CAPITALS = range(5)
 _OPEN, _STOP, _OTHER_SIGN = range(3)
 _RIDGE = 0.1
 _FIRST_PENALTIES = (1.5, 10.0)
@@ -43,24 +54,26 @@ class Tokens:
 
     @classmethod
     def of(cls, texts: pa.Array) -> "Tokens":
-        """`key` hashes a token's letters and digits in lower case; `form` is 0 without a capital or digit."""
+        """`key` hashes a token's letters and digits in lower case, so that similar spellings share it."""
         texts = pc.replace_substring_regex(texts, SEPARATORS, " ")
         words, distinct = split_words(texts)
         spellings = spell(distinct)
         is_core = np.strings.isalnum(characters(spellings))
         core, last = spellings.keep(is_core), spellings.offsets[1:] - 1
         capitals, digits = (core.sums(test(characters(core))) for test in (np.strings.isupper, np.strings.isdigit))
-        form = np.select([capitals + digits == 0, digits == core.lengths, digits > 0, capitals < 3], [0, 1, 2, 3], 4)
+        tests = [capitals + digits == 0, digits == core.lengths, digits > 0, capitals < 3]
+        form = np.select(tests, [_PLAIN, _NUMBER, _MIXED, _TITLE], _CAPITALS)
         ending = np.select([is_core[last], spellings.values[last] == ord(".")], [_OPEN, _STOP], _OTHER_SIGN)
-        shape = np.zeros(len(distinct), np.uint64)
-        shape[form > 0] = hash_words(shapes_of(spell(pc.ascii_rtrim(distinct.filter(form > 0), ".,;!?"))))
+        shape, is_node = np.zeros(len(distinct), np.uint64), form != _PLAIN
+        shape[is_node] = hash_words(shapes_of(spell(pc.ascii_rtrim(distinct.filter(is_node), ".,;!?"))))
         key = hash_words(spell(pc.utf8_lower(distinct)).keep(is_core))
         return cls(texts, words, key, form, shape, np.floor(2 * np.log2(core.lengths + 1)), ending)
 
     def beside(self, places: np.ndarray, documents: np.ndarray, offset: int) -> tuple[np.ndarray, np.ndarray]:
         """The tokens so far from the given places, and whether they lie in the same document."""
         there, bounds = places + offset, self.words.offsets
-        return self.words.values.take(there, mode="clip"), (there >= bounds[documents]) & (there < bounds[documents + 1])
+        inside = (there >= bounds[documents]) & (there < bounds[documents + 1])
+        return self.words.values.take(there, mode="clip"), inside
 
 
 @dataclass(frozen=True)
@@ -76,7 +89,7 @@ class Graph:
     """The nodes of a batch with their `features` and their `strengths`, and the `chain` and `skip` edges."""
 
     def __init__(self, tokens: Tokens, lexicons: Lexicons):
-        self.places = np.flatnonzero((tokens.form > 0)[tokens.words.values])
+        self.places = np.flatnonzero((tokens.form != _PLAIN)[tokens.words.values])
         self.documents = np.searchsorted(tokens.words.offsets, self.places, "right") - 1
         own, common = tokens.words.values[self.places], is_among(tokens.key, lexicons.common)
 
@@ -213,6 +226,6 @@ def _learn_words(tokens: Tokens, labels: Ragged) -> tuple[np.ndarray, np.ndarray
         close[mentions[tokens.beside(mentions, labels.owners()[mentions], offset)[1]] + offset] = True
     n_plain, n_close, n_all = (
         np.bincount(numbers[counted], minlength=len(keys))
-        for counted in (tokens.form[tokens.words.values] == 0, harmless & close, harmless)
+        for counted in (tokens.form[tokens.words.values] == _PLAIN, harmless & close, harmless)
     )
     return keys[n_plain > 1], keys[(n_close >= CUE_COUNT) & (n_close >= CUE_SHARE * n_all)]

@@ -4,7 +4,10 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # Scheme, user, host, port, path and query of an absolute URL.
-_URL = r"(?s)^([A-Za-z][A-Za-z0-9+.-]*)://([^/?#]*@)?(\[[^\]/]*\]|[^:/?#]*)(?::0*([0-9]*))?(/[^?#]*)?(?:\?([^#]*))?(?:#.*)?$"
+_URL = (
+    r"(?s)^([A-Za-z][A-Za-z0-9+.-]*)://([^/?#]*@)?(\[[^\]/]*\]|[^:/?#]*)(?::0*([0-9]*))?"
+    r"(/[^?#]*)?(?:\?([^#]*))?(?:#.*)?$"
+)
 # Query parameters that only tell where a visitor came from.
 _TRACKING = r"(?i)^(utm_[a-z_]*|gclid|fbclid|msclkid)(=|$)"
 

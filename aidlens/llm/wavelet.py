@@ -76,7 +76,7 @@ class WaveletMatrix:
         for plane in range(self._n_planes):
             before, through = np.split(self._rank(plane, np.concatenate([positions, positions + 1])), 2)
             bits = through > before
-            ids = ids << 1 | bits
+            ids = (ids << 1) | bits
             positions = np.where(bits, self._zeros(plane) + before, positions - before)
         return ids
 
@@ -102,11 +102,11 @@ class WaveletMatrix:
             with_zero, with_one = np.split(ids, [self._zeros(plane)])
             ids = np.empty_like(ids)
             ids[np.flatnonzero(~bits)] = with_zero
-            ids[np.flatnonzero(bits)] = with_one | 1 << (self._n_planes - 1 - plane)
+            ids[np.flatnonzero(bits)] = with_one | (1 << (self._n_planes - 1 - plane))
         return Ragged(ids, self.doc_offsets)
 
     def _bit_of(self, token: int, plane: int) -> int:
-        return int(token) >> (self._n_planes - 1 - plane) & 1
+        return (int(token) >> (self._n_planes - 1 - plane)) & 1
 
     def _zeros(self, plane: int) -> int:
         return self.n_tokens - int(self._ones_before[plane, -1])

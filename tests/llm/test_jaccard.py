@@ -68,8 +68,9 @@ def test_links_and_classes_equal_those_of_all_pairs(spark, rows, monkeypatch, se
     assert Counter(map(tuple, join.classes().collect())) == Counter(
         (ids[row], ids[root], degrees[row], sizes[root], row == root) for row, root in roots.items()
     )
+    representatives = set(map(sets.index, sets))
     assert sorted(map(tuple, join.pairs().collect())) == [
-        (ids[a], ids[b], value) for (a, b), value in links.items() if (sets.index(sets[a]), sets.index(sets[b])) == (a, b)
+        (ids[a], ids[b], value) for (a, b), value in links.items() if {a, b} <= representatives
     ]
     kept = join.one_of_each_class()
     assert kept.columns == table.columns

@@ -40,7 +40,7 @@ def model(spark):
 def test_held_out_texts_get_their_language_whatever_their_label_says(spark, model):
     random = Random(11)
     languages = [*SYLLABLES] * 100
-    rows = [(number, prose(random, random.randint(3, 30), language), "wrong") for number, language in enumerate(languages)]
+    rows = [(n, prose(random, random.randint(3, 30), language), "wrong") for n, language in enumerate(languages)]
     found = keyed(identify_languages(documents(spark, rows), model), "doc_id")
     assert np.mean([found[number]["lang_pred"] == language for number, language in enumerate(languages)]) >= 0.99
     assert (model.transitions.argmax(axis=1) == np.arange(3)).all()

@@ -48,7 +48,8 @@ def test_hypergeometric_quantiles_are_exact(spark):
 
 
 def test_permutations_are_bijections_that_depend_on_the_key(spark):
-    places = spark.sql("select size, key, explode(sequence(0, size - 1)) as at from values 1, 2, 7, 100 t(size), range(2) r(key)")
+    cases = [(size, key, at) for size in (1, 2, 7, 100) for key in (0, 1) for at in range(size)]
+    places = spark.createDataFrame(cases, "size long, key long, at long")
     images = places.withColumn("image", splitting_tree.permute(F.col("at"), F.col("size"), F.col("key")))
     orders = {key: [row["image"] for row in rows] for key, rows in grouped(rows_of(images), "size", "key").items()}
     assert all(sorted(order) == list(range(size)) for (size, _), order in orders.items())

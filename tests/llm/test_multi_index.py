@@ -50,7 +50,8 @@ def test_recall_on_queries_beyond_those_that_set_the_depth(spark, spread, most_s
 
 def test_a_hot_vector_is_split_over_segments_and_ties_go_to_lower_ids(spark):
     random = np.random.default_rng(2)
-    vectors = {n: [1e6, 2.0, 3.0] if n % 2 else (1e6 * np.eye(3)[0] + random.normal(size=3)).tolist() for n in range(900)}
+    scattered = ([1e6, 0, 0] + random.normal(size=(900, 3))).tolist()
+    vectors = {n: [1e6, 2.0, 3.0] if n % 2 else vector for n, vector in enumerate(scattered)}
     table = spark.createDataFrame(list(vectors.items()), SCHEMA)
     index = build_index(table, rows_per_segment=50)
     assert index.segments.selectExpr("max(size(entries))").first()[0] < 100

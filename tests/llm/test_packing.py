@@ -60,7 +60,9 @@ def test_every_id_lies_in_exactly_one_piece(spark, rows):
         for piece in pieces
         for step, token in enumerate(np.frombuffer(piece["ids"], "<u4").tolist())
     ) == Counter(
-        (doc_id, len(ids), *placed) for doc_id, text, *_ in rows for ids in [token_ids(text, 2)] for placed in enumerate(ids)
+        (doc_id, len(ids), *placed)
+        for doc_id, ids in [(doc_id, token_ids(text, 2)) for doc_id, text, *_ in rows]
+        for placed in enumerate(ids)
     )
     assert {piece["copy"] for piece in pieces if piece["doc_id"] == 9004} == {0, 1, 2}
 

@@ -51,7 +51,7 @@ def test_patterns_take_linear_time(unit):
     assert pattern_spans(unit * 300_000 + " 9.1.1.") == []
 
 
-@pytest.mark.parametrize(("skips", "tolerance"), [([(0, 4)], 0.005), ([(0, 4), (0, 3), (2, 4)], 0.06)], ids=["tree", "loops"])
+@pytest.mark.parametrize(("skips", "tolerance"), [([(0, 4)], 0.005), ([(0, 4), (0, 3), (2, 4)], 0.06)])
 def test_beliefs_come_close_to_the_exact_marginals(skips, tolerance):
     random = np.random.default_rng(3)
     scores = random.normal(size=(5, 3))
@@ -100,7 +100,8 @@ def test_skip_edges_carry_a_label_to_distant_and_similar_mentions(tagger):
 
 
 def test_spans_and_redaction_of_odd_rows(spark, tagger):
-    text = '😀 Mr. Tavish Brennok, tb@example.org, 10.0.0.1, card 4111-1111-1111-1111 +1 10.20.30.40 token = "9f2c41d07be6a35f"'
+    text = "😀 Mr. Tavish Brennok, tb@example.org, 10.0.0.1, card 4111-1111-1111-1111 +1 10.20.30.40"
+    text += ' token = "9f2c41d07be6a35f"'
     table = with_clashing_columns(documents(spark, [*odd_documents(), (1, text), (1, text)]))
     found = rows_of(find_personal_data(table, tagger))
     assert len(found) == len(odd_documents()) + 2
@@ -117,7 +118,8 @@ def test_spans_and_redaction_of_odd_rows(spark, tagger):
     redacted = redact_personal_data(table, tagger)
     masked = '😀 Mr. [NAME], [EMAIL], [IP], card [CARD] [PHONE] token = "[SECRET]"'
     assert redacted.columns == table.columns
-    assert Counter(row["text"] for row in rows_of(redacted)) == Counter([masked] * 2 + [row[1] for row in odd_documents()])
+    unchanged = [row[1] for row in odd_documents()]
+    assert Counter(row["text"] for row in rows_of(redacted)) == Counter([masked, masked, *unchanged])
     assert find_personal_data(documents(spark, []), tagger).isEmpty()
 
 

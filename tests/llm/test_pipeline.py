@@ -6,10 +6,10 @@ from collections import Counter
 from random import Random
 
 import numpy as np
-import pytest
 from pyspark.sql import functions as F
 
 import corpus_pipeline
+from aidlens import cli
 from aidlens.llm import jobs
 from tests.llm.corpus import documents, odd_documents, prose, token_ids
 from tests.support import keyed, rows_of, table_rows
@@ -65,6 +65,13 @@ def test_quality_of_held_out_sample_documents(spark, small_dir):
     assert np.mean(right) >= 0.93
 
 
-@pytest.mark.parametrize("job", [jobs.source_mix], ids=lambda job: job.__name__)
-def test_mixing_runs_no_python(spark, tiny_dir, executed_plans, job):
-    assert not re.findall("Python|Pandas|Arrow|Cartesian|NestedLoop", executed_plans(lambda: job(spark, tiny_dir)))
+def test_mixing_runs_no_python(spark, tiny_dir, executed_plans):
+    plans = executed_plans(lambda: jobs.source_mix(spark, tiny_dir))
+    assert "regexp_extract_all" in plans and not re.findall("Python|Pandas|Arrow|Cartesian|NestedLoop", plans)
+
+
+def test_jobs_run_from_the_command_line(spark, tiny_dir, tmp_path, monkeypatch):
+    monkeypatch.setattr(cli, "build_session", lambda *_: spark)
+    options = ["--packing", '{"capacity": 128}', "--save-result", f"{tmp_path}/pieces"]
+    assert cli.main(["packed_pieces", tiny_dir, *options], jobs.JOBS) == 0
+    assert spark.read.parquet(f"{tmp_path}/pieces").selectExpr("max(offset + length)").first()[0] == 128

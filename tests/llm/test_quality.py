@@ -41,7 +41,8 @@ def test_held_out_texts_get_their_grade(spark, model):
 
 
 def test_fit_recovers_the_probabilities_of_a_cumulative_link(spark):
-    random, thresholds, effects = np.random.default_rng(1), np.array([-1.0, 0.3, 2.0]), {"dull": -1, "plain": 0, "fine": 1.5}
+    random = np.random.default_rng(1)
+    thresholds, effects = np.array([-1.0, 0.3, 2.0]), {"dull": -1, "plain": 0, "fine": 1.5}
     words = random.choice(list(effects), 6000)
     grades = np.searchsorted(thresholds, [effects[word] for word in words] + random.logistic(size=6000))
     rated = [(f"{word} {number}", float(grade)) for number, (word, grade) in enumerate(zip(words, grades))]

@@ -18,7 +18,7 @@ def test_every_row_gets_an_id_of_its_own_whatever_the_partitioning(spark):
 
 
 def test_sample_keeps_its_bounds_and_gives_rare_labels_their_share(spark):
-    examples = spark.range(3000).selectExpr("concat('text ', id % 2000) as text", "if(id < 40, 'rare', 'usual') as label")
+    examples = spark.range(3000).selectExpr("concat('text ', id % 2000) as text", "if(id < 40, 'rare', 'hot') as label")
     balanced = training_sample(examples, 60, 10_000, balanced=True)
     assert len(balanced) == 60 and Counter(balanced["label"].to_pylist())["rare"] >= 20
     texts = training_sample(examples, 5000, 900)["text"].to_pylist()

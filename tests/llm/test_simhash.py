@@ -1,5 +1,6 @@
 """SimHash fingerprints and the search by permuted block tables."""
 
+import re
 from collections import Counter
 from itertools import combinations
 from random import Random
@@ -50,15 +51,22 @@ def test_likeness_falls_with_the_share_of_replaced_text(spark):
 def test_search_finds_exactly_the_fingerprints_within_the_radius(spark, tables):
     random = Random(6)
     centres = [0] * 150 + [random.getrandbits(64) for _ in range(30)] * 5
-    prints = [signed(centre ^ sum(1 << bit for bit in random.sample(range(64), random.randrange(5)))) for centre in centres]
+    flips = [sum(1 << bit for bit in random.sample(range(64), random.randrange(5))) for _ in centres]
+    prints = [signed(centre ^ flipped) for centre, flipped in zip(centres, flips)]
     table = spark.createDataFrame([(value, "own") for value in [*prints, None]], "fingerprint long, copies string")
     assert sorted(map(tuple, near_pairs(table, tables).collect())) == [
         (*pair, distance(*pair)) for pair in combinations(sorted(set(prints)), 2) if distance(*pair) <= tables.radius
     ]
-    expected = [(value, "own", sum(distance(value, other) <= tables.radius for other in prints) - 1) for value in prints]
+    expected = [(one, "own", sum(distance(one, other) <= tables.radius for other in prints) - 1) for one in prints]
     assert Counter(map(tuple, with_near_counts(table, tables).collect())) == Counter([*expected, (None, "own", None)])
 
 
+def test_fingerprints_and_search_run_no_python(spark, tiny_dir, executed_plans):
+    texts = spark.read.parquet(f"{tiny_dir}/documents.parquet")
+    plans = executed_plans(lambda: with_near_counts(fingerprint_texts(texts)))
+    assert "xxhash64" in plans and not re.findall("Python|Pandas|Arrow|Cartesian|NestedLoop", plans)
+
+
 def test_empty_table_and_too_few_blocks(spark):
     assert with_near_counts(fingerprint_texts(documents(spark, []))).isEmpty()
     with pytest.raises(ValueError):
