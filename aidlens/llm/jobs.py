@@ -12,12 +12,13 @@ from aidlens.llm.multi_index import build_index
 from aidlens.llm.packing import Packing, pack_documents
 from aidlens.llm.pii import bootstrap_tagger, find_personal_data
 from aidlens.llm.quality import fit_grade_model, grade_documents
+from aidlens.llm.rows import first_in_line
 from aidlens.llm.simhash import BlockTables, fingerprint_texts, with_near_counts
 from aidlens.llm.tables import read_corpus_table
 from aidlens.llm.token_store import read_documents, write_token_store
 from aidlens.operators.counting import broadcast_if_few
 from aidlens.sources.tables import spread
-from aidlens.sources.workspace import new_folder
+from aidlens.sources.workspace import checkpoint_counted, new_folder
 
 TOXIC, POOR, GOOD = range(3)
 
@@ -89,7 +90,8 @@ def quality_grades(spark: SparkSession, data_dir: str, max_ratings: int = 8000)
     harmless = F.when(F.col("quality") == 0, POOR).when(F.col("quality") == 1, GOOD)
     grade = F.when(F.col("toxic") == 1, TOXIC).when(F.col("toxic") == 0, harmless)
     ratings = read_corpus_table(spark, data_dir, "labels").where(~is_held_out()).select("doc_id", grade.alias("grade"))
-    sampled = ratings.dropna().distinct().orderBy(F.xxhash64("doc_id", "grade")).limit(max_ratings)
+    ratings, n_ratings = checkpoint_counted(ratings.dropna().distinct())
+    sampled = first_in_line(ratings, F.xxhash64("doc_id", "grade"), n_ratings, max_ratings)
     model = fit_grade_model(documents.join(broadcast_if_few(sampled, max_ratings), "doc_id"), max_ratings)
     return grade_documents(spread(documents), model, GOOD).select(
         "doc_id", is_held_out().alias("held_out"), "expected_grade", "tail_probability", "selected"

@@ -56,6 +56,15 @@ def identify_rows(documents: DataFrame, content: str = "text") -> DataFrame:
     return single.unionByName(twins.withColumn("row_id", own_id))
 
 
+def first_in_line(rows: DataFrame, lot: Column, n_rows: Column | int, size: int) -> DataFrame:
+    """The `size` rows that come first when each takes the place that its 64-bit hash `lot` gives it among `n_rows`.
+
+    Tasks first drop the rows that stand too far back to matter, as each would otherwise send its own first `size`.
+    """
+    place = F.shiftrightunsigned(lot, 11) / 2.0**53 * n_rows
+    return rows.where(place <= 2 * size + 100).orderBy(place, lot).limit(size)
+
+
 def training_sample(examples: DataFrame, max_rows: int, max_bytes: int, balanced: bool = False) -> pa.Table:
     """A repeatable random sample of the distinct pairs of `text` and `label`, fetched for fitting a model.
 
@@ -65,15 +74,12 @@ def training_sample(examples: DataFrame, max_rows: int, max_bytes: int, balanced
     usable = examples.select(text_of().alias("text"), "label").where("text != '' and label is not null")
     keyed = usable.withColumn("key", F.xxhash64("text", "label"))
     stratum = F.col("label") if balanced else F.lit("")
-    sizes = keyed.select("key", stratum.alias("stratum"), F.octet_length("text").alias("size")).distinct()
-    priority = F.shiftrightunsigned("key", 1).cast("double")
-    if balanced:
-        sizes = checkpoint(sizes)
-        sizes = sizes.join(broadcast_if_few(*checkpoint_counted(sizes.groupBy("stratum").count())), "stratum")
-        priority *= F.col("count")
+    sizes = checkpoint(keyed.select("key", stratum.alias("stratum"), F.octet_length("text").alias("size")).distinct())
+    counted = sizes.join(broadcast_if_few(*checkpoint_counted(sizes.groupBy("stratum").count())), "stratum")
+    first = first_in_line(counted, F.col("key"), F.col("count"), max_rows)
 
     chosen, room = [], max_bytes
-    for key, size in sizes.orderBy(priority, "key").limit(max_rows).select("key", "size").collect():
+    for key, size in first.select("key", "size").collect():
         if size <= room:
             chosen.append(key)
             room -= size
