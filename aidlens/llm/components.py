@@ -16,7 +16,8 @@ def connected_components(edges: DataFrame) -> DataFrame:
         small = edges.join(_lowest_neighbours(edges, "node"), "node").selectExpr(
             "if(root = lowest, node, root) as node", "lowest as root", "root != lowest as moved"
         )
-        large = small.join(_lowest_neighbours(small, "root"), "root", "left").selectExpr(
+        # Spark can split the partition of a hot root only if the other side comes straight from a shuffle of its own.
+        large = small.join(_lowest_neighbours(small, "root").hint("rebalance"), "root", "left").selectExpr(
             "node", "coalesce(lowest, root) as root", "moved or lowest is not null as moved"
         )
         progress = Observation()
