@@ -14,13 +14,14 @@ from aidlens.llm.packing import pack_documents
 from aidlens.llm.pii import bootstrap_tagger, redact_personal_data
 from aidlens.llm.tables import read_corpus_table
 from aidlens.sources.outputs import OutputFolder
+from aidlens.sources.tables import spread
 
 END_ID = 2
 
 
 def identify_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents without a letter, and those in which no language has half of the words."""
-    return keep_identified(docs, fit_language_model(docs))
+    return keep_identified(spread(docs), fit_language_model(docs))
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
