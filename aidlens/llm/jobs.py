@@ -83,8 +83,8 @@ def nearest_neighbours(
 def quality_grades(spark: SparkSession, data_dir: str, max_ratings: int = 8000) -> DataFrame:
     """Grade all documents as 0 (toxic), 1 (poor) or 2 (good), with a model of at most `max_ratings` of the `labels`.
 
-    One row per document: whether it is held out, its expected grade, the probability that it is good, and whether
-    that selects it. A label counts only if it settles the grade.
+    One row per document: its expected grade, the probability that it is good, and whether that is enough to keep it.
+    A label counts only if it settles the grade and its document is not held out.
     """
     documents = read_corpus_table(spark, data_dir, "documents")
     harmless = F.when(F.col("quality") == 0, POOR).when(F.col("quality") == 1, GOOD)
@@ -93,9 +93,8 @@ def quality_grades(spark: SparkSession, data_dir: str, max_ratings: int = 8000)
     ratings, n_ratings = checkpoint_counted(ratings.dropna().distinct())
     sampled = first_in_line(ratings, F.xxhash64("doc_id", "grade"), n_ratings, max_ratings)
     model = fit_grade_model(documents.join(broadcast_if_few(sampled, max_ratings), "doc_id"), max_ratings)
-    return grade_documents(spread(documents), model, GOOD).select(
-        "doc_id", is_held_out().alias("held_out"), "expected_grade", "tail_probability", "selected"
-    )
+    graded = grade_documents(spread(documents), model, GOOD)
+    return graded.select("doc_id", "expected_grade", "tail_probability", "keep")
 
 
 def language_predictions(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -82,11 +82,11 @@ def fit_grade_model(rated: DataFrame, max_rows: int = 8000, max_bytes: int = 16
 def grade_documents(
     documents: DataFrame, model: GradeModel, min_grade: float, min_probability: float = 0.5
 ) -> DataFrame:
-    """Add or replace `expected_grade`, the `tail_probability` of at least `min_grade`, and whether it is `selected`.
+    """Add or replace `expected_grade`, the `tail_probability` of at least `min_grade`, and whether to `keep` the row.
 
     Whole texts are read, however long, and equal texts get equal results. A null or blank text has the lowest grade
-    for certain. A probability equal to `min_probability` selects. A model without grades gives nulls and selects
-    nothing. Every row is kept, with its other columns; nothing is shuffled.
+    for certain. A probability equal to `min_probability` is enough. A model without grades gives nulls and keeps
+    nothing. Every row is returned, with its other columns; nothing is shuffled.
     """
 
     def grade(texts: pa.Array) -> list:
@@ -97,7 +97,7 @@ def grade_documents(
         tail = tails[:, model.grades >= min_grade].max(axis=1, initial=0)
         return [(tails * np.diff(model.grades, prepend=0)).sum(axis=1), tail, tail >= min_probability]
 
-    return with_text_fields(documents, "expected_grade double, tail_probability double, selected boolean", grade)
+    return with_text_fields(documents, "expected_grade double, tail_probability double, keep boolean", grade)
 
 
 def _thresholds(steps: np.ndarray) -> np.ndarray:

@@ -15,6 +15,10 @@ from tests.llm.corpus import documents, odd_documents, prose, token_ids
 from tests.support import keyed, rows_of, table_rows
 
 
+def is_held_out(doc_id):
+    return zlib.crc32(str(doc_id).encode()) % 5 == 0
+
+
 def data_folder(spark, folder, rows):
     table = documents(spark, rows).withColumn("n_chars", F.length("text").cast("long"))
     table.write.parquet(f"{folder}/documents.parquet")
@@ -53,15 +57,15 @@ def test_empty_corpus(spark, tmp_path):
 def test_languages_of_held_out_sample_documents(spark, small_dir):
     found = keyed(jobs.language_predictions(spark, small_dir), "doc_id")
     truth = {row["doc_id"]: row["lang"] for row in table_rows(small_dir, "documents")}
-    held_out = {doc_id for doc_id in truth if zlib.crc32(str(doc_id).encode()) % 5 == 0}
+    held_out = {doc_id for doc_id in truth if is_held_out(doc_id)}
     assert {doc_id for doc_id, row in found.items() if row["held_out"]} == held_out
     assert np.mean([found[doc_id]["lang_pred"] == truth[doc_id] for doc_id in held_out]) >= 0.98
 
 
 def test_quality_of_held_out_sample_documents(spark, small_dir):
     found = keyed(jobs.quality_grades(spark, small_dir), "doc_id")
-    labels = [label for label in table_rows(small_dir, "labels") if found[label["doc_id"]]["held_out"]]
-    right = [found[label["doc_id"]]["selected"] == (label["quality"] > label["toxic"]) for label in labels]
+    labels = [label for label in table_rows(small_dir, "labels") if is_held_out(label["doc_id"])]
+    right = [found[label["doc_id"]]["keep"] == (label["quality"] > label["toxic"]) for label in labels]
     assert np.mean(right) >= 0.93
 
 

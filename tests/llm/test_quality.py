@@ -36,7 +36,7 @@ def test_held_out_texts_get_their_grade(spark, model):
     table = documents(spark, [(number, text_of_grade(random, grade)) for number, grade in enumerate(grades)])
     found = keyed(grade_documents(table, model, min_grade=4), "doc_id")
     assert model.grades.tolist() == [0, 1, 4]
-    assert np.mean([found[number]["selected"] == (grade == 4) for number, grade in enumerate(grades)]) >= 0.98
+    assert np.mean([found[number]["keep"] == (grade == 4) for number, grade in enumerate(grades)]) >= 0.98
     assert np.mean([abs(found[number]["expected_grade"] - grade) for number, grade in enumerate(grades)]) < 0.15
 
 
@@ -58,7 +58,7 @@ def test_odd_rows(spark, model):
     rows = [*odd_documents(), (1, long_text), (2, f"{long_text} snarg")]
     found = rows_of(grade_documents(with_clashing_columns(documents(spark, rows)), model, min_grade=1))
     assert Counter(row["doc_id"] for row in found) == Counter(row[0] for row in rows)
-    by_id = {row["doc_id"]: (row["expected_grade"], row["tail_probability"], row["selected"]) for row in found}
+    by_id = {row["doc_id"]: (row["expected_grade"], row["tail_probability"], row["keep"]) for row in found}
     assert by_id[9000] == by_id[9001] == by_id[9002] == (0, 0, False)
     assert (by_id[1][2], by_id[2][2]) == (True, False)
     assert len({row["expected_grade"] for row in found if row["doc_id"] == 9004}) == 1
