@@ -201,7 +201,7 @@ class TrainingSummary:
         counts = {name: [Counter(), Counter()] for name in (*NUMBERS, *nominal)}
         for name, outcome, label, n_cases, numbers in collect_bounded(groups, 2 * MAX_CATEGORIES, "category counts"):
             counts[name][outcome][label] = n_cases
-            if name in NUMBERS and None not in numbers:
+            if name in NUMBERS and None not in tuple(numbers):
                 moments[name][outcome] = Moments(*numbers)
         return cls(moments, counts)
 

@@ -10,6 +10,7 @@ from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from functools import partial
 from random import Random
+from threading import BoundedSemaphore
 from typing import Protocol
 
 from pyspark.ml import PipelineModel
@@ -25,7 +26,7 @@ from aidlens.operators.counting import repeat_rows
 from aidlens.operators.evaluation import count_outcomes, merge_counts
 from aidlens.operators.features import NUMBERS, FeatureCoding, Moments, TrainingSummary, refuse_forbidden
 from aidlens.operators.lineage import row_hash
-from aidlens.session import run_concurrently
+from aidlens.session import CONCURRENT_ACTIONS, run_concurrently
 from aidlens.sources.filesystem import temporary_folder
 from aidlens.sources.tables import spread
 from aidlens.sources.workspace import checkpoint, checkpoint_counted, shared_folder
@@ -34,6 +35,8 @@ EXAMPLES_PER_TASK, MIN_TASKS = 50_000, 2
 # Between two passes over the data, MLlib works through all open nodes on one thread while the executors wait. A
 # forest is therefore grown as groves of this many trees, whose fits run side by side and fill each other's pauses.
 TREES_PER_GROVE = 40
+# However many forests are tried at once, only this many groves grow at a time.
+_GROVE_SLOTS = BoundedSemaphore(CONCURRENT_ACTIONS)
 
 LOGISTIC_ITERATIONS = 500
 # Naive Bayes adds this share of the largest feature variance to every variance, so that none is zero.
@@ -233,10 +236,15 @@ def fit_trees(training: TrainingSet, coding: FeatureCoding, settings: TreeSettin
         )
         for first_tree in range(0, settings.n_trees, TREES_PER_GROVE)
     ]
-    fits = [partial(estimator.fit, examples) for estimator in estimators]
+    fits = [partial(_fit_in_turn, estimator, examples) for estimator in estimators]
     return TreeModel(coding, run_concurrently(examples.sparkSession, *fits))
 
 
+def _fit_in_turn(estimator: RandomForestRegressor, examples: DataFrame) -> RandomForestRegressionModel:
+    with _GROVE_SLOTS:
+        return estimator.fit(examples)
+
+
 def fit_logistic(training: TrainingSet, coding: FeatureCoding) -> LogisticModel:
     """Minimise the summed log loss plus half the squared coefficients, the intercept excepted."""
     # MLlib minimises the mean loss, so the penalty is divided by the number of cases as well.
