@@ -7,13 +7,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from aidlens.sources.filesystem import list_names
+from aidlens.sources.filesystem import list_names, write_text
 from aidlens.sources.outputs import OutputFolder, folder_of, partition_values
 from aidlens.sources.tables import no_rows
 
 BATCH_ID = "batch_id"
 FILES_PER_BATCH = 1_000
 POLL_INTERVAL = "30 seconds"
+PROGRESS = "progress"
+_COMPLETE = "end of list"
 
 
 @dataclass(frozen=True)
@@ -71,9 +73,30 @@ class CurrentTable:
         return _read_folders(self.out, self.name, self.schema, folders)
 
     def rewrite(self, folders: Sequence[str], rows: DataFrame) -> None:
-        """Make the rows the whole content of the folders."""
-        compact = rows.select(*self.schema.names).hint("rebalance", *self.levels)
-        self.out.replace_folders(self.name, compact, self.levels, folders)
+        """Make the rows the whole content of the folders.
+
+        Swapping a folder is not atomic and its old rows exist nowhere else, so the new ones go to a journal first.
+        """
+        if folders:
+            self.out.write_table(self._journal("rows"), rows.select(*self.schema.names))
+            write_text(self.out.spark, self.out.path(self._journal("folders")), "\n".join([*folders, _COMPLETE]))
+            self._swap_in(folders)
+
+    def recover(self) -> None:
+        """Finish a rewrite that was stopped halfway. A job calls this before it reads the table."""
+        if self.out.has(self._journal("folders")):
+            noted = self.out.spark.read.text(self.out.path(self._journal("folders")), wholetext=True).first()
+            if noted and noted.value.endswith(_COMPLETE):
+                self._swap_in(noted.value.splitlines()[:-1])
+
+    def _journal(self, entry: str) -> str:
+        return f"{PROGRESS}/journal/{self.name}/{entry}"
+
+    def _swap_in(self, folders: Sequence[str]) -> None:
+        rows = self.out.read_table(self._journal("rows"), self.schema)
+        self.out.replace_folders(self.name, rows.hint("rebalance", *self.levels), self.levels, folders)
+        write_text(self.out.spark, self.out.path(self._journal("folders")), "")
+        self.out.write_table(self._journal("rows"), no_rows(self.out.spark, self.schema))
 
 
 def _read_folders(out: OutputFolder, name: str, schema: StructType, folders: Sequence[str] | None) -> DataFrame:
@@ -87,5 +110,5 @@ def _read_folders(out: OutputFolder, name: str, schema: StructType, folders: Seq
 def run_stream(stream: DataFrame, out: OutputFolder, process: Callable[[DataFrame, int], None], follow: bool) -> None:
     """Hand every new batch to `process`, resuming where the last run in this output folder stopped."""
     trigger = {"processingTime": POLL_INTERVAL} if follow else {"availableNow": True}
-    writer = stream.writeStream.foreachBatch(process).option("checkpointLocation", out.path("progress"))
+    writer = stream.writeStream.foreachBatch(process).option("checkpointLocation", out.path(PROGRESS))
     writer.trigger(**trigger).start().awaitTermination()

@@ -107,6 +107,7 @@ def stream_allocation_upsert(
     persons = _person_table(out)
     quarantine = BatchTable(out, "quarantine", stream.drop("code").schema, YEAR)
     _fix_layout(out, {"key_buckets": key_buckets})
+    persons.recover()
 
     def merge(rows: DataFrame) -> None:
         per_person = rows.groupBy(YEAR, F.pmod(F.hash(KEY), F.lit(key_buckets)).alias("bucket"), KEY)

@@ -109,6 +109,7 @@ def stream_request_admission(
     out = OutputFolder(spark, output_dir, "stream_request_admission")
     rule = RateLimit(limits, window_seconds)
     arrivals, refusals = _daily_table(out, "arrivals"), CurrentTable(out, "refusals", _schema("refusals"), (DAY,))
+    refusals.recover()
 
     def publish(decided: DataFrame) -> None:
         changed = checkpoint(decided.where("not retry_after <=> earlier_retry_after").select(*refusals.schema.names))

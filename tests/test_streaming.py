@@ -9,6 +9,7 @@ from pyspark.errors import StreamingQueryException
 from aidlens.domain import MODEL_VARIABLES
 from aidlens.errors import DataContractError, LayerIntegrityError
 from aidlens.operators.admission import LIMITS
+from aidlens.sources.outputs import OutputFolder
 from aidlens.streaming import intake, intake_sql, traffic, traffic_sql
 from aidlens.streaming.batches import BatchTable
 from tests import brute_force
@@ -107,6 +108,22 @@ def test_late_rows_copies_and_a_crash(spark, awkward_dir, live_dir, tmp_path, mo
     assert not list(Path(spark.conf.get("spark.checkpoint.dir")).glob("temporary-*"))
 
 
+def test_a_stop_in_the_middle_of_a_swap_loses_no_person(spark, awkward_dir, live_dir, tmp_path, monkeypatch):
+    rows, out, replace_folders = table_rows(awkward_dir, "allocations"), f"{tmp_path}/out", OutputFolder.replace_folders
+
+    def empty_the_folders_and_stop(folder, name, new_rows, *where):
+        replace_folders(folder, name, new_rows.limit(1), *where)
+        raise InterruptedError
+
+    intake.stream_allocation_upsert(spark, write_table(live_dir, "allocations", rows[::2]), out, key_buckets=1)
+    write_table(live_dir, "allocations", rows[1::2], 1)
+    with monkeypatch.context() as patched, pytest.raises(StreamingQueryException):
+        patched.setattr(OutputFolder, "replace_folders", empty_the_folders_and_stop)
+        intake.stream_allocation_upsert(spark, live_dir, out, key_buckets=1)
+    resumed = intake.stream_allocation_upsert(spark, live_dir, out, key_buckets=1)
+    assert_same_rows(resumed, sql_rows(awkward_dir, intake_sql.PERSON_BENEFITS))
+
+
 def test_an_upsert_rewrites_only_the_buckets_of_its_persons(spark, awkward_dir, live_dir, tmp_path):
     rows, out = table_rows(awkward_dir, "allocations"), tmp_path / "out"
     intake.stream_allocation_upsert(spark, write_table(live_dir, "allocations", rows), str(out))
