@@ -4,6 +4,7 @@ Each source's documents are laid end to end in a seeded random order and cut int
 The mix passes over that line as often as the source's target allows, the last time only in part, which fixes the
 source's quota of blocks. A splitting tree shares the quotas among the output shards, every shard draws its own run of
 each source's permuted blocks, and then shuffles its rows locally. Until texts are attached, only ids and sizes move.
+The summary with one row per source passes through a single task, which suits up to some ten thousand sources.
 """
 
 import math
@@ -111,7 +112,8 @@ def mix_sources(documents: DataFrame, mixture: Mixture = Mixture()) -> Mix:
     named = broadcast_if_few(sources.withColumnRenamed("source", "name"), n_sources)
     sizes = measured.join(named, F.col("source").eqNullSafe(F.col("name")))
     uses = _draw_blocks(_lay_out(sizes.where("size > 0 and quota > 0")), mixture)
-    placed = uses.join(deal_blocks(sources, n_shards, mixture.seed), ["source_no", "draw"])
+    # Spark takes the draws for as small as the root of the tree that they come from, and would broadcast them.
+    placed = uses.join(deal_blocks(sources, n_shards, mixture.seed).hint("merge"), ["source_no", "draw"])
     lot = F.xxhash64("lot", "epoch").alias("lot")
     return Mix(identified, sizes, placed.select("row_id", "doc_id", "source", "size", "words", "epoch", "shard", lot))
 
