@@ -20,8 +20,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from aidlens.domain import SEED
+from aidlens.llm.rows import first_in_line
 from aidlens.operators.counting import broadcast_if_few, ranked_rows
-from aidlens.sources.workspace import checkpoint
+from aidlens.sources.workspace import checkpoint, checkpoint_counted
 
 logger = logging.getLogger(__name__)
 
@@ -29,6 +30,7 @@ MAX_CENTROIDS = 1024
 QUERIES_PER_BLOCK = 256
 _KMEANS_ROUNDS = 10
 _ROWS_PER_PRODUCT = 4096
+_PROBES = "vec_id bigint, embedding array<double>, segment bigint, cells array<int>"
 _FOUND = "query_id bigint, vec_id bigint, score double, cell bigint"
 
 
@@ -49,6 +51,11 @@ class Quantiser:
         head, tail = np.hsplit(vectors, [self.first.shape[1]])
         return _nearest(head, self.first) * len(self.second) + _nearest(tail, self.second)
 
+    def cell_distances(self, query: np.ndarray) -> np.ndarray:
+        """The summed squared distance to the centroids of every cell."""
+        head, tail = np.split(query, [self.first.shape[1]])
+        return np.add.outer(((self.first - head) ** 2).sum(axis=1), ((self.second - tail) ** 2).sum(axis=1)).ravel()
+
     def traverse(self, query: np.ndarray) -> Iterator[int]:
         """All cells by ascending summed distance. The heap holds only the frontier of the pairs visited so far."""
         head, tail = np.split(query, [self.first.shape[1]])
@@ -72,39 +79,31 @@ class MultiIndex:
     spans: np.ndarray
     segments: DataFrame
 
-    def search(self, queries: DataFrame, k: int, n_candidates: int) -> DataFrame:
-        """For each query (`vec_id`, `embedding`), the `k` nearest of at least `n_candidates` entries with another id.
-
-        Rows of `query_id`, `rank` from 1, `vec_id` and the Euclidean distance `score`; ties go to the lower id.
-        Queries are subject to the same rules as entries, and of several with one id the lowest vector counts.
-        """
-        return self._search(self._usable_queries(queries), k, n_candidates).drop("cell")
-
     def candidates_for(self, queries: DataFrame, k: int, recall: float = 0.98, sample_queries: int = 256) -> int:
         """How many candidates a search needs to find that share of the true `k` nearest neighbours.
 
-        This is measured on at most `sample_queries` of the queries, against a brute-force scan of all entries.
+        This is measured on at most `sample_queries` of the queries, against a brute-force scan of all entries. A true
+        neighbour is found as soon as the search goes beyond the entries of all cells that are nearer than its own.
         """
-        sample = checkpoint(self._usable_queries(queries).orderBy(F.xxhash64("vec_id")).limit(sample_queries))
-        truth = self._search(sample, k, int(self.sizes.sum())).groupBy("query_id").agg(F.collect_list("cell"))
-        true_cells, needed = dict(truth.collect()), []
-        for query_id, vector in sample.collect():
-            missing, passed = true_cells.get(query_id, []), 0
-            cells = self.quantiser.traverse(np.array(vector))
-            while missing:
-                cell = next(cells)
-                needed += [passed + 1] * missing.count(cell)
-                missing, passed = [other for other in missing if other != cell], passed + self.sizes[cell]
+        usable, n_queries = self._usable_queries(queries)
+        sample = first_in_line(usable, F.xxhash64("vec_id"), n_queries, sample_queries).toArrow()
+        ids, vectors = sample["vec_id"].to_numpy(), _matrix(sample["embedding"].combine_chunks())
+        true_cells = dict(self._brute_force(ids, vectors, k).groupBy("query_id").agg(F.collect_list("cell")).collect())
+        needed = []
+        for query_id, vector in zip(ids, vectors):
+            distances = self.quantiser.cell_distances(vector)
+            needed += [1 + self.sizes[distances < distances[cell]].sum() for cell in true_cells.get(query_id, [])]
         enough = max(k + 1, int(np.quantile(needed or [0], recall, method="higher")))
         reached = np.mean(np.array(needed or [0]) <= enough)
         logger.info("%d of %d entries give the sampled queries a recall of %.3f", enough, self.sizes.sum(), reached)
         return enough
 
-    def _usable_queries(self, queries: DataFrame) -> DataFrame:
-        usable = _usable(queries).where(F.size("embedding") == self.quantiser.dimension)
-        return usable.groupBy("vec_id").agg(F.min("embedding").alias("embedding"))
+    def search(self, queries: DataFrame, k: int, n_candidates: int) -> DataFrame:
+        """For each query (`vec_id`, `embedding`), the `k` nearest of at least `n_candidates` entries with another id.
 
-    def _search(self, queries: DataFrame, k: int, n_candidates: int) -> DataFrame:
+        Rows of `query_id`, `rank` from 1, `vec_id` and the Euclidean distance `score`; ties go to the lower id.
+        Queries are subject to the same rules as entries, and of several with one id the lowest vector counts.
+        """
         quantiser, sizes, spans = self.quantiser, self.sizes, self.spans
 
         def probe(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -123,18 +122,33 @@ class MultiIndex:
         def rerank(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for batch in batches:
                 for entries, probes in zip(batch["entries"], batch["probes"]):
-                    yield _rerank(entries.values, probes.values, k)
-
-        n_blocks = max(1, math.ceil(queries.count() / QUERIES_PER_BLOCK))
-        probes = queries.repartition(n_blocks, "vec_id").mapInArrow(
-            probe, "vec_id bigint, embedding array<double>, segment bigint, cells array<int>"
-        )
-        blocks = probes.groupBy("segment", F.pmod(F.xxhash64("vec_id"), F.lit(n_blocks))).agg(
+                    ids, vectors, cells = probes.values.flatten()
+                    yield _rerank(entries.values, ids.to_numpy(), _matrix(vectors), k, cells)
+
+        usable, n_queries = self._usable_queries(queries)
+        shared_out = usable.repartition(queries.sparkSession.sparkContext.defaultParallelism, "vec_id")
+        probes = shared_out.mapInArrow(probe, _PROBES)
+        block = F.pmod(F.xxhash64("vec_id"), F.lit(n_queries // QUERIES_PER_BLOCK + 1))
+        blocks = probes.groupBy("segment", block).agg(
             F.collect_list(F.struct("vec_id", "embedding", "cells")).alias("probes")
         )
-        found = checkpoint(blocks).join(self.segments, "segment").select("entries", "probes").mapInArrow(rerank, _FOUND)
-        nearest = ranked_rows(found, ["query_id"], ["score", "vec_id"], k)
-        return nearest.select("query_id", "rank", "vec_id", "score", "cell")
+        # Both sides grow with the data, and Spark's estimate of the probes would tempt it to broadcast them.
+        tiles = blocks.join(self.segments.hint("merge"), "segment").select("entries", "probes")
+        nearest = ranked_rows(tiles.mapInArrow(rerank, _FOUND), ["query_id"], ["score", "vec_id"], k)
+        return nearest.select("query_id", "rank", "vec_id", "score")
+
+    def _usable_queries(self, queries: DataFrame) -> tuple[DataFrame, int]:
+        usable = _usable(queries).where(F.size("embedding") == self.quantiser.dimension)
+        return checkpoint_counted(usable.groupBy("vec_id").agg(F.min("embedding").alias("embedding")))
+
+    def _brute_force(self, ids: np.ndarray, vectors: np.ndarray, k: int) -> DataFrame:
+        """The true `k` nearest entries, with their cells, of a few queries that travel with the tasks."""
+
+        def scan(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for batch in batches:
+                yield from (_rerank(entries.values, ids, vectors, k) for entries in batch["entries"] if len(ids))
+
+        return ranked_rows(self.segments.mapInArrow(scan, _FOUND), ["query_id"], ["score", "vec_id"], k)
 
 
 def build_index(
@@ -151,7 +165,8 @@ def build_index(
     dimension, n_rows = lengths.orderBy(F.desc("count"), "dimension").first() or (0, 0)
     usable = usable.where(F.size("embedding") == dimension)
     lot = F.xxhash64("vec_id", "embedding")
-    sample = _matrix(usable.orderBy(lot).limit(sample_rows).toArrow()["embedding"].combine_chunks())
+    sampled = first_in_line(usable, lot, n_rows, sample_rows).toArrow()["embedding"].combine_chunks()
+    sample = _matrix(sampled).reshape(len(sampled), dimension)
     n_centroids = min(MAX_CENTROIDS, math.ceil(math.sqrt(n_rows / rows_per_cell)))
     quantiser = Quantiser(*(_kmeans(half, n_centroids) for half in np.hsplit(sample, [dimension // 2])))
 
@@ -212,16 +227,19 @@ def _kmeans(points: np.ndarray, k: int) -> np.ndarray:
     return centroids
 
 
-def _rerank(entries: pa.StructArray, probes: pa.StructArray, k: int) -> pa.RecordBatch:
-    """Each query's `k` nearest among the entries of one segment that lie in its cells.
+def _rerank(
+    entries: pa.StructArray, query_ids: np.ndarray, queries: np.ndarray, k: int, probed: pa.ListArray | None = None
+) -> pa.RecordBatch:
+    """Each query's `k` nearest among the entries of one segment that lie in its `probed` cells, or among all.
 
-    A matrix product shortlists, with a margin for its rounding; the shortlist is measured by plain differences.
+    Inner products shortlist, with a margin for their rounding; the shortlist is measured by plain differences.
     """
-    vectors, queries = _matrix(entries.field("embedding")), _matrix(probes.field("embedding"))
+    vectors = _matrix(entries.field("embedding"))
     ids, cells = entries.field("vec_id").to_numpy(), entries.field("cell").to_numpy()
     norms, found = (vectors**2).sum(axis=1), []
-    for query_id, query, probed in zip(probes.field("vec_id").to_numpy(), queries, probes.field("cells")):
-        rows = np.flatnonzero(np.isin(cells, probed.values.to_numpy()) & (ids != query_id))
+    for number, (query_id, query) in enumerate(zip(query_ids, queries)):
+        in_reach = True if probed is None else np.isin(cells, probed[number].values.to_numpy())
+        rows = np.flatnonzero(in_reach & (ids != query_id))
         if len(rows) > k:
             rough, margin = norms[rows] - 2 * (vectors[rows] @ query), 1e-9 * (norms[rows] + query @ query)
             rows = rows[~(rough - margin > np.partition(rough + margin, k - 1)[k - 1])]
