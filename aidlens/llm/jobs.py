@@ -127,7 +127,7 @@ def packed_pieces(
 
     One row per piece of a document: its place in the document and in its sequence, its checksum and its cost.
     """
-    pieces = pack_documents(read_corpus_table(spark, data_dir, "documents"), end_id, packing, tokenizer)
+    pieces = pack_documents(spread(read_corpus_table(spark, data_dir, "documents")), end_id, packing, tokenizer)
     checksum = F.crc32("ids").alias("ids_crc32")
     return pieces.select("doc_id", "start", "length", checksum, "doc_tokens", "sequence_id", "offset", "copy", "cost")
 

@@ -78,8 +78,7 @@ def pack_documents(
         F.col("row.doc_id").cast("long").alias("doc_id"), "copy", text_of("row.text").alias("text")
     )
     pieces = texts.mapInArrow(cut, _PIECES).withColumn("lot", F.xxhash64("doc_id", "copy", "start", "ids"))
-    pooled = pieces.withColumn("pool", F.pmod("lot", F.lit(n_pools))).repartition(n_pools, "pool")
-    return pooled.groupBy("pool").applyInArrow(pack, _PACKED)
+    return pieces.withColumn("pool", F.pmod("lot", F.lit(n_pools))).groupBy("pool").applyInArrow(pack, _PACKED)
 
 
 def assemble_sequences(pieces: DataFrame, pad_id: int, capacity: int = Packing.capacity) -> DataFrame:

@@ -6,7 +6,6 @@ manifest, so a lost executor or a speculative task can leave a stray file but ne
 the folder through `pyarrow.fs`: it must be a shared mount or a URI that PyArrow supports.
 """
 
-import math
 import uuid
 from collections.abc import Callable, Iterable, Iterator, Sequence
 
@@ -27,7 +26,6 @@ from aidlens.llm.words import slices
 from aidlens.operators.ordering import running_totals
 from aidlens.sources.filesystem import exists, uri_of
 
-TEXT_BYTES_PER_TASK = 16 << 20
 TOKENS_PER_SHARD = 8 << 20
 _MANIFEST = "file string, start bigint, n_tokens bigint, n_documents bigint, first_doc_id bigint, last_doc_id bigint"
 
@@ -56,8 +54,7 @@ def write_token_store(
         store, root = FileSystem.from_uri(folder)
         store.create_dir(root)
         task = TaskContext.get().partitionId()
-        encoded = encode_documents(batches, definition, end_id, dtype)
-        for part, (doc_ids, tokens) in enumerate(_cut_into_shards(encoded, tokens_per_shard)):
+        for part, (doc_ids, tokens) in enumerate(_cut_into_shards(encode_documents(batches, definition, end_id, dtype), tokens_per_shard)):
             name = f"{task:07}-{part:03}-{uuid.uuid4().hex}.wavelet"
             with store.open_output_stream(f"{root}/{name}") as file:
                 write_shard(file, doc_ids, tokens)
@@ -65,13 +62,11 @@ def write_token_store(
             yield pa.record_batch(entry, columns)
 
     columns = StructType.fromDDL(_MANIFEST).names
-    n_bytes = documents.agg(F.sum(F.octet_length(text_of()) + 1)).first()[0] or 0
-    n_tasks = max(math.ceil(n_bytes / TEXT_BYTES_PER_TASK), spark.sparkContext.defaultParallelism)
     texts = identify_rows(documents.select("doc_id", "text")).select(
         F.col("row.doc_id").cast("long").alias("doc_id"), text_of("row.text").alias("text"), "row_id"
     )
     order = [F.asc_nulls_last("doc_id"), "row_id"]
-    ordered = texts.repartitionByRange(n_tasks, *order)
+    ordered = texts.repartitionByRange(*order)
     written = ordered.sortWithinPartitions(*order).select("doc_id", "text").mapInArrow(write, _MANIFEST)
     # Until here `start` only ranks the shards.
     counted = running_totals(written, [], "start", ["n_tokens"])
@@ -160,4 +155,5 @@ def _map_shards(
                     yield pa.record_batch(columns, names)
 
     manifest = read_manifest(spark, path).select("file", "start")
-    return manifest.repartition(max(1, manifest.count())).mapInArrow(scan, schema)
+    # A row stands for a whole shard, so Spark must not size these tasks by bytes.
+    return manifest.repartition(int(spark.conf.get("spark.sql.shuffle.partitions"))).mapInArrow(scan, schema)
