@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from aidlens.llm.ragged import Ragged
 from aidlens.llm.rows import identify_rows, text_of
-from aidlens.llm.tokens import encode_documents, id_type, read_tokenizer
+from aidlens.llm.tokens import Encoding
 from aidlens.llm.words import slices
 
 _PIECES = "doc_id bigint, copy bigint, doc_tokens bigint, start bigint, ids binary"
@@ -62,11 +62,11 @@ def pack_documents(
     Repeated rows and rows without `doc_id` are all packed; equal lengths are ordered by a hash, so the result does
     not depend on partitioning. An empty table gives no rows. Other columns are ignored.
     """
-    definition = read_tokenizer(tokenizer_path)
-    dtype = id_type(definition, end_id)
+    encoding = Encoding(documents.sparkSession, end_id, tokenizer_path)
+    dtype = encoding.dtype
 
     def cut(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for rows, tokens in encode_documents(batches, definition, end_id, dtype):
+        for rows, tokens in encoding.encode(batches):
             yield _cut_to_capacity(rows, tokens, packing.capacity)
 
     def pack(pool: tuple[pa.Scalar, ...], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -20,7 +20,7 @@ from pyspark.sql.types import StructType
 from aidlens.errors import JobError
 from aidlens.llm.ragged import Ragged
 from aidlens.llm.rows import identify_rows, text_of
-from aidlens.llm.tokens import encode_documents, id_type, read_tokenizer
+from aidlens.llm.tokens import Encoding
 from aidlens.llm.wavelet import WaveletMatrix, write_shard
 from aidlens.llm.words import slices
 from aidlens.operators.ordering import running_totals
@@ -47,14 +47,13 @@ def write_token_store(
     spark = documents.sparkSession
     if exists(spark, f"{path}/manifest"):
         raise JobError(f"there is a token store at {path} already")
-    definition = read_tokenizer(tokenizer_path)
-    dtype, folder = id_type(definition, end_id), uri_of(spark, f"{path}/shards")
+    encoding, folder = Encoding(spark, end_id, tokenizer_path), uri_of(spark, f"{path}/shards")
 
     def write(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         store, root = FileSystem.from_uri(folder)
         store.create_dir(root)
         task = TaskContext.get().partitionId()
-        for part, (doc_ids, tokens) in enumerate(_cut_into_shards(encode_documents(batches, definition, end_id, dtype), tokens_per_shard)):
+        for part, (doc_ids, tokens) in enumerate(_cut_into_shards(encoding.encode(batches), tokens_per_shard)):
             name = f"{task:07}-{part:03}-{uuid.uuid4().hex}.wavelet"
             with store.open_output_stream(f"{root}/{name}") as file:
                 write_shard(file, doc_ids, tokens)

@@ -1,6 +1,7 @@
 """Turning texts into token ids with a tokenizer file of the `tokenizers` library."""
 
 import os
+import string
 from collections.abc import Iterable, Iterator
 from itertools import batched, chain
 from pathlib import Path
@@ -8,25 +9,27 @@ from pathlib import Path
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark.sql import SparkSession
 from tokenizers import Tokenizer
 
 from aidlens.errors import JobError
 from aidlens.llm.ragged import Ragged
-from aidlens.llm.words import slices, split_words
+from aidlens.llm.words import hash_words, slices, split_words
 
 DEFAULT_TOKENIZER = "word_bpe_49k.json"
-REMEMBERED_WORDS = 1_000_000
+# The words met first are remembered, and the frequent ones are among them.
+REMEMBERED_WORDS = 750_000
 WORDS_PER_CALL = 500
-_STOPS = ".,;:!?"
+BYTES_PER_SLICE = 2 << 20
+# The signs that can be parted from the end of a word; an apostrophe might begin a contraction.
+_STOPS = string.punctuation.replace("'", "")
+_LATIN = string.ascii_lowercase + "".join(filter(str.isalpha, map(chr, range(0xC0, 0x100))))
 # A tokenizer is applied word by word only if that gives the same ids for this text as encoding it whole.
 _PROBE = " It's  THE end,\tisn't it?\n\n'Twas 12.5%... Qué (e.g. x;y:z)!! "
 
 
 def read_tokenizer(path: str | None = None) -> str:
-    """The definition in a tokenizer file, by default `DEFAULT_TOKENIZER` in the folder `$TOKENIZER_DIR`.
-
-    It travels with the tasks, so executors need not have the file.
-    """
+    """The definition in a tokenizer file, by default `DEFAULT_TOKENIZER` in the folder `$TOKENIZER_DIR`."""
     if path is None:
         if "TOKENIZER_DIR" not in os.environ:
             raise JobError(f"name a tokenizer file, or set TOKENIZER_DIR to the folder of {DEFAULT_TOKENIZER}")
@@ -34,21 +37,30 @@ def read_tokenizer(path: str | None = None) -> str:
     return Path(path).read_text(encoding="utf-8")
 
 
-def id_type(definition: str, end_id: int) -> str:
-    """The narrower of the little-endian unsigned types of 16 and 32 bits that holds every id."""
-    return "<u2" if max(end_id, *Tokenizer.from_str(definition).get_vocab().values()) < 1 << 16 else "<u4"
+class Encoding:
+    """How tasks encode documents: with the tokenizer in a file, and `end_id` after every text.
 
+    `dtype` is the narrower of the little-endian unsigned types of 16 and 32 bits that holds every id.
+    """
 
-def encode_documents(
-    batches: Iterable[pa.RecordBatch], definition: str, end_id: int, dtype: str
-) -> Iterator[tuple[pa.RecordBatch, Ragged]]:
-    """Slices of a task's rows, each with the ids of its texts and `end_id` after every text."""
-    encoder = Encoder(definition)
-    for batch in batches:
-        for part in slices(batch["text"]):
-            ids = encoder.encode(batch["text"][part])
-            ended = np.insert(ids.values.astype(dtype), ids.offsets[1:], end_id)
-            yield batch[part], Ragged.of_lengths(ended, ids.lengths + 1)
+    def __init__(self, spark: SparkSession, end_id: int, tokenizer_path: str | None = None):
+        definition = read_tokenizer(tokenizer_path)
+        self.end_id = end_id
+        self.dtype = "<u2" if max(end_id, *Tokenizer.from_str(definition).get_vocab().values()) < 1 << 16 else "<u4"
+        # A Python worker keeps the value of a broadcast from task to task, and with it the words it has encoded.
+        self._per_worker = spark.sparkContext.broadcast({"definition": definition})
+
+    def encode(self, batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[pa.RecordBatch, Ragged]]:
+        """Slices of a task's rows, each with the ids of its texts."""
+        kept = self._per_worker.value
+        # The encoder is handed back only at the end, so a task that fails leaves no half-updated one behind.
+        encoder = kept.pop("encoder", None) or Encoder(kept["definition"])
+        for batch in batches:
+            for part in slices(batch["text"], BYTES_PER_SLICE):
+                ids = encoder.encode(batch["text"][part])
+                ended = np.insert(ids.values.astype(self.dtype, copy=False), ids.offsets[1:], self.end_id)
+                yield batch[part], Ragged.of_lengths(ended, ids.lengths + 1)
+        kept["encoder"] = encoder
 
 
 class Encoder:
@@ -63,13 +75,18 @@ class Encoder:
         self._tokenizer = Tokenizer.from_str(definition)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
-        self._forget()
         suffix = getattr(self._tokenizer.model, "end_of_word_suffix", None)
         vocabulary = self._tokenizer.get_vocab()
+        self._dtype = np.min_scalar_type(max(vocabulary.values()))
         self._ends_word = np.zeros(max(vocabulary.values()) + 1, bool)
         self._ends_word[[number for token, number in vocabulary.items() if suffix and token.endswith(suffix)]] = True
+        self._model_alone = Tokenizer(self._tokenizer.model)
+        self._spellings = {ord(letter): self._as_the_model_sees(letter) for letter in _LATIN}
+        self._known, self._known_ids = pa.array([""]), self._encode_each([""])
+        self._sorted_hashes, self._places = np.zeros(1, np.uint64), np.zeros(1, np.int32)
+
         added = " ".join(token.content for token in self._tokenizer.get_added_tokens_decoder().values())
-        probe = f"{_PROBE} {added} {added.swapcase()}"
+        probe = f"{_PROBE} {_LATIN} {added} {added.swapcase()}"
         self._by_word = bool(suffix) and np.array_equal(
             self._encode_by_word(pa.array([probe])).values, self._encode_each([probe]).values
         )
@@ -78,44 +95,68 @@ class Encoder:
         """The ids of each text."""
         return self._encode_by_word(texts) if self._by_word else self._encode_each(texts.to_pylist())
 
-    def _forget(self) -> None:
-        self._known, self._known_ids = pa.array([], pa.string()), self._encode_each([])
+    def _as_the_model_sees(self, letter: str) -> str:
+        normalizer, splitter = self._tokenizer.normalizer, self._tokenizer.pre_tokenizer
+        normal = normalizer.normalize_str(letter) if normalizer else letter
+        return "".join(piece for piece, _ in splitter.pre_tokenize_str(normal)) if splitter else normal
 
     def _encode_by_word(self, texts: pa.Array) -> Ragged:
         """`Word`, `word,` and `word.` share the ids of `word`; anything less plain is encoded as it stands."""
         runs, distinct = split_words(texts.cast(pa.string()))
         plain = pc.utf8_is_alpha(pc.ascii_rtrim(distinct, _STOPS))
-        parted = pc.replace_substring_regex(pc.ascii_lower(distinct), f"([a-zß-öø-ÿ])([{_STOPS}])", r"\1 \2")
+        parted = pc.replace_substring_regex(pc.ascii_lower(distinct), "([a-zß-öø-ÿ])([[:punct:]])", r"\1 \2")
         words_of_runs, words = split_words(pc.if_else(plain, parted, distinct))
         return runs.expand(words_of_runs.expand(self._look_up(words)))
 
     def _look_up(self, words: pa.Array) -> Ragged:
-        """The ids of distinct words; those not met before are encoded and remembered."""
-        if len(self._known) > REMEMBERED_WORDS:
-            self._forget()
-        found = pc.index_in(self._known, words).fill_null(-1).to_numpy()
-        places = np.full(len(words), -1)
-        places[found[found >= 0]] = np.flatnonzero(found >= 0)
-        plain = pc.utf8_is_alpha(words).to_numpy(zero_copy_only=False)
-        new_plain, new_other = np.flatnonzero((places < 0) & plain), np.flatnonzero((places < 0) & ~plain)
-        new = np.concatenate([new_plain, new_other])
-        places[new] = len(self._known) + np.arange(len(new))
-        self._known = pa.concat_arrays([self._known, words.take(new)])
-        self._known_ids = Ragged.stack(
-            [
-                self._known_ids,
-                *map(self._encode_joined, batched(words.take(new_plain).to_pylist(), WORDS_PER_CALL)),
-                *map(self._encode_each, batched(words.take(new_other).to_pylist(), WORDS_PER_CALL)),
-            ]
-        )
-        return self._known_ids.take(places)
+        """The ids of distinct words; only those that are not remembered are encoded."""
+        hashes = hash_words(Ragged.of_bytes(words, np.uint8))
+        order = np.argsort(hashes)
+        words, hashes = words.take(order), hashes[order]
+        places = self._places.take(np.searchsorted(self._sorted_hashes, hashes), mode="clip")
+        is_known = np.asarray(pc.equal(self._known.take(places), words))
+        new_words = words.filter(~is_known)
+        new_ids = self._encode_words(new_words)
+        if len(self._known) < REMEMBERED_WORDS:
+            gaps = np.searchsorted(self._sorted_hashes, hashes[~is_known])
+            self._sorted_hashes = np.insert(self._sorted_hashes, gaps, hashes[~is_known])
+            self._places = np.insert(self._places, gaps, len(self._known) + np.arange(len(new_words)))
+            self._known = pa.concat_arrays([self._known, new_words])
+            self._known_ids = Ragged.stack([self._known_ids, new_ids])
+        return _in_order([self._known_ids.take(places[is_known]), new_ids], [order[is_known], order[~is_known]])
+
+    def _encode_words(self, words: pa.Array) -> Ragged:
+        """Each word by the quickest call that suits it."""
+        latin, plain = np.asarray(pc.equal(pc.utf8_ltrim(words, _LATIN), "")), np.asarray(pc.utf8_is_alpha(words))
+        rows = [np.flatnonzero(chosen) for chosen in (latin, plain & ~latin, ~plain)]
+        parts = [self._encode_each([])]
+        for encode, chosen in zip((self._encode_latin, self._encode_joined, self._encode_each), rows):
+            parts += map(encode, batched(words.take(chosen).to_numpy(zero_copy_only=False), WORDS_PER_CALL))
+        return _in_order(parts, rows)
+
+    def _encode_latin(self, words: tuple[str, ...]) -> Ragged:
+        """These letters are normalised one by one, so the words can go straight to the tokenizer's model."""
+        spelled = [word if word.isascii() else word.translate(self._spellings) for word in words]
+        (encoded,) = self._model_alone.encode_batch_fast([spelled], is_pretokenized=True)
+        return self._cut_at_word_ends(encoded.ids, words)
 
     def _encode_joined(self, words: tuple[str, ...]) -> Ragged:
-        """Words of letters only, in one call: each ends with the only word-ending token that it has."""
-        ids = self._encode_each([" ".join(words)]).values
+        return self._cut_at_word_ends(self._encode_each([" ".join(words)]).values, words)
+
+    def _cut_at_word_ends(self, ids: list[int] | np.ndarray, words: tuple[str, ...]) -> Ragged:
+        """A word of letters has one word-ending token. If the count says otherwise, they are encoded one by one."""
+        ids = np.asarray(ids, self._dtype)
         ends = np.flatnonzero(self._ends_word[ids]) + 1
         return Ragged(ids, np.concatenate([[0], ends])) if len(ends) == len(words) else self._encode_each(words)
 
     def _encode_each(self, texts: Iterable[str]) -> Ragged:
         rows = [found.ids for found in self._tokenizer.encode_batch_fast(list(texts), add_special_tokens=False)]
-        return Ragged.of_lengths(np.fromiter(chain.from_iterable(rows), np.uint32), [len(row) for row in rows])
+        return Ragged.of_lengths(np.fromiter(chain.from_iterable(rows), self._dtype), [len(row) for row in rows])
+
+
+def _in_order(parts: list[Ragged], rows: list[np.ndarray]) -> Ragged:
+    """The rows of all parts, each at the place that `rows` gives it."""
+    places = np.concatenate(rows)
+    origins = np.empty_like(places)
+    origins[places] = np.arange(len(places))
+    return Ragged.stack(parts).take(origins)

@@ -14,11 +14,11 @@ from aidlens.llm.ragged import Ragged
 BYTES_PER_SLICE = 2 << 20
 
 
-def slices(texts: pa.Array) -> Iterator[slice]:
-    """Consecutive runs of whole texts, none of them null, of about `BYTES_PER_SLICE` each."""
+def slices(texts: pa.Array, n_bytes: int = BYTES_PER_SLICE) -> Iterator[slice]:
+    """Consecutive runs of whole texts, none of them null, of about `n_bytes` each."""
     ends = np.cumsum(pc.binary_length(texts).to_numpy(), dtype=np.int64)
-    cuts = np.flatnonzero(np.diff(ends // BYTES_PER_SLICE)) + 1
-    return (slice(start, stop) for start, stop in pairwise([0, *cuts.tolist(), len(texts)]))
+    cuts = np.flatnonzero(np.diff(ends // n_bytes)) + 1
+    yield from (slice(start, stop) for start, stop in pairwise([0, *cuts.tolist(), len(texts)]))
 
 
 def split_words(texts: pa.Array) -> tuple[Ragged, pa.Array]:

@@ -19,6 +19,7 @@ from aidlens.llm.wavelet import WaveletMatrix, write_shard
 from tests.llm.corpus import documents, odd_documents, prose, token_ids, with_clashing_columns
 
 FRAGMENTS = [
+    *("*", "_", "-", '")', "<|", "|>", "ß", "Ü"),
     *("The", "the", "IT", "'s", "'S", "'", ".", ",", "!?", "...", "12", "²", "é", "é", "J̌", "İ", "ΟΣ"),
     *(" ", " ", " ", "\n", "\t", "\x0b", "\x1c", "\x00", "\xa0", "　", "漢字", "😀", "<|endoftext|>", "<|ENDOFTEXT|>"),
 ]
