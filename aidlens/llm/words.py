@@ -11,14 +11,18 @@ import pyarrow.compute as pc
 from aidlens.llm.ragged import Ragged
 
 # Working arrays are some tens of times as large as their text, so a batch is worked through in slices.
-BYTES_PER_SLICE = 2 << 20
+BYTES_PER_SLICE = 1 << 20
 
 
 def slices(texts: pa.Array, n_bytes: int = BYTES_PER_SLICE) -> Iterator[slice]:
-    """Consecutive runs of whole texts, none of them null, of about `n_bytes` each."""
+    """Consecutive runs of whole texts, none of them null, of about `n_bytes` each.
+
+    After the last, Arrow gives back the memory that it would otherwise keep for as long as the worker lives.
+    """
     ends = np.cumsum(pc.binary_length(texts).to_numpy(), dtype=np.int64)
     cuts = np.flatnonzero(np.diff(ends // n_bytes)) + 1
     yield from (slice(start, stop) for start, stop in pairwise([0, *cuts.tolist(), len(texts)]))
+    pa.default_memory_pool().release_unused()
 
 
 def split_words(texts: pa.Array) -> tuple[Ragged, pa.Array]:
