@@ -9,6 +9,7 @@
    tile, in which one task verifies the matched pairs exactly. A crowd thus becomes many tiles and never rows of pairs,
    and shingles are shuffled only for sets that have a candidate.
 
+Joins on a group of copies, a trie node or a class are salted where that holds many rows.
 See Bawa, Condie and Ganesan, "LSH forest" (2005).
 """
 
@@ -21,6 +22,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from aidlens.llm.components import connected_components
+from aidlens.llm.hot_keys import HotKeys
 from aidlens.llm.minhash import BYTES_PER_LEVEL, Forest, digests
 from aidlens.llm.ragged import Ragged
 from aidlens.llm.rows import identify_rows, with_text_fields
@@ -74,8 +76,10 @@ class JaccardJoin:
             "key", "first", "copies", "coalesce(root, key) as root", "zeroifnull(n_links) + copies - 1 as n_links"
         )
         classes = sets.groupBy("root").agg(F.min("first").alias("first"), F.sum("copies").alias("class_size"))
-        classified = checkpoint(sets.drop("first", "copies").join(checkpoint(classes), "root").drop("root"))
-        return self.rows.join(classified, "key").selectExpr(
+        classes = checkpoint(classes)
+        large_classes, much_copied = HotKeys(classes, ["root"], "class_size"), HotKeys(self.sets, ["key"], "copies")
+        classified = checkpoint(large_classes.join(sets.drop("first", "copies"), classes).drop("root"))
+        return much_copied.join(self.rows, classified).selectExpr(
             "row_id", "doc_id", "first.doc_id as class_id", "n_links", "class_size", "row_id = first.row_id as is_first"
         )
 
@@ -114,17 +118,19 @@ def jaccard_join(documents: DataFrame, forest: Forest = Forest(), sets_per_block
         *[F.any_value(name).alias(name) for name in ("size", "signature")],
     )
     sets = checkpoint(sets)
-    matches = checkpoint(_ascend(_shared_nodes(sets.where("size > 0"), forest), forest))
-    placed, n_placed = checkpoint_counted(_deal_into_blocks(matches, sets.drop("signature"), sets_per_block))
+    nodes, crowded = _shared_nodes(sets.where("size > 0"), forest)
+    matches = checkpoint(_ascend(nodes, crowded, forest))
+    placed, n_placed = checkpoint_counted(_deal_into_blocks(matches, crowded, sets.drop("signature"), sets_per_block))
     texts = identified.join(broadcast_if_few(placed.select("row_id"), n_placed), "row_id", "left_semi")
     tiles = _fill_tiles(texts, placed.join(_tiles_of_blocks(matches, placed), "block"), forest)
     return JaccardJoin(forest, identified, rows.select("row_id", "doc_id", "key"), sets.drop("signature"), tiles)
 
 
-def _shared_nodes(sets: DataFrame, forest: Forest) -> DataFrame:
+def _shared_nodes(sets: DataFrame, forest: Forest) -> tuple[DataFrame, HotKeys]:
     """Each set's `key` with every trie `node` above it that others share, at a `depth` of use, and its `crowd`.
 
-    A leaf is written as the byte that numbers its tree, followed by the labels on its path from the root.
+    The most crowded nodes come second. A leaf is written as the byte that numbers its tree, followed by the labels
+    on its path from the root.
     """
     width = forest.height * BYTES_PER_LEVEL
 
@@ -145,10 +151,11 @@ def _shared_nodes(sets: DataFrame, forest: Forest) -> DataFrame:
     node = F.expr(f"xxhash64(substr(leaf, 1, 1 + depth * {BYTES_PER_LEVEL}))")
     nodes = checkpoint(paths.where("depth <= longest").select("key", "depth", node.alias("node")))
     crowds = checkpoint(nodes.groupBy("node").agg(F.count("*").alias("crowd")).where("crowd > 1"))
-    return nodes.join(crowds, "node")
+    crowded = HotKeys(crowds, ["node"], "crowd")
+    return crowded.join(nodes, crowds), crowded
 
 
-def _ascend(nodes: DataFrame, forest: Forest) -> DataFrame:
+def _ascend(nodes: DataFrame, crowded: HotKeys, forest: Forest) -> DataFrame:
     """The members of all nodes at which some set's search stops, each with the depth `stop` of its own search."""
 
     def stop(crowd: Column) -> Column:
@@ -159,18 +166,18 @@ def _ascend(nodes: DataFrame, forest: Forest) -> DataFrame:
     company = leaves.groupBy("key").agg((F.sum(F.col("crowd") - 1) / forest.trees).alias("company"))
     stopped = nodes.join(company, "key", "left").withColumn("stop", stop(1 + F.zeroifnull("company"))).drop("company")
     stopped = checkpoint(stopped.where(F.col("depth") <= forest.depths[0]))
-    return stopped.join(checkpoint(stopped.where("depth = stop").select("node").distinct()), "node", "left_semi")
+    return crowded.join(stopped, checkpoint(stopped.where("depth = stop").select("node").distinct()), "left_semi")
 
 
-def _deal_into_blocks(matches: DataFrame, sets: DataFrame, sets_per_block: int) -> DataFrame:
+def _deal_into_blocks(matches: DataFrame, crowded: HotKeys, sets: DataFrame, sets_per_block: int) -> DataFrame:
     """Give each matched set a `block`, a random part of the most crowded node within two steps of it."""
     nearest = matches.groupBy("key", "stop").agg(F.max(F.struct("crowd", "node")).alias("home"))
     further = matches.join(nearest, ["key", "stop"]).groupBy("node").agg(F.max("home")["node"].alias("home"))
-    housed = nearest.select("key", "stop", "home.node").join(checkpoint(further), "node").join(sets, "key")
-    slots = F.sum(1 + F.col("size") / _SHINGLES_PER_SLOT)
-    homes = checkpoint(housed.groupBy("home").agg(F.ceil(slots / sets_per_block).alias("n_blocks")))
-    block = F.xxhash64("home", F.pmod(F.xxhash64("key"), "n_blocks")).alias("block")
-    return housed.join(homes, "home").select(block, "key", "stop", "copies", "first.doc_id", "first.row_id")
+    housed = crowded.join(nearest.select("key", "stop", "home.node"), checkpoint(further)).join(sets, "key")
+    homes = checkpoint(housed.groupBy("home").agg(F.sum(1 + F.col("size") / _SHINGLES_PER_SLOT).alias("slots")))
+    block = F.xxhash64("home", F.pmod(F.xxhash64("key"), F.ceil(F.col("slots") / sets_per_block))).alias("block")
+    sized = HotKeys(homes, ["home"], "slots").join(housed, homes)
+    return sized.select(block, "key", "stop", "copies", "first.doc_id", "first.row_id")
 
 
 def _tiles_of_blocks(matches: DataFrame, placed: DataFrame) -> DataFrame:

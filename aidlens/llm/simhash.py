@@ -16,6 +16,7 @@ from itertools import combinations, pairwise
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from aidlens.llm.hot_keys import HotKeys
 from aidlens.llm.rows import text_of
 from aidlens.operators.counting import repeat_rows
 from aidlens.sources.workspace import checkpoint
@@ -120,22 +121,22 @@ def with_near_counts(fingerprints: DataFrame, tables: BlockTables = BlockTables(
     others = _neighbour_lists(distinct, tables).select("fingerprint", in_list.alias("n"))
     equal = distinct.select("fingerprint", (F.col("copies") - 1).alias("n"))
     counts = checkpoint(equal.unionByName(others).groupBy("fingerprint").agg(F.sum("n").alias("n_near")))
-    return fingerprints.drop("n_near").join(counts, "fingerprint", "left")
+    return HotKeys(distinct, ["fingerprint"], "copies").join(fingerprints.drop("n_near"), counts, "left")
 
 
 def _distinct(fingerprints: DataFrame) -> DataFrame:
-    known = fingerprints.where(F.col("fingerprint").isNotNull())
-    return checkpoint(known.groupBy("fingerprint").agg(F.count("*").alias("copies")))
+    return checkpoint(fingerprints.groupBy("fingerprint").agg(F.count("*").alias("copies")))
 
 
 def _neighbour_lists(distinct: DataFrame, tables: BlockTables) -> DataFrame:
     """Rows of a `fingerprint` and some `neighbours` with their `copies`; each neighbour stands in just one of them."""
     bucket = ["table", "key"]
-    entries = distinct.select("*", F.posexplode(tables.keys("fingerprint")).alias(*bucket))
+    entries = distinct.dropna().select("*", F.posexplode(tables.keys("fingerprint")).alias(*bucket))
     shared = checkpoint(entries.groupBy(*bucket).count().where("count > 1"))
     part = F.pmod(F.xxhash64("fingerprint"), F.ceil(F.col("count") / tables.tile)).alias("part")
     member = F.struct(F.col("fingerprint").alias("neighbour"), "copies")
-    parts = checkpoint(entries.join(shared, bucket).groupBy(*bucket, part).agg(F.collect_list(member).alias("members")))
+    sized = HotKeys(shared, bucket, "count").join(entries, shared)
+    parts = checkpoint(sized.groupBy(*bucket, part).agg(F.collect_list(member).alias("members")))
 
     numbers = parts.select(*bucket, "part")
     tiles = numbers.join(numbers.withColumnRenamed("part", "other_part"), bucket).join(parts, [*bucket, "part"])
