@@ -5,12 +5,13 @@ content is that of the latest earlier full response for the same URL, provided t
 headers update that response's as they would in a cache (RFC 9111, sections 3.2 and 4.3.4).
 
 The as-of join runs on ids and times alone, in slices of time, so a URL with a third of all records is still shared
-among tasks. Payloads are shuffled once.
+among tasks. Payloads are shuffled once, except that a much revisited one goes to each task that has its revisits.
 """
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from aidlens.llm.hot_keys import HotKeys
 from aidlens.llm.rows import identify_rows
 from aidlens.llm.urls import canonical_url
 from aidlens.sources.workspace import checkpoint
@@ -45,13 +46,12 @@ def resolve_revisits(records: DataFrame, permitted_headers: tuple[str, ...] = PE
     headers = F.coalesce(F.filter("headers", lambda header: header["name"].isNotNull()), F.array()).alias("headers")
     fields = ["record_id", canonical_url(F.col("target_uri")).alias("url"), "warc_date", headers]
     revisits = records.where((F.lower("warc_type") == "revisit") & not_modified).select(*fields)
-    revisits = revisits.withColumn("lot", F.xxhash64("record_id", "warc_date", "headers"))
     responses = identify_rows(records.where(is_full).select(*fields, "payload"), "payload")
 
-    matched = revisits.join(_latest_responses(responses, revisits), ["url", "warc_date"], "left")
-    # Revisits without a response get keys of their own, or they would all meet in the task that joins the nulls.
-    matched = matched.withColumn("row_id", F.coalesce("row_id", F.col("lot").cast("string").cast("binary")))
-    judged = matched.join(responses, "row_id", "left").withColumn("outcome", _outcome())
+    latest = _latest_responses(responses, revisits)
+    matched = HotKeys(latest, ["url", "warc_date"], "n_revisits").join(revisits, latest.drop("n_revisits"), "left")
+    much_revisited = HotKeys(latest.groupBy("row_id").agg(F.sum("n_revisits").alias("n")), ["row_id"], "n")
+    judged = much_revisited.join(matched, responses, "left").withColumn("outcome", _outcome())
     resolved = F.col("outcome") == "resolved"
     return judged.select(
         *("record_id", "url", "warc_date", "outcome"),
@@ -63,17 +63,16 @@ def resolve_revisits(records: DataFrame, permitted_headers: tuple[str, ...] = PE
 
 
 def _latest_responses(responses: DataFrame, revisits: DataFrame) -> DataFrame:
-    """For each `url` and `warc_date` of a revisit, the `row_id` of the latest response before it.
+    """For each `url` and `warc_date` of a revisit, also null ones: `n_revisits` and the latest response's `row_id`.
 
     One window runs over a URL's distinct instants within a slice, another over the last responses of its slices.
     """
     candidate = F.struct("row.warc_date", "row.record_id", "row_id").alias("response")
-    events = responses.select("row.url", "row.warc_date", candidate).unionByName(
-        revisits.select("url", "warc_date"), allowMissingColumns=True
-    )
-    instants = events.dropna(subset=["url", "warc_date"]).groupBy("url", "warc_date")
-    instants = instants.agg(
-        F.max("response").dropFields("record_id").alias("response"), F.bool_or(F.isnull("response")).alias("revisited")
+    candidates = responses.select("row.url", "row.warc_date", candidate).dropna()
+    events = candidates.unionByName(revisits.select("url", "warc_date"), allowMissingColumns=True)
+    instants = events.groupBy("url", "warc_date").agg(
+        F.max("response").dropFields("record_id").alias("response"),
+        F.count_if(F.isnull("response")).alias("n_revisits"),
     )
     instants = checkpoint(instants.withColumn("slice", F.floor(F.unix_seconds("warc_date") / SLICE_SECONDS)))
 
@@ -83,9 +82,9 @@ def _latest_responses(responses: DataFrame, revisits: DataFrame) -> DataFrame:
 
     slices = instants.groupBy("url", "slice").agg(F.max("response").alias("response"))
     carried = slices.select("url", "slice", latest_before("slice", "url").alias("carried"))
-    within = instants.withColumn("within", latest_before("warc_date", "url", "slice")).where("revisited")
+    within = instants.withColumn("within", latest_before("warc_date", "url", "slice")).where("n_revisits > 0")
     latest = F.coalesce("within", "carried").alias("row_id")
-    return checkpoint(within.join(carried, ["url", "slice"]).select("url", "warc_date", latest))
+    return checkpoint(within.join(carried, ["url", "slice"], "left").select("url", "warc_date", "n_revisits", latest))
 
 
 def _name(header: Column) -> Column:

@@ -116,5 +116,19 @@ def test_as_of_join_equals_a_scan_across_slices_and_ties(spark):
     }
 
 
+def test_much_revisited_responses_and_masses_of_odd_revisits_keep_every_row(spark, monkeypatch):
+    monkeypatch.setattr("aidlens.llm.hot_keys.ROWS_PER_SALT", 3)
+    records = [response("page", "http://a/", 0), response("nowhere", None, 0), response("undated", "http://a/", None)]
+    records += [revisit("later", "http://a/", 1 + n % 2 * n) for n in range(40)]
+    odd = [revisit("early", "http://a/", -1), revisit("no-url", None, 9), revisit("no-date", "http://a/", None)]
+    counted = resolve(spark, records + odd * 9).groupBy("record_id", "outcome", "response_id").count()
+    assert sorted(map(tuple, counted.collect())) == [
+        ("early", "no_response", None, 9),
+        ("later", "resolved", "page", 40),
+        ("no-date", "invalid", None, 9),
+        ("no-url", "invalid", None, 9),
+    ]
+
+
 def test_empty_archive(spark):
     assert resolve(spark, []).isEmpty()
