@@ -6,12 +6,13 @@ from collections import Counter
 from random import Random
 
 import numpy as np
+import pytest
 from pyspark.sql import functions as F
 
 import corpus_pipeline
 from aidlens import cli
 from aidlens.llm import jobs
-from tests.llm.corpus import documents, odd_documents, prose, token_ids
+from tests.llm.corpus import documents, odd_documents, prose, token_ids, with_clashing_columns
 from tests.support import keyed, rows_of, table_rows
 
 
@@ -50,6 +51,15 @@ def test_each_stage_works_on_what_the_one_before_kept(spark, tmp_path):
     )
 
 
+@pytest.mark.parametrize("name", [name for name, _ in corpus_pipeline.STAGES[:-1]])
+def test_stage_takes_odd_rows_and_carries_clashing_columns_along(spark, name):
+    docs = with_clashing_columns(documents(spark, odd_documents()).withColumn("n_chars", F.lit(None).cast("long")))
+    result = dict(corpus_pipeline.STAGES)[name](spark, docs, "")
+    assert result.dtypes == docs.dtypes
+    kept, given = (rows.drop("text", "n_chars").collect() for rows in (result, docs))
+    assert kept and all(row in given for row in kept)
+
+
 def test_empty_corpus(spark, tmp_path):
     assert corpus_pipeline.run(spark, data_folder(spark, tmp_path, [])).isEmpty()
 
