@@ -2,6 +2,9 @@
 
 Each stage takes the session, the documents that the stage before it kept and the data folder. All but the last
 return the columns of `documents`, so stages can be left out or run on their own.
+
+Every stage reads whole texts, however long, and gives no rows for an empty table. All but the last carry further
+columns along unchanged, whatever their names.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -20,28 +23,48 @@ END_ID = 2
 
 
 def identify_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents without a letter, and those in which no language has half of the words."""
+    """Drop the documents without a letter, and those in which no language has half of the words.
+
+    Null and empty texts go, and exactly half is enough. A row without `lang` is judged but not learned from, so if
+    no row has one, none stays. Repeated rows stay or go together; other nulls do not matter.
+    """
     return keep_identified(spread(docs), fit_language_model(docs))
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the lowest id of each group that five-word shingles link at a similarity of 0.8 or more."""
+    """Keep the lowest id of each group that five-word shingles link at a similarity of 0.8 or more.
+
+    Null ids rank last and a hash decides between equal ones, so one of repeated rows stays. Null and blank texts link
+    to nothing and all stay; other nulls do not matter.
+    """
     return jaccard_join(docs).one_of_each_class()
 
 
 def redact(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Replace personal data by the name of its kind, and bring `n_chars` up to date."""
+    """Replace personal data by the name of its kind, and bring `n_chars` up to date.
+
+    Every row stays, also a repeated one. Overlapping spans become one. An empty text stays empty and a null one null,
+    as does its `n_chars`; other nulls do not matter.
+    """
     redacted = redact_personal_data(docs, bootstrap_tagger(docs))
     return redacted.withColumn("n_chars", F.length("text").cast("long"))
 
 
 def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Repeat or leave out whole documents until the sources have their weights, in shuffled shards."""
+    """Repeat or leave out whole documents until the sources have their weights, in shuffled shards.
+
+    Null is a source like any other, and null and blank texts go. Repeated rows and rows without an id are separate
+    documents, whose order a seeded hash decides.
+    """
     return mix_sources(docs, Mixture(whole_documents=True)).documents()
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Place the token ids of every use of a document in sequences of balanced cost: one row per piece."""
+    """Place the token ids of every use of a document in sequences of balanced cost: one row per piece.
+
+    A null or empty text is its end id alone, and a long one is cut. Repeated rows are numbered by `copy`, rows without
+    an id are packed too, and a hash orders equal lengths. Columns other than `doc_id` and `text` are ignored.
+    """
     return pack_documents(docs, END_ID)
 
 
