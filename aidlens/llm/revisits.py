@@ -44,9 +44,9 @@ def resolve_revisits(records: DataFrame, permitted_headers: tuple[str, ...] = PE
     is_full = F.expr("lower(warc_type) = 'response' and status = 200 and payload is not null and truncated is not true")
     not_modified = F.coalesce(F.col("profile").endswith(NOT_MODIFIED_PROFILE), F.col("status") == 304)
     headers = F.coalesce(F.filter("headers", lambda header: header["name"].isNotNull()), F.array()).alias("headers")
-    fields = ["record_id", canonical_url(F.col("target_uri")).alias("url"), "warc_date", headers]
-    revisits = records.where((F.lower("warc_type") == "revisit") & not_modified).select(*fields)
-    responses = identify_rows(records.where(is_full).select(*fields, "payload"), "payload")
+    fields, url = ["record_id", "warc_date", headers], canonical_url(F.col("target_uri")).alias("url")
+    revisits = checkpoint(records.where((F.lower("warc_type") == "revisit") & not_modified).select(*fields, url))
+    responses = identify_rows(records.where(is_full).select(*fields, "target_uri", "payload"), "payload")
 
     latest = _latest_responses(responses, revisits)
     matched = HotKeys(latest, ["url", "warc_date"], "n_revisits").join(revisits, latest.drop("n_revisits"), "left")
@@ -68,10 +68,12 @@ def _latest_responses(responses: DataFrame, revisits: DataFrame) -> DataFrame:
     One window runs over a URL's distinct instants within a slice, another over the last responses of its slices.
     """
     candidate = F.struct("row.warc_date", "row.record_id", "row_id").alias("response")
-    candidates = responses.select("row.url", "row.warc_date", candidate).dropna()
+    candidates = responses.select(canonical_url(F.col("row.target_uri")).alias("url"), "row.warc_date", candidate)
     events = candidates.unionByName(revisits.select("url", "warc_date"), allowMissingColumns=True)
+    # As a filter this would be pushed down, and every URL be made canonical twice.
+    is_placed = F.isnotnull("url") & F.isnotnull("warc_date")
     instants = events.groupBy("url", "warc_date").agg(
-        F.max("response").dropFields("record_id").alias("response"),
+        F.when(is_placed, F.max("response").dropFields("record_id")).alias("response"),
         F.count_if(F.isnull("response")).alias("n_revisits"),
     )
     instants = checkpoint(instants.withColumn("slice", F.floor(F.unix_seconds("warc_date") / SLICE_SECONDS)))

@@ -8,6 +8,8 @@ _URL = (
     r"(?s)^([A-Za-z][A-Za-z0-9+.-]*)://([^/?#]*@)?(\[[^\]/]*\]|[^:/?#]*)(?::0*([0-9]*))?"
     r"(/[^?#]*)?(?:\?([^#]*))?(?:#.*)?$"
 )
+# Most URLs are canonical already: no capitals in the host, and no port, dot segment, escape, query or fragment.
+_PLAIN = r"^(?!.*/\.)https?://[a-z0-9.-]++/[A-Za-z0-9/._~-]*+\z"
 # Query parameters that only tell where a visitor came from.
 _TRACKING = r"(?i)^(utm_[a-z_]*|gclid|fbclid|msclkid)(=|$)"
 
@@ -19,8 +21,11 @@ def canonical_url(url: Column) -> Column:
     leading `www.` and a trailing slash stay distinct, as servers may answer them differently. Anything that is not an
     absolute URL is only trimmed, and a blank one is null.
     """
-    trimmed = F.nullif(F.btrim(url, F.lit(" \t\r\n<>")), F.lit(""))
-    return _once(trimmed, lambda text: F.when(text.rlike(_URL), _once(_unescape(text), _normalise)).otherwise(text))
+
+    def canonical(text: Column) -> Column:
+        return F.when(~text.rlike(_PLAIN) & text.rlike(_URL), _once(_unescape(text), _normalise)).otherwise(text)
+
+    return _once(F.nullif(F.btrim(url, F.lit(" \t\r\n<>")), F.lit("")), canonical)
 
 
 def _once(value: Column, use) -> Column:
@@ -44,7 +49,8 @@ def _normalise(url: Column) -> Column:
     scheme, user, host, port, path, query = (F.regexp_extract(url, _URL, group) for group in range(1, 7))
     origin = F.concat(F.lower(scheme), F.lit("://"), user, F.lower(host), F.lit(":"), port)
     origin = F.regexp_replace(origin, "^(http://.*):80$|^(https://.*):443$|:$", "$1$2")
-    return F.concat_ws("?", F.concat(origin, _without_dots(path)), F.nullif(_sorted_query(query), F.lit("")))
+    parameters = F.when(url.contains("?"), _once(_sorted_query(query), lambda kept: F.when(kept != "", kept)))
+    return F.concat_ws("?", F.concat(origin, _without_dots(path)), parameters)
 
 
 def _without_dots(path: Column) -> Column:

@@ -130,5 +130,14 @@ def test_much_revisited_responses_and_masses_of_odd_revisits_keep_every_row(spar
     ]
 
 
+def test_a_fragment_never_changes_the_canonical_url(spark):
+    random = Random(12)
+    parts = ["/", "/", ".", "..", "a", "B", "~", "-", "%41", ":80", "?", "\u2028"]
+    origins = ["http://a/", "https://a.b/", "http://A/", "http://a:80/", "HTTP://a/"]
+    urls = [(origin + "".join(random.choices(parts, k=random.randrange(6))),) for origin in origins * 600]
+    spellings = [canonical_url(F.concat("url", F.lit(fragment))) for fragment in ("", "#top")]
+    assert all(one == other for one, other in spark.createDataFrame(urls, "url string").select(spellings).collect())
+
+
 def test_empty_archive(spark):
     assert resolve(spark, []).isEmpty()
