@@ -92,6 +92,10 @@ class FeatureCoding:
         """What stands in for a null number: its training mean."""
         return self.means[name] or 0.0
 
+    def filled(self, name: str) -> Column:
+        """A number as it is, with `fill_value` for null."""
+        return F.coalesce(F.col(name).cast("double"), F.lit(self.fill_value(name)))
+
     def number(self, name: str) -> Column:
         """Grade or age in training standard deviations from the training mean; an ordinal as it is."""
         if name in ORDINAL:
@@ -105,6 +109,12 @@ class FeatureCoding:
         is_learnt = F.array_contains(_labels(self.categories[name]), label)
         return F.when(is_learnt, label).otherwise(RARE_CATEGORY if pooled else None)
 
+    def position(self, name: str) -> Column:
+        """The place of `category` among the learnt ones, from 0; one past the last if the case has none."""
+        learnt = self.categories[name]
+        found = F.nullif(F.array_position(_labels(learnt), self.category(name)), F.lit(0)) - 1
+        return F.coalesce(found, F.lit(len(learnt)))
+
     @property
     def is_wide(self) -> bool:
         """Whether there are so many features that models are better off with sparse vectors."""
@@ -113,9 +123,7 @@ class FeatureCoding:
     def with_vector(self, cases: DataFrame, scale: bool, sparse: bool = True) -> DataFrame:
         """Add `features`, an MLlib vector that carries the feature names; `scale` standardises grade and age."""
         numbers = [
-            F.coalesce(self.number(name), F.lit(0.0))
-            if scale and name in CONTINUOUS
-            else F.coalesce(F.col(name).cast("double"), F.lit(self.fill_value(name)))
+            F.coalesce(self.number(name), F.lit(0.0)) if scale and name in CONTINUOUS else self.filled(name)
             for name in NUMBERS
         ]
         attributes = [{"idx": position, "name": name} for position, name in enumerate(self.feature_names)]
@@ -134,10 +142,9 @@ class FeatureCoding:
         """One expression per column instead of one per category. A last, dropped position stands for no category."""
         positions = {}
         for name, learnt in self.categories.items():
-            found = F.nullif(F.array_position(_labels(learnt), self.category(name)), F.lit(0)) - 1
             nominal = {"ml_attr": {"type": "nominal", "num_vals": len(learnt) + 1}}
             if learnt:
-                positions[name] = F.coalesce(found, F.lit(len(learnt))).alias(f"_{name}", metadata=nominal)
+                positions[name] = self.position(name).alias(f"_{name}", metadata=nominal)
         indexed = cases.select("*", *[number.alias(f"_{name}") for name, number in zip(NUMBERS, numbers)])
         inputs, outputs = [f"_{name}" for name in positions], [f"_{name}_set" for name in positions]
         if positions:

@@ -15,12 +15,12 @@ import numpy as np
 import pandas as pd
 import pyarrow as pa
 from pyspark import cloudpickle
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from aidlens.domain import FROZEN_THRESHOLD, MODEL_VARIABLES
 from aidlens.errors import DataContractError, ModelIntegrityError, ModelNotFoundError, SizeLimitError
-from aidlens.functions.expressions import first_match, record
+from aidlens.functions.expressions import as_column, first_match, record
 from aidlens.operators import forest as kernels
 from aidlens.operators.evaluation import all_metrics, count_outcomes, merge_counts
 from aidlens.operators.forest import Forest, Paths
@@ -91,12 +91,7 @@ class FrozenModel:
 
     def score(self, cases: DataFrame) -> DataFrame:
         """Add `probability` and the 0/1 decision `predicted`."""
-        forest = cases.sparkSession.sparkContext.broadcast(tuple(self.forest))
-
-        def estimate(profiles: np.ndarray) -> np.ndarray:
-            return kernels.estimates(Forest(*forest.value), profiles)[:, None]
-
-        scored = _with_results(cases, estimate, ["probability"])
+        scored = with_estimates(cases, self.forest)
         return scored.withColumn("predicted", (F.col("probability") >= self.threshold).cast("int"))
 
     def score_profiles(self, profiles: DataFrame) -> DataFrame:
@@ -145,7 +140,11 @@ def model_digest(nodes: DataFrame) -> str:
 
 def load_forest(nodes: DataFrame) -> Forest:
     """Turn a table with one row per node into arrays."""
-    table = _node_table(nodes)
+    return as_forest(_node_table(nodes), _feature_source)
+
+
+def as_forest(table: pd.DataFrame, source: Callable[[str], tuple[int, float]]) -> Forest:
+    """Turn ordered nodes into arrays; `source` gives a feature's profile column and the code that it indicates."""
     is_leaf = (table.feature == "").to_numpy()
     positions = pd.MultiIndex.from_frame(table[["tree_no", "node_no"]])
     children = [
@@ -154,7 +153,7 @@ def load_forest(nodes: DataFrame) -> Forest:
     ]
     last = PROFILE_ORDER[-1].upper()
     features = [*sorted(set(table.feature) - {"", last}), last]
-    columns, codes = zip(*map(_feature_source, features))
+    columns, codes = zip(*map(source, features))
     return Forest(
         roots=np.flatnonzero(~table.tree_no.duplicated()),
         children=np.column_stack(children),
@@ -165,6 +164,16 @@ def load_forest(nodes: DataFrame) -> Forest:
     )
 
 
+def with_estimates(cases: DataFrame, forest: Forest, profile: Sequence[Column | str] = PROFILE_ORDER) -> DataFrame:
+    """Add `probability`, the forest's estimate from the `profile` columns."""
+    arrays = cases.sparkSession.sparkContext.broadcast(tuple(forest))
+
+    def estimate(profiles: np.ndarray) -> np.ndarray:
+        return kernels.estimates(Forest(*arrays.value), profiles)[:, None]
+
+    return _with_results(cases, estimate, ["probability"], profile)
+
+
 def profile_counts(cases: DataFrame, by: Sequence[str]) -> DataFrame:
     """The positives and negatives of each distinct profile, so that it is scored once and not per case."""
     return count_outcomes(cases, [*by, *MODEL_VARIABLES])
@@ -238,7 +247,12 @@ def contributions_by_value(explained: DataFrame) -> DataFrame:
     )
 
 
-def _with_results(cases: DataFrame, calculate: Callable[[np.ndarray], np.ndarray], names: list[str]) -> DataFrame:
+def _with_results(
+    cases: DataFrame,
+    calculate: Callable[[np.ndarray], np.ndarray],
+    names: list[str],
+    profile: Sequence[Column | str] = PROFILE_ORDER,
+) -> DataFrame:
     """Add the columns that `calculate` derives from each batch of profiles."""
 
     @F.arrow_udf(", ".join(f"{name} double" for name in names))
@@ -247,8 +261,8 @@ def _with_results(cases: DataFrame, calculate: Callable[[np.ndarray], np.ndarray
         return pa.StructArray.from_arrays(list(calculate(profiles).T), names)
 
     # Marked so that Spark neither evaluates it twice nor drops the sort beneath it as needless.
-    results = apply_forest.asNondeterministic()(*[F.col(name).cast("double") for name in PROFILE_ORDER])
-    ordered = cases.sortWithinPartitions(*PROFILE_ORDER)
+    results = apply_forest.asNondeterministic()(*[as_column(column).cast("double") for column in profile])
+    ordered = cases.sortWithinPartitions(*profile)
     return ordered.withColumn("_results", results).select(*cases.columns, "_results.*")
 
 

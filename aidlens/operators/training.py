@@ -1,42 +1,35 @@
-"""Fitting the benefit models with MLlib.
+"""Fitting the benefit models.
 
 The predictors are a few codes and two whole numbers, so there are far fewer distinct profiles than cases. The
-cases are reduced to weighted profiles once. The single tree and the logistic regression are fitted on those, which
-is exact; a forest resamples cases, so it gets a row for each.
+cases are reduced to counted profiles once, and every model is fitted on those, with each case counting.
 """
 
 import math
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from functools import partial
-from random import Random
-from threading import BoundedSemaphore
 from typing import Protocol
 
-from pyspark.ml import PipelineModel
+import pandas as pd
+import pyarrow as pa
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.regression import RandomForestRegressionModel, RandomForestRegressor
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from aidlens.domain import CONTINUOUS, NOMINAL, SEED
 from aidlens.errors import DataContractError
 from aidlens.functions.expressions import record
-from aidlens.operators.counting import repeat_rows
 from aidlens.operators.evaluation import count_outcomes, merge_counts
 from aidlens.operators.features import NUMBERS, FeatureCoding, Moments, TrainingSummary, refuse_forbidden
+from aidlens.operators.growing import bin_profiles, grow_trees
 from aidlens.operators.lineage import row_hash
-from aidlens.session import CONCURRENT_ACTIONS, run_concurrently
-from aidlens.sources.filesystem import temporary_folder
-from aidlens.sources.tables import spread
-from aidlens.sources.workspace import checkpoint, checkpoint_counted, shared_folder
+from aidlens.operators.scoring import NODES_TABLE, as_forest, with_estimates
+from aidlens.operators.splits import Rules
+from aidlens.session import run_concurrently
+from aidlens.sources.tables import SCHEMAS, conform, spread
+from aidlens.sources.workspace import checkpoint, checkpoint_counted
 
 EXAMPLES_PER_TASK, MIN_TASKS = 50_000, 2
-# Between two passes over the data, MLlib works through all open nodes on one thread while the executors wait. A
-# forest is therefore grown as groves of this many trees, whose fits run side by side and fill each other's pauses.
-TREES_PER_GROVE = 40
-# However many forests are tried at once, only this many groves grow at a time.
-_GROVE_SLOTS = BoundedSemaphore(CONCURRENT_ACTIONS)
 
 LOGISTIC_ITERATIONS = 500
 # Naive Bayes adds this share of the largest feature variance to every variance, so that none is zero.
@@ -58,6 +51,10 @@ class TreeSettings:
     seed: int = SEED
     max_cases: int | None = None
 
+    def __post_init__(self) -> None:
+        if min(self.n_trees, self.min_leaf_cases) < 1 or self.max_depth < 0 or self.max_bins < 2:
+            raise ValueError(f"no forest can be grown with {self}")
+
 
 SINGLE_TREE = TreeSettings(n_trees=1, max_depth=10, min_leaf_cases=20, max_bins=512)
 BASELINE_FOREST = TreeSettings(n_trees=50, max_depth=12, min_leaf_cases=10)
@@ -88,18 +85,24 @@ class TrainingSet:
         """The number of training cases."""
         return sum(self.summary.class_sizes)
 
-    def weighted_examples(self, coding: FeatureCoding, scale: bool, parts: int = 1) -> DataFrame:
-        """Rows of `features`, `label` and `weight`; equal cases are shared out over at most `parts` rows."""
-        rows = self._counted(coding).selectExpr("*", f"explode(sequence(0, least(n, {parts}) - 1)) as copy")
-        weighted = rows.withColumn("weight", F.expr(f"double(n div {parts} + int(copy < n % {parts}))"))
-        return _as_examples(weighted, min(self.n_cases, parts * self.n_profiles), coding, scale)
+    def weighted_examples(self, coding: FeatureCoding) -> DataFrame:
+        """Rows of scaled `features`, `label` and `weight`, the number of such cases.
+
+        Where a row lies depends only on the data, so a fit is the same for any input layout or cluster.
+        """
+        identity = [*coding.variables, "label"]
+        n_tasks = max(MIN_TASKS, math.ceil(self.n_profiles / EXAMPLES_PER_TASK))
+        placed = self._counted(coding).repartition(n_tasks, *identity).sortWithinPartitions(*identity)
+        vectors = coding.with_vector(placed, scale=True, sparse=coding.is_wide)
+        return checkpoint(vectors.select("features", "label", F.col("n").cast("double").alias("weight")))
 
-    def case_examples(self, coding: FeatureCoding, max_cases: int | None, seed: int) -> DataFrame:
-        """Like `weighted_examples`, with one row of weight 1 per case, or per case of a sample of about `max_cases`."""
+    def sampled_profiles(self, coding: FeatureCoding, max_cases: int | None, seed: int) -> DataFrame:
+        """The coding's variables with the `positives` and `negatives` of all cases, or of about `max_cases`."""
         share = min(1.0, (max_cases or math.inf) / max(self.n_cases, 1))
         chance = F.shiftrightunsigned(row_hash([*coding.variables, "label"], seed), 40) / 2.0**24
-        sampled = self._counted(coding).withColumn("copies", F.floor(F.col("n") * share + chance)).where("copies > 0")
-        return _as_examples(repeat_rows(sampled).withColumn("weight", F.lit(1.0)), share * self.n_cases, coding, False)
+        kept, outcome = F.floor(F.col("n") * share + chance), F.col("label").cast("int")
+        counts = {"positives": kept * outcome, "negatives": kept * (1 - outcome)}
+        return self._counted(coding).where(kept > 0).withColumns(counts).drop("label", "n")
 
     def _counted(self, coding: FeatureCoding) -> DataFrame:
         """The `n` cases of each profile and `label`."""
@@ -109,15 +112,6 @@ class TrainingSet:
         return merge_counts(self.profiles, coding.variables).select(*coding.variables, F.inline(sides)).where("n > 0")
 
 
-def _as_examples(rows: DataFrame, n_rows: float, coding: FeatureCoding, scale: bool) -> DataFrame:
-    """Where a row lies depends only on the data, so a seeded fit is the same for any input layout or cluster."""
-    identity = [*coding.variables, "label", "copy"]
-    n_tasks = max(MIN_TASKS, math.ceil(n_rows / EXAMPLES_PER_TASK))
-    placed = rows.repartition(n_tasks, *identity).sortWithinPartitions(*identity)
-    vectors = coding.with_vector(placed, scale, coding.is_wide)
-    return checkpoint(vectors.select("features", "label", "weight"))
-
-
 class Model(Protocol):
     """Anything that estimates the probability of a benefit."""
 
@@ -125,41 +119,24 @@ class Model(Protocol):
         """Add `probability`."""
 
 
-@dataclass(frozen=True)
+@dataclass(frozen=True, eq=False)
 class TreeModel:
-    """A fitted tree or forest."""
+    """A fitted tree or forest; `table` has its nodes in order."""
 
     coding: FeatureCoding
-    groves: Sequence[RandomForestRegressionModel]
+    table: pd.DataFrame
 
     def score(self, cases: DataFrame) -> DataFrame:
         """Add `probability`: the mean, over the trees, of the share of outcome 1 in the case's leaf."""
-        vectors = self.coding.with_vector(cases, scale=False, sparse=self.coding.is_wide)
-        estimates = PipelineModel(list(self.groves)).transform(vectors)
-        sizes = {grove.getPredictionCol(): grove.getNumTrees for grove in self.groves}
-        mean = sum(F.col(estimate) * n_trees for estimate, n_trees in sizes.items()) / sum(sizes.values())
-        return estimates.select(*cases.columns, mean.alias("probability"))
+        sources = [(column, math.nan) for column in range(len(NUMBERS))]
+        for column, labels in enumerate(self.coding.categories.values(), len(NUMBERS)):
+            sources += [(column, position) for position in range(len(labels))]
+        forest = as_forest(self.table, dict(zip(self.coding.feature_names, sources)).get)
+        return with_estimates(cases, forest, [*NUMBERS, *map(self.coding.position, self.coding.categories)])
 
     def nodes(self, spark: SparkSession) -> DataFrame:
         """The forest as the table of nodes that `FrozenModel` loads."""
-        with temporary_folder(spark, shared_folder(spark)) as saved:
-            folders = [f"{saved}/grove={number}" for number in range(len(self.groves))]
-            run_concurrently(spark, *[partial(grove.save, folder) for grove, folder in zip(self.groves, folders)])
-            trees = checkpoint(spark.read.option("basePath", saved).parquet(*[f"{folder}/data" for folder in folders]))
-        is_split, index = F.col("leftChild") >= 0, F.col("split.featureIndex")
-        threshold = F.when(is_split, F.col("split.leftCategoriesOrThreshold")[0]).otherwise(0.0)
-        fill_value = F.get(F.lit([self.coding.fill_value(name) for name in NUMBERS]), index)
-        return trees.select("grove", "treeID", "nodeData.*").select(
-            (F.col("grove") * TREES_PER_GROVE + F.col("treeID")).cast("bigint").alias("tree_no"),
-            F.col("id").cast("bigint").alias("node_no"),
-            F.col("leftChild").cast("bigint").alias("left_no"),
-            F.col("rightChild").cast("bigint").alias("right_no"),
-            F.when(is_split, F.lit(self.coding.feature_names)[index]).otherwise("").alias("feature"),
-            threshold.alias("threshold"),
-            (is_split & (F.coalesce(fill_value, F.lit(0.0)) <= threshold)).alias("missing_left"),
-            F.col("impurityStats")[0].alias("cover"),
-            F.col("prediction").alias("p1"),
-        )
+        return conform(spark.createDataFrame(pa.Table.from_pandas(self.table)), SCHEMAS[NODES_TABLE])
 
 
 @dataclass(frozen=True, eq=False)
@@ -204,45 +181,24 @@ def score_counts(model: Model, profiles: DataFrame) -> DataFrame:
 def fit_trees(training: TrainingSet, coding: FeatureCoding, settings: TreeSettings) -> TreeModel:
     """Fit a tree or a forest that estimates the share of outcome 1.
 
-    It is grown as a regression on the 0/1 outcome. That makes the same splits as Gini impurity, whereas
-    MLlib's classifier merges sibling leaves that favour the same class and so loses their probabilities.
-
-    For a single tree, equal cases fill at most `min_leaf_cases` weighted rows: a leaf has that many rows exactly
-    if it has that many cases.
+    Splits lower the Gini impurity. Each tree of a forest gets its own bootstrap sample of the cases, and each of its
+    nodes tries the square root of the number of features.
     """
-    is_forest = settings.n_trees > 1
-    if is_forest:
-        examples = training.case_examples(coding, settings.max_cases, settings.seed)
-    else:
-        examples = training.weighted_examples(coding, scale=False, parts=settings.min_leaf_cases)
-    if settings.balanced and all(training.summary.class_sizes):
-        # Binary fractions add up exactly in any order, so the trees do not depend on which task ends first.
-        weights = [round(2**15 * training.n_cases / size) / 2**16 for size in training.summary.class_sizes]
-        examples = examples.withColumn("weight", F.col("weight") * F.lit(weights)[F.col("label").cast("int")])
-    seeds = Random(settings.seed)
-    estimators = [
-        RandomForestRegressor(
-            weightCol="weight",
-            predictionCol=f"estimate_{first_tree}",
-            numTrees=min(TREES_PER_GROVE, settings.n_trees - first_tree),
-            maxDepth=settings.max_depth,
-            minInstancesPerNode=settings.min_leaf_cases,
-            maxBins=settings.max_bins,
-            bootstrap=is_forest,
-            featureSubsetStrategy="sqrt" if is_forest else "all",
-            cacheNodeIds=is_forest,
-            checkpointInterval=25,
-            seed=seeds.getrandbits(31),
-        )
-        for first_tree in range(0, settings.n_trees, TREES_PER_GROVE)
-    ]
-    fits = [partial(_fit_in_turn, estimator, examples) for estimator in estimators]
-    return TreeModel(coding, run_concurrently(examples.sparkSession, *fits))
-
-
-def _fit_in_turn(estimator: RandomForestRegressor, examples: DataFrame) -> RandomForestRegressionModel:
-    with _GROVE_SLOTS:
-        return estimator.fit(examples)
+    is_forest, n_features, sizes = settings.n_trees > 1, len(coding.feature_names), training.summary.class_sizes
+    profiles = training.sampled_profiles(coding, settings.max_cases if is_forest else None, settings.seed)
+    cells, slots = bin_profiles(profiles, coding, settings.max_bins)
+    rules = Rules(
+        slots=slots,
+        n_features=n_features,
+        features_per_node=math.ceil(math.sqrt(n_features)) if is_forest else n_features,
+        min_leaf_cases=settings.min_leaf_cases,
+        class_weights=[sum(sizes) / (2 * size) if settings.balanced and all(sizes) else 1.0 for size in sizes],
+        bootstrap=is_forest,
+        seed=settings.seed % 2**64,
+    )
+    nodes = grow_trees(cells, rules, settings.n_trees, settings.max_depth, coding.feature_names)
+    if_null = nodes.feature.map({name.upper(): coding.fill_value(name) for name in NUMBERS}).fillna(0.0)
+    return TreeModel(coding, nodes.assign(missing_left=(nodes.feature != "") & (if_null <= nodes.threshold)))
 
 
 def fit_logistic(training: TrainingSet, coding: FeatureCoding) -> LogisticModel:
@@ -251,7 +207,7 @@ def fit_logistic(training: TrainingSet, coding: FeatureCoding) -> LogisticModel:
     estimator = LogisticRegression(
         weightCol="weight", regParam=1 / training.n_cases, standardization=False, maxIter=LOGISTIC_ITERATIONS
     )
-    fitted = estimator.fit(training.weighted_examples(coding, scale=True))
+    fitted = estimator.fit(training.weighted_examples(coding))
     coefficients = dict(zip(coding.feature_names, fitted.coefficients.toArray().tolist()))
     fills = {name: 0.0 if name in CONTINUOUS else coding.fill_value(name) for name in NUMBERS}
     terms = [F.coalesce(coding.number(name), F.lit(fills[name])) * coefficients[name.upper()] for name in NUMBERS]
