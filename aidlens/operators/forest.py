@@ -161,6 +161,8 @@ def _block_contributions(forest: Forest, paths: Paths, profiles: np.ndarray) ->
         table = np.cumsum(steps, axis=1)
         table[:, -1] = (if_inside * paths.takes_null[-1]).sum(axis=1)
         result[start:stop] = table.T[interval[start:stop]] + (by_share * paths.share[-1]).sum(axis=1)
+    # The function refers to itself, so its arrays would otherwise pile up until Python next looks for cycles.
+    integrands.cache_clear()
     return result
 
 

@@ -1,8 +1,13 @@
 """Shapley contributions, compared with an enumeration of all coalitions."""
 
+import gc
+import tracemalloc
+
+import numpy as np
 import pytest
 
 from aidlens.errors import ModelNotFoundError
+from aidlens.operators.forest import contributions, leaf_paths
 from aidlens.operators.scoring import FrozenModel, factors
 from aidlens.plans import scoring, serving, serving_sql
 from aidlens.sources.tables import read_table
@@ -164,3 +169,23 @@ def test_absent_model_fails_clearly(spark, tiny_dir, tmp_path, job):
         job(spark, tiny_dir, model_dir=str(tmp_path))
     with pytest.raises(ModelNotFoundError, match="no trees"):
         job(spark, tiny_dir, model_dir=write_table(tmp_path, "forest_nodes", []))
+
+
+def test_explaining_a_batch_leaves_no_working_arrays_behind(spark, tmp_path):
+    split = {"node_no": 0, "left_no": 1, "right_no": 2, "feature": "EDAD", "threshold": 5.0, "cover": 2.0, "p1": 0.5}
+    leaf = {"left_no": -1, "right_no": -1, "feature": "", "threshold": 0.0, "cover": 1.0}
+    stump = [split, {**leaf, "node_no": 1, "p1": 0.0}, {**leaf, "node_no": 2, "p1": 1.0}]
+    nodes = [{**node, "tree_no": tree, "missing_left": False} for tree in range(1000) for node in stump]
+    forest = FrozenModel.load(spark, write_table(tmp_path, "forest_nodes", nodes)).forest
+    paths, profiles = leaf_paths(forest), np.arange(24.0).reshape(4, 6)
+    contributions(forest, paths, profiles)
+    gc.disable()
+    tracemalloc.start()
+    try:
+        for _ in range(20):
+            contributions(forest, paths, profiles)
+        held, _ = tracemalloc.get_traced_memory()
+    finally:
+        tracemalloc.stop()
+        gc.enable()
+    assert held < 1_000_000
