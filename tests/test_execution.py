@@ -1,6 +1,7 @@
 """What jobs read, how they join, and where they keep intermediate results."""
 
 import re
+from contextlib import ExitStack
 from functools import partial
 from pathlib import Path
 from types import SimpleNamespace
@@ -100,3 +101,14 @@ def test_a_cluster_must_name_a_shared_folder():
 def test_a_local_session_gets_one_folder_of_its_own():
     session = session_without_shared_folder("local[2]")
     assert workspace.shared_folder(session) == workspace.shared_folder(session) == session.sparkContext.folder
+
+
+def test_a_setting_holds_until_the_last_of_two_overlapping_blocks_ends(spark):
+    name = "spark.sql.shuffle.partitions"
+    before = spark.conf.get(name)
+    with ExitStack() as first:
+        first.enter_context(session_setting(spark, name, "77"))
+        with session_setting(spark, name, "77"):
+            first.close()
+            assert spark.conf.get(name) == "77"
+    assert spark.conf.get(name) == before

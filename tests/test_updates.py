@@ -99,3 +99,12 @@ def test_replacing_an_id_rewrites_only_its_part(spark, tmp_path):
     table = out.replace_rows("table", one, one.drop("age"), ids_per_part=10)
     assert sorted(map(tuple, table.collect())) == [(2024, n, "new" if n == 7 else "old") for n in range(40)]
     assert (len(before), len(before - stored_files(tmp_path))) == (4, 1)
+
+
+def test_a_revision_rewrites_the_layers_without_sorting_them_in_memory(spark, tmp_path, executed_plans):
+    applicants = [(2023, "A"), (2024, "A")]
+    data_dir, out = inputs(tmp_path, applicants, [(*applicant, "DUDA") for applicant in applicants]), f"{tmp_path}/out"
+    updates.catalog_revision_backfill(spark, data_dir, out, revision={})
+    plans = executed_plans(lambda: updates.apply_catalog_revision(spark, data_dir, out))
+    assert f"{out}/analytic" in plans and ") Sort" not in plans
+    assert spark.conf.get("spark.sql.maxConcurrentOutputFileWriters") == "0"
