@@ -15,6 +15,7 @@ from aidlens.functions.text import decimal_number, trimmed
 from aidlens.operators.benefits import CODE_LISTS, KIND_FLAGS, Catalog, describe_codes, merged_codes, person_codes
 from aidlens.operators.counting import repeat_rows, with_copies
 from aidlens.operators.lineage import row_hash
+from aidlens.session import session_setting
 from aidlens.sources.workspace import checkpoint
 
 MISSING_KEY, REPEATED_KEY = "missing_key", "repeated_key"
@@ -23,6 +24,9 @@ MISSING_KEY, REPEATED_KEY = "missing_key", "repeated_key"
 ANALYSIS_COLUMNS = ("anio_proceso", "tipo_beneficio", *CODE_LISTS, *KIND_FLAGS, *PLACES)
 ANALYTIC_COLUMNS = (YEAR, *PREDICTORS, OUTCOME, *ANALYSIS_COLUMNS)
 
+# A stored case takes a few bytes, but some two hundred in a task that counts equal rows, so such tasks read little.
+COUNTED_BYTES_PER_TASK = 12 << 20
+
 
 def population(applications: DataFrame, all_processes: bool = False) -> DataFrame:
     """The applications of the modelled process, or of all, with a trimmed key and one birth-date column."""
@@ -115,7 +119,9 @@ def with_case_ids(rows: DataFrame) -> DataFrame:
 
     It is the same wherever and however the rows are stored, and tells nothing that the row itself does not.
     """
-    numbered = repeat_rows(checkpoint(rows.groupBy(*rows.columns).agg(F.count("*").alias("copies"))))
+    with session_setting(rows.sparkSession, "spark.sql.files.maxPartitionBytes", str(COUNTED_BYTES_PER_TASK)):
+        counted = checkpoint(rows.groupBy(*rows.columns).agg(F.count("*").alias("copies")))
+    numbered = repeat_rows(counted)
     return numbered.select(row_hash(numbered.columns, SEED).alias("case_id"), *rows.columns)
 
 

@@ -1,5 +1,6 @@
 """Building, rebuilding and updating the stored layers, and the reports on them."""
 
+from collections import Counter
 from datetime import datetime
 
 import numpy as np
@@ -192,3 +193,14 @@ def test_dashboard_marks_unavailable_variables_and_selects_a_year(spark, awkward
     assert view["by_quintile"] == []
     (quintile,) = [entry for entry in view["coverage"] if entry["variable"] == "quintil_se4"]
     assert (quintile["available"], quintile["coverage_pct"]) == (False, None)
+
+
+def test_equal_cases_are_counted_in_small_splits_whatever_the_session_allows(spark, tmp_path):
+    spark.range(640, numPartitions=64).write.parquet(path := f"{tmp_path}/rows")
+    before = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    # Spark weighs each of these files of ten rows as 4 MB.
+    rows = spark.read.parquet(path).selectExpr("id", "spark_partition_id() as task")
+    cases = keyed(layer_operators.with_case_ids(rows), "case_id").values()
+    assert sorted(case["id"] for case in cases) == list(range(640))
+    assert max(Counter(case["task"] for case in cases).values()) <= 30
+    assert spark.conf.get("spark.sql.files.maxPartitionBytes") == before
