@@ -3,7 +3,7 @@
 from dataclasses import replace
 
 from aidlens.operators.training import FINAL_FOREST
-from aidlens.plans import freezing
+from aidlens.plans import freezing, training
 
 STUMPS = replace(FINAL_FOREST, n_trees=2, max_depth=1)
 
@@ -15,3 +15,7 @@ def assert_grown_from_counts(plans):
 def test_validation_and_refit(spark, awkward_dir, executed_plans):
     plans = executed_plans(lambda: freezing.train_and_freeze_from_analytic(spark, awkward_dir, settings=STUMPS))
     assert_grown_from_counts(plans)
+
+
+def test_baseline_trees_and_forests(spark, awkward_dir, executed_plans):
+    assert_grown_from_counts(executed_plans(lambda: training.baseline_model_comparison(spark, awkward_dir)))
