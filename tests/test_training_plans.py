@@ -4,6 +4,9 @@ from dataclasses import replace
 
 from aidlens.operators.training import FINAL_FOREST
 from aidlens.plans import freezing, training
+from tests.awkward_tables import CATALOG
+from tests.support import write_table
+from tests.test_freezing import clean_year
 
 STUMPS = replace(FINAL_FOREST, n_trees=2, max_depth=1)
 
@@ -19,3 +22,10 @@ def test_validation_and_refit(spark, awkward_dir, executed_plans):
 
 def test_baseline_trees_and_forests(spark, awkward_dir, executed_plans):
     assert_grown_from_counts(executed_plans(lambda: training.baseline_model_comparison(spark, awkward_dir)))
+
+
+def test_freezing_from_raw_tables(spark, tmp_path, executed_plans):
+    for name, rows in zip(("applications", "allocations", "benefit_catalog"), (*clean_year(), CATALOG)):
+        write_table(tmp_path, name, rows)
+    plans = executed_plans(lambda: freezing.train_and_freeze_from_raw(spark, str(tmp_path), settings=STUMPS))
+    assert_grown_from_counts(plans)
