@@ -29,3 +29,8 @@ def test_freezing_from_raw_tables(spark, tmp_path, executed_plans):
         write_table(tmp_path, name, rows)
     plans = executed_plans(lambda: freezing.train_and_freeze_from_raw(spark, str(tmp_path), settings=STUMPS))
     assert_grown_from_counts(plans)
+
+
+def test_the_explained_forest(spark, awkward_dir, executed_plans):
+    plans = executed_plans(lambda: freezing.trained_forest_explanations(spark, awkward_dir, settings=STUMPS))
+    assert_grown_from_counts(plans)
