@@ -34,3 +34,8 @@ def test_freezing_from_raw_tables(spark, tmp_path, executed_plans):
 def test_the_explained_forest(spark, awkward_dir, executed_plans):
     plans = executed_plans(lambda: freezing.trained_forest_explanations(spark, awkward_dir, settings=STUMPS))
     assert_grown_from_counts(plans)
+
+
+def test_the_reloaded_forest(spark, awkward_dir, executed_plans):
+    plans = executed_plans(lambda: freezing.forest_freeze_reload_score(spark, awkward_dir, settings=STUMPS))
+    assert_grown_from_counts(plans)
