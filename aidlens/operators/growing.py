@@ -14,7 +14,7 @@ import pandas as pd
 import pyarrow as pa
 from pyspark import cloudpickle
 from pyspark.ml.feature import Bucketizer
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from aidlens.functions.expressions import collect_sorted, named
@@ -91,17 +91,25 @@ def _thresholds(profiles: DataFrame, max_bins: int) -> dict[str, list[float]]:
 
 
 def _blocks(cells: DataFrame, n_trees: int) -> DataFrame:
-    """One row per task, with a `block` of `cells` and the `trees` to tally; few blocks are shared by several tasks."""
+    """Rows with a `block` of `cells` and the `trees` to tally, one or two for each task.
+
+    The pairs of block and tree are cut into equal runs, as many for each core, so that no core waits for the others.
+    """
     cells, n_cells = checkpoint_counted(cells)
     n_blocks = max(MIN_BLOCKS, math.ceil(n_cells / CELLS_PER_BLOCK))
-    n_groves = min(n_trees, max(1, cells.sparkSession.sparkContext.defaultParallelism // n_blocks))
+    n_pairs, cores = n_blocks * n_trees, cells.sparkSession.sparkContext.defaultParallelism
+    n_tasks = min(n_pairs, cores * math.ceil(n_blocks / cores))
     columns = cells.drop(*_COUNTS).columns
     dealt = cells.withColumn("block", F.pmod(F.xxhash64(*columns), F.lit(n_blocks)).cast("int"))
     grouped = dealt.repartitionById(n_blocks, F.col("block")).groupBy("block")
     blocks = grouped.agg(collect_sorted(F.struct(*columns, *_COUNTS)).alias("cells"))
-    tasks = blocks.withColumn("grove", F.explode(F.sequence(F.lit(0), F.lit(n_groves - 1))))
-    placed = tasks.repartitionById(n_blocks * n_groves, F.col("block") * n_groves + F.col("grove"))
-    return checkpoint(placed.selectExpr("block", "cells", f"sequence(grove, {n_trees - 1}, {n_groves}) as trees"))
+
+    def task_of(tree: Column | int) -> Column:
+        return ((F.col("block").cast("long") * n_trees + tree) * n_tasks / n_pairs).cast("int")
+
+    tasks = blocks.withColumn("task", F.explode(F.sequence(task_of(0), task_of(n_trees - 1))))
+    trees = F.filter(F.sequence(F.lit(0), F.lit(n_trees - 1)), lambda tree: task_of(tree) == F.col("task"))
+    return checkpoint(tasks.repartitionById(n_tasks, F.col("task")).select("block", "cells", trees.alias("trees")))
 
 
 def _next_level(blocks: DataFrame, rules: Rules, growing: Mapping[int, list[np.ndarray]]) -> dict[int, np.ndarray]:

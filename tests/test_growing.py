@@ -74,3 +74,16 @@ def test_a_forest_keeps_its_bins_depth_and_leaf_size(training):
 def test_a_tree_without_splits_gives_the_overall_rate(rows, training):
     nodes = fit_trees(training, training.summary.coding(), replace(SINGLE_TREE, max_depth=0)).table
     assert (list(nodes.cover), list(nodes.p1)) == ([3000], [brute_force.outcomes(rows).mean()])
+
+
+@pytest.mark.parametrize("spare_blocks", [-1, 1])
+def test_every_core_gets_an_equal_share_of_blocks_and_trees(spark, monkeypatch, spare_blocks):
+    monkeypatch.setattr(growing, "CELLS_PER_BLOCK", 100)
+    cores = spark.sparkContext.defaultParallelism
+    n_blocks, n_trees = max(2, cores + spare_blocks), 20
+    cells = spark.range(100 * n_blocks).selectExpr("id as nem", "1 as positives", "1 as negatives")
+    blocks = growing._blocks(cells, n_trees).withColumn("task", F.spark_partition_id())
+    pairs = blocks.select("task", "block", F.explode("trees").alias("tree")).collect()
+    assert sorted((pair.block, pair.tree) for pair in pairs) == list(np.ndindex(n_blocks, n_trees))
+    shares = Counter(pair.task for pair in pairs).values()
+    assert len(shares) % cores == 0 and max(shares) - min(shares) <= 1 and max(shares) <= n_trees
