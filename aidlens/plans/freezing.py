@@ -41,7 +41,7 @@ from aidlens.operators.training import (
 from aidlens.plans.exploration import development_cases, refuse_reserved, report_exploration
 from aidlens.plans.layers import report_quality, store_analytic, store_staging
 from aidlens.plans.scoring import SAMPLE_SIZE, explain_sample, report_holdout
-from aidlens.session import run_concurrently
+from aidlens.session import run_concurrently, session_setting
 from aidlens.sources.deliveries import file_rows, parse_file, record_rows
 from aidlens.sources.outputs import OutputFolder
 from aidlens.sources.tables import (
@@ -71,6 +71,9 @@ SUMMARY = "reports/freeze_summary.json"
 EXPECTED_METRICS = {"roc_auc": 0.8007, "recall": 0.8485, "fnr": 0.1515, "f1": 0.7195, "balanced_accuracy": 0.7169}
 TOLERANCE = 0.01
 
+# Spark sizes input splits by the bytes of all years, which would leave the one year that is read to a few tasks.
+RAW_BYTES_PER_TASK = 16 << 20
+
 _RUN_SCHEMA = """
     status string, raw_rows bigint, analytic_rows bigint, positive_rate double,
     tp bigint, fp bigint, tn bigint, fn bigint, recall double, precision double, f1 double, fnr double,
@@ -115,10 +118,11 @@ def train_and_freeze_from_raw(
     try:
         applications = _raw_input(spark, applications_path or table_path(data_dir, APPLICATIONS), APPLICATIONS, year)
         allocations = _raw_input(spark, allocations_path or table_path(data_dir, ALLOCATIONS), ALLOCATIONS, year)
-        data_contract.fail_on_errors(data_contract.check_values(applications))
-        staging, scope = store_staging(out, applications, allocations, catalog, strict=True)
-        analytic = store_analytic(out, staging, scope)
-        layer = _fit_for_training(report_quality(out, applications, allocations, catalog, staging))
+        with session_setting(spark, "spark.sql.files.maxPartitionBytes", str(RAW_BYTES_PER_TASK)):
+            data_contract.fail_on_errors(data_contract.check_values(applications))
+            staging, scope = store_staging(out, applications, allocations, catalog, strict=True)
+            analytic = store_analytic(out, staging, scope)
+            layer = _fit_for_training(report_quality(out, applications, allocations, catalog, staging))
     except DataContractError as reason:
         out.write_document(SUMMARY, {"status": "stopped", "training_year": year, "reason": str(reason)})
         if strict:

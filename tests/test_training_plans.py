@@ -2,6 +2,7 @@
 
 from dataclasses import replace
 
+from aidlens.errors import DataContractError
 from aidlens.operators.training import FINAL_FOREST
 from aidlens.plans import freezing, training
 from tests.awkward_tables import CATALOG
@@ -31,6 +32,22 @@ def test_freezing_from_raw_tables(spark, tmp_path, executed_plans):
     assert_grown_from_counts(plans)
 
 
+def test_the_raw_year_is_read_in_small_splits(spark, tmp_path, monkeypatch):
+    for name, rows in zip(("applications", "allocations", "benefit_catalog"), (*clean_year(), CATALOG)):
+        write_table(tmp_path, name, rows)
+    n_splits, setting = [], spark.conf.get("spark.sql.files.maxPartitionBytes")
+
+    def count_splits(out, applications, allocations, *args, **kwargs):
+        n_splits.extend(rows.rdd.getNumPartitions() for rows in (applications, allocations))
+        raise DataContractError("stopped by the test")
+
+    monkeypatch.setattr(freezing, "RAW_BYTES_PER_TASK", 512, raising=False)
+    monkeypatch.setattr(freezing, "store_staging", count_splits)
+    assert freezing.train_and_freeze_from_raw(spark, str(tmp_path)).first().status == "stopped"
+    assert len(n_splits) == 2 and min(n_splits) > 2
+    assert spark.conf.get("spark.sql.files.maxPartitionBytes") == setting
+
+
 def test_the_explained_forest(spark, awkward_dir, executed_plans):
     plans = executed_plans(lambda: freezing.trained_forest_explanations(spark, awkward_dir, settings=STUMPS))
     assert_grown_from_counts(plans)
