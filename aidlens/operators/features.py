@@ -104,16 +104,22 @@ class FeatureCoding:
 
     def category(self, name: str) -> Column:
         """The learnt category of a nominal column, or null if the case has none."""
-        label = (school_group if self.group_schools and name == "cod_depe" else category_label)(F.col(name))
-        pooled = self.group_rare and name in GROUPABLE and RARE_CATEGORY in self.categories[name]
-        is_learnt = F.array_contains(_labels(self.categories[name]), label)
-        return F.when(is_learnt, label).otherwise(RARE_CATEGORY if pooled else None)
+        label = self._label(name)
+        return F.when(F.array_contains(_labels(self.categories[name]), label), label).otherwise(self._pool(name))
 
     def position(self, name: str) -> Column:
         """The place of `category` among the learnt ones, from 0; one past the last if the case has none."""
         learnt = self.categories[name]
-        found = F.nullif(F.array_position(_labels(learnt), self.category(name)), F.lit(0)) - 1
-        return F.coalesce(found, F.lit(len(learnt)))
+        found = F.nullif(F.array_position(_labels(learnt), self._label(name)), F.lit(0)) - 1
+        return F.coalesce(found, F.lit([*learnt, None].index(self._pool(name))))
+
+    def _label(self, name: str) -> Column:
+        return (school_group if self.group_schools and name == "cod_depe" else category_label)(F.col(name))
+
+    def _pool(self, name: str) -> str | None:
+        """The category of labels that were not learnt, if there is one."""
+        pooled = self.group_rare and name in GROUPABLE and RARE_CATEGORY in self.categories[name]
+        return RARE_CATEGORY if pooled else None
 
     @property
     def is_wide(self) -> bool:

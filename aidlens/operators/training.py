@@ -26,7 +26,7 @@ from aidlens.operators.lineage import row_hash
 from aidlens.operators.scoring import NODES_TABLE, as_forest, with_estimates
 from aidlens.operators.splits import Rules
 from aidlens.session import run_concurrently
-from aidlens.sources.tables import SCHEMAS, conform, spread
+from aidlens.sources.tables import SCHEMAS, conform
 from aidlens.sources.workspace import checkpoint, checkpoint_counted
 
 EXAMPLES_PER_TASK, MIN_TASKS = 50_000, 2
@@ -97,8 +97,13 @@ class TrainingSet:
         return checkpoint(vectors.select("features", "label", F.col("n").cast("double").alias("weight")))
 
     def sampled_profiles(self, coding: FeatureCoding, max_cases: int | None, seed: int) -> DataFrame:
-        """The coding's variables with the `positives` and `negatives` of all cases, or of about `max_cases`."""
+        """The coding's variables with the `positives` and `negatives` of all cases, or of about `max_cases`.
+
+        A profile may come in several rows, whose counts add up.
+        """
         share = min(1.0, (max_cases or math.inf) / max(self.n_cases, 1))
+        if self.n_cases and share == 1:
+            return self.profiles.select(*coding.variables, "positives", "negatives")
         chance = F.shiftrightunsigned(row_hash([*coding.variables, "label"], seed), 40) / 2.0**24
         kept, outcome = F.floor(F.col("n") * share + chance), F.col("label").cast("int")
         counts = {"positives": kept * outcome, "negatives": kept * (1 - outcome)}
@@ -128,11 +133,13 @@ class TreeModel:
 
     def score(self, cases: DataFrame) -> DataFrame:
         """Add `probability`: the mean, over the trees, of the share of outcome 1 in the case's leaf."""
-        sources = [(column, math.nan) for column in range(len(NUMBERS))]
-        for column, labels in enumerate(self.coding.categories.values(), len(NUMBERS)):
+        # The grade has the most values and comes last, where profiles that differ only in it share their work.
+        order = [*self.coding.categories, *reversed(NUMBERS)]
+        sources = [(order.index(name), math.nan) for name in NUMBERS]
+        for column, labels in enumerate(self.coding.categories.values()):
             sources += [(column, position) for position in range(len(labels))]
         forest = as_forest(self.table, dict(zip(self.coding.feature_names, sources)).get)
-        return with_estimates(cases, forest, [*NUMBERS, *map(self.coding.position, self.coding.categories)])
+        return with_estimates(cases, forest, [*map(self.coding.position, self.coding.categories), *reversed(NUMBERS)])
 
     def nodes(self, spark: SparkSession) -> DataFrame:
         """The forest as the table of nodes that `FrozenModel` loads."""
@@ -169,8 +176,13 @@ class LogisticModel(LogOddsModel):
 
 
 def held_out_profiles(cases: DataFrame, nominal: Sequence[str] = NOMINAL) -> DataFrame:
-    """Validation cases as distinct profiles with their positives and negatives, ready for `score_counts`."""
-    return spread(checkpoint(count_outcomes(cases, [*NUMBERS, *nominal])))
+    """Validation cases as distinct profiles with their positives and negatives, ready for `score_counts`.
+
+    Those that differ only in the grade are scored together, so they share a task.
+    """
+    n_tasks = cases.sparkSession.sparkContext.defaultParallelism
+    others = [name for name in (*NUMBERS, *nominal) if name != "nem"]
+    return checkpoint(count_outcomes(cases, [*NUMBERS, *nominal]).repartition(n_tasks, *others))
 
 
 def score_counts(model: Model, profiles: DataFrame) -> DataFrame:
