@@ -1,8 +1,9 @@
 """Growing trees from counted profiles, one level of all trees per pass.
 
-Profiles are binned into cells, and the cells dealt into blocks of bounded size. In each pass, tasks tally their block
-per node, a shuffle adds up each tree's tallies, and only the chosen splits reach the driver. The work follows the
-number of cells, however many cases share one. MLlib can only resample rows, so it would need a row for every case.
+Profiles are binned into cells, the cells dealt into blocks of bounded size, and each block resampled once per tree.
+In each pass, tasks tally their block per node, a shuffle adds up each tree's tallies, and only the chosen splits reach
+the driver. The work follows the number of cells, however many cases share one. MLlib can only resample rows, so it
+would need a row for every case.
 """
 
 import math
@@ -57,7 +58,7 @@ def grow_trees(
     cells: DataFrame, rules: Rules, n_trees: int, max_depth: int, feature_names: Sequence[str]
 ) -> pd.DataFrame:
     """The nodes of the trees, in order. They depend on the cells and the seed, not on the layout or the cluster."""
-    blocks = _blocks(cells, n_trees)
+    blocks = _with_samples(_blocks(cells, n_trees), rules)
     levels, sizes = [[] for _ in range(n_trees)], [[] for _ in range(n_trees)]
     # Even a tree without splits takes one pass, which counts its cases.
     rules = rules if max_depth else rules._replace(features_per_node=0)
@@ -109,7 +110,19 @@ def _blocks(cells: DataFrame, n_trees: int) -> DataFrame:
 
     tasks = blocks.withColumn("task", F.explode(F.sequence(task_of(0), task_of(n_trees - 1))))
     trees = F.filter(F.sequence(F.lit(0), F.lit(n_trees - 1)), lambda tree: task_of(tree) == F.col("task"))
-    return checkpoint(tasks.repartitionById(n_tasks, F.col("task")).select("block", "cells", trees.alias("trees")))
+    return tasks.repartitionById(n_tasks, F.col("task")).select("block", "cells", trees.alias("trees"))
+
+
+def _with_samples(blocks: DataFrame, rules: Rules) -> DataFrame:
+    """The blocks as every pass reads them: the packed slots of the `cells`, the `trees` and their packed `samples`."""
+
+    def draw(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for block, content, trees in (row for batch in batches for row in zip(*batch.columns)):
+            cells, counts = np.split(np.array([field.to_numpy() for field in content.values.flatten()]), [-2])
+            samples = [splits.packed(splits.resample(rules, tree, block.as_py(), counts)) for tree in trees.as_py()]
+            yield pa.record_batch({"cells": [splits.packed(cells)], "trees": [trees.as_py()], "samples": [samples]})
+
+    return checkpoint(blocks.mapInArrow(draw, "cells binary, trees array<bigint>, samples array<binary>"))
 
 
 def _next_level(blocks: DataFrame, rules: Rules, growing: Mapping[int, list[np.ndarray]]) -> dict[int, np.ndarray]:
@@ -118,19 +131,21 @@ def _next_level(blocks: DataFrame, rules: Rules, growing: Mapping[int, list[np.n
     levels = context.broadcast(growing)
 
     def tally(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for block, content, trees in (row for batch in batches for row in zip(*batch.columns)):
-            cells, counts = np.split(np.array([field.to_numpy() for field in content.values.flatten()]), [-2])
-            for tree in levels.value.keys() & trees.as_py():
-                found = splits.tally(rules, tree, levels.value[tree], block.as_py(), cells, counts)
-                yield pa.record_batch({"tree": [tree], "counts": [splits.packed(found)]})
+        for content, trees, samples in (row for batch in batches for row in zip(*batch.columns)):
+            cells = splits.unpacked(content.as_py(), dtype=None)
+            for tree, sample in zip(trees.as_py(), samples.values):
+                if tree in levels.value:
+                    counts = splits.unpacked(sample.as_py(), dtype=None)
+                    found = splits.tally(rules, tree, levels.value[tree], cells, counts)
+                    yield pa.record_batch({"tree": [tree], "counts": [splits.packed(found)]})
 
     def choose(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         rows = (row for batch in batches for row in zip(*batch.columns))
         for tree, tallies in groupby(rows, lambda row: row[0].as_py()):
             sums = np.zeros((2, splits.n_open(levels.value[tree]), len(rules.slots.column)), dtype=np.int64)
             for _, content in tallies:
-                keys, *counts = splits.unpacked(content.as_py())
-                sums.reshape(2, -1)[:, keys] += counts
+                gaps, *counts = splits.unpacked(content.as_py())
+                sums.reshape(2, -1)[:, gaps.cumsum()] += counts
             yield pa.record_batch({"tree": [tree], "counts": [splits.packed(splits.best_splits(rules, sums))]})
 
     schema, n_tasks = "tree bigint, counts binary", min(len(growing), context.defaultParallelism)

@@ -1,4 +1,4 @@
-"""The two calculations that tasks run for one level of a tree: tallying a block of cells, and choosing the splits.
+"""What tasks calculate for a tree: resampling a block of cells, tallying it for one level, and choosing the splits.
 
 A slot is one bin of a number or one category. A cell stands for all cases that share their slot in every variable.
 Counts come in pairs along the first axis, for outcome 0 and outcome 1.
@@ -9,6 +9,7 @@ from io import BytesIO
 from typing import NamedTuple
 
 import numpy as np
+import pyarrow as pa
 
 # The slot that every cell has, so that its tally is the node's size. As a node's split, it marks a leaf.
 WHOLE = 0
@@ -37,25 +38,36 @@ class Rules(NamedTuple):
     seed: int
 
 
-def tally(
-    rules: Rules, tree: int, levels: Sequence[np.ndarray], block: int, cells: np.ndarray, counts: np.ndarray
-) -> np.ndarray:
-    """A block's cases per node below the tree's `levels` and slot that the node tries: a row of keys, and the counts.
+def resample(rules: Rules, tree: int, block: int, counts: np.ndarray) -> np.ndarray:
+    """The counts of a block's cells as one tree sees them.
 
     The bootstrap draws every case a Poisson(1) number of times, which for the n cases of a cell adds up to one
-    Poisson(n) draw. It is seeded by tree and block, so every level sees the same sample.
+    Poisson(n) draw. It is seeded by tree and block, so it does not matter which task draws it.
     """
-    if rules.bootstrap:
-        counts = np.random.default_rng([rules.seed, 1, tree, block]).poisson(counts)
-        drawn = np.flatnonzero(counts[0] + counts[1])
-        cells, counts = cells.take(drawn, axis=1), counts.take(drawn, axis=1)
+    return np.random.default_rng([rules.seed, 1, tree, block]).poisson(counts) if rules.bootstrap else counts
+
+
+def tally(rules: Rules, tree: int, levels: Sequence[np.ndarray], cells: np.ndarray, counts: np.ndarray) -> np.ndarray:
+    """A block's cases per node below the tree's `levels` and slot that the node tries.
+
+    The first row has the gap from each key to the one before, which packs better than the key. The counts follow.
+    """
+    drawn = np.flatnonzero(counts.any(axis=0))
+    cells = cells.take(drawn, axis=1)
+    # As one complex number, a pair of counts is added up in one step.
+    pairs = np.empty(len(drawn), dtype=complex)
+    pairs.real, pairs.imag = counts.take(drawn, axis=1)
     tried = _tried_slots(rules, tree, levels)
     # Cells that have ended in a leaf are tallied in a spare first row.
     width = tried.shape[1]
-    keys = ((_descend(rules.slots, levels, cells) + 1) * width + cells).ravel()
-    sums = [np.bincount(keys, np.tile(side, len(cells)), width + tried.size)[width:] for side in counts.astype(float)]
-    found = np.flatnonzero(tried.ravel() & (sums[0] + sums[1] > 0))
-    return np.array([found, sums[0][found], sums[1][found]], dtype=np.int64)
+    row_start = (_descend(rules.slots, levels, cells) + 1) * width
+    sums = np.zeros(width + tried.size, dtype=complex)
+    for slots in cells:
+        np.add.at(sums, row_start + slots, pairs)
+    keys = np.flatnonzero(tried)
+    sums = sums[width:].take(keys)
+    found = np.flatnonzero(sums != 0)
+    return np.array([np.diff(keys[found], prepend=0), sums.real[found], sums.imag[found]], dtype=np.int64)
 
 
 def best_splits(rules: Rules, sums: np.ndarray) -> np.ndarray:
@@ -87,14 +99,15 @@ def n_open(levels: Sequence[np.ndarray]) -> int:
 
 
 def packed(counts: np.ndarray) -> bytes:
-    """Whole numbers from 0 up, in the narrowest type that holds them."""
+    """Whole numbers from 0 up, compressed, in the narrowest type that holds them."""
     np.save(buffer := BytesIO(), counts.astype(np.min_scalar_type(counts.max(initial=0))))
-    return buffer.getvalue()
+    return buffer.tell().to_bytes(8) + pa.compress(buffer.getbuffer(), "zstd", asbytes=True)
 
 
-def unpacked(content: bytes) -> np.ndarray:
-    """The inverse of `packed`."""
-    return np.load(BytesIO(content)).astype(np.int64)
+def unpacked(content: bytes, dtype: type | None = np.int64) -> np.ndarray:
+    """The inverse of `packed`; a `dtype` of None keeps the narrow, unsigned type."""
+    counts = np.load(BytesIO(pa.decompress(content[8:], int.from_bytes(content[:8]), "zstd", asbytes=True)))
+    return np.asarray(counts, dtype)
 
 
 def _tried_slots(rules: Rules, tree: int, levels: Sequence[np.ndarray]) -> np.ndarray:
@@ -110,11 +123,12 @@ def _descend(slots: Slots, levels: Sequence[np.ndarray], cells: np.ndarray) -> n
     """Each cell's node on the next level; -1, which indexes a leaf added to every level, if it has none."""
     position = np.arange(cells.shape[1])
     node = np.zeros_like(position)
+    low, high = np.array([slots.low, slots.high], dtype=np.min_scalar_type(len(slots.low)))
     for level in levels:
         split = np.append(level, WHOLE)
         left = np.where(split == WHOLE, -1, 2 * np.cumsum(split != WHOLE) - 2)
-        slot = cells.take((slots.column[split] * len(position)).take(node) + position)
-        node = left.take(node) + ((slots.low[split].take(node) <= slot) & (slot <= slots.high[split].take(node)))
+        slot = cells.ravel()[(slots.column[split] * len(position))[node] + position]
+        node = left[node] + ((low[split][node] <= slot) & (slot <= high[split][node]))
     return node
 
 

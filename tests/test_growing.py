@@ -7,7 +7,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from aidlens.operators import growing
+from aidlens.operators import growing, splits
 from aidlens.operators.training import FINAL_FOREST, SINGLE_TREE, TrainingSet, fit_trees
 from aidlens.sources.tables import read_table
 from tests import brute_force
@@ -87,3 +87,26 @@ def test_every_core_gets_an_equal_share_of_blocks_and_trees(spark, monkeypatch,
     assert sorted((pair.block, pair.tree) for pair in pairs) == list(np.ndindex(n_blocks, n_trees))
     shares = Counter(pair.task for pair in pairs).values()
     assert len(shares) % cores == 0 and max(shares) - min(shares) <= 1 and max(shares) <= n_trees
+
+
+def test_a_block_is_resampled_once_per_tree_however_deep_it_grows(spark, training, monkeypatch):
+    draws = spark.sparkContext.accumulator(0)
+
+    class CountedBootstrap:
+        def __bool__(self):
+            draws.add(1)
+            return True
+
+    def grow_counting(cells, rules, *shape):
+        return growing.grow_trees(cells, rules._replace(bootstrap=CountedBootstrap()), *shape)
+
+    monkeypatch.setattr("aidlens.operators.training.grow_trees", grow_counting)
+    nodes = fit_trees(training, training.summary.coding(), SMALL_FOREST).table
+    assert nodes.node_no.max() > 6 and draws.value == SMALL_FOREST.n_trees * growing.MIN_BLOCKS
+
+
+@pytest.mark.parametrize(("largest", "n_bytes"), [(0, 1), (255, 1), (256, 2), (2**40, 8)])
+def test_packed_counts_are_small_and_come_back_unchanged(largest, n_bytes):
+    counts = np.tile([[0, largest], [largest // 2, 0]], 5000)
+    content = splits.packed(counts)
+    assert len(content) < counts.size * n_bytes / 10 and np.array_equal(splits.unpacked(content), counts)
