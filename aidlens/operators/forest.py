@@ -12,7 +12,7 @@ import numpy as np
 
 # Leaves and rows are taken in blocks of these sizes so that the working arrays fit the processor's cache.
 _LEAF_BLOCK = 5_000
-_ROW_BLOCK = 256
+_ROW_BLOCK = 512
 
 
 class Forest(NamedTuple):
@@ -53,21 +53,12 @@ def max_depth(forest: Forest) -> int:
 def estimates(forest: Forest, profiles: np.ndarray) -> np.ndarray:
     """The mean `p1` of the leaves that each profile reaches; the same leaves give the very same number."""
     is_new = _differs_from_previous(profiles)
-    values = _feature_values(forest, profiles[is_new])
-    # With nulls once as the lowest and once as the highest value, a split only has to pick the right copy.
-    values = np.hstack([np.where(np.isnan(values), extreme, values) for extreme in (np.inf, -np.inf)])
+    distinct = profiles[is_new]
     column = forest.feature + forest.missing_left * len(forest.feature_code)
-    children = forest.children.ravel()
-
-    means = np.empty(len(values))
-    for start in range(0, len(values), _ROW_BLOCK):
-        block = values[start : start + _ROW_BLOCK]
-        row_start = np.arange(0, block.size, block.shape[1])[:, None]
-        previous, node = None, np.tile(forest.roots, (len(block), 1))
-        while not np.array_equal(previous, node):
-            goes_right = block.take(row_start + column.take(node)) > forest.threshold.take(node)
-            previous, node = node, children.take(2 * node + goes_right)
-        means[start : start + _ROW_BLOCK] = forest.p1.take(node).mean(axis=1)
+    means = np.empty(len(distinct))
+    for start in range(0, len(distinct), _ROW_BLOCK):
+        block = slice(start, start + _ROW_BLOCK)
+        means[block] = _leaf_estimates(forest, column, distinct[block]).mean(axis=1)
     return means[np.cumsum(is_new) - 1]
 
 
@@ -115,6 +106,38 @@ def contributions(forest: Forest, paths: Paths, profiles: np.ndarray) -> np.ndar
     return np.where(np.isin(np.arange(profiles.shape[1]), split_on), result, 0.0)
 
 
+def _leaf_estimates(forest: Forest, column: np.ndarray, profiles: np.ndarray) -> np.ndarray:
+    """Per profile and tree, the `p1` of its leaf.
+
+    A run of profiles that differ only in a rising last column walks a tree as one, until a split falls inside it.
+    """
+    n_rows, values = len(profiles), _feature_values(forest, profiles).T
+    # With nulls once as the lowest and once as the highest value, a split only has to pick the right `column`.
+    values = np.concatenate([np.where(np.isnan(values), extreme, values).ravel() for extreme in (np.inf, -np.inf)])
+    number = profiles[:, -1]
+    is_plain = np.isnan(forest.feature_code[forest.feature_column == profiles.shape[1] - 1]).all()
+    opens = _differs_from_previous(profiles[:, :-1])
+    opens[1:] |= ~(is_plain & (number[1:] > number[:-1]))
+    # The keys rise from row to row, so one search finds the place of a threshold in any run.
+    numbers, rank = np.unique(number, return_inverse=True)
+    run_key = np.cumsum(opens) * n_rows
+
+    starts = np.flatnonzero(opens)
+    tree, run = np.divmod(np.arange(len(forest.roots) * len(starts)), len(starts))
+    first, last = starts[run], np.append(starts[1:], n_rows)[run] - 1
+    previous, node = None, forest.roots[tree]
+    while not np.array_equal(previous, node):
+        offset, threshold = column.take(node) * n_rows, forest.threshold.take(node)
+        goes_right = values.take(offset + first) > threshold
+        parted = np.flatnonzero((values.take(offset + last) > threshold) != goes_right)
+        cut = np.searchsorted(run_key + rank, run_key[first[parted]] + numbers.searchsorted(threshold[parted], "right"))
+        previous, node = node, forest.children.take(np.append(2 * node + goes_right, 2 * node[parted] + 1))
+        tree, first, last = np.append(tree, tree[parted]), np.append(first, cut), np.append(last, last[parted])
+        last[parted] = cut - 1
+    order = np.argsort(tree * n_rows + first)
+    return forest.p1.take(node[order]).repeat((last - first + 1)[order]).reshape(-1, n_rows).T.copy()
+
+
 def _block_contributions(forest: Forest, paths: Paths, profiles: np.ndarray) -> np.ndarray:
     """Solve once per run of profiles that differ only in the last column, for all its values together.
 

@@ -37,7 +37,7 @@ MODEL_TYPE = "random_forest"
 MAX_NODES = 2_000_000
 # From the variable with the fewest values to the one with the most, as `contributions` wants them.
 PROFILE_ORDER = ("genero", "nacionalidad", "cod_depe", "quintil_se4", "edad", "nem")
-# Profiles that agree in these variables are explained together, so they are best kept in one task.
+# Profiles that agree in these variables are scored and explained together, so they are best kept in one task.
 SHARED_WORK = PROFILE_ORDER[:-1]
 
 # A contribution's intensity, by its size relative to the case's largest.
@@ -100,7 +100,7 @@ class FrozenModel:
         They take few bytes and much computing, so Spark, which goes by bytes, would leave them to too few tasks.
         """
         n_tasks = profiles.sparkSession.sparkContext.defaultParallelism
-        return self.score(profiles.repartition(n_tasks, *PROFILE_ORDER))
+        return self.score(profiles.repartition(n_tasks, *SHARED_WORK))
 
     def evaluate(self, profiles: DataFrame, by: Sequence[str]) -> DataFrame:
         """All metrics per group at the model's threshold, from `profile_counts`."""
